@@ -1,0 +1,139 @@
+"""Joins and clusters by distance, for rows whose `point` is a unit vector."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.geometry import (
+    AXES,
+    as_box,
+    box_around,
+    chord,
+    cube_of,
+    squared_chord,
+    squared_gap,
+)
+from skyledger.operators.components import connected_components
+from skyledger.operators.joins import look_up
+from skyledger.runtime import materialize, shuffle_partitions
+
+# The Earth's surface passes through fewer than 80,000 cubes of this side.
+_MIN_CUBE_KM = 100
+
+
+def into_cubes(
+    rows: DataFrame, box: Column, reach: Column | float, side: Column | float
+) -> DataFrame:
+    """Copy each row into every grid `cube` that lies within `reach` of its `box`."""
+    spread = rows
+    for axis in AXES:
+        ends = (box["low"][axis] - reach, box["high"][axis] + reach)
+        indexes = F.sequence(*(F.floor(end / side).cast("int") for end in ends))
+        spread = spread.withColumn(f"_{axis}", F.explode(indexes))
+    cube = F.struct(*(F.col(f"_{axis}").alias(axis) for axis in AXES))
+    return spread.select(*rows.columns, cube.alias("cube"))
+
+
+class Neighbourhoods:
+    """Joins centres to the members within a fixed distance; all must lie at points of `places`.
+
+    Centres are grouped by grid cube and members are sent to the occupied cubes that they reach. A
+    crowded cube is split into tiles of about `tile_size` places, so its work is spread over the
+    cluster. The pairs exist only inside the join's stage: aggregate them before anything else.
+    """
+
+    def __init__(self, places: DataFrame, radius_km: float, tile_size: int = 256):
+        self.reach = chord(radius_km)
+        self.side = max(2 * self.reach, chord(_MIN_CUBE_KM))
+        point = F.col("point")
+        cubes = places.select(point).distinct().groupBy(cube_of(point, self.side).alias("cube"))
+        tiles = F.ceil(F.count("*") / tile_size).cast("int").alias("tiles")
+        # The number of cubes is bounded by the size of the Earth, not by the number of places.
+        self.cubes = F.broadcast(materialize(cubes.agg(tiles, box_around(point).alias("box"))))
+
+    def pairs(self, centres: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Each centre beside each member in range and equal in `on`; `point` is the centre's."""
+        point = F.col("point")
+        homes = centres.withColumn("cube", cube_of(point, self.side)).join(self.cubes, "cube")
+        homes = homes.select(*centres.columns, "cube", F.pmod(F.hash(point), "tiles").alias("tile"))
+        visits = (
+            into_cubes(members, as_box(point), self.reach, self.side)
+            .join(self.cubes, "cube")
+            .where(squared_gap(as_box(point), F.col("box")) <= self.reach**2)
+            .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .select(*members.columns, "cube", "tile")
+            .withColumnRenamed("point", "_member")
+        )
+        # A fixed number of partitions keeps Spark from merging tiles that are small but laborious.
+        keys = ["cube", "tile", *on]
+        width = shuffle_partitions(centres.sparkSession)
+        homes, visits = homes.repartition(width, *keys), visits.repartition(width, *keys)
+        in_range = squared_chord(point, F.col("_member")) <= self.reach**2
+        joined = homes.hint("shuffle_hash").join(visits, keys)
+        return joined.where(in_range).drop("cube", "tile", "_member")
+
+
+def _touching_cells(cells: DataFrame, points: DataFrame, reach: float) -> DataFrame:
+    """The pairs of cells, as `cell` and `other`, that hold two points within `reach`."""
+    side = 4 * reach
+    own = into_cubes(cells, F.col("box"), reach * (1 + 1 / math.sqrt(3)), side)
+    others = cells.select(
+        cube_of(F.col("box.low"), side).alias("cube"),
+        F.col("layer"),
+        F.col("cell").alias("other"),
+        F.col("box").alias("other_box"),
+        F.col("sample").alias("other_sample"),
+    )
+    # A cube holds at most about a hundred cells of a layer, however many points lie in them.
+    close = materialize(
+        own.join(others, ["layer", "cube"])
+        .where(F.col("cell") < F.col("other"))
+        .where(squared_gap(F.col("box"), F.col("other_box")) <= reach**2)
+        .withColumn("proven", squared_chord(F.col("sample"), F.col("other_sample")) <= reach**2)
+        .select("cell", "other", "box", "other_box", "proven")
+    )
+
+    def facing(cell: str, opposite_box: str) -> DataFrame:
+        unproven = close.where(~F.col("proven")).join(points.withColumnRenamed("cell", cell), cell)
+        near = squared_gap(as_box(F.col("point")), F.col(opposite_box)) <= reach**2
+        return unproven.where(near).select("cell", "other", "point")
+
+    # Where the samples are too far apart, a semi join looks for one closer pair and stops at it.
+    left, right = facing("cell", "other_box").alias("a"), facing("other", "box").alias("b")
+    witnessed = left.join(
+        right,
+        [
+            F.col("a.cell") == F.col("b.cell"),
+            F.col("a.other") == F.col("b.other"),
+            squared_chord(F.col("a.point"), F.col("b.point")) <= reach**2,
+        ],
+        "left_semi",
+    )
+    return close.where("proven").select("cell", "other").union(witnessed.drop("point").distinct())
+
+
+def with_clusters(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Add `cluster`, equal for rows of one `layer` that are linked by steps of up to `radius_km`.
+
+    Rows are put into cells so small that all points of a cell are linked. Only cells are then
+    connected, so a dense region never produces the pairs of its points.
+    """
+    reach = chord(radius_km)
+    point = F.col("point")
+    placed = materialize(rows.withColumn("_spot", cube_of(point, reach / math.sqrt(3))))
+    cells = materialize(
+        placed.groupBy("layer", "_spot")
+        .agg(box_around(point).alias("box"), F.min(point).alias("sample"))
+        .withColumn("cell", F.monotonically_increasing_id())
+    )
+    members = look_up(placed, cells.select("layer", "_spot", "cell"), ["layer", "_spot"])
+    links = _touching_cells(cells, members.select("cell", "point").distinct(), reach)
+    components = connected_components(links).withColumnRenamed("node", "cell")
+    labels = cells.join(components, "cell", "left").select(
+        "layer", "_spot", F.coalesce("component", "cell").alias("cluster")
+    )
+    return look_up(placed, labels, ["layer", "_spot"]).drop("_spot")
