@@ -43,9 +43,8 @@ def newest_issues(history: DataFrame) -> DataFrame:
 
 def outlook(history: DataFrame) -> DataFrame:
     """Low, high, rainfall, chance of rain and gusts per city and UTC day; a slot counts once."""
-    if "rain_3h" not in history.columns:
-        history = history.withColumn("rain_3h", F.col("rain.3h"))
-    slots = newest_values(history, "temp_min", "temp_max", "rain_3h", "pop", "gust")
+    flat = history.withColumn("rain_3h", F.col("rain.3h"))
+    slots = newest_values(flat, "temp_min", "temp_max", "rain_3h", "pop", "gust")
     return slots.groupBy("city_id", utc_date(F.col("dt")).alias("date")).agg(
         F.count("*").alias("slots"),
         F.min("temp_min").alias("low"),

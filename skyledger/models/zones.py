@@ -36,6 +36,12 @@ def _standardized(means: list[float], scales: list[float]) -> list[Column]:
     return [(F.col(trait) - mean) * scale for trait, mean, scale in zip(TRAITS, means, scales)]
 
 
+def _k_means(points: DataFrame, zones: int, seed: int) -> list[list[float]]:
+    """Sorted centres; MLlib needs at least two distinct points."""
+    model = KMeans(k=zones, seed=seed, maxIter=100, tol=5e-3).fit(points.toDF("features"))
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
 class ClimateZones:
     """K-means over the standardized traits. Each zone's centre is stored with the scaling."""
 
@@ -52,9 +58,8 @@ class ClimateZones:
         rows = []
         if cities:
             scales = [1 / spread if spread > _CONSTANT else 0.0 for spread in spreads]
-            points = array_to_vector(F.array(*_standardized(means, scales))).alias("features")
-            model = KMeans(k=zones, seed=seed, maxIter=100, tol=5e-3).fit(climates.select(points))
-            centres = sorted(centre.tolist() for centre in model.clusterCenters())
+            points = climates.select(array_to_vector(F.array(*_standardized(means, scales))))
+            centres = _k_means(points, zones, seed) if any(scales) else [[0.0] * len(TRAITS)]
             rows = [(zone, centre, means, scales) for zone, centre in enumerate(centres)]
         self.table.replace(self.spark.createDataFrame(rows, self._SCHEMA).repartition(1))
         return self

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_text
-from skyledger.schemas import RAW_COLUMNS, TRUSTED_COLUMNS
+from skyledger.schemas import FORECAST_HISTORY_COLUMNS, RAW_COLUMNS, TRUSTED_COLUMNS
 
 
 def _under(parent: str, fields: str) -> dict[str, str]:
@@ -32,21 +32,16 @@ _CURRENT_PATHS = {
 _FORECAST_PATHS = {
     "issued_at": "fetched_at",
     "city_id": "city.id",
-    **_under("city", "name country"),
-    **_under("city.coord", "lon lat"),
-    **_under("city", "population timezone sunrise sunset"),
-    **_under("slot", "dt dt_txt"),
+    **_under("city", "name country coord population timezone sunrise sunset"),
+    **_under("slot", "dt dt_txt pop rain visibility"),
     **_under("slot.main", "temp temp_max temp_min temp_kf feels_like"),
     **_under("slot.main", "humidity pressure sea_level grnd_level"),
-    "pop": "slot.pop",
     "rain_3h": "slot.rain.3h",
     "sys_pod": "slot.sys.pod",
-    "visibility": "slot.visibility",
     "clouds": "slot.clouds.all",
     **_under("slot.wind", "deg gust speed"),
     **_CONDITION_PATHS,
 }
-FORECAST_COLUMNS = tuple(_FORECAST_PATHS)
 
 
 def _lift(paths: Mapping[str, str], columns: Sequence[str]) -> list[Column]:
@@ -85,7 +80,9 @@ def flatten_slots(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _explode_slots(documents).select(_lift(_FORECAST_PATHS, columns))
 
 
-def flatten_forecast(documents: DataFrame, columns: Sequence[str] = FORECAST_COLUMNS) -> DataFrame:
+def flatten_forecast(
+    documents: DataFrame, columns: Sequence[str] = FORECAST_HISTORY_COLUMNS
+) -> DataFrame:
     """One row per forecast document, slot and condition, at `slot_position` and `position`."""
     conditions = _explode_slots(documents).select(
         "*", F.posexplode("slot.weather").alias("position", "condition")

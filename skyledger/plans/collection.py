@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_stamp, utc_text
-from skyledger.operators.flatten import FORECAST_COLUMNS, flatten_current, flatten_forecast
+from skyledger.operators.flatten import flatten_current, flatten_forecast
 from skyledger.operators.replies import (
     CURRENT,
     FORECAST,
@@ -24,6 +24,7 @@ from skyledger.operators.replies import (
     parse_replies,
 )
 from skyledger.runtime import cached, run_together, work_folder
+from skyledger.schemas import FORECAST_HISTORY_COLUMNS
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.rejects import RejectTable
@@ -36,6 +37,14 @@ DAILY_HISTORY_COLUMNS = tuple(
     """.split()
 )
 
+_FLAT_FORECAST_COLUMNS = tuple(
+    """
+    issued_at city_id name country lon lat population timezone sunrise sunset dt dt_txt temp
+    temp_max temp_min temp_kf feels_like humidity pressure sea_level grnd_level pop rain_3h sys_pod
+    visibility clouds deg gust speed weather_id main description icon
+    """.split()
+)
+
 
 def rejects_of(spark: SparkSession, path: str) -> RejectTable:
     """The failure log of the collection at `path`. It lies beside it, out of its readers' way."""
@@ -98,7 +107,8 @@ def append_forecast_history(locations: DataFrame, replies: DataFrame, path: str)
     row_key = ("reply_id", "slot_position", "position")
 
     def flatten(documents: DataFrame) -> DataFrame:
-        return _with_ingest_day(flatten_forecast(documents, FORECAST_COLUMNS + row_key), "issued_at")
+        rows = flatten_forecast(documents, FORECAST_HISTORY_COLUMNS + row_key)
+        return _with_ingest_day(rows, "issued_at")
 
     return _append_history(locations, replies, path, FORECAST, flatten, row_key)
 
@@ -126,7 +136,8 @@ def collect_daily_history(spark: SparkSession, data_dir: str, path: str | None =
 def collect_forecast_history(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:
-    """Flatten the forecast replies into the forecast history table and return that table."""
+    """Append the forecast replies to the forecast history and return it without nested columns."""
     path = path or work_folder(spark, "forecast_history")
     history = append_forecast_history(*_recorded(spark, data_dir, FORECAST), path)
-    return history.read().select(*FORECAST_COLUMNS)
+    flat = history.read().select("*", "coord.*", F.col("rain.3h").alias("rain_3h"))
+    return flat.select(*_FLAT_FORECAST_COLUMNS)

@@ -5,6 +5,13 @@ whole-number temperature is still a double. Epochs (`dt`, `sunrise`, `sunset`) a
 `timezone` is seconds east of UTC.
 """
 
+import re
+
+
+def _column_names(ddl: str) -> tuple[str, ...]:
+    return tuple(field.split()[0] for field in re.sub("<[^>]*>", "", ddl).split(","))
+
+
 CONDITIONS = "ARRAY<STRUCT<id INT, main STRING, description STRING, icon STRING>>"
 
 CURRENT_LAYOUT = f"""
@@ -51,7 +58,7 @@ RAW = """
     sunrise BIGINT, sunset BIGINT, deg INT, speed DOUBLE, id BIGINT, main STRING,
     description STRING, icon STRING, weather_id INT, visibility INT, lon DOUBLE, lat DOUBLE
 """
-RAW_COLUMNS = tuple(field.split()[0] for field in RAW.split(","))
+RAW_COLUMNS = _column_names(RAW)
 
 RAW_READINGS = f"{RAW}, loaded_at TIMESTAMP"
 
@@ -63,7 +70,7 @@ TRUSTED = """
     sunrise STRING, sunset STRING, deg INT, speed DOUBLE, id BIGINT, icon STRING,
     weather_id INT, visibility INT
 """
-TRUSTED_COLUMNS = tuple(field.split()[0] for field in TRUSTED.split(","))
+TRUSTED_COLUMNS = _column_names(TRUSTED)
 
 # One row per issue (a fetched forecast), three-hour slot and weather condition.
 FORECAST_HISTORY = """
@@ -76,6 +83,7 @@ FORECAST_HISTORY = """
     deg INT, gust DOUBLE, speed DOUBLE,
     weather_id INT, main STRING, description STRING, icon STRING
 """
+FORECAST_HISTORY_COLUMNS = _column_names(FORECAST_HISTORY)
 
 DATASETS = {
     "locations": LOCATIONS,
