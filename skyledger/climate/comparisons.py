@@ -38,14 +38,14 @@ def _weighted_sum(weights: Column, values: Column) -> Column:
 
 
 def _day_effects(cities: DataFrame, days: int, updates: int) -> DataFrame:
-    """Each `group`'s array of day `effects` after the given number of updates.
+    """Each country's array of day `effects` after the given number of updates.
 
     Putting the cities' levels into the formula for the effects gives `effects = offset + mix *
     effects`, with one `offset` and one row of `mix` per day. Those are averages over the cities, so
     the cities are read once and the updates run on a table of days by days.
     """
     reported = having(cities.select("*", F.posexplode("profile").alias("day", "temp")), "temp")
-    equations = reported.groupBy("group", "day").agg(
+    equations = reported.groupBy("country", "day").agg(
         F.struct(
             F.avg(F.col("temp") - F.col("plain_temp")).alias("offset"),
             F.array(*(F.avg(F.col("shares")[day]) for day in range(days))).alias("mix"),
@@ -62,7 +62,7 @@ def _day_effects(cities: DataFrame, days: int, updates: int) -> DataFrame:
 
     no_effects = F.array_repeat(F.lit(0.0), days)
     effects = F.aggregate(F.array_repeat(F.lit(0), updates), no_effects, update)
-    return equations.groupBy("group").agg(by_day).select("group", effects.alias("effects"))
+    return equations.groupBy("country").agg(by_day).select("country", effects.alias("effects"))
 
 
 def adjusted_temperatures(raw: DataFrame, period: Period, iterations: int = 10) -> DataFrame:
@@ -74,15 +74,12 @@ def adjusted_temperatures(raw: DataFrame, period: Period, iterations: int = 10)
     spellings = raw.select("id", "country").distinct()
     countries = spellings.groupBy("id").agg(F.max("country").alias("country"))
     shares = F.transform("profile", lambda t: t.isNotNull().cast("int") / F.col("days_with_data"))
-    # Wrapped in a struct, the null country is a group that joins like any other.
     cities = materialize(
-        temperature_profiles(raw, period)
-        .join(countries, "id")
-        .withColumns({"group": F.struct("country"), "shares": shares})
+        temperature_profiles(raw, period).join(countries, "id").withColumn("shares", shares)
     )
     effects = _day_effects(cities, period.days, updates=iterations - 1)
     level = F.col("plain_temp") - _weighted_sum(F.col("shares"), F.col("effects"))
-    return look_up(cities, effects, ["group"]).select(
+    return look_up(cities, effects, ["country"]).select(
         "id", "country", "days_with_data", "plain_temp", level.alias("adjusted_temp")
     )
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.defaults import REPORT_MOMENT
 from skyledger.functions.times import HOUR, as_utc, time_block, utc_date
 from skyledger.operators.readings import any_rain, distinct_forecasts, distinct_readings, having
-from skyledger.operators.sequences import with_previous
 from skyledger.runtime import work_folder
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.snapshots import SnapshotTable
@@ -55,19 +55,44 @@ def outlook(history: DataFrame) -> DataFrame:
     )
 
 
+def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the consecutive stretches of issues that share `keys` into one, counting the seams."""
+    in_order = Window.partitionBy(*keys).orderBy("issued_at")
+    seams = stretches.withColumns(
+        {
+            "change": F.abs(F.col("first_temp") - F.lag("last_temp").over(in_order)),
+            "flipped": F.col("first_rainy") != F.lag("last_rainy").over(in_order),
+        }
+    )
+    return seams.groupBy(*keys).agg(
+        F.min("issued_at").alias("issued_at"),
+        F.sum("issues").alias("issues"),
+        *(F.min_by(name, "issued_at").alias(name) for name in ("first_temp", "first_rainy")),
+        *(F.max_by(name, "issued_at").alias(name) for name in ("last_temp", "last_rainy")),
+        F.max(F.greatest("largest_change", "change")).alias("largest_change"),
+        (F.sum("rain_flips") + F.count_if("flipped")).alias("rain_flips"),
+    )
+
+
 def slot_revisions(history: DataFrame) -> DataFrame:
-    """For each slot forecast more than once, how temperature and rain changed between issues."""
+    """For each slot forecast more than once, how temperature and rain changed between issues.
+
+    A heavily polled slot has too many issues for one task, so each hour's are merged first.
+    """
     forecasts = having(distinct_forecasts(history, "temp", any_rain()), "temp")
-    hour_issued = time_block(F.unix_seconds("issued_at"), HOUR)
-    steps = with_previous(forecasts, _SLOT, ["issued_at"], hour_issued, ["temp", "rainy"])
-    slots = steps.groupBy(*_SLOT).agg(
-        F.count("*").alias("issues"),
-        F.min_by("temp", "issued_at").alias("first_temp"),
-        F.max_by("temp", "issued_at").alias("last_temp"),
-        F.max(F.abs(F.col("temp") - F.col("previous.temp"))).alias("largest_change"),
-        F.count_if(F.col("rainy") != F.col("previous.rainy")).alias("rain_flips"),
+    singles = forecasts.withColumns(
+        {
+            **{f"{end}_{n}": F.col(n) for end in ("first", "last") for n in ("temp", "rainy")},
+            "issues": F.lit(1),
+            "largest_change": F.lit(0.0),
+            "rain_flips": F.lit(0),
+            "hour": time_block(F.unix_seconds("issued_at"), HOUR),
+        }
+    )
+    slots = _join_stretches(_join_stretches(singles, [*_SLOT, "hour"]), _SLOT)
+    return slots.where(F.col("issues") >= 2).select(
+        *_SLOT, "issues", "first_temp", "last_temp", "largest_change", "rain_flips"
     )
-    return slots.where(F.col("issues") >= 2)
 
 
 def timeline(raw: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:

@@ -62,9 +62,14 @@ def squared_chord(point: Column, other: Column) -> Column:
     return sum(gap * gap for gap in gaps)
 
 
+def cube_number(x: Column, y: Column, z: Column) -> Column:
+    """One number for a cube's three grid indexes, unique for cubes of 7 metres or more."""
+    return (x * 2**21 + y) * 2**21 + z
+
+
 def cube_of(point: Column, side: Column | float) -> Column:
-    """The grid cube that holds `point`."""
-    return F.struct(*(F.floor(point[axis] / side).cast("int").alias(axis) for axis in AXES))
+    """The number of the grid cube that holds `point`."""
+    return cube_number(*(F.floor(point[axis] / side) for axis in AXES))
 
 
 def box_around(point: Column) -> Column:

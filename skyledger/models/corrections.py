@@ -28,6 +28,7 @@ from skyledger.models.linear import (
     fit_least_squares,
     fit_weights,
 )
+from skyledger.operators.joins import look_up
 from skyledger.operators.readings import FORECAST_KEY, any_rain, distinct_forecasts, having
 from skyledger.runtime import materialize, work_folder
 from skyledger.sources.snapshots import SnapshotTable
@@ -79,7 +80,7 @@ class TemperatureCorrection(StoredModel):
 
     def predict(self, history: DataFrame) -> DataFrame:
         """Each forecast's temperature and its correction; a new city gets the common part only."""
-        forecasts = self._forecasts(history).join(self.offsets.read(), "city_id", "left")
+        forecasts = look_up(self._forecasts(history), self.offsets.read(), ["city_id"], "left")
         expected_error = self._score(self._features()) + F.coalesce("offset", F.lit(0.0))
         corrected = (F.col("forecast_temp") - expected_error).alias("corrected_temp")
         return forecasts.select(*FORECAST_KEY, "forecast_temp", corrected)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def look_up(
@@ -13,7 +14,8 @@ def look_up(
     """Join `rows` to a `table` that has few rows per key, without gathering a hot key in one task.
 
     Spark broadcasts the table if its measured size allows, and otherwise splits the oversized
-    partitions of `rows`. It can only split when both sides come straight from a shuffle, which a
-    table just aggregated by the same keys does not. Rebalancing that small side restores this.
+    partitions of `rows`. It gives up splitting, though, when a step before or after the join shares
+    its partitioning. Joining on the keys as one struct rules that out. Null keys equal each other.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    entries = table.withColumn("_key", F.struct(*keys)).drop(*keys)
+    return rows.join(entries, F.struct(*keys) == F.col("_key"), how).drop("_key")

@@ -3,9 +3,6 @@
 Spark's exact percentile gathers all of a group's distinct values in one task. Here the values are
 first counted into ordered bins, the counts show which bins hold the middle ranks, and only the
 values of those bins are sorted.
-
-With `h` as half a group's size, rounded down, its middle values are those of rank `h`, `h + 1` and
-`h + 2`. The first two give its median; all three give its median with any one value left out.
 """
 
 from __future__ import annotations
@@ -17,16 +14,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import exact
 
-_MIDDLE = ("below", "middle", "above")
-
-
-def value_bin(value: Column) -> Column:
-    """An order-preserving bin: an eighth wide near zero and 0.4% of the value far from it."""
-    return (F.signum(value) * F.floor(F.log1p(F.abs(value) / 32) * 256)).cast("int")
-
 
-def _half() -> Column:
-    return F.shiftright("size", 1)
+def _bin(value: Column) -> Column:
+    """An order-preserving bin: 1 wide near zero and 3% of the value far from it."""
+    return (F.signum(value) * F.floor(F.log1p(F.abs(value) / 32) * 32)).cast("int")
 
 
 def _count_before(keys: Sequence[str], order: str) -> Column:
@@ -34,51 +25,29 @@ def _count_before(keys: Sequence[str], order: str) -> Column:
     return F.sum("count").over(window) - F.col("count")
 
 
-def middle_bins(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The bins that hold each group's middle values, from rows with a `bin` and a `count`.
+def _holds(rank: Column) -> Column:
+    return (F.col("before") < rank) & (rank <= F.col("before") + F.col("count"))
 
-    Each comes with the group's `size` and the number of values `before` the bin.
-    """
-    bins = binned.groupBy(*keys, "bin").agg(F.sum("count").alias("count"))
-    placed = bins.withColumns(
-        {"before": _count_before(keys, "bin"), "size": F.sum("count").over(Window.partitionBy(*keys))}
-    )
-    holds_middle = (F.col("before") < _half() + 2) & (F.col("before") + F.col("count") >= _half())
-    return placed.where(holds_middle).drop("count")
 
+def medians(counted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The `size` and exact decimal `median` of each group, from rows that stand for `count` values.
 
-def middle_values(candidates: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's `size`, `below`, `middle` and `above`, from counted rows joined to their bins."""
-    counted = candidates.groupBy(*keys, "bin", "before", "size", value).agg(
-        F.sum("count").alias("count")
+    Keys and values must not be null.
+    """
+    lower, upper = _holds(F.ceil(F.col("size") / 2)), _holds(F.floor(F.col("size") / 2) + 1)
+    binned = counted.select(*keys, value, "count", _bin(F.col(value)).alias("bin"))
+    size = F.sum("count").over(Window.partitionBy(*keys))
+    middle_bins = (
+        binned.groupBy(*keys, "bin")
+        .agg(F.sum("count").alias("count"))
+        .withColumns({"before": _count_before(keys, "bin"), "size": size})
+        .where(lower | upper)
+        .drop("count")
+    )
+    ends = (F.max(F.when(holds, F.col(value))) for holds in (lower, upper))
+    return (
+        binned.join(middle_bins, [*keys, "bin"])
+        .withColumn("before", F.col("before") + _count_before([*keys, "bin"], value))
+        .groupBy(*keys)
+        .agg(F.max("size").alias("size"), exact.midpoint(*ends).alias("median"))
     )
-    ranked = counted.withColumn("before", F.col("before") + _count_before([*keys, "bin"], value))
-
-    def at_rank(rank: Column) -> Column:
-        holds = (F.col("before") < rank) & (rank <= F.col("before") + F.col("count"))
-        return F.max(F.when(holds, F.col(value)))
-
-    picks = (at_rank(_half() + offset).alias(name) for offset, name in enumerate(_MIDDLE))
-    return ranked.groupBy(*keys).agg(F.max("size").alias("size"), *picks)
-
-
-def median_without(own: Column) -> Column:
-    """The median of a row of `middle_values` once the group's value `own` is left out."""
-    below, middle, above = map(F.col, _MIDDLE)
-    lower = F.when(below < own, below).otherwise(middle)
-    upper = F.when(middle < own, middle).otherwise(above)
-    return F.when(F.col("size") % 2 == 0, lower).otherwise(lower / 2 + upper / 2)
-
-
-def counted_medians(counted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Like `medians`, for rows that each stand for `count` equal values."""
-    binned = counted.withColumn("bin", value_bin(F.col(value)))
-    candidates = binned.join(middle_bins(binned, keys), [*keys, "bin"])
-    between = exact.midpoint(F.col("below"), F.col("middle"))
-    median = F.when(F.col("size") % 2 == 0, between).otherwise(F.col("middle"))
-    return middle_values(candidates, keys, value).select(*keys, "size", median.alias("median"))
-
-
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The `size` and exact decimal `median` of each group; keys and `value` must not be null."""
-    return counted_medians(rows.groupBy(*keys, value).count(), keys, value)

@@ -22,8 +22,8 @@ from skyledger.functions.geometry import (
     squared_chord,
     unit_vector,
 )
+from skyledger.operators.grid import into_cubes
 from skyledger.operators.joins import look_up
-from skyledger.operators.proximity import into_cubes
 from skyledger.operators.ranking import top_rows
 from skyledger.runtime import materialize
 

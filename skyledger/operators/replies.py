@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import evaluated_once, is_json_object, parse_strictly
+from skyledger.operators.joins import look_up
 from skyledger.schemas import CURRENT_LAYOUT, FORECAST_LAYOUT
 
 OK = 200
@@ -29,7 +30,7 @@ FEEDS = (CURRENT, FORECAST)
 
 def of_listed_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows whose `location_id` is in the location list."""
-    return rows.join(locations.select("location_id"), "location_id", "left_semi")
+    return look_up(rows, locations.select("location_id"), ["location_id"], "left_semi")
 
 
 def parse_replies(replies: DataFrame, layout: str) -> DataFrame:

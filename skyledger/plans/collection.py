@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_stamp, utc_text
 from skyledger.operators.flatten import flatten_current, flatten_forecast
+from skyledger.operators.joins import look_up
 from skyledger.operators.replies import (
     CURRENT,
     FORECAST,
@@ -59,7 +60,7 @@ def land_replies(locations: DataFrame, replies: DataFrame, landing_path: str) ->
     """Land every status-200 reply that is a JSON object, whatever its fields; log all others."""
     spark = replies.sparkSession
     landing = LandingFolder(spark, landing_path)
-    listed = replies.join(locations.select("location_id", "city"), "location_id").distinct()
+    listed = look_up(replies, locations.select("location_id", "city"), ["location_id"]).distinct()
     with cached(parse_replies(listed, layout="").drop("document")) as judged:
         good = judged.where(F.col("reason").isNull()).withColumnRenamed("body", "payload")
         run_together(

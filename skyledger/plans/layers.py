@@ -49,8 +49,9 @@ def start_trusted_load(
     """Start copying raw rows into the trusted table, under its names and with readable times."""
     day = F.when(F.col("date_hour").isNotNull(), utc_date(F.col("dt")))
     rows = to_trusted(stream_parquet(spark, raw_path, RAW), day.alias("date"))
-    writer = resumable(rows, trusted_path, every).format("parquet").partitionBy("date")
-    return writer.start(trusted_path)
+    # Late rows reach many days. Without rebalancing, every task would write a sliver of each.
+    writer = resumable(rows.hint("rebalance", "date"), trusted_path, every)
+    return writer.format("parquet").partitionBy("date").start(trusted_path)
 
 
 def load_raw(spark: SparkSession, landing_path: str, raw_path: str) -> None:

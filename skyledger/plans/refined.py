@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +49,16 @@ def refine(history: DataFrame, period: Period, refined_path: str) -> dict[str, D
     spark = history.sparkSession
     report = SummarizedReport(history, period)
 
-    def store(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
+    def store(name: str, rows: DataFrame) -> DataFrame:
         table = answer_table(spark, refined_path, name, period).replace(rows)
-        return name, publish(table.read(), f"refined_{name}")
+        return publish(table.read(), f"refined_{name}")
 
-    writes = (partial(store, question.__name__, question(report)) for question in QUESTIONS)
-    answers = dict(run_together(spark, *writes))
-    return answers | dict([store("headlines", _headlines(report, answers))])
+    def answer(question: Callable[[SummarizedReport], DataFrame]) -> tuple[str, DataFrame]:
+        return question.__name__, store(question.__name__, question(report))
+
+    answers = dict(run_together(spark, *(partial(answer, question) for question in QUESTIONS)))
+    answers["headlines"] = store("headlines", _headlines(report, answers))
+    return answers
 
 
 def build_refined_layer(

@@ -50,8 +50,8 @@ def namesakes(history: DataFrame, raw: DataFrame) -> DataFrame:
         return names.map(_fold)
 
     pairs = history.select(F.col("city_id").alias("id"), "name").union(raw.select("id", "name"))
-    named = having(pairs, "id", "name").distinct().withColumn("folded_name", folded("name"))
-    groups = named.groupBy("folded_name").agg(
+    named = materialize(having(pairs, "id", "name").distinct())
+    groups = named.groupBy(folded("name").alias("folded_name")).agg(
         F.count_distinct("id").alias("cities"),
         F.count_distinct("name").alias("spellings"),
         F.min("id").alias("first_city_id"),

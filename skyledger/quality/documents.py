@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.documents import evaluated_once, is_json_object
 from skyledger.functions.weather import to_celsius, to_metres_per_second, unit_system
 from skyledger.operators.flatten import list_conditions
+from skyledger.operators.joins import look_up
 from skyledger.operators.replies import CURRENT, OK, usable_documents
 from skyledger.quality.replies import read_feeds, stack_feeds
 from skyledger.sources.datasets import read_dataset
@@ -72,19 +76,28 @@ def conform_types(replies: DataFrame) -> DataFrame:
     return flat.select("reply_id", *columns, lost.alias("lost_fields")).distinct()
 
 
+def _contents(values: list, kind: type) -> Iterator:
+    return chain.from_iterable(value for value in values if type(value) is kind)
+
+
 def _shape(body: str) -> str:
     """The sorted paths and kinds of all values in a JSON object, itself as JSON text."""
-    found = set()
     # Objects stay pairs so that a repeated key hides nothing; an integer's value is not needed.
-    pending = list(json.loads(body, object_pairs_hook=tuple, parse_int=len))
+    members = json.loads(body, object_pairs_hook=tuple, parse_int=len)
+    # All values at one path, such as the 40 temperatures of a forecast, are looked at together.
+    pending = [(key, [value]) for key, value in members]
+    found = set()
     while pending:
-        path, value = pending.pop()
-        kind = type(value)
-        found.add((path, _KINDS[kind]))
-        if kind is tuple:
-            pending.extend((f"{path}.{key}", member) for key, member in value)
-        elif kind is list:
-            pending.extend((f"{path}[]", element) for element in value)
+        path, values = pending.pop()
+        for kind in set(map(type, values)):
+            found.add((path, _KINDS[kind]))
+            if kind is list:
+                pending.append((f"{path}[]", list(_contents(values, list))))
+            elif kind is tuple:
+                by_key = defaultdict(list)
+                for key, value in _contents(values, tuple):
+                    by_key[key].append(value)
+                pending += [(f"{path}.{key}", inner) for key, inner in by_key.items()]
     return json.dumps(sorted(found))
 
 
@@ -127,7 +140,7 @@ def in_metric_units(locations: DataFrame, replies: DataFrame) -> DataFrame:
     )
     requested = locations.select("location_id", unit_system(F.col("units")).alias("source_units"))
     units = F.col("source_units")
-    listed = measures.distinct().join(requested, "location_id")
+    listed = look_up(measures.distinct(), requested, ["location_id"])
     return listed.select(
         "reply_id",
         "id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.defaults import REPORT_PERIOD
 from skyledger.functions.times import DAY, Period, utc_date
-from skyledger.operators.medians import counted_medians
+from skyledger.operators.medians import medians
 from skyledger.operators.readings import READING_KEY, distinct_readings, having
 from skyledger.runtime import materialize
 from skyledger.sources.datasets import read_dataset
@@ -52,7 +52,7 @@ def load_audit(raw: DataFrame, late_after: int = 6 * DAY) -> DataFrame:
     late = lags.where(F.col("lag") > late_after).groupBy("loaded_at")
     new = F.coalesce("size", F.lit(0))
     return (
-        loads.join(counted_medians(lags, ["loaded_at"], "lag"), "loaded_at", "left")
+        loads.join(medians(lags, ["loaded_at"], "lag"), "loaded_at", "left")
         .join(late.agg(F.sum("count").alias("late")), "loaded_at", "left")
         .select(
             "loaded_at",

@@ -87,10 +87,11 @@ def outliers(raw: DataFrame, threshold: int = 5, min_readings: int = 10) -> Data
     Unlike mean and standard deviation, these two are not dragged along by a -999 or a kelvin value.
     """
     readings = materialize(temperatures(raw))
-    centres = medians(readings, ["id"], "temp").where(F.col("size") >= min_readings)
+    histogram = materialize(readings.groupBy("id", "temp").count())
+    centres = medians(histogram, ["id"], "temp").where(F.col("size") >= min_readings)
     centres = materialize(centres.select("id", F.col("median").alias("median_temp")))
     deviation = F.abs(exact.difference(F.col("temp"), F.col("median_temp")))
-    deviations = look_up(readings, centres, ["id"]).withColumn("deviation", deviation)
+    deviations = look_up(histogram, centres, ["id"]).withColumn("deviation", deviation)
     spreads = medians(deviations, ["id"], "deviation").select("id", F.col("median").alias("mad"))
     scaled = look_up(readings, centres.join(spreads.where(F.col("mad") > 0), "id"), ["id"])
     far = scaled.where(deviation > exact.multiple(F.col("mad"), threshold))

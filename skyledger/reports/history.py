@@ -102,16 +102,21 @@ class HistoryReport:
 
     def rain_frequency(self) -> DataFrame:
         """The cities that had rain, with their rain rows, rainy days and rank by those days."""
-        cities = self._rain_by_day().groupBy("name").agg(
+        rain = self._rain_by_day().groupBy("name")
+        cities = rain.agg(
             F.sum("rain_rows").alias("rain_rows"), F.count("rain_rows").alias("rainy_days")
         )
-        # Ranking all cities would take a single task. There is at most one score for each day of
-        # the period, so the scores are ranked instead, and broadcast.
-        better = Window.orderBy(F.desc("rainy_days")).rowsBetween(Window.unboundedPreceding, -1)
-        rank = F.coalesce(F.sum("count").over(better), F.lit(0)) + 1
-        scores = cities.groupBy("rainy_days").count().select("rainy_days", rank.alias("rain_rank"))
-        ranked = cities.join(F.broadcast(scores), "rainy_days")
-        return ranked.select("name", "rain_rows", "rainy_days", "rain_rank")
+        # Ranking the cities would sort them all in one task. Instead each counts against every
+        # score that it beats. A period has no more scores than days, so the ranks are broadcast.
+        beaten = F.when(F.col("rainy_days") > F.col("score"), F.col("count")).otherwise(0)
+        ranks = (
+            cities.groupBy("rainy_days")
+            .count()
+            .withColumn("score", F.explode(F.sequence(F.lit(1), "rainy_days")))
+            .groupBy("score")
+            .agg((F.sum(beaten) + 1).alias("rain_rank"))
+        )
+        return cities.join(F.broadcast(ranks), F.col("rainy_days") == F.col("score")).drop("score")
 
     def title_holders(self, titles: dict[str, str]) -> DataFrame:
         """`headline`, `name` and `value` of the winners; `titles` maps headlines to `TITLES`."""
@@ -123,7 +128,7 @@ class HistoryReport:
 
     def _winners(self, *titles: str) -> DataFrame:
         """One row with a struct per title: both ends of a ranking come from the same pass."""
-        figures = {TITLES[title][1] for title in titles}
+        figures = sorted({TITLES[title][1] for title in titles})
         cities = self._totals_by_city().select("name", *(_figure(f).alias(f) for f in figures))
         picks = (
             pick(F.col(figure), F.col("name")).alias(title)
@@ -182,6 +187,10 @@ class SummarizedReport(HistoryReport):
             .groupBy("name", day.alias("day"), written_day.alias("written_day"))
             .agg(*_totals(exact.total), F.count_if(is_rain(F.col("main"))).alias("rain_rows"))
         )
+        self._all_winners = materialize(super()._winners(*TITLES))
+
+    def _winners(self, *titles: str) -> DataFrame:
+        return self._all_winners
 
     def _totals_by_city(self) -> DataFrame:
         return having(self._summary, "day").groupBy("name").agg(*_totals(exact.merge))

@@ -118,13 +118,16 @@ class SnapshotTable:
         """Point the external catalog table `name` at a whole table's current files and scan it."""
         location = files.qualified(self.spark, self.location())
         catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            literal = location.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{literal}'", {"name": name})
-            catalog.refreshTable(name)
-        else:
+        # With its database, the name cannot be taken for a temporary view.
+        name = name if "." in name else f"{catalog.currentDatabase()}.{name}"
+        if not catalog.tableExists(name):
             schema = StructType.fromJson(self.version().schema)
-            catalog.createTable(name, location, self.file_format, schema)
+            return catalog.createTable(name, location, self.file_format, schema)
+        if catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        literal = location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{literal}'", {"name": name})
+        catalog.refreshTable(name)
         return self.spark.table(name)
 
     def superseded_folders(self) -> list[str]:

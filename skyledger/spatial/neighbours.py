@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.defaults import REPORT_PERIOD
 from skyledger.functions.times import Period
 from skyledger.operators.joins import look_up
-from skyledger.operators.medians import median_without, middle_bins, middle_values, value_bin
 from skyledger.operators.nearest import nearest_places
-from skyledger.operators.proximity import Neighbourhoods
+from skyledger.operators.neighbourhoods import Neighbourhoods, median_without
 from skyledger.operators.readings import day_temperatures, having, temperatures
 from skyledger.runtime import materialize
 from skyledger.sources.datasets import read_dataset
@@ -26,18 +25,16 @@ def compare_with_neighbours(
 ) -> DataFrame:
     """Each city's daily temperature beside the exact median of the other cities in range.
 
-    It is `suspect` if more than `degrees` away. Cities at one position share a search, and a
-    neighbourhood is only counted into bins: just the values around its middle are ever shuffled.
+    It is `suspect` if more than `degrees` away. Cities at one position share a search.
     """
     cities = materialize(city_positions(raw).select("id", "point"))
     days = materialize(day_temperatures(temperatures(raw)).join(cities, "id"))
-    around = Neighbourhoods(cities, radius_km)
-
-    values = days.groupBy(*_SITE_DAY, "temp").count().withColumn("bin", value_bin(F.col("temp")))
-    sites = days.select(_SITE_DAY).distinct()
-    bins = middle_bins(around.pairs(sites, values.drop("temp"), ["date"]), _SITE_DAY)
-    bins = bins.where(F.col("size") > min_neighbours)
-    middles = middle_values(around.pairs(bins, values, ["date", "bin"]), _SITE_DAY, "temp")
+    weight = F.count("*").alias("weight")
+    middles = Neighbourhoods(cities, radius_km).middles(
+        centres=days.groupBy(_SITE_DAY).agg(weight),
+        members=days.groupBy(*_SITE_DAY, F.col("temp").alias("value")).agg(weight),
+    )
+    middles = middles.where(F.col("size") > min_neighbours)
 
     median = median_without(F.col("temp"))
     return look_up(days, middles, _SITE_DAY).select(
@@ -50,24 +47,19 @@ def compare_with_neighbours(
     )
 
 
-def _spread_outwards(sites: DataFrame, around: Neighbourhoods) -> DataFrame:
-    """The `filled` value and its `step` for each site and day that measured values can reach.
+def _spread_outwards(frontier: DataFrame, remaining: DataFrame, around: Neighbourhoods) -> DataFrame:
+    """The `value` and its `step` for each remaining site and day that the frontier can reach.
 
     A site that is still open has no neighbour that was settled before the last step, or it would be
     settled too. So each step only has to send out the values that the one before it produced.
     """
-    frontier = sites.where(F.col("cities") > 0).select(*_SITE_DAY, "total", "cities")
-    remaining = sites.where(F.col("missing") > 0).select(*_SITE_DAY, "missing")
     steps = []
     while True:
-        offers = around.pairs(remaining, frontier, ["date"]).groupBy(*_SITE_DAY, "missing")
-        settled = materialize(offers.agg((F.sum("total") / F.sum("cities")).alias("filled")))
-        steps.append(settled.select(*_SITE_DAY, "filled", F.lit(len(steps) + 1).alias("step")))
-        if settled.isEmpty():
+        asked = materialize(around.means(remaining, frontier))
+        frontier, remaining = having(asked, "value"), asked.where(F.col("value").isNull())
+        steps.append(frontier.withColumn("step", F.lit(len(steps) + 1)))
+        if frontier.isEmpty():
             return reduce(DataFrame.union, steps)
-        total = (F.col("filled") * F.col("missing")).alias("total")
-        frontier = settled.select(*_SITE_DAY, total, F.col("missing").alias("cities"))
-        remaining = materialize(remaining.join(settled, _SITE_DAY, "left_anti"))
 
 
 def fill_from_neighbours(
@@ -82,16 +74,16 @@ def fill_from_neighbours(
     measured = day_temperatures(temperatures(raw.where(period.covers(F.col("dt")))))
     calendar = cities.withColumn("date", F.explode(period.dates()))
     days = materialize(calendar.join(measured, ["id", "date"], "left"))
-    sites = days.groupBy(_SITE_DAY).agg(
-        F.sum("temp").alias("total"),
-        F.count("temp").alias("cities"),
-        F.count_if(F.col("temp").isNull()).alias("missing"),
-    )
-    fills = _spread_outwards(materialize(sites), Neighbourhoods(cities, radius_km))
+    known, gaps = having(days, "temp"), days.where(F.col("temp").isNull())
 
-    gaps = look_up(days.where(F.col("temp").isNull()), fills, _SITE_DAY, "left")
-    known = having(days, "temp").select("id", "date", "temp", F.lit(0).alias("fill_round"))
-    return known.union(gaps.select("id", "date", "filled", "step"))
+    weight = F.count("*").alias("weight")
+    fills = _spread_outwards(
+        known.groupBy(_SITE_DAY).agg(weight, F.avg("temp").alias("value")),
+        gaps.groupBy(_SITE_DAY).agg(weight),
+        Neighbourhoods(cities, radius_km),
+    )
+    filled = look_up(gaps, fills, _SITE_DAY, "left").select("id", "date", "value", "step")
+    return known.select("id", "date", "temp", F.lit(0).alias("fill_round")).union(filled)
 
 
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.geometry import AXES, bearing, distance_km, latitude, longitude
 from skyledger.functions.times import utc_date
 from skyledger.functions.weather import RAIN
+from skyledger.operators.clusters import with_clusters
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import look_up
-from skyledger.operators.proximity import with_clusters
 from skyledger.operators.readings import having
 from skyledger.runtime import materialize
 from skyledger.sources.datasets import read_dataset

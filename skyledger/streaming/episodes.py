@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, MINUTE, time_block, utc_date, utc_date_of
 from skyledger.functions.weather import RAIN
+from skyledger.operators.joins import look_up
 from skyledger.operators.readings import having
 from skyledger.operators.replies import CURRENT, OK
 from skyledger.operators.sequences import in_sequence, runs
@@ -137,7 +138,7 @@ class FetchOutages(LiveTable):
         restart_days = restarts.select(utc_date_of(F.col("restart.fetched_at")).alias("date"))
         oldest = distinct_days(restart_days, "date")[0]
         logged = _since(self.failures, oldest).union(_since(self.successes, days[0]))
-        replies = logged.join(restarts, "location_id").where(
+        replies = look_up(logged, restarts, ["location_id"]).where(
             F.struct("fetched_at", "reply_id") >= F.col("restart")
         )
         rebuilt = self._failing_runs(replies.drop("restart").distinct())
@@ -151,7 +152,7 @@ class FetchOutages(LiveTable):
         first_new = F.min(F.struct("fetched_at", "reply_id")).alias("restart")
         earliest = materialize(batch.groupBy("location_id").agg(first_new))
         ended_before = F.col("recovered_at") < F.col("restart.fetched_at")
-        reopened = _since(self.table, first_day).join(earliest, "location_id")
+        reopened = look_up(_since(self.table, first_day), earliest, ["location_id"])
         reopened = reopened.where(F.col("recovered_at").isNull() | ~ended_before)
         start = F.struct(
             F.col("started_at").alias("fetched_at"), F.col("first_reply_id").alias("reply_id")

@@ -1,13 +1,16 @@
 """Spatial, graph and vector searches, against comparing all pairs."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.geometry import unit_vector
+from skyledger.operators.clusters import with_clusters
 from skyledger.operators.components import connected_components
 from skyledger.operators.nearest import nearest_places
-from skyledger.operators.proximity import Neighbourhoods, with_clusters
+from skyledger.operators.neighbourhoods import Neighbourhoods, median_without
 from skyledger.operators.similarity import most_similar
 from skyledger.spatial.rain import rain_systems
 from tests.comparing import assert_rows, rows_of
@@ -71,15 +74,27 @@ def test_nearest_places_are_exact(spark, positions, chosen):
     assert_rows(nearest_places(as_places(spark, positions[chosen]), 3), expected)
 
 
-@pytest.mark.parametrize(("radius", "tile_size"), [(50, 8), (400, 256)])
-def test_neighbourhoods_hold_each_member_in_range_once(spark, positions, radius, tile_size):
-    places = as_places(spark, positions)
-    members = places.select("point", F.col("id").alias("member"))
-    pairs = Neighbourhoods(places, radius, tile_size).pairs(places, members, [])
+@pytest.mark.parametrize(("radius", "tile_size", "batch_rows"), [(50, 8, 5), (400, 256, 10_000)])
+def test_neighbourhood_statistics_are_exact(spark, settings, positions, radius, tile_size, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    places = as_places(spark, positions).withColumns(
+        {"date": F.lit(date(2023, 11, 1)), "weight": F.lit(1), "value": F.col("id") * 7 % 23 / 1}
+    )
+    values = np.arange(len(positions)) * 7 % 23
     within = distances_km(positions) <= radius
+    others = within & ~np.eye(len(positions), dtype=bool)
+    around = Neighbourhoods(places, radius, tile_size)
+    sites = places.select("point", "date", "weight").distinct()
+
+    odd = places.where("id % 2 = 1").withColumn("weight", F.col("id"))
+    means = places.drop("value").join(around.means(sites, odd), "point").select("id", "value")
+    weights = within * np.arange(len(positions)) * (np.arange(len(positions)) % 2)
+    assert_rows(means, enumerate(np.average(values, weights=w) if w.any() else None for w in weights))
+
+    middles = places.join(around.middles(sites, places), "point")
     assert_rows(
-        pairs.groupBy("id").agg(F.count("*"), F.sum("member")),
-        [(own, row.sum(), np.flatnonzero(row).sum()) for own, row in enumerate(within)],
+        middles.select("id", "size", median_without(F.col("value"))),
+        [(at, row.sum() + 1, np.median(values[row]) if row.any() else None) for at, row in enumerate(others)],
     )
 
 
@@ -108,7 +123,8 @@ def as_vectors(spark, vectors):
 
 
 @pytest.mark.parametrize(("tolerance", "block_size"), [(1.0, 7), (1.2, 4096)])
-def test_similar_vector_is_within_the_tolerance_for_every_vector(spark, tolerance, block_size):
+def test_similar_vector_is_within_the_tolerance_for_every_vector(spark, settings, tolerance, block_size):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3 * block_size})
     draw = np.random.default_rng(7)
     regions = draw.normal(0, 3, (12, 30))
     vectors = regions[draw.integers(0, 12, 600)] + draw.normal(20, 1, (600, 30))

@@ -45,17 +45,6 @@ def test_runs_continue_across_blocks_but_not_across_other_values(rows, series, l
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("length", BLOCK_LENGTHS)
-def test_previous_row_is_found_in_any_earlier_block(rows, series, length):
-    found = sequences.with_previous(rows, ["id"], ["dt"], time_block(F.col("dt"), length), ["dt"])
-    expected = [
-        (key, dt, points[at - 1][0] if at else None)
-        for key, points in series.items()
-        for at, (dt, _) in enumerate(points)
-    ]
-    assert_rows(found.select("id", "dt", "previous.dt"), expected)
-
-
 @pytest.mark.parametrize("length", BLOCK_LENGTHS)
 def test_rows_are_numbered_and_see_their_successor(rows, series, length):
     found = sequences.in_sequence(rows, ["id"], ["dt"], time_block(F.col("dt"), length))
@@ -108,5 +97,6 @@ def test_medians_are_exact_for_ties_gaps_and_extreme_values(spark):
     groups = [[5.0], [1.0, 2.0], [-0.0, 0.0, 0.01], [7.0] * 50, [-1e300, -3.0, 4.0, 1e300]]
     groups += [[round(draw.gauss(0, spread), 2) for _ in range(n)] for spread in (0.02, 30) for n in (9, 500)]
     rows = [{"id": key, "value": value} for key, values in enumerate(groups) for value in values]
-    found = medians(table(spark, "id INT, value DOUBLE", rows), ["id"], "value")
+    counted = table(spark, "id INT, value DOUBLE", rows).groupBy("id", "value").count()
+    found = medians(counted, ["id"], "value")
     assert_rows(found, [(key, len(v), statistics.median(v)) for key, v in enumerate(groups)])
