@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.climate import comparisons, observed, series, sketches
 from skyledger.forecasts import issues, verification
 from skyledger.models import anomalies, corrections, next_day, zones
-from skyledger.plans import collection, lakehouse, layers, maintenance, refined, revisions
+from skyledger.plans import collection, due, lakehouse, layers, maintenance, refined, revisions
 from skyledger.quality import cities, documents, loads, readings, replies
 from skyledger.reports import dashboards, history, latest
 from skyledger.sources import service
@@ -21,11 +21,13 @@ Query = Callable[..., DataFrame]
 TOPICS: dict[str, tuple[Query, ...]] = {
     "Collection and layers": (
         service.build_requests,
+        due.locations_due,
         collection.collect_current_weather,
         collection.collect_daily_history,
         collection.collect_forecast_history,
         layers.load_trusted_layer,
         refined.build_refined_layer,
+        refined.observed_headlines,
         lakehouse.run_all_layers,
     ),
     "Table upkeep": (
@@ -76,6 +78,8 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         observed.wind_rose,
         series.rolling_30_day_summary,
         series.wet_and_dry_spells,
+        series.warm_spells,
+        series.weekly_degree_days,
         series.hourly_series,
         series.temperature_trend,
         comparisons.similar_weather_cities,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalog import QUERIES, TOPICS
 from skyledger.functions.times import Period
-from skyledger.plans import collection
+from skyledger.plans import collection, layers
 from skyledger.plans.lakehouse import LAYERS, Lakehouse
 from skyledger.plans.refined import refine
 from skyledger.runtime import build_session
@@ -28,6 +28,7 @@ _COLLECTIONS = {
     "daily-history": (service.CURRENT_ENDPOINT, collection.append_daily_history),
     "forecast-history": (service.FORECAST_ENDPOINT, collection.append_forecast_history),
 }
+_LOADS = {"raw": layers.load_raw, "trusted": layers.load_trusted}
 _QUERY_OPTIONS = ("period", "as_of", "days", "cutoff", "path")
 
 
@@ -68,6 +69,11 @@ def _collect(args: argparse.Namespace) -> None:
     store(*_locations_and_replies(args, endpoint), args.target)
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Bring a raw or a trusted table up to date from the layer before it, wherever that lies."""
+    _LOADS[args.layer](_session(), args.source, args.target)
+
+
 def _layers(args: argparse.Namespace) -> None:
     """Bring the landing, raw, trusted and refined layers under a root folder up to date."""
     lands = args.layer in (None, "landing")
@@ -123,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for run in (_collect, _layers, _follow, _refine, _query, _list):
+    for run in (_collect, _load, _layers, _follow, _refine, _query, _list):
         commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         commands[run].set_defaults(run=run)
     period_help = "START..END in UTC days, such as 2023-10-31..2023-11-30"
@@ -133,6 +139,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--target", required=True, help="landing folder or history table")
     _add_reply_source(commands[_collect])
 
+    add = commands[_load].add_argument
+    add("layer", choices=_LOADS)
+    add("--source", required=True, help="landing folder or raw table")
+    add("--target", required=True)
+
     add = commands[_layers].add_argument
     add("--root", required=True)
     add("--layer", choices=LAYERS, help="run only this layer")

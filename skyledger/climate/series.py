@@ -5,11 +5,13 @@ Windows over a whole city are taken only after its readings are reduced to one r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.defaults import REPORT_PERIOD
-from skyledger.functions.times import HOUR, Period, time_block
+from skyledger.functions.times import HOUR, Period, time_block, week_start
 from skyledger.operators.readings import (
     any_rain,
     by_city_and_day,
@@ -45,25 +47,51 @@ def rolling_summary(raw: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def consecutive_days(days: DataFrame, *keys: str) -> GroupedData:
-    """Group rows, one per key and `date`, into runs of consecutive calendar days."""
+def _spells(days: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """One row per run of consecutive calendar days, from one row per key and `date`."""
     in_order = Window.partitionBy(*keys).orderBy("date")
-    run = F.date_sub("date", F.row_number().over(in_order))
-    return days.withColumn("run", run).groupBy(*keys, "run")
+    return (
+        days.withColumn("run", F.date_sub("date", F.row_number().over(in_order)))
+        .groupBy(*keys, "run")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").cast("int").alias("spell_days"),
+            *figures,
+        )
+        .drop("run")
+    )
 
 
 def rain_spells(raw: DataFrame) -> DataFrame:
     """Runs of consecutive `wet` or `dry` days in each city; a day without readings ends a run."""
     days = by_city_and_day(having(raw, "id", "dt")).agg(any_rain())
     kinds = days.withColumn("kind", F.when(F.col("rainy"), "wet").otherwise("dry"))
-    spells = consecutive_days(kinds, "id", "kind").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count("*").cast("int").alias("spell_days"),
-    )
+    spells = _spells(kinds, ["id", "kind"])
     return spells.select("id", "first_date", "last_date", "kind", "spell_days")
 
 
+def warm_runs(raw: DataFrame, period: Period, degrees: float = 2, min_days: int = 3) -> DataFrame:
+    """Runs of days whose high is at least `degrees` above the city's mean high of the period."""
+    readings = plausible_temperatures(raw.where(period.covers(F.col("dt"))))
+    excess = F.col("high") - F.avg("high").over(Window.partitionBy("id"))
+    days = by_city_and_day(readings).agg(F.max("temp").alias("high")).withColumn("excess", excess)
+    warm = days.where(F.round("excess", 6) >= degrees)
+    figures = (F.max("high").alias("peak_temp"), F.avg("excess").alias("mean_excess"))
+    return _spells(warm, ["id"], *figures).where(F.col("spell_days") >= min_days)
+
+
+def degree_days(raw: DataFrame, base: float = 18) -> DataFrame:
+    """Per city and week, how far the daily means fell below (`heating`) or rose above `base`."""
+    days = day_temperatures(plausible_temperatures(raw.where(F.col("dt") > 0)))
+    above = F.col("temp") - base
+    return days.groupBy("id", week_start(F.col("date")).alias("week_start")).agg(
+        F.count("*").alias("days_with_data"),
+        F.sum(F.greatest(-above, F.lit(0.0))).alias("heating"),
+        F.sum(F.greatest(above, F.lit(0.0))).alias("cooling"),
+    )
+
+
 def hourly_temperatures(raw: DataFrame, max_gap: int = 6 * HOUR) -> DataFrame:
     """Each city's temperature at full hours, interpolated across gaps of up to `max_gap` seconds.
 
@@ -110,6 +138,16 @@ def wet_and_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain_spells(read_dataset(spark, data_dir, "raw_readings"))
 
 
+def warm_spells(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    """Runs of three or more days on which a city was clearly warmer than is usual there."""
+    return warm_runs(read_dataset(spark, data_dir, "raw_readings"), period)
+
+
+def weekly_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heating and cooling degree days per city and week, the usual measure of energy demand."""
+    return degree_days(read_dataset(spark, data_dir, "raw_readings"))
+
+
 def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's irregular readings resampled to full hours, for charts and comparisons."""
     return hourly_temperatures(read_dataset(spark, data_dir, "raw_readings"))

@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT id, date, if(bool_or(rainy), 'wet', 'dry') AS kind FROM {{distinct_readings}} GROUP BY ALL
+    SELECT id, date, if(bool_or(rainy), 'wet', 'dry') AS kind
+    FROM {{distinct_readings}}
+    GROUP BY ALL
 ),
 marked AS (
     SELECT *, lag(date) OVER city = date - 1 AND lag(kind) OVER city = kind AS continues

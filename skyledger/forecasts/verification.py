@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, MINUTE, WEEK, seconds_until, time_block
+from skyledger.functions.times import DAY, MINUTE, seconds_until, time_block
 from skyledger.functions.weather import is_plausible_temp
 from skyledger.operators.joins import look_up
 from skyledger.operators.ranking import greatest_row
@@ -91,7 +91,7 @@ def running_bias(history: DataFrame, raw: DataFrame, weight: float = 0.1) -> Dat
     slots = greatest_row(forecasts, ["city_id", "dt"], ["issued_at", "temp"])
     error = (F.col("temp") - F.col("observed_temp")).alias("error")
     errors = materialize(with_observed_temp(slots, raw).select("city_id", "dt", error))
-    ordered = in_sequence(errors, ["city_id"], ["dt"], time_block(F.col("dt"), WEEK))
+    ordered = in_sequence(errors, ["city_id"], ["dt"], time_block(F.col("dt"), DAY))
     averaged = with_exponential_average(ordered, "city_id", "error", weight)
     return averaged.select("city_id", "dt", "error", F.col("average").alias("bias"))
 

@@ -1,8 +1,8 @@
 """Decimal arithmetic on double columns.
 
 Measures are decimals stored as doubles. Adding them as doubles makes a rounded mean, and so the
-winner of a ranking, depend on the order of the rows. Here each double counts as the shortest decimal
-that prints it, so the mean of 20.01 and 20.02 is 20.015 under any partitioning.
+winner of a ranking, depend on the order of the rows. Here each double counts as the shortest
+decimal that prints it, so the mean of 20.01 and 20.02 is 20.015 under any partitioning.
 
 Converting every double to a decimal is slow, so short values, which are nearly all, are handled as
 scaled integers. The others are converted, to 18 places. Only magnitudes of a billion or more, which

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 
 _EPOCH_DAY = date(1970, 1, 1)
 
@@ -27,8 +26,8 @@ def midnight(day: date) -> int:
 
 
 def as_utc(moment: datetime) -> datetime:
-    """The same moment with a zone; one given without is taken to be UTC."""
-    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    """The same moment in UTC; one given without a zone is taken to be UTC already."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
 def time_block(epoch: Column, seconds: int) -> Column:
@@ -36,9 +35,14 @@ def time_block(epoch: Column, seconds: int) -> Column:
     return F.floor(epoch / seconds)
 
 
+def _in_calendar(epoch: Column) -> Column:
+    """False for a garbled epoch, such as one in milliseconds, which must not stop a job."""
+    return epoch.between(midnight(date(1900, 1, 1)), midnight(date(9999, 1, 1)))
+
+
 def utc_date(epoch: Column) -> Column:
-    """UTC day of epoch seconds."""
-    return F.date_from_unix_date(time_block(epoch, DAY).try_cast("int"))
+    """UTC day of epoch seconds; null if they are no real time."""
+    return F.when(_in_calendar(epoch), F.date_from_unix_date(time_block(epoch, DAY).cast("int")))
 
 
 def utc_date_of(instant: Column) -> Column:
@@ -47,10 +51,9 @@ def utc_date_of(instant: Column) -> Column:
 
 
 def utc_text(epoch: Column) -> Column:
-    """Epoch seconds as `yyyy-MM-dd HH:mm:ss` in UTC; null if no four-digit year holds them."""
-    printable = epoch.between(midnight(date.min), midnight(date.max) + DAY - 1)
+    """Epoch seconds as `yyyy-MM-dd HH:mm:ss` in UTC; null if they are no real time."""
     wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01'") + epoch * F.expr("INTERVAL 1 SECOND")
-    return F.when(printable, wall_clock.cast("string"))
+    return F.when(_in_calendar(epoch), wall_clock.cast("string"))
 
 
 def day_stamp(instant: Column) -> Column:
@@ -105,7 +108,7 @@ class Period:
 def on_days(epoch: Column, days: Iterable[date], max_ranges: int = 32) -> Column:
     """A filter that reaches the file scan and passes at least every epoch on the given UTC days.
 
-    It is exact unless the days form more than `max_ranges` stretches; then the shortest gaps pass too.
+    If the days form more than `max_ranges` stretches, the shortest gaps between them pass too.
     """
     ordered = sorted(set(days))
     if not ordered:

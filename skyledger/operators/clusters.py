@@ -1,4 +1,4 @@
-"""Clusters of points that chains of short steps connect, for rows whose `point` is a unit vector."""
+"""Clusters that chains of short steps connect, for rows whose `point` is a unit vector."""
 
 from __future__ import annotations
 

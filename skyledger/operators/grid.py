@@ -1,4 +1,4 @@
-"""Sending rows to the grid cubes around them, which turns a search by distance into an equi-join."""
+"""Sending rows to the grid cubes around them, which makes a search by distance an equi-join."""
 
 from __future__ import annotations
 

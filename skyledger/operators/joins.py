@@ -15,7 +15,11 @@ def look_up(
 
     Spark broadcasts the table if its measured size allows, and otherwise splits the oversized
     partitions of `rows`. It gives up splitting, though, when a step before or after the join shares
-    its partitioning. Joining on the keys as one struct rules that out. Null keys equal each other.
+    its partitioning. Joining on a hash of the keys as well rules that out, and sorts faster. Null
+    keys equal each other.
     """
-    entries = table.withColumn("_key", F.struct(*keys)).drop(*keys)
-    return rows.join(entries, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    renamed = {key: f"_{key}" for key in keys}
+    theirs = [F.col(renamed[key]).try_cast(rows.schema[key].dataType) for key in keys]
+    equal = [F.xxhash64(*keys) == F.xxhash64(*theirs)]
+    equal += [F.col(key).eqNullSafe(other) for key, other in zip(keys, theirs)]
+    return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

@@ -1,7 +1,7 @@
 """Statistics of everything within a fixed distance on the same day, without listing the pairs.
 
-*Centres* ask and *members* answer. Centres are grouped into tiles of bounded size: a grid cube, or a
-share of a crowded one. Each member is sent to the tiles that it may reach. A task then holds one
+*Centres* ask and *members* answer. Centres are grouped into tiles of bounded size: a grid cube, or
+a share of a crowded one. Each member is sent to the tiles that it may reach. A task then holds one
 tile's centres at a time, and any number of members streams past them in matrix products.
 """
 
@@ -111,7 +111,9 @@ def _scan_tiles(
         for (*key, turn), span in zip(keys[starts].tolist(), pairwise([*starts, len(keys)])):
             rows = numbers[slice(*span)]
             if turn == 0:
-                tiles.append(kind(np.vstack([tiles.pop().centres, rows]) if key == open_key else rows))
+                if key == open_key:
+                    rows = np.vstack([tiles.pop().centres, rows])
+                tiles.append(kind(rows))
                 open_key = key
             elif key == open_key:
                 in_range = tiles[-1].centres[:, _POINT] @ rows[:, _POINT].T >= min_cosine

@@ -44,5 +44,5 @@ def top_rows(
 
     Spark applies the limit in every task before the shuffle, so a large group is never gathered.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= count)

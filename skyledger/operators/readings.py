@@ -26,6 +26,11 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def dated(rows: DataFrame) -> DataFrame:
+    """The rows that have a time `dt`, with its UTC day as `date`."""
+    return having(rows.withColumn("date", utc_date(F.col("dt"))), "dt", "date")
+
+
 def any_rain() -> Column:
     """Aggregate `rainy`: whether any row's condition is rain."""
     return F.max(is_rain(F.col("main"))).alias("rainy")
@@ -37,7 +42,10 @@ def _collapse(rows: DataFrame, key: Sequence[str], measures: Sequence[str | Colu
 
 
 def distinct_readings(raw: DataFrame, *measures: str | Column) -> DataFrame:
-    """One row per non-null (`id`, `dt`); a measure is an aggregate, or a column to take the top of."""
+    """One row per non-null (`id`, `dt`).
+
+    Each measure is an aggregate, or the name of a column whose greatest value is wanted.
+    """
     return _collapse(raw, READING_KEY, measures)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,12 @@ FORECAST = Feed("forecast", FORECAST_LAYOUT, "forecast_replies")
 FEEDS = (CURRENT, FORECAST)
 
 
+def stack_feeds(tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The rows of several feeds in one table, told apart by `feed`."""
+    named = (rows.withColumn("feed", F.lit(feed.name)) for feed, rows in tables.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def of_listed_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows whose `location_id` is in the location list."""
     return look_up(rows, locations.select("location_id"), ["location_id"], "left_semi")

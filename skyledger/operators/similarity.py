@@ -33,6 +33,15 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
 
 
+def _nearest_other(left: np.ndarray, right: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """For each row of `left`, the index of the nearest row of `right` that is not the `same`."""
+    centre = right.mean(axis=0)
+    closeness = (left - centre) @ (right - centre).T
+    closeness -= ((right - centre) ** 2).sum(axis=1) / 2
+    closeness[same] = -np.inf
+    return closeness.argmax(axis=1)
+
+
 def _chunks(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
     for start in range(0, len(rows), _ROWS_PER_PRODUCT):
         chunk = rows.iloc[start : start + _ROWS_PER_PRODUCT]
@@ -57,8 +66,7 @@ def _search_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             for visitors, asked in _chunks(rows[rows["visitor"]]):
                 own = visitors["id"].to_numpy()
-                gaps = np.where(own[:, None] == ids, np.inf, _distances(asked, vectors))
-                best = gaps.argmin(axis=1)
+                best = _nearest_other(asked, vectors, own[:, None] == ids)
                 distance = np.linalg.norm(asked - vectors[best], axis=1)
                 found = pd.DataFrame({"id": own, "distance": distance, "similar_id": ids[best]})
                 yield found[own != ids[best]]

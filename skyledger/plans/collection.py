@@ -121,7 +121,7 @@ def _recorded(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[DataFrame
 def collect_current_weather(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:
-    """Land the good current-weather replies as JSON by day, log the failures and list what landed."""
+    """Land the good current-weather replies as JSON by day, log the others and list what landed."""
     path = path or work_folder(spark, "landing")
     landed = land_replies(*_recorded(spark, data_dir, CURRENT), path).read()
     return landed.select("reply_id", "location_id", "city", "ingest_day", "payload")

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.times import Period
 from skyledger.operators.replies import CURRENT, OK
 from skyledger.plans import layers
 from skyledger.plans.collection import land_replies, rejects_of
 from skyledger.runtime import work_folder
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.landing import line_document, line_origin
+from skyledger.streaming.running import finish
 from skyledger.streaming.summaries import DailyMeans
 
 log = logging.getLogger(__name__)
@@ -25,10 +27,12 @@ class Lakehouse:
     """Each layer reads only what the one before has stored, and keeps its own progress.
 
     So layers can run together, on separate schedules or as streams, and end alike.
+    `file_format` is that of the raw and trusted tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
+        self.file_format = file_format
         self.landing_path, self.raw_path, self.trusted_path, refined_path = (
             f"{root.rstrip('/')}/{layer}" for layer in LAYERS
         )
@@ -44,36 +48,29 @@ class Lakehouse:
 
         Only the landing layer needs `locations` and `replies`.
         """
-        steps = {
-            "landing": lambda: land_replies(locations, replies, self.landing_path),
-            "raw": lambda: layers.load_raw(self.spark, self.landing_path, self.raw_path),
-            "trusted": lambda: layers.load_trusted(self.spark, self.raw_path, self.trusted_path),
-            "refined": lambda: self._daily_means.catch_up(self._trusted_days()),
-        }
         if layer not in (None, *LAYERS):
             raise ValueError(f"unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
-        if layer in (None, "landing") and (locations is None or replies is None):
-            raise ValueError("the landing layer needs locations and replies")
         for name in [layer] if layer else LAYERS:
             log.info("loading the %s layer", name)
-            steps[name]()
+            if name != "landing":
+                finish(*self._start(name))
+            elif locations is None or replies is None:
+                raise ValueError("the landing layer needs locations and replies")
+            else:
+                land_replies(locations, replies, self.landing_path)
         return self
 
     def follow(self, every: str) -> list[StreamingQuery]:
         """Keep carrying whatever lands into the later layers, checking at the given interval."""
-        return [
-            *layers.start_raw_load(self.spark, self.landing_path, self.raw_path, every),
-            layers.start_trusted_load(self.spark, self.raw_path, self.trusted_path, every),
-            self._daily_means.follow(self._trusted_days(), every),
-        ]
+        return [query for layer in LAYERS[1:] for query in self._start(layer, every)]
 
     def raw(self) -> DataFrame:
         """The raw table."""
-        return layers.read_raw(self.spark, self.raw_path)
+        return layers.read_raw(self.spark, self.raw_path, self.file_format)
 
-    def trusted(self) -> DataFrame:
-        """The trusted table."""
-        return layers.read_trusted(self.spark, self.trusted_path)
+    def trusted(self, period: Period | None = None) -> DataFrame:
+        """The trusted table, or one period of it."""
+        return layers.read_trusted(self.spark, self.trusted_path, period, self.file_format)
 
     def refined(self) -> DataFrame:
         """Row count, rain rows and mean temperature and humidity per city and UTC day."""
@@ -91,9 +88,16 @@ class Lakehouse:
         columns = ["reply_id", "location_id", "fetched_at", "status", "body", "reason"]
         return refused.select(columns).union(unreadable.select("*", "origin.*").select(columns))
 
-    def _trusted_days(self) -> DataFrame:
-        rows = layers.stream_trusted(self.spark, self.trusted_path)
-        return rows.withColumnsRenamed({"city": "name", "main_weather": "main"})
+    def _start(self, layer: str, every: str | None = None) -> list[StreamingQuery]:
+        spark, stored_as = self.spark, self.file_format
+        if layer == "raw":
+            return layers.start_raw_load(spark, self.landing_path, self.raw_path, every, stored_as)
+        if layer == "trusted":
+            source = self.raw_path
+            return layers.start_trusted_load(spark, source, self.trusted_path, every, stored_as)
+        trusted = layers.stream_trusted(spark, self.trusted_path, stored_as)
+        rows = trusted.withColumnsRenamed({"city": "name", "main_weather": "main"})
+        return [self._daily_means.follow(rows, every)]
 
 
 def run_all_layers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

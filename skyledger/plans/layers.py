@@ -16,8 +16,8 @@ from skyledger.functions.documents import evaluated_once, is_json_object, parse_
 from skyledger.functions.times import Period, utc_date
 from skyledger.operators.flatten import flatten_current, to_trusted
 from skyledger.runtime import work_folder
-from skyledger.schemas import CURRENT_LAYOUT, RAW, TRUSTED, TRUSTED_COLUMNS
-from skyledger.sources.datasets import dataset_path, stream_parquet
+from skyledger.schemas import CURRENT_LAYOUT, RAW, TRUSTED
+from skyledger.sources.datasets import dataset_path, stream_table
 from skyledger.sources.landing import stream_lines
 from skyledger.streaming.running import finish, resumable
 
@@ -31,27 +31,39 @@ def _unreadable_path(raw_path: str) -> str:
 
 
 def start_raw_load(
-    spark: SparkSession, landing_path: str, raw_path: str, every: str | None = None
+    spark: SparkSession,
+    landing_path: str,
+    raw_path: str,
+    every: str | None = None,
+    file_format: str = "parquet",
 ) -> list[StreamingQuery]:
     """Start flattening landed documents into the raw table, and setting unreadable ones aside."""
-    document = evaluated_once(parse_strictly(F.col("line"), CURRENT_LAYOUT))
+    line = F.col("line")
+    document = evaluated_once(parse_strictly(line, CURRENT_LAYOUT))
     lines = stream_lines(spark, landing_path).withColumn("document", document)
     rows = flatten_current(lines.select("document.*"))
-    reason = F.when(is_json_object(F.col("line")), "mistyped").otherwise("malformed")
-    unreadable = lines.where(F.col("document").isNull()).select("file", "line", reason.alias("reason"))
-    outputs = ((rows, raw_path), (unreadable, _unreadable_path(raw_path)))
-    return [resumable(frame, path, every).format("parquet").start(path) for frame, path in outputs]
+    reason = F.when(is_json_object(line), "mistyped").otherwise("malformed").alias("reason")
+    unreadable = lines.where(F.col("document").isNull()).select("file", line, reason)
+    aside = _unreadable_path(raw_path)
+    return [
+        resumable(rows, raw_path, every).start(raw_path, file_format),
+        resumable(unreadable, aside, every).start(aside, "parquet"),
+    ]
 
 
 def start_trusted_load(
-    spark: SparkSession, raw_path: str, trusted_path: str, every: str | None = None
-) -> StreamingQuery:
+    spark: SparkSession,
+    raw_path: str,
+    trusted_path: str,
+    every: str | None = None,
+    file_format: str = "parquet",
+) -> list[StreamingQuery]:
     """Start copying raw rows into the trusted table, under its names and with readable times."""
-    day = F.when(F.col("date_hour").isNotNull(), utc_date(F.col("dt")))
-    rows = to_trusted(stream_parquet(spark, raw_path, RAW), day.alias("date"))
+    raw = stream_table(spark, raw_path, RAW, file_format)
     # Late rows reach many days. Without rebalancing, every task would write a sliver of each.
-    writer = resumable(rows.hint("rebalance", "date"), trusted_path, every)
-    return writer.format("parquet").partitionBy("date").start(trusted_path)
+    rows = to_trusted(raw, utc_date(F.col("dt")).alias("date")).hint("rebalance", "date")
+    writer = resumable(rows, trusted_path, every).partitionBy("date")
+    return [writer.start(trusted_path, file_format)]
 
 
 def load_raw(spark: SparkSession, landing_path: str, raw_path: str) -> None:
@@ -61,12 +73,12 @@ def load_raw(spark: SparkSession, landing_path: str, raw_path: str) -> None:
 
 def load_trusted(spark: SparkSession, raw_path: str, trusted_path: str) -> None:
     """Load the rows that the raw table has gained since the last run."""
-    finish(start_trusted_load(spark, raw_path, trusted_path))
+    finish(*start_trusted_load(spark, raw_path, trusted_path))
 
 
-def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
+def read_raw(spark: SparkSession, raw_path: str, file_format: str = "parquet") -> DataFrame:
     """Scan the raw table."""
-    return spark.read.schema(RAW).parquet(raw_path)
+    return spark.read.load(raw_path, file_format, RAW)
 
 
 def read_unreadable(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -74,17 +86,19 @@ def read_unreadable(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.schema(_UNREADABLE).parquet(_unreadable_path(raw_path))
 
 
-def read_trusted(spark: SparkSession, trusted_path: str, period: Period | None = None) -> DataFrame:
+def read_trusted(
+    spark: SparkSession, path: str, period: Period | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Scan the trusted table, or only the partitions of a period."""
-    rows = spark.read.schema(_STORED_TRUSTED).parquet(trusted_path)
+    rows = spark.read.load(path, file_format, _STORED_TRUSTED)
     if period:
         rows = rows.where((F.col("date") >= period.start) & (F.col("date") < period.end))
-    return rows.select(*TRUSTED_COLUMNS)
+    return rows.drop("date")
 
 
-def stream_trusted(spark: SparkSession, trusted_path: str) -> DataFrame:
+def stream_trusted(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Stream the trusted table, with `date`, the UTC day of each row."""
-    return stream_parquet(spark, trusted_path, _STORED_TRUSTED)
+    return stream_table(spark, path, _STORED_TRUSTED, file_format)
 
 
 def load_trusted_layer(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

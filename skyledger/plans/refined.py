@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.defaults import REPORT_PERIOD
-from skyledger.functions.times import Period
+from skyledger.functions.times import Period, utc_text
+from skyledger.functions.weather import RAIN
+from skyledger.operators.readings import any_rain, distinct_readings
+from skyledger.quality.readings import failed_rules
 from skyledger.reports.history import TITLES, SummarizedReport
 from skyledger.runtime import run_together, work_folder
 from skyledger.sources.datasets import read_dataset
@@ -28,7 +31,9 @@ QUESTIONS = (
 )
 
 
-def answer_table(spark: SparkSession, refined_path: str, name: str, period: Period) -> SnapshotTable:
+def answer_table(
+    spark: SparkSession, refined_path: str, name: str, period: Period
+) -> SnapshotTable:
     """The stored answer to one question, or the `headlines`, for one period."""
     return SnapshotTable(spark, f"{refined_path}/{name}/{period.start}_{period.end}")
 
@@ -36,14 +41,17 @@ def answer_table(spark: SparkSession, refined_path: str, name: str, period: Peri
 def _headlines(report: SummarizedReport, answers: dict[str, DataFrame]) -> DataFrame:
     by_rain = answers["rain_frequency"].orderBy(F.desc("rain_rows"), F.asc_nulls_last("name"))
     rainiest = by_rain.limit(1).select(F.lit("rainiest"), "name", F.col("rain_rows").cast("double"))
-    widest = answers["widest_temperature_spread"].select(F.lit("widest_spread"), "name", "temp_spread")
+    spread = answers["widest_temperature_spread"]
+    widest = spread.select(F.lit("widest_spread"), "name", "temp_spread")
     return report.title_holders({title: title for title in TITLES}).union(rainiest).union(widest)
 
 
-def refine(history: DataFrame, period: Period, refined_path: str) -> dict[str, DataFrame]:
+def refine(
+    history: DataFrame, period: Period, refined_path: str, prefix: str = "refined"
+) -> dict[str, DataFrame]:
     """Store the answer to each of `QUESTIONS` and their `headlines`, and return all by name.
 
-    Each is also readable in SQL as `refined_<name>`. A rerun replaces this period's answers and
+    Each is also readable in SQL as `<prefix>_<name>`. A rerun replaces this period's answers and
     leaves other periods alone; a stop leaves each answer either old or new.
     """
     spark = history.sparkSession
@@ -51,7 +59,7 @@ def refine(history: DataFrame, period: Period, refined_path: str) -> dict[str, D
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         table = answer_table(spark, refined_path, name, period).replace(rows)
-        return publish(table.read(), f"refined_{name}")
+        return publish(table.read(), f"{prefix}_{name}")
 
     def answer(question: Callable[[SummarizedReport], DataFrame]) -> tuple[str, DataFrame]:
         return question.__name__, store(question.__name__, question(report))
@@ -61,9 +69,26 @@ def refine(history: DataFrame, period: Period, refined_path: str) -> dict[str, D
     return answers
 
 
+def measured_history(raw: DataFrame) -> DataFrame:
+    """The sound readings, each once, under the columns that the history questions ask for."""
+    sound = raw.where(failed_rules() == "")
+    measures = ("name", "temp", "temp_max", "temp_min", "humidity", any_rain())
+    return distinct_readings(sound, *measures).withColumns(
+        {"dt_txt": utc_text(F.col("dt")), "main": F.when(F.col("rainy"), RAIN)}
+    )
+
+
 def build_refined_layer(
     spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, path: str | None = None
 ) -> DataFrame:
     """Publish every history answer as a refined table and SQL view, and return the headlines."""
     history = read_dataset(spark, data_dir, "forecast_history")
     return refine(history, period, path or work_folder(spark, "refined"))["headlines"]
+
+
+def observed_headlines(
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, path: str | None = None
+) -> DataFrame:
+    """The same answers and headlines from what was measured rather than from what was forecast."""
+    history = measured_history(read_dataset(spark, data_dir, "raw_readings"))
+    return refine(history, period, path or work_folder(spark, "observed"), "observed")["headlines"]

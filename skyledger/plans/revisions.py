@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.defaults import REPORT_MOMENT
-from skyledger.functions.times import as_utc, on_days, utc_date
+from skyledger.functions.times import as_utc, on_days
 from skyledger.operators.ranking import greatest_row
-from skyledger.operators.readings import READING_KEY, by_city_and_day, distinct_readings, having
+from skyledger.operators.readings import (
+    READING_KEY,
+    by_city_and_day,
+    dated,
+    distinct_readings,
+    having,
+)
 from skyledger.runtime import cached, work_folder
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.snapshots import SnapshotTable
@@ -34,23 +40,23 @@ class ReadingTable:
         """Start over from the raw table, taking each reading as it was last loaded."""
         rows = having(raw, *READING_KEY).select(*READING_KEY, *_MEASURES, "loaded_at")
         latest = greatest_row(rows, READING_KEY, ["loaded_at", *_MEASURES]).drop("loaded_at")
-        marks = {"action": F.lit("kept"), "merged_in": F.lit(0), "date": utc_date(F.col("dt"))}
-        self.table.replace(latest.withColumns(marks))
+        marks = {"action": F.lit("kept"), "merged_in": F.lit(0)}
+        self.table.replace(dated(latest).withColumns(marks))
         return self
 
     def merge(self, payloads: DataFrame) -> ReadingTable:
-        """Upsert landed documents: a key's last-fetched one replaces its values, also with nulls."""
+        """Upsert landed documents: a key's last-fetched one replaces its values, even by nulls."""
         values = F.struct(*(f"main.{measure}" for measure in _MEASURES)).alias("new")
-        rows = having(payloads, *READING_KEY).select(*READING_KEY, "fetched_at", "payload_id", values)
-        latest = greatest_row(rows, READING_KEY, ["fetched_at", "payload_id"])
-        with cached(latest.select(*READING_KEY, "new", utc_date(F.col("dt")).alias("date"))) as batch:
+        rows = having(payloads, "id").select(*READING_KEY, "fetched_at", "payload_id", values)
+        latest = greatest_row(dated(rows), READING_KEY, ["fetched_at", "payload_id"])
+        with cached(latest.select(*READING_KEY, "new", "date")) as batch:
             days = distinct_days(batch, "date")
             both = self.table.read(days).join(batch, [*READING_KEY, "date"], "full")
             self.table.replace_days(self._resolve(both), days)
         return self
 
     def read(self) -> DataFrame:
-        """The table, with what the last merge did: inserted, updated, confirmed or kept each row."""
+        """The table, with each row as the last merge inserted, updated, confirmed or kept it."""
         reached = F.col("merged_in") == self.table.version().number
         action = F.when(reached, F.col("action")).otherwise("kept")
         return self.table.read().select(*READING_KEY, *_MEASURES, action.alias("action"))
@@ -73,8 +79,8 @@ class ReadingTable:
 
 
 def summarize_days(raw: DataFrame) -> DataFrame:
-    """The number of readings and their least, greatest and mean temperature per city and UTC day."""
-    return by_city_and_day(distinct_readings(raw, "temp")).agg(
+    """Per city and UTC day, the readings and their least, greatest and mean temperature."""
+    return by_city_and_day(distinct_readings(dated(raw), "temp")).agg(
         F.count("*").alias("readings"),
         F.min("temp").alias("min_temp"),
         F.max("temp").alias("max_temp"),
@@ -99,8 +105,7 @@ class DailySummary:
 
     def refresh(self, raw: DataFrame, batch: DataFrame) -> DailySummary:
         """Account for `batch`, the rows that `raw` has gained since the last run."""
-        keyed = having(batch, *READING_KEY)
-        with cached(keyed.select("id", utc_date(F.col("dt")).alias("date")).distinct()) as touched:
+        with cached(dated(having(batch, "id")).select("id", "date").distinct()) as touched:
             days = distinct_days(touched, "date")
             # Joining after the aggregation keeps a heavily polled city out of the join.
             fresh = summarize_days(raw.where(on_days(F.col("dt"), days)))

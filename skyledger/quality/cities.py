@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import WEEK, time_block
+from skyledger.functions.times import DAY, time_block
 from skyledger.operators.joins import look_up
 from skyledger.operators.ranking import greatest_row, highest
 from skyledger.operators.readings import having
@@ -25,8 +25,8 @@ def city_versions(raw: DataFrame) -> DataFrame:
     """A city's versions, with validity periods: one per change of name, offset or position."""
     described = having(raw, "id", "dt", *_ATTRIBUTES).select("id", "dt", *_ATTRIBUTES)
     states = greatest_row(described, ["id", "dt"], _ATTRIBUTES)
-    periods = runs(states, ["id"], ["dt"], time_block(F.col("dt"), WEEK), _ATTRIBUTES)
-    block = time_block(F.col("first_dt"), WEEK)
+    periods = runs(states, ["id"], ["dt"], time_block(F.col("dt"), DAY), _ATTRIBUTES)
+    block = time_block(F.col("first_dt"), DAY)
     return in_sequence(materialize(periods), ["id"], ["first_dt"], block).select(
         "id",
         F.col("position").cast("int").alias("version"),

@@ -15,8 +15,8 @@ from skyledger.functions.documents import evaluated_once, is_json_object
 from skyledger.functions.weather import to_celsius, to_metres_per_second, unit_system
 from skyledger.operators.flatten import list_conditions
 from skyledger.operators.joins import look_up
-from skyledger.operators.replies import CURRENT, OK, usable_documents
-from skyledger.quality.replies import read_feeds, stack_feeds
+from skyledger.operators.replies import CURRENT, OK, stack_feeds, usable_documents
+from skyledger.quality.replies import read_feeds
 from skyledger.sources.datasets import read_dataset
 
 # Integers are read as their text. Doubles are read as variants, which tell 1e2 from "1e2".

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import exact, weather
-from skyledger.functions.times import DAY, HOUR, WEEK, time_block
+from skyledger.functions.times import DAY, HOUR, time_block
 from skyledger.operators.joins import look_up
 from skyledger.operators.medians import medians
 from skyledger.operators.readings import distinct_readings, temperatures
@@ -49,11 +49,15 @@ def rules() -> dict[str, Column]:
     }
 
 
+def failed_rules() -> Column:
+    """The names of the `rules` that a row breaks, joined by commas; empty for a sound row."""
+    return F.concat_ws(",", *(F.when(broken, name) for name, broken in rules().items()))
+
+
 def validate(raw: DataFrame, folder: str) -> Validation:
     """Split `raw` into the tables `passed` and `quarantine`, the latter with its `failed_rules`."""
     spark = raw.sparkSession
-    tests = rules()
-    failed = F.concat_ws(",", *(F.when(broken, name) for name, broken in tests.items()))
+    failed = failed_rules()
     passed, quarantine = (SnapshotTable(spark, f"{folder}/{n}") for n in ("passed", "quarantine"))
     run_together(
         spark,
@@ -61,7 +65,7 @@ def validate(raw: DataFrame, folder: str) -> Validation:
         lambda: quarantine.replace(raw.where(failed != "").withColumn("failed_rules", failed)),
     )
     broken = quarantine.read().select(F.explode(F.split("failed_rules", ",")).alias("rule"))
-    rows_per_rule = dict.fromkeys(tests, 0) | dict(broken.groupBy("rule").count().collect())
+    rows_per_rule = dict.fromkeys(rules(), 0) | dict(broken.groupBy("rule").count().collect())
     log.info("quarantined rows per rule: %s", rows_per_rule)
     return Validation(passed, quarantine, rows_per_rule)
 
@@ -102,7 +106,7 @@ def constant_stretches(
     raw: DataFrame, min_readings: int = 6, min_seconds: int = 3 * HOUR
 ) -> DataFrame:
     """Runs of consecutive readings with the very same temperature, if long in count and in time."""
-    found = runs(temperatures(raw), ["id"], ["dt"], time_block(F.col("dt"), WEEK), ["temp"])
+    found = runs(temperatures(raw), ["id"], ["dt"], time_block(F.col("dt"), DAY), ["temp"])
     lasting = F.col("last_dt") - F.col("first_dt") >= min_seconds
     return found.where(lasting & (F.col("length") >= min_readings)).select(
         "id", "first_dt", "last_dt", F.col("length").alias("readings"), "temp"

@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_date_of
-from skyledger.operators.replies import FEEDS, FORECAST, OK, Feed, parse_replies
+from skyledger.operators.replies import FEEDS, FORECAST, OK, Feed, parse_replies, stack_feeds
 from skyledger.runtime import cached, work_folder
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.rejects import RejectTable
@@ -28,12 +27,6 @@ class ReplyQuarantine:
     rejected: dict[str, int]
 
 
-def stack_feeds(replies: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The rows of several feeds in one table, told apart by `feed`."""
-    named = (rows.withColumn("feed", F.lit(feed.name)) for feed, rows in replies.items())
-    return reduce(DataFrame.unionByName, named)
-
-
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     """The recorded replies of both feeds."""
     return {feed: read_dataset(spark, data_dir, feed.dataset) for feed in FEEDS}

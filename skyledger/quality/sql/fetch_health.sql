@@ -1,6 +1,6 @@
 WITH replies AS (
     SELECT *, make_timestamp(epoch_us(fetched_at))::DATE AS date,
-           CASE WHEN location_id IN (SELECT location_id FROM locations) THEN location_id END AS listed
+           if(location_id IN (SELECT location_id FROM locations), location_id, NULL) AS listed
     FROM (
         SELECT 'current' AS feed, * EXCLUDE (body) FROM current_replies
         UNION

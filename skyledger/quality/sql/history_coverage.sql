@@ -3,7 +3,8 @@ WITH covered AS (
 ),
 calendar AS (
     SELECT city_id, DATE '2023-10-31' + n::INT AS date
-    FROM (SELECT DISTINCT city_id FROM forecast_history WHERE city_id IS NOT NULL), range(30) AS t(n)
+    FROM (SELECT DISTINCT city_id FROM forecast_history WHERE city_id IS NOT NULL),
+         range(30) AS offsets(n)
 ),
 days AS (
     SELECT *, count(present) OVER (PARTITION BY city_id ORDER BY date) AS covered_so_far

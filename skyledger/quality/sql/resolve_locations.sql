@@ -1,5 +1,8 @@
 WITH tallies AS (
-    SELECT location_id, id, count(*) AS n FROM {{current_documents}} WHERE id IS NOT NULL GROUP BY ALL
+    SELECT location_id, id, count(*) AS n
+    FROM {{current_documents}}
+    WHERE id IS NOT NULL
+    GROUP BY ALL
 ),
 elected AS (
     SELECT location_id, first(id ORDER BY n DESC, id) AS city_id,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.defaults import HUMIDITY_PERIOD, REPORT_PERIOD
@@ -56,11 +56,12 @@ class HistoryReport:
     """Answers about one period, each a lazy plan that scans only the columns it needs.
 
     Rankings cover the slots whose `dt` lies in the period. The daily tables go by the date written
-    in `dt_txt`, and show the period's end day as well.
+    in `dt_txt`, and show the period's end day as well. `city` is the column that tells cities apart
+    and stands as `name` in the answers; with `city_id`, namesakes no longer merge.
     """
 
-    def __init__(self, history: DataFrame, period: Period = REPORT_PERIOD):
-        self.history = history
+    def __init__(self, history: DataFrame, period: Period = REPORT_PERIOD, city: str = "name"):
+        self.history = history.withColumn("name", F.col(city))
         self.period = period
 
     def mean_temperature_extremes(self) -> DataFrame:
@@ -90,7 +91,8 @@ class HistoryReport:
             F.asc_nulls_last("dt_txt"),
             F.desc("temp_max"),
         )
-        return rows.select("name", "temp_max", "temp_min", "dt_txt", spread).orderBy(*order).limit(1)
+        spreads = rows.select("name", "temp_max", "temp_min", "dt_txt", spread)
+        return spreads.orderBy(*order).limit(1)
 
     def daily_mean_temperature(self) -> DataFrame:
         """Each city's mean temperature on each day, to two places."""
@@ -178,12 +180,12 @@ class HistoryReport:
 class SummarizedReport(HistoryReport):
     """The same answers from a per-day summary, so that asking them all scans the period once."""
 
-    def __init__(self, history: DataFrame, period: Period = REPORT_PERIOD):
-        super().__init__(history, period)
+    def __init__(self, history: DataFrame, period: Period = REPORT_PERIOD, city: str = "name"):
+        super().__init__(history, period, city)
         day = F.when(self._in_period(), utc_date(F.col("dt")))
         written_day = F.when(self._written_in_period(), F.substring("dt_txt", 1, 10))
         self._summary = materialize(
-            history.where(self._in_period() | self._written_in_period())
+            self.history.where(self._in_period() | self._written_in_period())
             .groupBy("name", day.alias("day"), written_day.alias("written_day"))
             .agg(*_totals(exact.total), F.count_if(is_rain(F.col("main"))).alias("rain_rows"))
         )

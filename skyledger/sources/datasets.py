@@ -25,15 +25,17 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet table as a stream of the files that are added to it."""
+def stream_table(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Read a table as a stream of the files that are added to it."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(path)
+    return spark.readStream.load(path, file_format, schema, **FILE_STREAM_OPTIONS)
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream, under its declared schema."""
-    return stream_parquet(spark, dataset_path(data_dir, name), DATASETS[name])
+    return stream_table(spark, dataset_path(data_dir, name), DATASETS[name])

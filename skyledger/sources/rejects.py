@@ -18,7 +18,7 @@ class RejectTable(DailyLog):
         super().__init__(spark, path, schema, "ingest_day")
 
     def record(self, judged: DataFrame, feed: str | None = None) -> None:
-        """Store those of `judged` that have a `reason`; without `feed`, they must carry their own."""
+        """Store those of `judged` that have a `reason`, under `feed` or their own `feed` column."""
         rejected = judged.where(F.col("reason").isNotNull()).withColumns(
             {
                 "feed": F.lit(feed) if feed else F.col("feed"),

@@ -142,7 +142,8 @@ class SnapshotTable:
         written = self._write(rows)
         if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"rows lie outside the days being replaced: {', '.join(strays)}")
-        version = Version(base.number + 1, rows.schema.jsonValue(), kept | written, dict(notes or {}))
+        schema = rows.schema.jsonValue()
+        version = Version(base.number + 1, schema, kept | written, dict(notes or {}))
         target = f"{self.path}/versions/{version.number:010d}.json"
         files.create_text(self.spark, target, json.dumps(asdict(version)))
 

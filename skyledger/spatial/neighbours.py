@@ -47,7 +47,9 @@ def compare_with_neighbours(
     )
 
 
-def _spread_outwards(frontier: DataFrame, remaining: DataFrame, around: Neighbourhoods) -> DataFrame:
+def _spread_outwards(
+    frontier: DataFrame, remaining: DataFrame, around: Neighbourhoods
+) -> DataFrame:
     """The `value` and its `step` for each remaining site and day that the frontier can reach.
 
     A site that is still open has no neighbour that was settled before the last step, or it would be

@@ -1,4 +1,4 @@
-"""Live tables of what is newest or new: readings per city, forecasts per slot, distinct readings."""
+"""Live tables of what is newest or new: each city's reading, each slot's forecast, new readings."""
 
 from __future__ import annotations
 
@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import utc_date
 from skyledger.operators.flatten import flatten_slots
 from skyledger.operators.ranking import greatest_row
-from skyledger.operators.readings import having
+from skyledger.operators.readings import dated, having
 from skyledger.operators.replies import CURRENT, FORECAST, Feed, documents_of, judge_replies
 from skyledger.runtime import cached, work_folder
 from skyledger.sources.datasets import stream_dataset
@@ -84,7 +83,7 @@ class LatestForecast(ReplyBoard):
 
     def entries(self, documents: DataFrame) -> DataFrame:
         slots = flatten_slots(documents, (*self._SHOWN, "reply_id", "slot_position"))
-        return having(slots, "city_id", "dt").withColumn("date", utc_date(F.col("dt")))
+        return having(dated(slots), "city_id")
 
     def combine(self, rows: DataFrame) -> DataFrame:
         order = ["issued_at", "reply_id", -F.col("slot_position")]
@@ -108,11 +107,9 @@ class DistinctReadings:
 
     def follow(self, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start passing on the new readings in a stream of current-weather documents."""
-        day = utc_date(F.col("dt")).alias("date")
-        readings = having(payloads, "id", "dt").select(
-            "id", "dt", "main.temp", "main.humidity", "main.pressure", day
-        )
-        return resumable(readings, self.log.path, every).foreachBatch(self._append_new).start()
+        readings = payloads.select("id", "dt", "main.temp", "main.humidity", "main.pressure")
+        writer = resumable(having(dated(readings), "id"), self.log.path, every)
+        return writer.foreachBatch(self._append_new).start()
 
     def catch_up(self, payloads: DataFrame) -> Self:
         """Pass on everything that has arrived, then stop."""
@@ -134,7 +131,9 @@ def stream_current_board(spark: SparkSession, data_dir: str, path: str | None =
     return board.catch_up(stream_dataset(spark, data_dir, CURRENT.dataset)).read()
 
 
-def stream_latest_forecast(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def stream_latest_forecast(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Upsert arriving forecast replies into the newest forecast for each city and slot."""
     board = LatestForecast(spark, path or work_folder(spark, "latest_forecast"))
     return board.catch_up(stream_dataset(spark, data_dir, FORECAST.dataset)).read()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import HOUR, MINUTE, time_block, utc_date, utc_date_of
 from skyledger.functions.weather import RAIN
 from skyledger.operators.joins import look_up
-from skyledger.operators.readings import having
+from skyledger.operators.readings import dated, having
 from skyledger.operators.replies import CURRENT, OK
 from skyledger.operators.sequences import in_sequence, runs
 from skyledger.runtime import cached, materialize, run_together, work_folder
@@ -51,8 +51,7 @@ class RainEpisodes(LiveTable):
         self.seen = DailyLog(spark, f"{self.path}/readings", schema, "date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rain = having(stream, "id", "dt").where(F.col("main") == RAIN)
-        return rain.select("id", "dt", utc_date(F.col("dt")).alias("date"))
+        return having(dated(stream), "id").where(F.col("main") == RAIN).select("id", "dt", "date")
 
     def apply(self, batch: DataFrame, stamp: Stamp) -> None:
         with cached(batch.distinct()) as arrived:
@@ -67,11 +66,14 @@ class RainEpisodes(LiveTable):
         # Readings in one block of `gap` seconds belong together, so at most one row per block
         # reaches the window over a city.
         pieces = new.groupBy("id", time_block(F.col("dt"), self.gap)).agg(
-            F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"), F.count("*").alias("readings")
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+            F.count("*").alias("readings"),
         )
         stored = _since(self.table, days[0] - timedelta(days=1))
         earliest = pieces.groupBy("id").agg(F.min("first_dt").alias("earliest"))
-        reopened = stored.join(earliest, "id").where(F.col("last_dt") + self.gap >= F.col("earliest"))
+        in_reach = F.col("last_dt") + self.gap >= F.col("earliest")
+        reopened = stored.join(earliest, "id").where(in_reach)
         episodes = self._join_up(pieces.unionByName(reopened, allowMissingColumns=True))
         _swap(self.table, reopened.select("id", "first_dt", "date"), episodes, stamp)
 
@@ -113,7 +115,9 @@ class FetchOutages(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = "location_id BIGINT, fetched_at TIMESTAMP, reply_id BIGINT, failed BOOLEAN, date DATE"
+        schema = """
+            location_id BIGINT, fetched_at TIMESTAMP, reply_id BIGINT, failed BOOLEAN, date DATE
+        """
         self.failures = DailyLog(spark, f"{self.path}/failures", schema, "date")
         self.successes = DailyLog(spark, f"{self.path}/successes", schema, "date")
 

@@ -4,7 +4,8 @@ WITH rain AS (
     WHERE rainy
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 21600) OVER (PARTITION BY id ORDER BY dt) AS episode FROM rain
+    SELECT *, count(*) FILTER (pause > 21600) OVER (PARTITION BY id ORDER BY dt) AS episode
+    FROM rain
 )
 SELECT id, min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS readings
 FROM numbered

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import exact
-from skyledger.functions.times import DAY, HOUR, time_block, utc_date, utc_date_of
+from skyledger.functions.times import DAY, HOUR, time_block, utc_date_of
 from skyledger.functions.weather import is_plausible_temp, is_rain
 from skyledger.operators.ranking import highest, lowest
-from skyledger.operators.readings import having
+from skyledger.operators.readings import dated, having
 from skyledger.runtime import work_folder
 from skyledger.sources.datasets import stream_dataset
 from skyledger.streaming.running import MergedTable
@@ -64,7 +64,7 @@ class WindowExtremes(MergedTable):
     slide_seconds = 6 * HOUR
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        readings = having(stream, "id", "dt").select("sys.country", "id", "dt", "main.temp")
+        readings = having(dated(stream), "id").select("sys.country", "id", "dt", "main.temp")
         return readings.where(is_plausible_temp(F.col("temp")))
 
     def summarize(self, batch: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def stream_daily_means(spark: SparkSession, data_dir: str, path: str | None = No
     """Keep every city's daily temperature, humidity and rain figures current as history arrives."""
     history = stream_dataset(spark, data_dir, "forecast_history")
     table = DailyMeans(spark, path or work_folder(spark, "daily_means"))
-    return table.catch_up(history.withColumn("date", utc_date(F.col("dt")))).read()
+    return table.catch_up(dated(history)).read()
 
 
 def stream_hottest_last_24_hours(

@@ -30,7 +30,7 @@ _POSITIONS = [
 _BROKEN_BODIES = [
     *(None, "", " ", "[]", "{}", "null", "<html>busy</html>", '{"id": 1', "{'id': 1}"),
     *('{"id": 1} trailing', '{"id": 1}{"id": 2}', '[{"id": 1}]', '{"weather": {}, "list": {}}'),
-    '{"id": "12", "dt": 1.5, "visibility": 99999999999, "main": {"temp": "21,5", "humidity": "-7"}}',
+    '{"id": "12", "dt": 1.5, "visibility": 9999999999, "main": {"temp": "21,5", "humidity": "-7"}}',
     '{"id": true, "main": {"temp": "-3.25", "temp_max": "1e2", "temp_min": 1e1, "pressure": 80.0}}',
     '{"main": [{"temp": 1}], "visibility": null, "city": "none"}',
     '{"main": {"temp": {"value": 1}, "temp_max": true, "temp_min": null}, "city": {"id": "1"}}',
@@ -156,7 +156,8 @@ def _envelope(draw: Random) -> Row:
 
 def _replies(draw: Random, documents: list[Row]) -> list[Row]:
     def text(content: Row) -> str:
-        return json.dumps(content, indent=draw.choice([None, "\t"]), ensure_ascii=draw.random() < 0.5)
+        indent = draw.choice([None, "\t"])
+        return json.dumps(content, indent=indent, ensure_ascii=draw.random() < 0.5)
 
     answers = [(200, body) for body in [*map(text, documents), *_BROKEN_BODIES]]
     answers += [(draw.choice([None, 404, 429, 503]), text(content)) for content in documents]

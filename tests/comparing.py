@@ -26,6 +26,11 @@ def open_tables(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after an action, the one that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value: object) -> object:
     return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
 

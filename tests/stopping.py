@@ -18,6 +18,7 @@ def stopped_at(owner: object, name: str, after: bool = False) -> Iterator[None]:
             original(*args, **kwargs)
         raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, name, stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

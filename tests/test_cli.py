@@ -24,14 +24,20 @@ def locations(tmp_path):
 
 def test_layers_run_together_or_one_at_a_time(spark, tmp_path, locations):
     write_tables(tmp_path, current_replies=[reply(1, document()), reply(2, document(), location=9)])
-    run(f"layers --root {tmp_path}/lake --locations {locations} --replies {tmp_path}/current_replies.parquet")
+    source = f"--locations {locations} --replies {tmp_path}/current_replies.parquet"
+    run(f"layers --root {tmp_path}/lake {source}")
     run(f"layers --root {tmp_path}/lake --layer trusted")
-    assert rows_of(Lakehouse(spark, f"{tmp_path}/lake").refined(), "city", "row_count") == [("City 1", 1)]
+    refined = Lakehouse(spark, f"{tmp_path}/lake").refined()
+    assert rows_of(refined, "city", "row_count") == [("City 1", 1)]
+
+    run(f"load raw --source {tmp_path}/lake/landing --target {tmp_path}/elsewhere")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/elsewhere"), "id", "temp") == [(1, 20.5)]
 
 
 def test_a_collected_forecast_history_feeds_the_reports(spark, tmp_path, locations, capsys):
     slot = {"dt": START, "main": {"temp": 31.5}, "rain": {"3h": 2.5}, "weather": [{"main": "Rain"}]}
-    write_tables(tmp_path, forecast_replies=[reply(1, {"city": {"id": 1, "name": "Alfa"}, "list": [slot]})])
+    body = {"city": {"id": 1, "name": "Alfa"}, "list": [slot]}
+    write_tables(tmp_path, forecast_replies=[reply(1, body)])
     history = f"{tmp_path}/forecast_history.parquet"
     source = f"--locations {locations} --replies {tmp_path}/forecast_replies.parquet"
 

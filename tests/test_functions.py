@@ -23,10 +23,14 @@ def test_rounded_means_equal_decimal_arithmetic_however_totals_are_merged(spark)
     draw = Random(1)
     groups = [[20.01, 20.02], [-20.01, -20.02], [1.005], [0.1 + 0.2, 0.03], [12345.675, 12345.675]]
     groups += [
-        [round(draw.uniform(-40, 40), draw.choice([2, 2, 3, 15])) for _ in range(draw.choice([2, 4]))]
-        for _ in range(300)
+        [round(draw.uniform(-40, 40), draw.choice([2, 2, 3, 15])) for _ in range(size)]
+        for size in [2, 4] * 150
+    ]
+    rows = [
+        {"key": key, "part": at % 2, "v": value}
+        for key, values in enumerate(groups)
+        for at, value in enumerate(values)
     ]
-    rows = [{"key": k, "part": i % 2, "v": v} for k, vs in enumerate(groups) for i, v in enumerate(vs)]
     parts = table(spark, "key INT, part INT, v DOUBLE", rows).groupBy("key", "part")
     totals = parts.agg(exact.total(F.col("v")).alias("total")).groupBy("key")
     means = dict(totals.agg(exact.mean(exact.merge(F.col("total")), places=2)).collect())

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import Period
 from skyledger.plans import collection, layers
@@ -61,8 +62,10 @@ def test_landed_lines_are_plain_json_that_keeps_every_digit(spark, tmp_path):
     assert by_city.where(F.col("_reply.city") == "place 1").count() == 3
 
 
-@pytest.mark.parametrize("job", [collection.collect_daily_history, collection.collect_forecast_history])
-def test_a_history_restarted_after_a_half_published_append_is_whole(spark, awkward_dir, tmp_path, job):
+@pytest.mark.parametrize(
+    "job", [collection.collect_daily_history, collection.collect_forecast_history]
+)
+def test_a_restart_completes_a_half_published_history(spark, awkward_dir, tmp_path, job):
     path = tmp_path / "history"
     job(spark, awkward_dir, str(path))
     rejects = rows_of(collection.rejects_of(spark, str(path)).read())
@@ -111,7 +114,8 @@ def test_runs_over_growing_input_with_stops_end_like_a_single_run(spark, awkward
 
     assert_matches_sql(lakehouse.refined(), SQL["run_all_layers"], awkward_dir)
     unusable = f"""
-        SELECT reply_id, reason FROM ({SQL["quarantine_bad_replies"]}) JOIN locations USING (location_id)
+        SELECT reply_id, reason
+        FROM ({SQL["quarantine_bad_replies"]}) JOIN locations USING (location_id)
         WHERE feed = 'current' AND reason <> 'no_conditions'
     """
     assert_matches_sql(lakehouse.rejects().select("reply_id", "reason"), unusable, awkward_dir)
@@ -119,14 +123,14 @@ def test_runs_over_growing_input_with_stops_end_like_a_single_run(spark, awkward
 
 def test_a_failed_layer_holds_back_the_later_ones(spark, tmp_path):
     lakehouse = Lakehouse(spark, str(tmp_path))
-    with stopped_at(layers, "load_raw", after=True):
+    with stopped_at(StreamingQuery, "awaitTermination", after=True):
         lakehouse.run(*inputs(spark, reply(1, document())))
     assert lakehouse.raw().count() == 1
     assert not (tmp_path / "trusted").exists() and lakehouse.refined().isEmpty()
 
 
 def test_following_layers_carry_later_replies_through(spark, tmp_path):
-    lakehouse = Lakehouse(spark, str(tmp_path))
+    lakehouse = Lakehouse(spark, str(tmp_path), file_format="orc")
     lakehouse.run(*inputs(spark, reply(1, document(temp=20.01))), layer="landing")
     queries = lakehouse.follow("200 milliseconds")
     try:
@@ -141,7 +145,7 @@ def test_following_layers_carry_later_replies_through(spark, tmp_path):
 
     assert rows_of(lakehouse.refined(), "row_count", "daily_avg_temp") == [(1, 20.5), (2, 20.02)]
     second_day = Period(date(2023, 11, 2), date(2023, 11, 3))
-    trusted = layers.read_trusted(spark, lakehouse.trusted_path, second_day)
+    trusted = lakehouse.trusted(second_day)
     assert rows_of(trusted, "city", "date_hour") == [("City 1", "2023-11-02 00:00:00")]
 
 

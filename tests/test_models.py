@@ -105,7 +105,8 @@ def test_a_next_day_prediction_uses_no_later_reading(spark, data_root, tmp_path)
 
 
 def test_models_without_examples_keep_to_the_service(spark, tmp_path):
-    history = table(spark, "forecast_history", [forecast("A", "2023-12-01", city_id=1, temp=7, pop=0.3)])
+    row = forecast("Alfa", "2023-12-01", city_id=1, temp=7, pop=0.3)
+    history = table(spark, "forecast_history", [row])
     nothing = table(spark, "raw_readings", [])
     for kind, value in ((TemperatureCorrection, 7.0), (RainCalibration, 0.3)):
         model = kind(spark, f"{tmp_path}/{kind.__name__}").fit(history, nothing, TRAINING_CUTOFF)
@@ -116,7 +117,8 @@ def test_zones_are_tight_and_stable_and_take_new_cities(spark, data_dir, tmp_pat
     found = zones.climate_zones(spark, data_dir, str(tmp_path))
     with open_tables(data_dir) as tables:
         traits = tables.sql(f"""
-            SELECT id, avg(temp), stddev_pop(temp), avg(rainy::INT) FROM ({SQL["distinct_readings"]})
+            SELECT id, avg(temp), stddev_pop(temp), avg(rainy::INT)
+            FROM ({SQL["distinct_readings"]})
             WHERE temp BETWEEN -90 AND 60 GROUP BY id HAVING count(*) >= 10
         """)
         assert_rows(found.drop("zone"), traits.fetchall())

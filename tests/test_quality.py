@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from skyledger.climate.sketches import cities_in_window, city_sketches
 from skyledger.functions.times import utc_date, week_start
+from skyledger.operators.replies import stack_feeds
 from skyledger.quality.cities import namesakes
 from skyledger.quality.documents import observed_schema
 from skyledger.quality.readings import validate
-from skyledger.quality.replies import quarantine_replies, read_feeds, stack_feeds
+from skyledger.quality.replies import quarantine_replies, read_feeds
 from skyledger.reports.dashboards import temperature_bands
 from skyledger.sources.datasets import read_dataset
 from tests.comparing import rows_of
@@ -24,7 +25,7 @@ def test_passed_and_quarantined_rows_are_exactly_the_input(spark, awkward_dir, t
     quarantined = result.quarantine.read()
 
     assert rows_of(result.passed.read().union(quarantined.drop("failed_rules"))) == rows_of(raw)
-    broken = [rule for (rules,) in rows_of(quarantined, "failed_rules") for rule in rules.split(",")]
+    broken = ",".join(rules for (rules,) in rows_of(quarantined, "failed_rules")).split(",")
     assert result.rows_per_rule == Counter(broken)
 
 
@@ -42,7 +43,8 @@ def test_rejected_replies_keep_their_bodies_and_are_counted_once(spark, awkward_
 
 def test_names_are_folded_by_case_accents_and_outer_spaces_only(spark):
     names = [(1, "São José"), (1, "São José"), (2, " sao jose "), (3, "Sao Jose\t")]
-    names += [(4, "Ёлки"), (5, "елки"), (6, "𐐎a"), (6, "𐐶A"), (7, "Lone"), (7, "Lone"), (None, "lone")]
+    names += [(4, "Ёлки"), (5, "елки"), (6, "𐐎a"), (6, "𐐶A")]
+    names += [(7, "Lone"), (7, "Lone"), (None, "lone")]
     raw = table(spark, "raw_readings", [reading(city, START, name=name) for city, name in names])
     history = [forecast("Twin", "2023-11-01", city_id=city) for city in (8, 9)]
     history += [forecast(None, "2023-11-01", city_id=7)]
@@ -56,8 +58,9 @@ def test_names_are_folded_by_case_accents_and_outer_spaces_only(spark):
 
 
 def test_observed_kinds_go_by_spelling_at_any_depth(spark):
-    body = '{"\\u0061": [1, 1.0, [1e2]], "a": null, "A": ' + "9" * 40 + ', "d": ' + "[" * 400 + "]" * 400
-    replies = table(spark, "current_replies", [reply(1, body + "}")] * 2)
+    huge, deep = "9" * 40, "[" * 400 + "]" * 400
+    body = f'{{"\\u0061": [1, 1.0, [1e2]], "a": null, "A": {huge}, "d": {deep}}}'
+    replies = table(spark, "current_replies", [reply(1, body)] * 2)
     seen = rows_of(observed_schema(replies.withColumn("feed", F.lit("current"))), "path", "kind")
 
     assert seen[:7] == [
@@ -76,7 +79,8 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, data_root):
     history = read_dataset(spark, str(data_root / "sf0.01"), "forecast_history")
     temps = defaultdict(list)
     known = history.dropna(subset=["dt", "temp"])
-    for country, week, temp in known.select("country", week_start(utc_date(known.dt)), "temp").collect():
+    weekly = known.select("country", week_start(utc_date(F.col("dt"))), "temp")
+    for country, week, temp in weekly.collect():
         temps[country, week].append(temp)
 
     bands = temperature_bands(history).collect()
@@ -110,6 +114,6 @@ def test_sketches_estimate_the_cities_of_seven_days_in_bounded_space(spark):
     assert len(windows) == 7
     for country, last_day, reporting, rainy in windows:
         last = (last_day - instant(START).date()) // timedelta(days=1)
-        seen = {(c, wet) for at, day, c, wet in sightings if at == country and last - 7 < day <= last}
+        seen = {(c, wet) for at, day, c, wet in sightings if at == country and 0 <= last - day < 7}
         for estimate, true in ((reporting, len(seen)), (rainy, sum(wet for _, wet in seen))):
             assert abs(estimate - true) <= 0.03 * true

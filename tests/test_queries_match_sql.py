@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from skyledger.catalog import QUERIES
 from skyledger.schemas import DATASETS
 from skyledger.sql_checks import load_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from tests.samples import write_tables
 
 SQL = load_sql()
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def outcomes(request, spark, data_root, awkward_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+def outcomes(request, spark, data_root, awkward_dir, tmp_path_factory):
     """The selected checks, run a few at a time because one small query leaves most cores idle."""
     data_dir = {
         "sample": str(data_root / "sf0.001"),
@@ -27,6 +27,7 @@ def outcomes(request, spark, data_root, awkward_dir, tmp_path_factory) -> Iterat
 
     def check(name: str) -> None:
         result = QUERIES[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
         if name in SQL:
             assert_matches_sql(result, SQL[name], data_dir)
         else:

@@ -55,6 +55,14 @@ def test_means_that_tie_after_rounding_go_to_the_smaller_name_by_code_point(spar
     assert rows_of(report.hottest_and_coldest_city()) == [("ｚ", 20.0, "ｚ", 20.0)]
 
 
+def test_namesakes_merge_by_name_and_stay_apart_by_id(spark):
+    rows = [forecast("Alfa", "2023-11-01", city_id=city, temp=10 * city) for city in (1, 2)]
+    twins = table(spark, "forecast_history", rows)
+    by_name, by_id = HistoryReport(twins), HistoryReport(twins, city="city_id")
+    assert rows_of(by_name.hottest_and_coldest_city()) == [("Alfa", 15.0, "Alfa", 15.0)]
+    assert rows_of(by_id.hottest_and_coldest_city()) == [(2, 20.0, 1, 10.0)]
+
+
 def test_a_question_with_one_side_missing_has_no_answer(spark):
     rows = [forecast("Alfa", "2023-11-01 00:00:00", temp_max=5)]
     report = HistoryReport(table(spark, "forecast_history", rows))

@@ -69,13 +69,13 @@ def test_nearest_places_are_exact(spark, positions, chosen):
     km = distances_km(positions[chosen]).round(3)
     expected = []
     for own, row in enumerate(km):
-        others = sorted((float(distance), other) for other, distance in enumerate(row) if other != own)
+        others = sorted((float(gap), other) for other, gap in enumerate(row) if other != own)
         expected += [(own, rank, other, d) for rank, (d, other) in enumerate(others[:3], start=1)]
     assert_rows(nearest_places(as_places(spark, positions[chosen]), 3), expected)
 
 
 @pytest.mark.parametrize(("radius", "tile_size", "batch_rows"), [(50, 8, 5), (400, 256, 10_000)])
-def test_neighbourhood_statistics_are_exact(spark, settings, positions, radius, tile_size, batch_rows):
+def test_neighbourhoods_are_exact(spark, settings, positions, radius, tile_size, batch_rows):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     places = as_places(spark, positions).withColumns(
         {"date": F.lit(date(2023, 11, 1)), "weight": F.lit(1), "value": F.col("id") * 7 % 23 / 1}
@@ -89,12 +89,16 @@ def test_neighbourhood_statistics_are_exact(spark, settings, positions, radius,
     odd = places.where("id % 2 = 1").withColumn("weight", F.col("id"))
     means = places.drop("value").join(around.means(sites, odd), "point").select("id", "value")
     weights = within * np.arange(len(positions)) * (np.arange(len(positions)) % 2)
-    assert_rows(means, enumerate(np.average(values, weights=w) if w.any() else None for w in weights))
+    expected = (np.average(values, weights=row) if row.any() else None for row in weights)
+    assert_rows(means, enumerate(expected))
 
     middles = places.join(around.middles(sites, places), "point")
     assert_rows(
         middles.select("id", "size", median_without(F.col("value"))),
-        [(at, row.sum() + 1, np.median(values[row]) if row.any() else None) for at, row in enumerate(others)],
+        [
+            (at, row.sum() + 1, np.median(values[row]) if row.any() else None)
+            for at, row in enumerate(others)
+        ],
     )
 
 
@@ -123,7 +127,7 @@ def as_vectors(spark, vectors):
 
 
 @pytest.mark.parametrize(("tolerance", "block_size"), [(1.0, 7), (1.2, 4096)])
-def test_similar_vector_is_within_the_tolerance_for_every_vector(spark, settings, tolerance, block_size):
+def test_every_similar_vector_is_within_the_tolerance(spark, settings, tolerance, block_size):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3 * block_size})
     draw = np.random.default_rng(7)
     regions = draw.normal(0, 3, (12, 30))
@@ -142,7 +146,8 @@ def test_similar_vector_is_within_the_tolerance_for_every_vector(spark, settings
 
 def test_one_vector_has_no_match_and_two_match_each_other(spark):
     assert most_similar(as_vectors(spark, [[1.0, 1.0]])).isEmpty()
-    assert_rows(most_similar(as_vectors(spark, [[0.0, 0.0], [3.0, 4.0]])), [(0, 1, 5.0), (1, 0, 5.0)])
+    pair = as_vectors(spark, [[0.0, 0.0], [3.0, 4.0]])
+    assert_rows(most_similar(pair), [(0, 1, 5.0), (1, 0, 5.0)])
 
 
 def test_a_rain_system_is_followed_as_it_moves_splits_and_merges(spark):
@@ -153,7 +158,7 @@ def test_a_rain_system_is_followed_as_it_moves_splits_and_merges(spark):
         for day, cities in enumerate(wet_by_day)
         for city in cities
     ]
-    rows += [rows[0], reading(91, START, lat=0.0, lon=27.3, main="Clear"), reading(92, START, main="Rain")]
+    rows += [rows[0], reading(91, START, lat=0.0, lon=27.3), reading(92, START, main="Rain")]
     systems = rain_systems(table(spark, "raw_readings", rows)).cache()
 
     assert rows_of(systems.select("system_id", "lifetime_days").distinct()) == [
@@ -163,7 +168,7 @@ def test_a_rain_system_is_followed_as_it_moves_splits_and_merges(spark):
     ]
     path = systems.where(F.col("system_id") == "2023-11-01/1")
     assert_rows(
-        path.select(F.day("date"), "areas", "cities", "lon", "moved_km", "heading", "split", "merged"),
+        path.select(F.day("date"), *"areas cities lon moved_km heading split merged".split()),
         [
             (1, 1, 1, 0.3, None, None, False, False),
             (2, 1, 1, 0.6, 33.358, 90.0, False, False),

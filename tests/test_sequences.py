@@ -1,7 +1,7 @@
 """The blocked time-series operators and medians, against plain loops over whole keys."""
 
 import statistics
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, product
 from random import Random
 
 import pytest
@@ -13,7 +13,9 @@ from skyledger.operators.medians import medians
 from tests.comparing import assert_rows
 from tests.samples import table
 
-BLOCK_LENGTHS = [1, 37, 10**6]
+STEP = 600
+END = 9000 * STEP
+BLOCK_LENGTHS = [1, 37 * STEP, END]
 
 
 @pytest.fixture(scope="module")
@@ -21,9 +23,10 @@ def series():
     """Each key's (dt, value) in order. Key 1 holds most rows, and values repeat and are null."""
     draw = Random(2)
     sizes = {1: 2200, 2: 60, 3: 2, 4: 1}
+    values = [1.0, 1.0, 1.0, 2.5, None]
     return {
-        key: [(dt, draw.choice([1.0, 1.0, 1.0, 2.5, None])) for dt in sorted(draw.sample(range(9000), n))]
-        for key, n in sizes.items()
+        key: [(dt, draw.choice(values)) for dt in sorted(draw.sample(range(0, END, STEP), size))]
+        for key, size in sizes.items()
     }
 
 
@@ -56,7 +59,7 @@ def test_rows_are_numbered_and_see_their_successor(rows, series, length):
     assert_rows(found.drop("value"), expected)
 
 
-@pytest.mark.parametrize("within", [1, 5, 200])
+@pytest.mark.parametrize("within", [STEP, 5 * STEP, 200 * STEP])
 def test_recent_value_skips_nulls_and_respects_the_age_limit(rows, series, within):
     expected = []
     for key, points in series.items():
@@ -68,9 +71,9 @@ def test_recent_value_skips_nulls_and_respects_the_age_limit(rows, series, withi
     assert_rows(found.select("id", "dt", "previous_value.dt"), expected)
 
 
-@pytest.mark.parametrize("within", [2, 90])
+@pytest.mark.parametrize("within", [2 * STEP, 90 * STEP])
 def test_nearest_sample_prefers_the_earlier_on_ties(spark, rows, series, within):
-    asked = [(key, dt) for key in (1, 2, 4, 5) for dt in range(0, 9100, 13)]
+    asked = [(key, dt) for key in (1, 2, 4, 5) for dt in range(0, END + 100 * STEP, 13 * STEP)]
     probes = table(spark, "id BIGINT, dt BIGINT", [{"id": k, "dt": dt} for k, dt in asked * 2])
     expected = []
     for key, dt in asked:
@@ -95,7 +98,8 @@ def test_exponential_average_equals_the_recurrence_over_several_stretches(rows,
 def test_medians_are_exact_for_ties_gaps_and_extreme_values(spark):
     draw = Random(4)
     groups = [[5.0], [1.0, 2.0], [-0.0, 0.0, 0.01], [7.0] * 50, [-1e300, -3.0, 4.0, 1e300]]
-    groups += [[round(draw.gauss(0, spread), 2) for _ in range(n)] for spread in (0.02, 30) for n in (9, 500)]
+    for spread, size in product((0.02, 30), (9, 500)):
+        groups.append([round(draw.gauss(0, spread), 2) for _ in range(size)])
     rows = [{"id": key, "value": value} for key, values in enumerate(groups) for value in values]
     counted = table(spark, "id INT, value DOUBLE", rows).groupBy("id", "value").count()
     found = medians(counted, ["id"], "value")

@@ -9,8 +9,6 @@ import uuid
 from collections import Counter
 from itertools import pairwise
 
-import pytest
-
 from skyledger.sources import service
 from skyledger.sources.service import FetchPolicy, HttpTransport, PacedClient, fetch_replies
 from tests.comparing import rows_of
@@ -59,7 +57,7 @@ def test_failures_become_rows_and_only_passing_ones_are_retried(spark, tmp_path)
         (5, 503, "broken"),
     ]
     assert replies.select("reply_id").distinct().count() == 6
-    assert calls(tmp_path / "calls") == {"good": 1, "unknown": 1, "slow": 2, "silent": 2, "broken": 2}
+    assert calls(tmp_path / "calls") == Counter(good=1, unknown=1, slow=2, silent=2, broken=2)
 
 
 def test_a_resumed_collection_asks_nothing_twice(spark, tmp_path):

@@ -33,7 +33,10 @@ def streamed(spark, tmp_path_factory):
 
     def run_all():
         with ThreadPoolExecutor(5) as pool:
-            return {n: pool.submit(q, spark, str(folder), f"{folder}/{n}") for n, q in STREAMS.items()}
+            return {
+                name: pool.submit(query, spark, str(folder), f"{folder}/{name}")
+                for name, query in STREAMS.items()
+            }
 
     def crash_before(*args):
         raise RuntimeError("stopped by the test")
@@ -113,7 +116,9 @@ def test_a_miss_follows_whichever_side_arrives_later(deliver):
 
 def test_an_outage_grows_over_days_ends_and_is_split_by_a_late_success(deliver):
     def outages(status, *days):
-        rows = [reply(day, None, status=status, fetched_at=instant(START + day * 86400)) for day in days]
+        rows = [
+            reply(day, None, status=status, fetched_at=instant(START + day * 86400)) for day in days
+        ]
         found = rows_of(deliver(episodes.stream_fetch_outages, current_replies=rows))
         return [(first, failures, end and end.day - 1) for _, first, _, failures, end in found]
 
@@ -127,7 +132,8 @@ def test_an_outage_grows_over_days_ends_and_is_split_by_a_late_success(deliver):
 def test_the_board_ignores_stale_readings_and_logs_unusable_replies_once(spark, tmp_path, deliver):
     # The HTML body is made up for the test.
     unusable = reply(2, "<html>")
-    deliver(boards.stream_current_board, current_replies=[reply(1, document(dt=START + 9)), unusable])
+    fresh = reply(1, document(dt=START + 9))
+    deliver(boards.stream_current_board, current_replies=[fresh, unusable])
     board = deliver(boards.stream_current_board, current_replies=[reply(3, document()), unusable])
 
     assert rows_of(board, "id", "reply_id") == [(1, 1)]

@@ -16,7 +16,7 @@ from tests.samples import START, document, payload, reading, table
 from tests.stopping import stopped_at
 
 
-def test_compaction_keeps_the_count_and_changes_nothing_the_second_time(spark, awkward_dir, tmp_path):
+def test_compaction_keeps_the_count_and_can_be_repeated(spark, awkward_dir, tmp_path):
     raw = read_dataset(spark, awkward_dir, "raw_readings")
     stored = SnapshotTable(spark, str(tmp_path)).replace(raw)
     with stopped_at(files, "create_text"):
