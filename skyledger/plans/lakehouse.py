@@ -13,6 +13,7 @@ from skyledger.operators.replies import CURRENT, OK
 from skyledger.plans import layers
 from skyledger.plans.collection import land_replies, rejects_of
 from skyledger.runtime import work_folder
+from skyledger.sources import files
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.landing import line_document, line_origin
 from skyledger.streaming.running import finish
@@ -62,6 +63,7 @@ class Lakehouse:
 
     def follow(self, every: str) -> list[StreamingQuery]:
         """Keep carrying whatever lands into the later layers, checking at the given interval."""
+        files.make_folder(self.spark, self.landing_path)
         return [query for layer in LAYERS[1:] for query in self._start(layer, every)]
 
     def raw(self) -> DataFrame:

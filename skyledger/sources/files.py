@@ -13,10 +13,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at `path`."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
     system, located = _locate(spark, path)
-    return system.exists(located)
+    system.mkdirs(located)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

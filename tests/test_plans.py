@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter at scale but never show in a small result."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.catalog import QUERIES
 from skyledger.operators.joins import look_up
 from skyledger.operators.replies import CURRENT, usable_documents
+from skyledger.plans.layers import load_trusted
 from skyledger.sources.datasets import read_dataset
 from tests.comparing import plan_of, rows_of
 
@@ -70,6 +72,17 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, setting
     assert "skew=true" in plan_of(below)
 
 
+def test_the_trusted_load_splits_a_large_day_and_gathers_a_small_one(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    dt = F.when(F.col("id") % 1000 == 0, 0).otherwise(86400 + F.col("id") % 86400).alias("dt")
+    spark.range(200_000, numPartitions=8).select("id", dt).write.parquet(f"{tmp_path}/raw")
+
+    load_trusted(spark, f"{tmp_path}/raw", f"{tmp_path}/trusted")
+
+    files = Counter(file.parent.name for file in tmp_path.glob("trusted/*/part-*"))
+    assert files["date=1970-01-01"] == 1 < files["date=1970-01-02"]
+
+
 def test_look_up_matches_null_keys_and_keys_of_another_width(spark):
     rows = spark.sql("SELECT * FROM VALUES (1L), (2L), (NULL) AS rows(key)")
     names = spark.sql("SELECT * FROM VALUES (1, 'one'), (NULL, 'none') AS names(key, name)")
