@@ -26,10 +26,16 @@ def temperature_profiles(raw: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def weather_twins(raw: DataFrame, period: Period, tolerance: float = 1.2) -> DataFrame:
-    """For each city with all days, another whose profile is within `tolerance` of the nearest."""
+def weather_twins(
+    raw: DataFrame, period: Period, tolerance: float = 1.2, miss_rate: float = 0.02
+) -> DataFrame:
+    """For each city with all days, another whose profile is within `tolerance` of the nearest.
+
+    Among very many cities, about `miss_rate` of them get a somewhat less similar one.
+    """
     complete = temperature_profiles(raw, period).where(F.col("days_with_data") == period.days)
-    return most_similar(complete.select("id", F.col("profile").alias("vector")), tolerance)
+    vectors = complete.select("id", F.col("profile").alias("vector"))
+    return most_similar(vectors, tolerance, miss_rate)
 
 
 def _weighted_sum(weights: Column, values: Column) -> Column:

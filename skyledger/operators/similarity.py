@@ -1,55 +1,81 @@
-"""Each vector's nearest other vector, to within a guaranteed factor.
+"""Each vector's nearest other vector, to within a factor.
 
 Vectors are grouped around pivots, and large groups are split into blocks of bounded size. A vector
-first searches its own block. It then visits only the groups that, by the triangle inequality, may
-hold something closer by more than the tolerance. Blocks are searched by matrix products, and only
-one match per vector and block is ever emitted.
+first searches its own block. It then visits the groups whose border is so near that they may hold
+something closer by more than the tolerance. Blocks are searched by matrix products, and only one
+match per vector and block is ever emitted.
+
+In many dimensions that bound is cautious: most groups it admits hold nothing better. So a large
+search that may miss a few matches first solves a sample in full, to measure how far visits really
+have to go. That leaves a handful of visits per vector, however many vectors there are.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import look_up
 from skyledger.runtime import materialize, shuffle_partitions
+from skyledger.sources.tables import empty_table
 
 # Pivots are sent to every task, so their number is bounded.
-_MAX_PIVOTS = 4096
-_ROWS_PER_PRODUCT = 1024
-_MATCH = "id BIGINT, distance DOUBLE, similar_id BIGINT"
+_MAX_PIVOTS = 32_768
+_CELLS_PER_PRODUCT = 2_000_000
+_CALIBRATION_SAMPLE = 1_000
+_CALIBRATE_ABOVE = 10 * _CALIBRATION_SAMPLE
+
+Batches = Iterator[pd.DataFrame]
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All distances between two sets of rows; centring them keeps small distances accurate."""
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Between all rows of the two sides; centring them keeps small distances accurate."""
     centre = right.mean(axis=0)
     left, right = left - centre, right - centre
-    squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-    return np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
+    squares = (-2 * left) @ right.T
+    squares += (right**2).sum(axis=1)
+    squares += (left**2).sum(axis=1)[:, None]
+    return squares
 
 
-def _nearest_other(left: np.ndarray, right: np.ndarray, same: np.ndarray) -> np.ndarray:
-    """For each row of `left`, the index of the nearest row of `right` that is not the `same`."""
-    centre = right.mean(axis=0)
-    closeness = (left - centre) @ (right - centre).T
-    closeness -= ((right - centre) ** 2).sum(axis=1) / 2
-    closeness[same] = -np.inf
-    return closeness.argmax(axis=1)
+def _chunks(rows: pd.DataFrame, partners: int) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    step = max(1, _CELLS_PER_PRODUCT // partners)
+    for start in range(0, len(rows), step):
+        chunk = rows.iloc[start : start + step]
+        yield chunk, np.stack(chunk["vector"])
 
 
-def _chunks(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    for start in range(0, len(rows), _ROWS_PER_PRODUCT):
-        chunk = rows.iloc[start : start + _ROWS_PER_PRODUCT]
-        yield chunk, np.stack(chunk["vector"])
+def _assign(pivots: np.ndarray, batches: Batches) -> Batches:
+    for batch in batches:
+        for rows, vectors in _chunks(batch, len(pivots)):
+            yield rows.assign(pivot=_squared_distances(vectors, pivots).argmin(axis=1))
 
 
-def _search_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Match visitors to residents in rows sorted by block, each block's residents first.
+def _route(pivots: np.ndarray, limit: float, batches: Batches) -> Batches:
+    """Each row once per group whose `remoteness` is within `limit`.
+
+    That is the distance to the group's border over the row's `target`: beyond 1, the group cannot
+    hold anything as close as the target.
+    """
+    for batch in batches:
+        for rows, vectors in _chunks(batch, len(pivots)):
+            squares = _squared_distances(vectors, pivots)
+            apart = np.sqrt(_squared_distances(pivots[squares.argmin(axis=1)], pivots).clip(1e-12))
+            to_border = (squares - squares.min(axis=1, keepdims=True)) / (2 * apart)
+            remoteness = to_border / rows["target"].to_numpy()[:, None].clip(1e-100)
+            row, pivot = np.nonzero(remoteness <= limit)
+            visits = rows[["id", "vector"]].iloc[row]
+            yield visits.assign(pivot=pivot, remoteness=remoteness[row, pivot])
+
+
+def _search_blocks(batches: Batches) -> Batches:
+    """Match visitors, which have a `remoteness`, to the residents that precede them in a block.
 
     Only one block's residents are held; any number of visitors streams past them.
     """
@@ -59,102 +85,106 @@ def _search_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if key != block:
                 width = len(rows["vector"].iloc[0])
                 block, ids, vectors = key, np.empty(0, np.int64), np.empty((0, width))
-            residents = rows[~rows["visitor"]]
-            ids = np.concatenate([ids, residents["id"]])
-            vectors = np.vstack([vectors, *residents["vector"]])
+            resident = rows["remoteness"].isna()
+            ids = np.concatenate([ids, rows["id"][resident]])
+            vectors = np.vstack([vectors, *rows["vector"][resident]])
             if not len(ids):
                 continue
-            for visitors, asked in _chunks(rows[rows["visitor"]]):
+            for visitors, asked in _chunks(rows[~resident], len(ids)):
                 own = visitors["id"].to_numpy()
-                best = _nearest_other(asked, vectors, own[:, None] == ids)
-                distance = np.linalg.norm(asked - vectors[best], axis=1)
-                found = pd.DataFrame({"id": own, "distance": distance, "similar_id": ids[best]})
+                squares = _squared_distances(asked, vectors)
+                squares[own[:, None] == ids] = np.inf
+                best = squares.argmin(axis=1)
+                found = visitors[["id", "remoteness"]].assign(
+                    distance=np.linalg.norm(asked - vectors[best], axis=1), similar_id=ids[best]
+                )
                 yield found[own != ids[best]]
 
 
-def _search(residents: DataFrame, visitors: DataFrame) -> DataFrame:
-    columns = ("pivot", "shard", "id", "vector")
-    return (
-        residents.select(*columns, F.lit(False).alias("visitor"))
-        .union(visitors.select(*columns, F.lit(True)))
-        .repartition(shuffle_partitions(residents.sparkSession), "pivot", "shard")
-        .sortWithinPartitions("pivot", "shard", "visitor")
-        .mapInPandas(_search_blocks, _MATCH)
-    )
-
-
-def _with_pivots(points: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add the nearest `pivot` and the `offset` from it."""
-
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for rows, vectors in _chunks(batch):
-                gaps = _distances(vectors, pivots)
-                yield rows.assign(pivot=gaps.argmin(axis=1), offset=gaps.min(axis=1))
-
-    return points.mapInPandas(assign, "id BIGINT, vector ARRAY<DOUBLE>, pivot INT, offset DOUBLE")
-
-
-def _groups_to_visit(points: DataFrame, pivots: np.ndarray, radii: np.ndarray) -> DataFrame:
-    """Each point once for every `pivot` whose group may hold a vector closer than its `target`."""
-
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for rows, vectors in _chunks(batch):
-                gaps = _distances(vectors, pivots)
-                between = np.maximum(_distances(pivots[gaps.argmin(axis=1)], pivots), 1e-6)
-                to_border = (gaps**2 - gaps.min(axis=1, keepdims=True) ** 2) / (2 * between)
-                possible = np.maximum(to_border, gaps - radii) <= rows["target"].to_numpy()[:, None]
-                yield rows[["id", "vector"]].assign(pivots=list(map(np.flatnonzero, possible)))
-
-    routed = points.mapInPandas(route, "id BIGINT, vector ARRAY<DOUBLE>, pivots ARRAY<INT>")
-    return routed.select("id", "vector", F.explode("pivots").alias("pivot"))
-
-
-def _nearest_distinct(points: DataFrame, tolerance: float, block_size: int) -> DataFrame:
-    spark = points.sparkSession
-    wanted = min(_MAX_PIVOTS, math.isqrt(points.count()))
-    if not wanted:
-        return spark.createDataFrame([], _MATCH)
-    chosen = points.orderBy(F.xxhash64("id")).limit(wanted).collect()
-    pivots = np.array([row["vector"] for row in chosen])
-    assigned = materialize(_with_pivots(points, pivots))
-
-    shards = F.ceil(F.count("*") / block_size).cast("int").alias("shards")
-    groups = materialize(assigned.groupBy("pivot").agg(shards, F.max("offset").alias("radius")))
-    radii = np.zeros(len(pivots))
-    for group in groups.collect():
-        radii[group["pivot"]] = group["radius"]
-    groups = F.broadcast(groups)
-
-    residents = assigned.join(groups, "pivot").withColumn("shard", F.pmod(F.hash("id"), "shards"))
-    at_home = materialize(_search(residents, residents))
+def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64("id", F.lit(seed))).limit(size)
+
+
+class _Blocks:
+    """Distinct vectors, as `residents` of blocks around sampled pivots."""
+
+    _PLACED = "id BIGINT, vector ARRAY<DOUBLE>, pivot INT"
+
+    def __init__(self, points: DataFrame, pivots: int, block_size: int):
+        self.pivots = np.array([row["vector"] for row in _sample(points, pivots, seed=1).collect()])
+        placed = materialize(points.mapInPandas(partial(_assign, self.pivots), self._PLACED))
+        shards = F.ceil(F.count("*") / block_size).alias("shards")
+        self.groups = F.broadcast(materialize(placed.groupBy("pivot").agg(shards)))
+        shard = F.pmod(F.hash("id"), "shards")
+        self.residents = placed.join(self.groups, "pivot").withColumn("shard", shard)
+
+    def search_own(self) -> DataFrame:
+        """Each resident's best match in its own block, unless it is alone there."""
+        return self._search(self.residents.withColumn("remoteness", F.lit(0.0)))
+
+    def search_around(self, seekers: DataFrame, limit: float) -> DataFrame:
+        """Each seeker's best match in every block that is no more remote than `limit`."""
+        route = partial(_route, self.pivots, limit)
+        visits = seekers.mapInPandas(route, f"{self._PLACED}, remoteness DOUBLE")
+        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        return self._search(visits.join(self.groups, "pivot").withColumn("shard", shard))
+
+    def _search(self, visitors: DataFrame) -> DataFrame:
+        columns = ("pivot", "shard", "id", "vector")
+        matches = "id BIGINT, remoteness DOUBLE, distance DOUBLE, similar_id BIGINT"
+        return (
+            visitors.select(*columns, "remoteness")
+            .unionByName(self.residents.select(*columns), allowMissingColumns=True)
+            .repartition(shuffle_partitions(visitors.sparkSession), "pivot", "shard")
+            .sortWithinPartitions("pivot", "shard", F.col("remoteness").isNotNull())
+            .mapInPandas(_search_blocks, matches)
+        )
+
+
+def _remoteness_needed(trials: DataFrame, tolerance: float, miss_rate: float) -> float:
+    """The limit at which all but `miss_rate` of fully searched seekers have a good enough match."""
+    best = F.min("distance").over(Window.partitionBy("id"))
+    good = trials.withColumn("good", F.col("distance") <= tolerance * best).where("good")
+    needed = good.groupBy("id").agg(F.min("remoteness").alias("needed"))
+    return needed.agg(F.percentile("needed", 1 - miss_rate)).first()[0]
+
+
+def _nearest_distinct(
+    points: DataFrame, tolerance: float, miss_rate: float, block_size: int
+) -> DataFrame:
+    count = points.count()
+    if count < 2:
+        return empty_table(points.sparkSession, "id BIGINT, similar_id BIGINT, distance DOUBLE")
+    blocks = _Blocks(points, min(_MAX_PIVOTS, math.isqrt(count)), block_size)
+    at_home = materialize(blocks.search_own())
     target = F.coalesce(F.col("distance") / tolerance, F.lit(math.inf)).alias("target")
-    seekers = assigned.join(at_home, "id", "left").select("id", "vector", target)
-    visitors = (
-        _groups_to_visit(seekers, pivots, radii)
-        .join(groups, "pivot")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    )
-    best = F.min(F.struct("distance", "similar_id")).alias("best")
-    matches = at_home.union(_search(residents, visitors))
-    return matches.groupBy("id").agg(best).select("id", "best.*")
+    seekers = points.join(at_home, "id", "left").select("id", "vector", target)
+
+    limit = 1.0
+    if miss_rate and count > _CALIBRATE_ABOVE:
+        trials = blocks.search_around(_sample(seekers, _CALIBRATION_SAMPLE, seed=2), limit)
+        limit = _remoteness_needed(trials, tolerance, miss_rate)
+    matches = at_home.union(blocks.search_around(seekers, limit))
+    best = matches.groupBy("id").agg(F.min(F.struct("distance", "similar_id")).alias("best"))
+    return best.select("id", "best.similar_id", "best.distance")
 
 
-def most_similar(vectors: DataFrame, tolerance: float = 1.0, block_size: int = 4096) -> DataFrame:
+def most_similar(
+    vectors: DataFrame, tolerance: float = 1.0, miss_rate: float = 0.0, block_size: int = 8192
+) -> DataFrame:
     """For each `id` and `vector`, a `similar_id` and the true Euclidean `distance` to it.
 
-    That distance is at most `tolerance` times the distance to the nearest other vector, so 1 makes
-    the search exact. Equal vectors are searched once and match each other.
+    That distance is at most `tolerance` times the distance to the nearest other vector, except for
+    about `miss_rate` of the vectors, which get a farther match. The defaults make the search exact.
+    Equal vectors are searched once and match each other.
     """
     vectors = materialize(vectors)
     distinct = materialize(
         vectors.groupBy("vector").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
     )
-    matches = _nearest_distinct(distinct.select("id", "vector"), tolerance, block_size)
+    matches = _nearest_distinct(distinct.select("id", "vector"), tolerance, miss_rate, block_size)
 
     repeated = distinct.where(F.col("id") != F.col("last_id"))
-    lone = matches.join(repeated, "id", "left_anti").select("id", "similar_id", "distance")
     copies = look_up(vectors, repeated.withColumnRenamed("id", "first_id"), ["vector"])
     twin = F.when(F.col("id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id"))
-    return lone.union(copies.select("id", twin, F.lit(0.0)))
+    return matches.join(repeated, "id", "left_anti").union(copies.select("id", twin, F.lit(0.0)))

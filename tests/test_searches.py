@@ -136,7 +136,7 @@ def test_every_similar_vector_is_within_the_tolerance(spark, settings, tolerance
     true = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     np.fill_diagonal(true, np.inf)
 
-    found = most_similar(as_vectors(spark, vectors), tolerance, block_size).collect()
+    found = most_similar(as_vectors(spark, vectors), tolerance, block_size=block_size).collect()
 
     assert sorted(row["id"] for row in found) == list(range(600))
     for own, other, distance in found:
@@ -144,6 +144,20 @@ def test_every_similar_vector_is_within_the_tolerance(spark, settings, tolerance
         assert distance <= tolerance * true[own].min() * (1 + 1e-9)
 
 
+def test_a_large_search_misses_about_as_rarely_as_it_may(spark):
+    vectors = np.random.default_rng(8).normal(0, 1, (12_000, 30))
+
+    found = most_similar(as_vectors(spark, vectors), tolerance=1.2, miss_rate=0.02).collect()
+
+    assert sorted(row["id"] for row in found) == list(range(12_000))
+    misses = 0
+    for own, other, distance in sorted(found)[:1500]:
+        true = np.linalg.norm(vectors - vectors[own], axis=1)
+        assert other != own and distance == pytest.approx(true[other])
+        misses += distance > 1.2 * np.partition(true, 1)[1]
+    assert misses <= 0.04 * 1500
+
+
 def test_one_vector_has_no_match_and_two_match_each_other(spark):
     assert most_similar(as_vectors(spark, [[1.0, 1.0]])).isEmpty()
     pair = as_vectors(spark, [[0.0, 0.0], [3.0, 4.0]])
