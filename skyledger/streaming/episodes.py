@@ -1,7 +1,10 @@
 """Live tables of stretches of any length: rain episodes and fetch outages.
 
 A stretch is filed under the day it ends. A new row can only change stretches that end near or after
-it, so a batch leaves the days before its earliest row unread.
+it, so a batch leaves the days before its earliest row unread, however long a stretch has lasted.
+
+Stretches count their rows, so each table also logs the rows it has seen, with the number of their
+batch. That tells a repeated row from one that a stopped attempt at the same batch has logged.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from skyledger.operators.joins import look_up
 from skyledger.operators.readings import dated, having
 from skyledger.operators.replies import CURRENT, OK
 from skyledger.operators.sequences import in_sequence, runs
-from skyledger.runtime import cached, materialize, run_together, work_folder
+from skyledger.runtime import cached, work_folder
 from skyledger.sources.datasets import stream_dataset
 from skyledger.sources.snapshots import SnapshotTable
 from skyledger.sources.tables import DailyLog, distinct_days
@@ -28,8 +31,15 @@ def _since(table: SnapshotTable | DailyLog, first: date) -> DataFrame:
     return table.read(day for day in table.days() if str(day) >= str(first))
 
 
+def _log(seen: DailyLog, rows: DataFrame, stamp: Stamp) -> None:
+    seen.append(rows.withColumn("batch", F.lit(stamp["batch"]).cast("long")))
+
+
 def _swap(table: SnapshotTable, old: DataFrame, new: DataFrame, stamp: Stamp) -> None:
     """Put `new` in place of the rows that `old` holds the keys and `date` of."""
+    if not table.days():
+        table.replace(new, stamp)
+        return
     with cached(new):
         days = distinct_days(old.select("date").union(new.select("date")), "date")
         table.replace_rows(old, new, days, stamp)
@@ -38,8 +48,7 @@ def _swap(table: SnapshotTable, old: DataFrame, new: DataFrame, stamp: Stamp) ->
 class RainEpisodes(LiveTable):
     """Each city's rain readings, grouped while they follow one another within `gap` seconds.
 
-    Episodes only grow and join, so new readings are merged into the stored ones. A log of the
-    readings seen, marked with their batch, keeps a repeated one from being counted again.
+    Episodes only grow and join, so new readings are merged into the stored ones.
     """
 
     schema = "id BIGINT, first_dt BIGINT, last_dt BIGINT, readings BIGINT, date DATE"
@@ -48,7 +57,7 @@ class RainEpisodes(LiveTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "id BIGINT, dt BIGINT, batch BIGINT, date DATE"
-        self.seen = DailyLog(spark, f"{self.path}/readings", schema, "date")
+        self.seen = DailyLog(spark, f"{self.path}/seen", schema, "date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return having(dated(stream), "id").where(F.col("main") == RAIN).select("id", "dt", "date")
@@ -58,27 +67,27 @@ class RainEpisodes(LiveTable):
             days = distinct_days(arrived, "date")
             if not days:
                 return
-            # What a stopped attempt at this very batch has logged was never counted.
             counted = self.seen.read(days).where(F.col("batch") < stamp["batch"])
-            new = materialize(arrived.join(counted, ["id", "dt"], "left_anti"))
-        self.seen.append(new.withColumn("batch", F.lit(stamp["batch"]).cast("long")))
+            _log(self.seen, arrived, stamp)
 
-        # Readings in one block of `gap` seconds belong together, so at most one row per block
-        # reaches the window over a city.
-        pieces = new.groupBy("id", time_block(F.col("dt"), self.gap)).agg(
+            with cached(self._pieces(arrived.join(counted, ["id", "dt"], "left_anti"))) as pieces:
+                stored = _since(self.table, days[0] - timedelta(days=1))
+                earliest = pieces.groupBy("id").agg(F.min("first_dt").alias("earliest"))
+                in_reach = F.col("last_dt") + self.gap >= F.col("earliest")
+                reopened = stored.join(earliest, "id").where(in_reach)
+                episodes = self._join_up(pieces.unionByName(reopened, allowMissingColumns=True))
+                _swap(self.table, reopened.select("id", "first_dt", "date"), episodes, stamp)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("date")
+
+    def _pieces(self, readings: DataFrame) -> DataFrame:
+        """Readings in one block of `gap` seconds belong together, so they can go on as one row."""
+        return readings.groupBy("id", time_block(F.col("dt"), self.gap).alias("block")).agg(
             F.min("dt").alias("first_dt"),
             F.max("dt").alias("last_dt"),
             F.count("*").alias("readings"),
         )
-        stored = _since(self.table, days[0] - timedelta(days=1))
-        earliest = pieces.groupBy("id").agg(F.min("first_dt").alias("earliest"))
-        in_reach = F.col("last_dt") + self.gap >= F.col("earliest")
-        reopened = stored.join(earliest, "id").where(in_reach)
-        episodes = self._join_up(pieces.unionByName(reopened, allowMissingColumns=True))
-        _swap(self.table, reopened.select("id", "first_dt", "date"), episodes, stamp)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("date")
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("id").orderBy("first_dt")
@@ -100,9 +109,8 @@ class RainEpisodes(LiveTable):
 class FetchOutages(LiveTable):
     """Runs of at least `min_failures` consecutive failed requests for one location.
 
-    Shorter runs are stored too, since they may grow. A late success can split a run, so the runs
-    that a batch may change are rebuilt from the logged replies. Before the batch's first day those
-    replies are all failures, which is why the far more numerous successes are logged apart.
+    Shorter runs are stored too, since they may grow. A late success can split a run, so each
+    location's runs are rebuilt from its `restart`: the time of its earliest reply in the batch.
     """
 
     schema = """
@@ -110,16 +118,17 @@ class FetchOutages(LiveTable):
         recovered_at TIMESTAMP, date DATE
     """
     min_failures = 3
+    _KEY = ("location_id",)
     _BLOCK_SECONDS = 10 * MINUTE
     _STILL_OPEN = date(9999, 12, 31)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = """
-            location_id BIGINT, fetched_at TIMESTAMP, reply_id BIGINT, failed BOOLEAN, date DATE
+            location_id BIGINT, fetched_at TIMESTAMP, reply_id BIGINT, failed BOOLEAN,
+            batch BIGINT, date DATE
         """
-        self.failures = DailyLog(spark, f"{self.path}/failures", schema, "date")
-        self.successes = DailyLog(spark, f"{self.path}/successes", schema, "date")
+        self.seen = DailyLog(spark, f"{self.path}/seen", schema, "date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         failed = ~F.col("status").eqNullSafe(OK)
@@ -129,49 +138,59 @@ class FetchOutages(LiveTable):
         )
 
     def apply(self, batch: DataFrame, stamp: Stamp) -> None:
-        with cached(batch):
-            days, *_ = run_together(
-                self.spark,
-                lambda: distinct_days(batch, "date"),
-                lambda: self.failures.append(batch.where("failed")),
-                lambda: self.successes.append(batch.where(~F.col("failed"))),
-            )
-            if not days:
+        restart = F.col("restart")
+        restarts = batch.groupBy(*self._KEY).agg(F.min("fetched_at").alias("restart"))
+        with cached(restarts):
+            first_day = restarts.agg(utc_date_of(F.min(restart))).first()[0]
+            if first_day is None:
                 return
-            reopened, restarts = self._reopen(batch, days[0])
-        restart_days = restarts.select(utc_date_of(F.col("restart.fetched_at")).alias("date"))
-        oldest = distinct_days(restart_days, "date")[0]
-        logged = _since(self.failures, oldest).union(_since(self.successes, days[0]))
-        replies = look_up(logged, restarts, ["location_id"]).where(
-            F.struct("fetched_at", "reply_id") >= F.col("restart")
-        )
-        rebuilt = self._failing_runs(replies.drop("restart").distinct())
-        _swap(self.table, reopened.select("location_id", "first_reply_id", "date"), rebuilt, stamp)
+            _log(self.seen, batch, stamp)
+
+            replies = (
+                look_up(_since(self.seen, first_day), restarts, self._KEY)
+                .where(F.col("fetched_at") >= restart)
+                .groupBy("location_id", "fetched_at", "reply_id", "failed")
+                .agg((F.min("batch") < stamp["batch"]).alias("counted"))
+            )
+            reopened = look_up(_since(self.table, first_day), restarts, self._KEY).where(
+                F.col("recovered_at").isNull() | (F.col("recovered_at") >= restart)
+            )
+            with cached(self._stretches(replies, reopened)) as stretches:
+                outdated = reopened.select("location_id", "first_reply_id", "date")
+                _swap(self.table, outdated, self._failing_runs(stretches), stamp)
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("failures") >= self.min_failures).drop("date")
 
-    def _reopen(self, batch: DataFrame, first_day: date) -> tuple[DataFrame, DataFrame]:
-        """The stored runs that the batch may change, and each location's first reply to redo."""
-        first_new = F.min(F.struct("fetched_at", "reply_id")).alias("restart")
-        earliest = materialize(batch.groupBy("location_id").agg(first_new))
-        ended_before = F.col("recovered_at") < F.col("restart.fetched_at")
-        reopened = look_up(_since(self.table, first_day), earliest, ["location_id"])
-        reopened = reopened.where(F.col("recovered_at").isNull() | ~ended_before)
-        start = F.struct(
-            F.col("started_at").alias("fetched_at"), F.col("first_reply_id").alias("reply_id")
-        )
-        starts = earliest.union(reopened.select("location_id", start))
-        return reopened, starts.groupBy("location_id").agg(F.min("restart").alias("restart"))
+    def _block(self, instant: str) -> Column:
+        return time_block(F.unix_seconds(instant), self._BLOCK_SECONDS)
 
-    def _failing_runs(self, replies: DataFrame) -> DataFrame:
-        def block(instant: str) -> Column:
-            return time_block(F.unix_seconds(instant), self._BLOCK_SECONDS)
+    def _stretches(self, replies: DataFrame, reopened: DataFrame) -> DataFrame:
+        """The runs of failures and of successes in `replies`, continuing the `reopened` ones.
+
+        The failures of those runs that are not among the replies came before the restart. They
+        enter as one row of that weight, in the place of the first of them.
+        """
+        stored = reopened.groupBy(*self._KEY).agg(
+            F.min(F.struct("started_at", "first_reply_id")).alias("first"),
+            F.sum("failures").alias("failures"),
+        )
+        recounted = replies.where(F.col("failed") & F.col("counted")).groupBy(*self._KEY).count()
+        earlier = stored.join(recounted, "location_id", "left").select(
+            "location_id",
+            F.col("first.started_at").alias("fetched_at"),
+            F.col("first.first_reply_id").alias("reply_id"),
+            F.lit(True).alias("failed"),
+            (F.col("failures") - F.coalesce("count", F.lit(0))).alias("weight"),
+        )
+        rows = replies.drop("counted").withColumn("weight", F.lit(1))
+        rows = rows.unionByName(earlier.where(F.col("weight") > 0))
+        order = ["fetched_at", "reply_id"]
+        return runs(rows, self._KEY, order, self._block("fetched_at"), ["failed"], "weight")
 
-        key = ["location_id"]
-        stretches = runs(replies, key, ["fetched_at", "reply_id"], block("fetched_at"), ["failed"])
+    def _failing_runs(self, stretches: DataFrame) -> DataFrame:
         order = ["first_fetched_at", "first_reply_id"]
-        ordered = in_sequence(materialize(stretches), key, order, block("first_fetched_at"))
+        ordered = in_sequence(stretches, self._KEY, order, self._block("first_fetched_at"))
         return ordered.where("failed").select(
             "location_id",
             "first_reply_id",

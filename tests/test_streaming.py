@@ -129,6 +129,17 @@ def test_an_outage_grows_over_days_ends_and_is_split_by_a_late_success(deliver):
     assert outages(404, 7, 10) == [(0, 3, 3), (4, 4, 9)]
 
 
+def test_a_lasting_outage_grows_without_its_old_replies_being_read(deliver, tmp_path):
+    def fail_on(*days):
+        at = [instant(START + day * 86400) for day in days]
+        rows = [reply(day, None, status=404, fetched_at=when) for day, when in zip(days, at)]
+        return rows_of(deliver(episodes.stream_fetch_outages, current_replies=rows), "failures")
+
+    assert fail_on(0, 1, 2) == [(3,)]
+    next(tmp_path.glob("live/seen/date=2023-11-01/part-*")).write_text("made unreadable on purpose")
+    assert fail_on(2, 3) == [(4,)]
+
+
 def test_the_board_ignores_stale_readings_and_logs_unusable_replies_once(spark, tmp_path, deliver):
     # The HTML body is made up for the test.
     unusable = reply(2, "<html>")
