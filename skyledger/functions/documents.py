@@ -1,8 +1,8 @@
 """Strict JSON parsing inside the JVM.
 
 `from_json` alone is lenient: it takes single quotes and NaN, and ignores whatever follows the first
-value, so two replies run together would pass as one. Parsing the text as the first element of a
-two-element array makes the parser read all of it.
+value, so two replies run together would pass as one. Here the text is parsed as the first element
+of an array whose second is a marker. Only if the text is exactly one value is the marker found.
 """
 
 from __future__ import annotations
@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A layout that every JSON object fits, since a string field takes any value.
+ANY_OBJECT = "anything STRING"
+
+_MARKER = "end_of_enclosed_text"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,20 +27,21 @@ def parse_strictly(text: Column, layout: str) -> Column:
     It is null unless the text is exactly one well-formed JSON object in which each declared number,
     struct and array is absent, null or of its type. Undeclared fields are ignored.
     """
-    wrapped = F.concat(F.lit('{"enclosed":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"enclosed ARRAY<STRUCT<{layout}>>, unreadable STRING", _STRICT)
+    wrapped = F.concat(F.lit('{"enclosed":['), text, F.lit(f',{{"{_MARKER}":"."}}]}}'))
+    schema = f"enclosed ARRAY<STRUCT<{layout}, {_MARKER} STRING>>, unreadable STRING"
 
-    def accept(result: Column) -> Column:
-        whole = result["unreadable"].isNull() & (F.array_size(result["enclosed"]) == 2)
-        return F.when(whole, F.get(result["enclosed"], 0))
+    def accept(parsed: Column) -> Column:
+        document, marker = (F.get(parsed["enclosed"], index) for index in (0, 1))
+        whole = parsed["unreadable"].isNull() & marker[_MARKER].isNotNull()
+        return F.when(whole, document.dropFields(_MARKER))
 
     # The lambda names the parsed value, so the text is parsed once however often it is looked at.
-    return F.get(F.transform(F.array(parsed), accept), 0)
+    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), accept), 0)
 
 
 def is_json_object(text: Column) -> Column:
     """Whether `text` is exactly one well-formed JSON object, whatever its fields."""
-    return parse_strictly(text, "").isNotNull()
+    return parse_strictly(text, ANY_OBJECT).isNotNull()
 
 
 def evaluated_once(value: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geometry import AXES, as_box, box_around, chord, cube_of, squared_gap
 from skyledger.operators.grid import into_cubes
-from skyledger.runtime import materialize, shuffle_partitions
+from skyledger.runtime import materialize, task_count
 
 # The Earth's surface passes through fewer than 80,000 cubes of this side.
 _MIN_CUBE_KM = 100
@@ -142,6 +142,7 @@ class Neighbourhoods:
     def __init__(self, places: DataFrame, radius_km: float, tile_size: int = 256):
         self.reach = chord(radius_km)
         self.side = max(4 * self.reach, chord(_MIN_CUBE_KM))
+        self.tasks = task_count(places.sparkSession, places.count())
         point = F.col("point")
         cubes = places.select(point).distinct().groupBy(cube_of(point, self.side).alias("cube"))
         shares = F.ceil(F.count("*") / tile_size).alias("shares")
@@ -177,11 +178,10 @@ class Neighbourhoods:
         passes = F.sequence(F.lit(1), F.lit(kind.passes))
         turns = F.when(F.col("value").isNull(), F.lit([0])).otherwise(passes)
         schema = ", ".join(f"{name} DOUBLE" for name in (*_NUMBERS[:_VALUE], *kind.outputs))
-        # A fixed number of partitions keeps Spark from merging tiles that are small but laborious.
         scanned = (
             asking.select(*columns)
             .union(answering.select(*columns))
-            .repartition(shuffle_partitions(centres.sparkSession), *_TILE)
+            .repartition(self.tasks, *_TILE)
             .withColumn("turn", F.explode(turns))
             .sortWithinPartitions(*_TILE, "turn", "value")
             .mapInPandas(partial(_scan_tiles, kind, self.reach), schema)

@@ -26,14 +26,13 @@ def lowest(value: Column, name: Column) -> Column:
     return _winner(F.positive(value), value, name)
 
 
-def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in `order`, with null lowest.
 
     Every task reduces its share of a key to one row before the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    entry = F.struct(F.struct(*order).alias("order"), F.struct(*others).alias("row"))
-    best = rows.groupBy(*keys).agg(F.max(entry)["row"].alias("_best"))
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_best"))
     return best.select(*keys, "_best.*").select(rows.columns)
 
 

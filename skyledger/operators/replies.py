@@ -45,8 +45,7 @@ def parse_replies(replies: DataFrame, layout: str) -> DataFrame:
     """Add the parsed `document`, and the `reason` for its absence where there is none.
 
     The reason is the first that applies of `no_reply`, `http_error`, `empty_body`, `malformed` and
-    `mistyped`. A good body is parsed once; only a bad one is parsed again, to tell the last two
-    apart. An empty `layout` accepts every well-formed JSON object.
+    `mistyped`. A good body is parsed once; a bad one twice, to tell the last two apart.
     """
     status, body = F.col("status"), F.col("body")
     document = evaluated_once(F.when(status == OK, parse_strictly(body, layout)))

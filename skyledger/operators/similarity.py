@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import look_up
-from skyledger.runtime import materialize, shuffle_partitions
+from skyledger.runtime import materialize, task_count
 from skyledger.sources.tables import empty_table
 
-# Pivots are sent to every task, so their number is bounded.
+# The pivots and the sizes of their groups are sent to every task, so their number is bounded.
 _MAX_PIVOTS = 32_768
 _CELLS_PER_PRODUCT = 2_000_000
 _CALIBRATION_SAMPLE = 1_000
@@ -110,7 +110,9 @@ class _Blocks:
 
     _PLACED = "id BIGINT, vector ARRAY<DOUBLE>, pivot INT"
 
-    def __init__(self, points: DataFrame, pivots: int, block_size: int):
+    def __init__(self, points: DataFrame, count: int, block_size: int):
+        self.tasks = task_count(points.sparkSession, count)
+        pivots = min(_MAX_PIVOTS, math.isqrt(count))
         self.pivots = np.array([row["vector"] for row in _sample(points, pivots, seed=1).collect()])
         placed = materialize(points.mapInPandas(partial(_assign, self.pivots), self._PLACED))
         shards = F.ceil(F.count("*") / block_size).alias("shards")
@@ -135,7 +137,7 @@ class _Blocks:
         return (
             visitors.select(*columns, "remoteness")
             .unionByName(self.residents.select(*columns), allowMissingColumns=True)
-            .repartition(shuffle_partitions(visitors.sparkSession), "pivot", "shard")
+            .repartition(self.tasks, "pivot", "shard")
             .sortWithinPartitions("pivot", "shard", F.col("remoteness").isNotNull())
             .mapInPandas(_search_blocks, matches)
         )
@@ -155,7 +157,7 @@ def _nearest_distinct(
     count = points.count()
     if count < 2:
         return empty_table(points.sparkSession, "id BIGINT, similar_id BIGINT, distance DOUBLE")
-    blocks = _Blocks(points, min(_MAX_PIVOTS, math.isqrt(count)), block_size)
+    blocks = _Blocks(points, count, block_size)
     at_home = materialize(blocks.search_own())
     target = F.coalesce(F.col("distance") / tolerance, F.lit(math.inf)).alias("target")
     seekers = points.join(at_home, "id", "left").select("id", "vector", target)

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.documents import ANY_OBJECT
 from skyledger.functions.times import day_stamp, utc_text
 from skyledger.operators.flatten import flatten_current, flatten_forecast
 from skyledger.operators.joins import look_up
@@ -61,7 +62,7 @@ def land_replies(locations: DataFrame, replies: DataFrame, landing_path: str) ->
     spark = replies.sparkSession
     landing = LandingFolder(spark, landing_path)
     listed = look_up(replies, locations.select("location_id", "city"), ["location_id"]).distinct()
-    with cached(parse_replies(listed, layout="").drop("document")) as judged:
+    with cached(parse_replies(listed, ANY_OBJECT).drop("document")) as judged:
         good = judged.where(F.col("reason").isNull()).withColumnRenamed("body", "payload")
         run_together(
             spark,

@@ -35,7 +35,7 @@ _LOOSE_FIELDS = {
     "pressure": "int",
 }
 
-# JSON's kinds of value, by the Python type that `_shape` decodes them to.
+# JSON's kinds of value, by the Python type that `_members` decodes them to.
 _KINDS = {
     tuple: "object",
     list: "array",
@@ -47,10 +47,6 @@ _KINDS = {
 }
 
 
-def _json_objects(replies: DataFrame) -> DataFrame:
-    return replies.where((F.col("status") == OK) & is_json_object(F.col("body")))
-
-
 def _conform(value: Column, sql_type: str) -> tuple[Column, Column]:
     """The value in its declared type, and whether the document had one at all."""
     if sql_type != "double":
@@ -66,7 +62,8 @@ def conform_types(replies: DataFrame) -> DataFrame:
     Numbers sent as plain digit strings are saved. Anything else becomes null and is counted in
     `lost_fields`, rather than costing the whole document.
     """
-    loose = _json_objects(replies).select(
+    objects = replies.where((F.col("status") == OK) & is_json_object(F.col("body")))
+    loose = objects.select(
         "reply_id", evaluated_once(F.from_json("body", _LOOSE_LAYOUT)).alias("loose")
     )
     fields = {name: _conform(F.col(name), sql_type) for name, sql_type in _LOOSE_FIELDS.items()}
@@ -80,12 +77,20 @@ def _contents(values: list, kind: type) -> Iterator:
     return chain.from_iterable(value for value in values if type(value) is kind)
 
 
+def _members(body: str) -> tuple:
+    """The pairs of a JSON object, so that a repeated key hides nothing; none for any other text."""
+    try:
+        # An integer's value is not needed, and `int` refuses the constants NaN and Infinity.
+        value = json.loads(body, object_pairs_hook=tuple, parse_int=len, parse_constant=int)
+    except (ValueError, RecursionError):
+        return ()
+    return value if type(value) is tuple else ()
+
+
 def _shape(body: str) -> str:
     """The sorted paths and kinds of all values in a JSON object, itself as JSON text."""
-    # Objects stay pairs so that a repeated key hides nothing; an integer's value is not needed.
-    members = json.loads(body, object_pairs_hook=tuple, parse_int=len)
     # All values at one path, such as the 40 temperatures of a forecast, are looked at together.
-    pending = [(key, [value]) for key, value in members]
+    pending = [(key, [value]) for key, value in _members(body)]
     found = set()
     while pending:
         path, values = pending.pop()
@@ -113,7 +118,7 @@ def observed_schema(replies: DataFrame) -> DataFrame:
         return bodies.map(_shape)
 
     by_shape = (
-        _json_objects(replies)
+        replies.where((F.col("status") == OK) & F.col("body").isNotNull())
         .select("feed", "reply_id", "fetched_at", shapes("body").alias("shape"))
         .distinct()
         .groupBy("feed", "shape")

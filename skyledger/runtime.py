@@ -88,6 +88,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the session's shuffle width, for stages whose work far exceeds their input size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, items: int, per_task: int = 2000) -> int:
+    """Partitions for a stage whose work far exceeds its bytes, and which Spark would make too few.
+
+    There is one per core, or more for many `items`, up to the session's shuffle width.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, items // per_task)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -55,8 +55,10 @@ class LandingFolder(DailyLog):
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         origin = F.struct("reply_id", "location_id", "city", "fetched_at")
+        members = F.substr("payload", F.instr("payload", "{") + 1)
         # Line breaks and tabs can only stand between the tokens of well-formed JSON.
-        members = F.regexp_replace("payload", r"\A\s*\{\s*|[\t\r\n]", "")
+        for blank in "\t\r\n":
+            members = F.replace(members, F.lit(blank))
         line = F.concat(
             F.lit(_OPENING),
             F.to_json(origin, _ORIGIN_OPTIONS),

@@ -152,7 +152,8 @@ def fetch_replies(
 
     A request costs quota, so locations that spell the same request share one, and the answers are
     stored in `folder` before anything reads them. Give each collection its own folder: a call on a
-    used one resumes it, asking only what is still unanswered.
+    used one resumes it, asking only what is still unanswered. All requests are sent, wave by wave,
+    so a stop or a lost executor repeats at most part of one wave.
     """
     spark = locations.sparkSession
 

@@ -77,17 +77,18 @@ class LatestForecast(ReplyBoard):
     feed = FORECAST
     schema = """
         city_id BIGINT, dt BIGINT, issued_at TIMESTAMP, temp DOUBLE, humidity INT, pop DOUBLE,
-        rain_3h DOUBLE, reply_id BIGINT, slot_position INT, date DATE
+        rain_3h DOUBLE, reply_id BIGINT, precedence INT, date DATE
     """
     _SHOWN = ("city_id", "dt", "issued_at", "temp", "humidity", "pop", "rain_3h")
 
     def entries(self, documents: DataFrame) -> DataFrame:
         slots = flatten_slots(documents, (*self._SHOWN, "reply_id", "slot_position"))
-        return having(dated(slots), "city_id")
+        # If a reply lists a slot twice, the first one counts.
+        ranked = slots.withColumn("precedence", -F.col("slot_position")).drop("slot_position")
+        return having(dated(ranked), "city_id")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        order = ["issued_at", "reply_id", -F.col("slot_position")]
-        return greatest_row(rows, ["city_id", "dt"], order)
+        return greatest_row(rows, ["city_id", "dt"], ["issued_at", "reply_id", "precedence"])
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self._SHOWN)

@@ -1,17 +1,19 @@
 """Column expressions: exact decimals, UTC time and strict JSON."""
 
+import json
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.functions import exact
 from skyledger.functions.documents import is_json_object, parse_strictly
 from skyledger.functions.times import Period, day_stamp, iso_date, on_days, utc_date, utc_text
 from skyledger.schemas import CURRENT_LAYOUT
-from tests.samples import epoch, table
+from tests.samples import document, epoch, table
 
 
 def evaluate(spark, sql_type, values, expression):
@@ -92,6 +94,10 @@ def test_day_filter_passes_every_wanted_day(spark, max_ranges, extra):
     assert dict(passed) == dict.fromkeys(wanted | days(*extra), 24)
 
 
+def classify(text):
+    return F.array(is_json_object(text), parse_strictly(text, CURRENT_LAYOUT).isNotNull())
+
+
 def test_json_must_be_one_object_of_the_declared_types(spark):
     # Bodies made up for the test, most of them broken on purpose.
     fitting = ["{}", ' {\n"main": {"temp": 20}, "new": [1]}\n', '{"main": null, "weather": [null]}']
@@ -99,12 +105,50 @@ def test_json_must_be_one_object_of_the_declared_types(spark):
     mistyped += ['{"main": []}', '{"main": {"temp": "NaN"}}', '{"weather": [{"id": true}]}']
     malformed = [None, "", "null", "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'id': 1}"]
     malformed += ['{"id": 1', '{"id": 1,}', '{"new": NaN}', '{"new": "a\nb"}', '{"new": 01}']
+    malformed += ['{"id": 1}, {}], "new": 2}', '{}, null], "new": [1', '{}, "new": 2']
 
-    def judge(text):
-        return F.array(is_json_object(text), parse_strictly(text, CURRENT_LAYOUT).isNotNull())
-
-    assert evaluate(spark, "STRING", fitting + mistyped + malformed, judge) == (
+    assert evaluate(spark, "STRING", fitting + mistyped + malformed, classify) == (
         [[True, True]] * len(fitting)
         + [[True, False]] * len(mistyped)
         + [[False, False]] * len(malformed)
     )
+
+
+def fits(value, kind):
+    """Whether a value decoded by Python, with objects as tuples of pairs, is of a Spark type."""
+    if value is None or kind.simpleString() == "string":
+        return True
+    if isinstance(kind, StructType):
+        declared = {field.name: field.dataType for field in kind}
+        return type(value) is tuple and all(fits(v, declared[k]) for k, v in value if k in declared)
+    if isinstance(kind, ArrayType):
+        return type(value) is list and all(fits(element, kind.elementType) for element in value)
+    limit = {"int": 2**31, "bigint": 2**63}.get(kind.simpleString())
+    return type(value) is int and -limit <= value < limit if limit else type(value) in (int, float)
+
+
+def test_json_verdicts_agree_with_python_on_damaged_documents(spark):
+    # The bodies are made up for the test by splicing random tokens into a sound document.
+    draw = Random(9)
+    sound = json.dumps({**document(labels=["Rain", None]), "new": [{"a": "\\é"}, -1.5e3, True]})
+    tokens = [*'{}[],:"\\ \n-.e019é', "", "", "null", "{}", "[]", '"x"', "1e2", "/*x*/", "\\u00"]
+
+    def damaged():
+        text = sound
+        for _ in range(draw.choice([1, 1, 2])):
+            at = draw.randrange(len(text) + 1)
+            text = text[:at] + draw.choice(tokens) + text[at + draw.choice([0, 1, 1, 2, 4, 30]) :]
+        return text
+
+    layout = StructType.fromDDL(CURRENT_LAYOUT)
+
+    def verdict(text):
+        try:
+            value = json.loads(text, object_pairs_hook=tuple)
+        except ValueError:
+            return [False, False]
+        return [type(value) is tuple, type(value) is tuple and fits(value, layout)]
+
+    bodies = [damaged() for _ in range(20_000)]
+    found = evaluate(spark, "STRING", bodies, classify)
+    assert [body for body, got in zip(bodies, found) if got != verdict(body)] == []

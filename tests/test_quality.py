@@ -60,7 +60,7 @@ def test_names_are_folded_by_case_accents_and_outer_spaces_only(spark):
 def test_observed_kinds_go_by_spelling_at_any_depth(spark):
     huge, deep = "9" * 40, "[" * 400 + "]" * 400
     body = f'{{"\\u0061": [1, 1.0, [1e2]], "a": null, "A": {huge}, "d": {deep}}}'
-    replies = table(spark, "current_replies", [reply(1, body)] * 2)
+    replies = table(spark, "current_replies", [reply(1, body)] * 2 + [reply(2, '{"n": NaN}')])
     seen = rows_of(observed_schema(replies.withColumn("feed", F.lit("current"))), "path", "kind")
 
     assert seen[:7] == [
