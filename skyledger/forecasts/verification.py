@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, MINUTE, seconds_until, time_block
-from skyledger.functions.weather import is_plausible_temp
+from skyledger.functions.times import DAY, SLOT, WEEK, seconds_until, time_block
+from skyledger.functions.weather import is_plausible_temp, is_rain
 from skyledger.operators.joins import look_up
 from skyledger.operators.ranking import greatest_row
-from skyledger.operators.readings import any_rain, distinct_forecasts, distinct_readings, having
-from skyledger.operators.sequences import in_sequence, nearest_in_time, with_exponential_average
+from skyledger.operators.readings import distinct_forecasts, having
+from skyledger.operators.sequences import (
+    in_sequence,
+    nearest_in_time,
+    nearest_to_grid,
+    with_exponential_average,
+)
 from skyledger.runtime import materialize
 from skyledger.sources.datasets import read_dataset
 
-# Half the distance between two slots.
-MATCH_WITHIN = 90 * MINUTE
+MATCH_WITHIN = SLOT // 2
 
 
 def lead_seconds() -> Column:
@@ -23,11 +27,20 @@ def lead_seconds() -> Column:
     return seconds_until(F.col("dt"), F.col("issued_at"))
 
 
-def _with_nearest(forecasts: DataFrame, readings: DataFrame, how: str) -> DataFrame:
-    """The search is done once per slot, however many issues have forecast it."""
-    samples = readings.withColumnRenamed("id", "city_id")
-    matches = nearest_in_time(forecasts, samples, "city_id", MATCH_WITHIN)
-    return look_up(forecasts, matches, ["city_id", "dt"], how)
+def _with_nearest(forecasts: DataFrame, raw: DataFrame, value: Column, how: str) -> DataFrame:
+    """Add `nearest`: the `dt` and greatest `value` of the city's reading nearest to the slot.
+
+    The search is done once per slot, however many issues have forecast it. Slots at irregular
+    times need the costlier general search, which is run only if there are any.
+    """
+    key = "city_id"
+    samples = having(raw, "id", "dt").select(F.col("id").alias(key), "dt", value.alias("value"))
+    matches = nearest_to_grid(samples, key, SLOT, MATCH_WITHIN)
+    irregular = forecasts.where(F.col("dt") % SLOT != 0)
+    if not irregular.isEmpty():
+        readings = samples.groupBy(key, "dt").agg(F.max("value").alias("value"))
+        matches = matches.union(nearest_in_time(irregular, readings, key, MATCH_WITHIN))
+    return look_up(forecasts, matches, [key, "dt"], how)
 
 
 def with_observed_temp(forecasts: DataFrame, raw: DataFrame, how: str = "inner") -> DataFrame:
@@ -35,18 +48,18 @@ def with_observed_temp(forecasts: DataFrame, raw: DataFrame, how: str = "inner")
 
     A forecast without one is dropped, or kept with nulls if `how` is `left`.
     """
-    readings = distinct_readings(raw.where(is_plausible_temp(F.col("temp"))), "temp")
-    return _with_nearest(forecasts, readings, how).select(
+    temp = F.col("temp")
+    return _with_nearest(forecasts, raw.where(is_plausible_temp(temp)), temp, how).select(
         *forecasts.columns,
         F.col("nearest.dt").alias("observed_dt"),
-        F.col("nearest.temp").alias("observed_temp"),
+        F.col("nearest.value").alias("observed_temp"),
     )
 
 
 def with_rain_outcome(forecasts: DataFrame, raw: DataFrame) -> DataFrame:
     """The forecasts that have a reading near their slot; `outcome` is 1 if it had rain, else 0."""
-    outcome = F.col("nearest.rainy").cast("double").alias("outcome")
-    matched = _with_nearest(forecasts, distinct_readings(raw, any_rain()), "inner")
+    outcome = F.col("nearest.value").cast("double").alias("outcome")
+    matched = _with_nearest(forecasts, raw, is_rain(F.col("main")), "inner")
     return matched.select(*forecasts.columns, outcome)
 
 
@@ -91,7 +104,7 @@ def running_bias(history: DataFrame, raw: DataFrame, weight: float = 0.1) -> Dat
     slots = greatest_row(forecasts, ["city_id", "dt"], ["issued_at", "temp"])
     error = (F.col("temp") - F.col("observed_temp")).alias("error")
     errors = materialize(with_observed_temp(slots, raw).select("city_id", "dt", error))
-    ordered = in_sequence(errors, ["city_id"], ["dt"], time_block(F.col("dt"), DAY))
+    ordered = in_sequence(errors, ["city_id"], ["dt"], time_block(F.col("dt"), WEEK))
     averaged = with_exponential_average(ordered, "city_id", "error", weight)
     return averaged.select("city_id", "dt", "error", F.col("average").alias("bias"))
 

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
+
+# The service forecasts for every third full hour.
+SLOT = 3 * HOUR
 
 _EPOCH_DAY = date(1970, 1, 1)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import exact, weather
-from skyledger.functions.times import DAY, HOUR, time_block
+from skyledger.functions.times import DAY, HOUR, WEEK, time_block
 from skyledger.operators.joins import look_up
 from skyledger.operators.medians import medians
 from skyledger.operators.readings import distinct_readings, temperatures
@@ -106,9 +106,9 @@ def constant_stretches(
     raw: DataFrame, min_readings: int = 6, min_seconds: int = 3 * HOUR
 ) -> DataFrame:
     """Runs of consecutive readings with the very same temperature, if long in count and in time."""
-    found = runs(temperatures(raw), ["id"], ["dt"], time_block(F.col("dt"), DAY), ["temp"])
-    lasting = F.col("last_dt") - F.col("first_dt") >= min_seconds
-    return found.where(lasting & (F.col("length") >= min_readings)).select(
+    block = time_block(F.col("dt"), WEEK)
+    found = runs(temperatures(raw), ["id"], ["dt"], block, ["temp"], min_length=min_readings)
+    return found.where(F.col("last_dt") - F.col("first_dt") >= min_seconds).select(
         "id", "first_dt", "last_dt", F.col("length").alias("readings"), "temp"
     )
 

@@ -39,13 +39,14 @@ def rows(spark, series):
 
 @pytest.mark.parametrize("length", BLOCK_LENGTHS)
 def test_runs_continue_across_blocks_but_not_across_other_values(rows, series, length):
-    found = sequences.runs(rows, ["id"], ["dt"], time_block(F.col("dt"), length), ["value"])
+    arguments = (rows, ["id"], ["dt"], time_block(F.col("dt"), length), ["value"])
     expected = []
     for key, points in series.items():
         for value, run in groupby(points, key=lambda point: point[1]):
             times = [dt for dt, _ in run]
             expected.append((key, value, times[0], times[-1], len(times)))
-    assert_rows(found, expected)
+    assert_rows(sequences.runs(*arguments), expected)
+    assert_rows(sequences.runs(*arguments, min_length=3), [run for run in expected if run[-1] >= 3])
 
 
 @pytest.mark.parametrize("length", BLOCK_LENGTHS)
@@ -73,7 +74,7 @@ def test_recent_value_skips_nulls_and_respects_the_age_limit(rows, series, withi
 
 @pytest.mark.parametrize("within", [2 * STEP, 90 * STEP])
 def test_nearest_sample_prefers_the_earlier_on_ties(spark, rows, series, within):
-    asked = [(key, dt) for key in (1, 2, 4, 5) for dt in range(0, END + 100 * STEP, 13 * STEP)]
+    asked = [(key, dt) for key in range(1, 6) for dt in range(0, END + 100 * STEP, 13 * STEP)]
     probes = table(spark, "id BIGINT, dt BIGINT", [{"id": k, "dt": dt} for k, dt in asked * 2])
     expected = []
     for key, dt in asked:
@@ -81,6 +82,8 @@ def test_nearest_sample_prefers_the_earlier_on_ties(spark, rows, series, within)
         expected += [(key, dt, min(near)[1])] if near else []
     found = sequences.nearest_in_time(probes, rows, "id", within)
     assert_rows(found.select("id", "dt", "nearest.dt"), expected)
+    on_grid = sequences.nearest_to_grid(rows.union(rows), "id", 13 * STEP, within).where("dt >= 0")
+    assert_rows(on_grid.select("id", "dt", "nearest.dt"), expected)
 
 
 @pytest.mark.parametrize("weight", [0.1, 0.9])
