@@ -7,7 +7,7 @@ smaller name, and a question without candidates gives no row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +26,17 @@ from skyledger.sources.tables import publish
 
 _MEASURES = ("temp", "temp_max", "temp_min", "humidity")
 
-# Each title: which end of the ranking wins it, and the figure that cities are ranked by.
+# The figures that cities are ranked by: the formula, the measures whose totals it takes, and the
+# places it is rounded to. Rounding comes before ranking, so it can cause a tie.
+_FIGURES = {
+    "mean_temp_max": (exact.mean, ["temp_max"], None),
+    "mean_temp_min": (exact.mean, ["temp_min"], None),
+    "temp": (exact.mean, ["temp"], 2),
+    "humidity": (exact.mean, ["humidity"], 2),
+    "dif_temp": (exact.mean_gap, ["temp_max", "temp_min"], 3),
+}
+
+# Each title: which end of the ranking wins it, and by which figure.
 TITLES = {
     "highest_max": (highest, "mean_temp_max"),
     "lowest_min": (lowest, "mean_temp_min"),
@@ -39,17 +49,13 @@ TITLES = {
 }
 
 
-def _totals(aggregate: Callable[[Column], Column]) -> list[Column]:
-    return [aggregate(F.col(measure)).alias(measure) for measure in _MEASURES]
+def _totals(aggregate: Callable[[Column], Column], measures: Iterable[str]) -> list[Column]:
+    return [aggregate(F.col(measure)).alias(measure) for measure in measures]
 
 
 def _figure(name: str) -> Column:
-    """A city's figure from its totals. Rounding comes before ranking, so it can cause a tie."""
-    if name == "dif_temp":
-        return exact.mean_gap(F.col("temp_max"), F.col("temp_min"), places=3)
-    if name.startswith("mean_"):
-        return exact.mean(F.col(name.removeprefix("mean_")))
-    return exact.mean(F.col(name), places=2)
+    formula, measures, places = _FIGURES[name]
+    return formula(*map(F.col, measures), places=places).alias(name)
 
 
 class HistoryReport:
@@ -130,14 +136,14 @@ class HistoryReport:
 
     def _winners(self, *titles: str) -> DataFrame:
         """One row with a struct per title: both ends of a ranking come from the same pass."""
-        figures = sorted({TITLES[title][1] for title in titles})
-        cities = self._totals_by_city().select("name", *(_figure(f).alias(f) for f in figures))
-        picks = (
-            pick(F.col(figure), F.col("name")).alias(title)
-            for title, (pick, figure) in TITLES.items()
-            if title in titles
+        contests = {title: TITLES[title] for title in titles}
+        figures = sorted({figure for _, figure in contests.values()})
+        measures = sorted({measure for figure in figures for measure in _FIGURES[figure][1]})
+        cities = self._totals_by_city(measures).select("name", *map(_figure, figures))
+        name = F.col("name")
+        return cities.agg(
+            *(pick(F.col(figure), name).alias(title) for title, (pick, figure) in contests.items())
         )
-        return cities.agg(*picks)
 
     def _side_by_side(self, high: str, low: str) -> DataFrame:
         return having(self._winners(high, low), high, low).select(
@@ -149,7 +155,7 @@ class HistoryReport:
 
     def _daily_means(self, measure: str) -> DataFrame:
         # The day is parsed once per city and day here, not once per row.
-        days = self._totals_by_written_day().select(
+        days = self._totals_by_written_day(measure).select(
             "name",
             evaluated_once(iso_date(F.col("written_day"))).alias("date"),
             exact.mean(F.col(measure), places=2).alias(f"daily_avg_{measure}"),
@@ -164,13 +170,14 @@ class HistoryReport:
         after = self.period.end + timedelta(days=1)
         return (F.col("dt_txt") >= str(self.period.start)) & (F.col("dt_txt") < str(after))
 
-    def _totals_by_city(self) -> DataFrame:
-        return self.history.where(self._in_period()).groupBy("name").agg(*_totals(exact.total))
+    def _totals_by_city(self, measures: Iterable[str]) -> DataFrame:
+        cities = self.history.where(self._in_period()).groupBy("name")
+        return cities.agg(*_totals(exact.total, measures))
 
-    def _totals_by_written_day(self) -> DataFrame:
+    def _totals_by_written_day(self, measure: str) -> DataFrame:
         rows = self.history.where(self._written_in_period())
         day = F.substring("dt_txt", 1, 10).alias("written_day")
-        return rows.groupBy("name", day).agg(*_totals(exact.total))
+        return rows.groupBy("name", day).agg(*_totals(exact.total, [measure]))
 
     def _rain_by_day(self) -> DataFrame:
         rain = self.history.where(self._in_period() & (F.col("main") == RAIN))
@@ -184,22 +191,23 @@ class SummarizedReport(HistoryReport):
         super().__init__(history, period, city)
         day = F.when(self._in_period(), utc_date(F.col("dt")))
         written_day = F.when(self._written_in_period(), F.substring("dt_txt", 1, 10))
+        rain_rows = F.count_if(is_rain(F.col("main"))).alias("rain_rows")
         self._summary = materialize(
             self.history.where(self._in_period() | self._written_in_period())
             .groupBy("name", day.alias("day"), written_day.alias("written_day"))
-            .agg(*_totals(exact.total), F.count_if(is_rain(F.col("main"))).alias("rain_rows"))
+            .agg(*_totals(exact.total, _MEASURES), rain_rows)
         )
         self._all_winners = materialize(super()._winners(*TITLES))
 
     def _winners(self, *titles: str) -> DataFrame:
         return self._all_winners
 
-    def _totals_by_city(self) -> DataFrame:
-        return having(self._summary, "day").groupBy("name").agg(*_totals(exact.merge))
+    def _totals_by_city(self, measures: Iterable[str]) -> DataFrame:
+        return having(self._summary, "day").groupBy("name").agg(*_totals(exact.merge, measures))
 
-    def _totals_by_written_day(self) -> DataFrame:
+    def _totals_by_written_day(self, measure: str) -> DataFrame:
         days = having(self._summary, "written_day").groupBy("name", "written_day")
-        return days.agg(*_totals(exact.merge))
+        return days.agg(*_totals(exact.merge, [measure]))
 
     def _rain_by_day(self) -> DataFrame:
         rainy = having(self._summary, "day").where(F.col("rain_rows") > 0)

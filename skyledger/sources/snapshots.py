@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.sources import files
-from skyledger.sources.tables import empty_table
+from skyledger.sources.tables import empty_table, refuse_retyping
 
 _WHOLE = "*"
 
@@ -131,14 +131,18 @@ class SnapshotTable:
         return self.spark.table(name)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier or stopped writes that the current version does not use."""
-        used = {folder.partition("/")[0] for folder in self.version().folders.values()}
-        written = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in written if name not in used]
+        """Folders of earlier or stopped writes that are no longer used; ask between writes."""
+        folders = files.list_names(self.spark, f"{self.path}/data")
+        if self.day_column:
+            folders = [day for write in folders for day in self._days_in(write).values() or [write]]
+        used = set(self.version().folders.values())
+        return [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
 
     def _publish(
         self, base: Version, rows: DataFrame, kept: dict[str, str], notes: Mapping[str, Any] | None
     ) -> None:
+        if kept:
+            refuse_retyping(StructType.fromJson(base.schema), rows.schema)
         written = self._write(rows)
         if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"rows lie outside the days being replaced: {', '.join(strays)}")
@@ -155,5 +159,8 @@ class SnapshotTable:
             return {_WHOLE: folder}
         writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
         writer.format(self.file_format).save(target)
-        names = files.list_names(self.spark, target)
+        return self._days_in(folder)
+
+    def _days_in(self, folder: str) -> dict[str, str]:
+        names = files.list_names(self.spark, f"{self.path}/data/{folder}")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}

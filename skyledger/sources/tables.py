@@ -55,19 +55,23 @@ def read_evolving(spark: SparkSession, path: str, file_format: str = "parquet")
     return spark.read.format(file_format).option("mergeSchema", "true").load(path)
 
 
+def refuse_retyping(table: StructType, batch: StructType) -> None:
+    """Raise if a column has different types in the two, which would make old files unreadable."""
+    stored = {field.name.lower(): field.dataType.simpleString() for field in table}
+    conflicts = [
+        f"{field.name} is {old} in the table but {field.dataType.simpleString()} in the batch"
+        for field in batch
+        if (old := stored.get(field.name.lower())) not in (None, field.dataType.simpleString())
+    ]
+    if conflicts:
+        raise SchemaConflict("; ".join(conflicts))
+
+
 def append_evolving(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Append a batch that may bring new columns, but refuse one that retypes a stored column."""
     spark = rows.sparkSession
     if files.list_names(spark, path):
-        table = read_evolving(spark, path, file_format)
-        stored = {name.lower(): kind for name, kind in table.dtypes}
-        conflicts = [
-            f"{name} is {stored[name.lower()]} in the table but {kind} in the batch"
-            for name, kind in rows.dtypes
-            if stored.get(name.lower(), kind) != kind
-        ]
-        if conflicts:
-            raise SchemaConflict("; ".join(conflicts))
+        refuse_retyping(read_evolving(spark, path, file_format).schema, rows.schema)
     append(rows, path, file_format=file_format)
 
 

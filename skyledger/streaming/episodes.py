@@ -119,7 +119,6 @@ class FetchOutages(LiveTable):
     """
     min_failures = 3
     _KEY = ("location_id",)
-    _BLOCK_SECONDS = 10 * MINUTE
     _STILL_OPEN = date(9999, 12, 31)
 
     def __init__(self, spark: SparkSession, path: str):
@@ -162,8 +161,9 @@ class FetchOutages(LiveTable):
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("failures") >= self.min_failures).drop("date")
 
-    def _block(self, instant: str) -> Column:
-        return time_block(F.unix_seconds(instant), self._BLOCK_SECONDS)
+    @staticmethod
+    def _block(instant: str) -> Column:
+        return time_block(F.unix_seconds(instant), MINUTE)
 
     def _stretches(self, replies: DataFrame, reopened: DataFrame) -> DataFrame:
         """The runs of failures and of successes in `replies`, continuing the `reopened` ones.

@@ -53,6 +53,9 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, tmp_path):
     assert rows_of(stored.read()) == [(1, MONDAY), (4, TUESDAY)]
     assert stored.days() == [MONDAY, TUESDAY]
     assert stored.read([MONDAY]).inputFiles() == monday_files
+    assert [name[-10:] for name in stored.superseded_folders()] == [str(TUESDAY), str(WEDNESDAY)]
+    with pytest.raises(SchemaConflict):
+        stored.replace_days(table(spark, "id STRING, date DATE", []), [TUESDAY])
     with pytest.raises(ValueError, match="outside the days"):
         stored.replace_days(dated(spark, (5, MONDAY)), [TUESDAY])
 
@@ -64,6 +67,13 @@ def test_a_catalog_table_follows_each_replacement(spark, tmp_path):
         assert rows_of(spark.sql("SELECT id FROM stored_days")) == [(key,)]
 
 
+def test_someone_elses_managed_table_is_not_repointed(spark, tmp_path):
+    spark.range(1).write.saveAsTable("managed_days")
+    stored = SnapshotTable(spark, str(tmp_path)).replace(dated(spark, (1, MONDAY)))
+    with pytest.raises(ValueError, match="not an external table"):
+        stored.register("managed_days")
+
+
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
     files.create_text(spark, f"{tmp_path}/1.json", "é")
     with pytest.raises(FileExistsError):
