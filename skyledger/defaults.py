@@ -16,5 +16,5 @@ FORECAST_MOMENT = datetime(2023, 12, 7, tzinfo=timezone.utc)
 # "Now" for deciding which locations are due.
 COLLECTION_MOMENT = datetime(2023, 12, 9, tzinfo=timezone.utc)
 
-# Models learn from what happened before this day and are judged on what follows.
+# Models learn from what happened before this day and are measured on what follows.
 TRAINING_CUTOFF = date(2023, 11, 23)

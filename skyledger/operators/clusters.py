@@ -23,8 +23,9 @@ from skyledger.runtime import materialize
 
 
 def _touching_cells(cells: DataFrame, points: DataFrame, reach: float) -> DataFrame:
-    """The pairs of cells, as `cell` and `other`, that hold two points within `reach`."""
+    """The pairs of cells, as `cell`, `other` and `layer`, that hold two points within `reach`."""
     side = 4 * reach
+    # The other cell is filed under its low corner, which may be one cell's width farther away.
     own = into_cubes(cells, F.col("box"), reach * (1 + 1 / math.sqrt(3)), side)
     others = cells.select(
         cube_of(F.col("box.low"), side).alias("cube"),
@@ -39,13 +40,13 @@ def _touching_cells(cells: DataFrame, points: DataFrame, reach: float) -> DataFr
         .where(F.col("cell") < F.col("other"))
         .where(squared_gap(F.col("box"), F.col("other_box")) <= reach**2)
         .withColumn("proven", squared_chord(F.col("sample"), F.col("other_sample")) <= reach**2)
-        .select("cell", "other", "box", "other_box", "proven")
+        .select("cell", "other", "layer", "box", "other_box", "proven")
     )
 
     def facing(cell: str, opposite_box: str) -> DataFrame:
         unproven = close.where(~F.col("proven")).join(points.withColumnRenamed("cell", cell), cell)
         near = squared_gap(as_box(F.col("point")), F.col(opposite_box)) <= reach**2
-        return unproven.where(near).select("cell", "other", "point")
+        return unproven.where(near).select("cell", "other", "layer", "point")
 
     # Where the samples are too far apart, a semi join looks for one closer pair and stops at it.
     left, right = facing("cell", "other_box").alias("a"), facing("other", "box").alias("b")
@@ -58,7 +59,8 @@ def _touching_cells(cells: DataFrame, points: DataFrame, reach: float) -> DataFr
         ],
         "left_semi",
     )
-    return close.where("proven").select("cell", "other").union(witnessed.drop("point").distinct())
+    proven = close.where("proven").select("cell", "other", "layer")
+    return proven.union(witnessed.drop("point").distinct())
 
 
 def with_clusters(rows: DataFrame, radius_km: float) -> DataFrame:

@@ -2,13 +2,11 @@
 
 In each step every node joins the neighbour with the least hash, which shrinks the graph by a
 constant factor whatever its shape, so even a long chain takes only logarithmically many steps. Once
-a count shows the remaining edges to be few, one task finishes them.
+a count shows that every independent part of the graph has few edges, each is finished in a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,9 +16,8 @@ from skyledger.operators.joins import look_up
 from skyledger.runtime import materialize
 
 
-def _label_small_graph(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    ends = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
-    nodes, indexes = np.unique(ends, return_inverse=True)
+def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
+    nodes, indexes = np.unique(edges[["left", "right"]].to_numpy(), return_inverse=True)
     left, right = indexes.reshape(-1, 2).T
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
@@ -28,7 +25,7 @@ def _label_small_graph(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         np.minimum.at(root, high, low)
         while (root[root] != root).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
 def _representatives(edges: DataFrame, step: int) -> DataFrame:
@@ -40,23 +37,25 @@ def _representatives(edges: DataFrame, step: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, small: int = 1_000_000) -> DataFrame:
-    """Label each `node` of a two-column table of bigint edges with a node of its `component`.
+    """Label each `node` that has an edge with a node of its `component`.
 
-    `small` is the number of edges that one task may be given.
+    The columns of `edges` are two bigint nodes and their part, such as a day, that no edge leaves.
+    `small` is the number of edges that a task may hold at once.
     """
     proper = F.col("left") != F.col("right")
-    edges = materialize(edges.toDF("left", "right").where(proper))
+    edges = materialize(edges.toDF("left", "right", "part").where(proper))
     steps: list[DataFrame] = []
-    while edges.count() > small:
+    while not edges.groupBy("part").count().where(F.col("count") > small).isEmpty():
         chosen = materialize(_representatives(edges, len(steps)))
         steps.append(chosen)
         for end in ("left", "right"):
             edges = look_up(edges, chosen.toDF(end, f"new_{end}"), [end])
         ends = ("new_left", "new_right")
-        edges = edges.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
-        edges = materialize(edges.where(proper).distinct())
+        ordered = (F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
+        edges = materialize(edges.select(*ordered, "part").where(proper).distinct())
 
-    labels = edges.coalesce(1).mapInPandas(_label_small_graph, "node BIGINT, component BIGINT")
+    parts = edges.groupBy("part")
+    labels = parts.applyInPandas(_label_small_graph, "node BIGINT, component BIGINT")
     for chosen in reversed(steps):
         merged = look_up(chosen, labels.toDF("parent", "component"), ["parent"], "left")
         component = F.coalesce("component", "parent").alias("component")

@@ -60,7 +60,7 @@ def parse_replies(replies: DataFrame, layout: str) -> DataFrame:
     return replies.withColumn("document", document).withColumn("reason", reason)
 
 
-def judge_replies(replies: DataFrame, feed: Feed) -> DataFrame:
+def sift_replies(replies: DataFrame, feed: Feed) -> DataFrame:
     """`parse_replies` for caching: a reply keeps its document or its body, never both."""
     parsed = parse_replies(replies, feed.layout)
     return parsed.withColumn("body", F.when(F.col("document").isNull(), F.col("body")))

@@ -21,9 +21,9 @@ from skyledger.operators.replies import (
     FORECAST,
     Feed,
     documents_of,
-    judge_replies,
     of_listed_locations,
     parse_replies,
+    sift_replies,
 )
 from skyledger.runtime import cached, run_together, work_folder
 from skyledger.schemas import FORECAST_HISTORY_COLUMNS
@@ -32,6 +32,7 @@ from skyledger.sources.landing import LandingFolder
 from skyledger.sources.rejects import RejectTable
 from skyledger.sources.tables import DailyLog
 
+# The columns of the daily history; `dt` is UTC text there.
 DAILY_HISTORY_COLUMNS = tuple(
     """
     fetched_at id name country dt timezone cod lon lat temp temp_max temp_min main_feels_like
@@ -39,6 +40,7 @@ DAILY_HISTORY_COLUMNS = tuple(
     """.split()
 )
 
+# The columns of the forecast history, with `coord` and `rain` unnested.
 _FLAT_FORECAST_COLUMNS = tuple(
     """
     issued_at city_id name country lon lat population timezone sunrise sunset dt dt_txt temp
@@ -62,12 +64,12 @@ def land_replies(locations: DataFrame, replies: DataFrame, landing_path: str) ->
     spark = replies.sparkSession
     landing = LandingFolder(spark, landing_path)
     listed = look_up(replies, locations.select("location_id", "city"), ["location_id"]).distinct()
-    with cached(parse_replies(listed, ANY_OBJECT).drop("document")) as judged:
-        good = judged.where(F.col("reason").isNull()).withColumnRenamed("body", "payload")
+    with cached(parse_replies(listed, ANY_OBJECT).drop("document")) as sifted:
+        good = sifted.where(F.col("reason").isNull()).withColumnRenamed("body", "payload")
         run_together(
             spark,
             lambda: landing.append_missing(_with_ingest_day(good), ["reply_id"]),
-            lambda: rejects_of(spark, landing_path).record(judged, CURRENT.name),
+            lambda: rejects_of(spark, landing_path).record(sifted, CURRENT.name),
         )
     return landing
 
@@ -82,13 +84,13 @@ def _append_history(
 ) -> DailyLog:
     spark = replies.sparkSession
     listed = of_listed_locations(replies, locations).distinct()
-    with cached(judge_replies(listed, feed)) as judged:
-        rows = flatten(documents_of(judged))
+    with cached(sift_replies(listed, feed)) as sifted:
+        rows = flatten(documents_of(sifted))
         history = DailyLog(spark, path, rows.schema, "ingest_day")
         run_together(
             spark,
             lambda: history.append_missing(rows, row_key),
-            lambda: rejects_of(spark, path).record(judged, feed.name),
+            lambda: rejects_of(spark, path).record(sifted, feed.name),
         )
     return history
 

@@ -41,9 +41,9 @@ def _has_conditions(feed: Feed) -> Column:
 def _verdicts(replies: DataFrame, feed: Feed) -> DataFrame:
     """Accepted replies lose their bodies here, so only the few rejected bodies are shuffled."""
     barren = F.when(~_has_conditions(feed).eqNullSafe(True), "no_conditions")
-    judged = parse_replies(replies, feed.layout).withColumn("reason", F.coalesce("reason", barren))
+    sifted = parse_replies(replies, feed.layout).withColumn("reason", F.coalesce("reason", barren))
     body = F.when(F.col("reason").isNotNull(), F.col("body"))
-    return judged.withColumn("body", body).drop("document")
+    return sifted.withColumn("body", body).drop("document")
 
 
 def quarantine_replies(replies: Mapping[Feed, DataFrame], path: str) -> ReplyQuarantine:
@@ -52,9 +52,9 @@ def quarantine_replies(replies: Mapping[Feed, DataFrame], path: str) -> ReplyQua
     rejects = RejectTable(verdicts.sparkSession, path)
     accepted = {feed.name: 0 for feed in replies}
     rejected = dict(accepted)
-    with cached(verdicts.distinct()) as judged:
-        rejects.record(judged)
-        counts = judged.groupBy("feed").agg(F.count("*"), F.count("reason")).collect()
+    with cached(verdicts.distinct()) as sifted:
+        rejects.record(sifted)
+        counts = sifted.groupBy("feed").agg(F.count("*"), F.count("reason")).collect()
     for feed, total, faulty in counts:
         accepted[feed], rejected[feed] = total - faulty, faulty
         log.info("%s feed: %d replies accepted, %d rejected", feed, total - faulty, faulty)

@@ -17,9 +17,9 @@ class RejectTable(DailyLog):
         schema = f"feed STRING, {REPLIES}, reason STRING, ingest_day STRING"
         super().__init__(spark, path, schema, "ingest_day")
 
-    def record(self, judged: DataFrame, feed: str | None = None) -> None:
-        """Store those of `judged` that have a `reason`, under `feed` or their own `feed` column."""
-        rejected = judged.where(F.col("reason").isNotNull()).withColumns(
+    def record(self, sifted: DataFrame, feed: str | None = None) -> None:
+        """Store those of `sifted` that have a `reason`, under `feed` or their own `feed` column."""
+        rejected = sifted.where(F.col("reason").isNotNull()).withColumns(
             {
                 "feed": F.lit(feed) if feed else F.col("feed"),
                 "ingest_day": day_stamp(F.col("fetched_at")),

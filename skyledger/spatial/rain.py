@@ -60,7 +60,8 @@ def _areas_with_transitions(raw: DataFrame, radius_km: float) -> DataFrame:
 
 def _system_days(areas: DataFrame) -> DataFrame:
     """One row per system and day, where a system is all areas that transitions connect."""
-    systems = connected_components(areas.select("entered", "left")).toDF("entered", "system")
+    edges = areas.select("entered", "left", F.lit("all days"))
+    systems = connected_components(edges).toDF("entered", "system")
     days = look_up(areas, systems, ["entered"]).groupBy("system", "date")
     centre = F.struct(*(F.sum(axis).alias(axis) for axis in AXES))
     return days.agg(

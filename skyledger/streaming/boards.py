@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.operators.flatten import flatten_slots
 from skyledger.operators.ranking import greatest_row
 from skyledger.operators.readings import dated, having
-from skyledger.operators.replies import CURRENT, FORECAST, Feed, documents_of, judge_replies
+from skyledger.operators.replies import CURRENT, FORECAST, Feed, documents_of, sift_replies
 from skyledger.runtime import cached, work_folder
 from skyledger.sources.datasets import stream_dataset
 from skyledger.sources.rejects import RejectTable
@@ -34,7 +34,7 @@ class ReplyBoard(MergedTable):
         """The rows of the table's schema that the documents put forward."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return judge_replies(stream, self.feed)
+        return sift_replies(stream, self.feed)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return self.combine(self.entries(documents_of(batch)))

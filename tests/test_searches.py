@@ -117,7 +117,7 @@ def test_components_are_the_same_however_far_the_graph_is_contracted(spark, smal
     sparse = np.random.default_rng(6).choice(np.arange(1000, 1200), (110, 2)).tolist()
     edges = [(a, b) for a, b in chain + star + star + sparse if a != b]
     graph = table(spark, "a BIGINT, b BIGINT", [{"a": a, "b": b} for a, b in edges])
-    found = connected_components(graph, small).collect()
+    found = connected_components(graph.withColumn("part", F.col("a") < 1000), small).collect()
     assert groups_of(found) == linked_groups({node for edge in edges for node in edge}, edges)
 
 
