@@ -42,7 +42,7 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = reader.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
     )
-    return lines.where(F.col("line").rlike(r"\S"))
+    return lines.where(F.trim("line") != "")
 
 
 class LandingFolder(DailyLog):

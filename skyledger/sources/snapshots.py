@@ -84,7 +84,7 @@ class SnapshotTable:
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).format(self.file_format)
-        if self.day_column:
+        if _WHOLE not in version.folders:
             reader = reader.option("basePath", f"{self.path}/data")
         return reader.load(folders).select(schema.names)
 

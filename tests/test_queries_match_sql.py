@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,12 @@ from tests.comparing import assert_matches_sql, plan_of
 from tests.samples import write_tables
 
 SQL = load_sql()
+GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+
+
+def documented_columns(name: str) -> list[str]:
+    entry = GUIDE.partition(f"### {name}\n")[2]
+    return re.findall(r"`(\w+)`", entry.partition("Columns:")[2].partition(".")[0])
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -28,9 +35,10 @@ def outcomes(request, spark, data_root, awkward_dir, tmp_path_factory):
     def check(name: str) -> None:
         result = QUERIES[name](spark, data_dir)
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert result.columns == documented_columns(name)
         if name in SQL:
             assert_matches_sql(result, SQL[name], data_dir)
-        else:
+        if name not in SQL or request.param == "awkward":
             assert bool(result.collect()) == (request.param != "empty")
 
     mine = (item for item in request.session.items if item.module is request.module)

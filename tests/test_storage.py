@@ -50,7 +50,7 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, tmp_path):
 
     stored.replace_days(dated(spark, (4, TUESDAY)), [TUESDAY, WEDNESDAY])
 
-    assert rows_of(stored.read()) == [(1, MONDAY), (4, TUESDAY)]
+    assert rows_of(SnapshotTable(spark, str(tmp_path)).read()) == [(1, MONDAY), (4, TUESDAY)]
     assert stored.days() == [MONDAY, TUESDAY]
     assert stored.read([MONDAY]).inputFiles() == monday_files
     assert [name[-10:] for name in stored.superseded_folders()] == [str(TUESDAY), str(WEDNESDAY)]
