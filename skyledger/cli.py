@@ -19,6 +19,7 @@ from skyledger.plans.refined import refine
 from skyledger.runtime import build_session
 from skyledger.schemas import LOCATIONS, REPLIES
 from skyledger.sources import service
+from skyledger.sources.snapshots import SnapshotTable
 
 ACCESS_KEY_VARIABLE = "SKYLEDGER_ACCESS_KEY"
 
@@ -107,6 +108,12 @@ def _query(args: argparse.Namespace) -> None:
         result.show(args.show, truncate=40)
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    """Print the folders that a replaced table no longer uses; run it while nothing writes there."""
+    for folder in SnapshotTable(_session(), args.table).superseded_folders():
+        print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for topic, queries in TOPICS.items():
@@ -129,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for run in (_collect, _load, _layers, _follow, _refine, _query, _list):
+    for run in (_collect, _load, _layers, _follow, _refine, _query, _superseded, _list):
         commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         commands[run].set_defaults(run=run)
     period_help = "START..END in UTC days, such as 2023-10-31..2023-11-30"
@@ -169,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--path", help="where a query that stores a table or model keeps it")
     add("--output", help="new folder for the whole result, as Parquet")
     add("--show", type=int, default=20, help="rows to print when there is no --output")
+
+    commands[_superseded].add_argument("--table", required=True)
     return parser
 
 

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import look_up
 from skyledger.runtime import materialize
 from skyledger.sources import files
 from skyledger.sources.datasets import read_dataset
@@ -170,7 +171,7 @@ def fetch_replies(
         due = pending.where(F.pmod(F.xxhash64("request"), F.lit(waves)) == wave)
         append(_call_service(due, transport, policy), folder)
 
-    replies = asking.join(answers(), "request")
+    replies = look_up(asking, answers(), ["request"])
     reply_id = F.xxhash64("location_id", "request", "fetched_at").alias("reply_id")
     return replies.select(reply_id, "location_id", "fetched_at", "status", "body")
 

@@ -132,10 +132,13 @@ class SnapshotTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or stopped writes that are no longer used; ask between writes."""
+        version = self.version()
+        if not version.number:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
         folders = files.list_names(self.spark, f"{self.path}/data")
-        if self.day_column:
+        if _WHOLE not in version.folders:
             folders = [day for write in folders for day in self._days_in(write).values() or [write]]
-        used = set(self.version().folders.values())
+        used = set(version.folders.values())
         return [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
 
     def _publish(

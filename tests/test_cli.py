@@ -7,6 +7,7 @@ import pytest
 from skyledger.catalog import QUERIES
 from skyledger.cli import ACCESS_KEY_VARIABLE, main
 from skyledger.plans.lakehouse import Lakehouse
+from skyledger.sources.snapshots import SnapshotTable
 from tests.comparing import rows_of
 from tests.samples import START, document, reply, write_tables
 
@@ -49,6 +50,18 @@ def test_a_collected_forecast_history_feeds_the_reports(spark, tmp_path, locatio
     assert rows_of(spark.read.parquet(f"{tmp_path}/outlook"), "city_id", "rain_mm") == [(1, 2.5)]
 
 
+def test_only_unused_folders_are_offered_for_removal(spark, tmp_path, capsys):
+    with pytest.raises(FileNotFoundError):
+        run(f"superseded --table {tmp_path}")
+    stored = SnapshotTable(spark, str(tmp_path))
+    old = stored.replace(spark.range(1)).location()
+    stored.replace(spark.range(2))
+
+    run(f"superseded --table {tmp_path}")
+
+    assert capsys.readouterr().out.split() == [old]
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [
