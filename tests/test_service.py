@@ -2,12 +2,11 @@
 
 import http.client
 import io
-import time
 import urllib.error
 import urllib.request
 import uuid
 from collections import Counter
-from itertools import pairwise
+from types import SimpleNamespace
 
 from skyledger.sources import service
 from skyledger.sources.service import FetchPolicy, HttpTransport, PacedClient, fetch_replies
@@ -78,18 +77,19 @@ def test_a_resumed_collection_asks_nothing_twice(spark, tmp_path):
     assert calls(tmp_path / "calls") == Counter(cities)
 
 
-def test_a_connection_keeps_to_its_share_of_the_quota_with_retries_included():
-    moments = []
+def test_a_connection_keeps_to_its_share_of_the_quota_with_retries_included(monkeypatch):
+    pauses, moments = [], []
+    clock = SimpleNamespace(monotonic=lambda: sum(pauses), sleep=pauses.append)
+    monkeypatch.setattr(service, "time", clock)
 
     def throttled(request, timeout):
-        moments.append(time.monotonic())
+        moments.append(clock.monotonic())
         return 429, ""
 
-    policy = FetchPolicy(requests_per_minute=4800, connections=4, retry_delay_seconds=0)
+    policy = FetchPolicy(requests_per_minute=120, connections=4, retry_delay_seconds=30)
     PacedClient(throttled, policy).fetch_all(["a", "b", "c"])
 
-    assert len(moments) == 6
-    assert min(later - earlier for earlier, later in pairwise(moments)) > 0.045
+    assert moments == [2, 4, 6, 36, 38, 40]
 
 
 def test_http_transport_adds_the_key_and_keeps_it_out_of_replies(monkeypatch):

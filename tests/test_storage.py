@@ -61,6 +61,7 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, tmp_path):
 
 
 def test_a_catalog_table_follows_each_replacement(spark, tmp_path):
+    spark.sql(f"CREATE TABLE stored_days ({SCHEMA}) USING parquet LOCATION '{tmp_path}/gone'")
     stored = SnapshotTable(spark, str(tmp_path / "it's here"))
     for key in (1, 2):
         stored.replace(dated(spark, (key, MONDAY))).register("stored_days")
