@@ -80,7 +80,7 @@ def with_clusters(rows: DataFrame, radius_km: float) -> DataFrame:
     )
     members = look_up(placed, cells.select("layer", "_spot", "cell"), ["layer", "_spot"])
     links = _touching_cells(cells, members.select("cell", "point").distinct(), reach)
-    components = connected_components(links).withColumnRenamed("node", "cell")
+    components = connected_components(links.drop("layer")).withColumnRenamed("node", "cell")
     labels = cells.join(components, "cell", "left").select(
         "layer", "_spot", F.coalesce("component", "cell").alias("cluster")
     )

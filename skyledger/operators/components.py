@@ -1,14 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node joins the neighbour with the least hash, which shrinks the graph by a
-constant factor whatever its shape, so even a long chain takes only logarithmically many steps. Once
-a count shows that every independent part of the graph has few edges, each is finished in a task.
+In each step every node joins the first of its neighbours in a random order, which shrinks the graph
+by a constant factor whatever its shape, so even a long chain takes only logarithmically many steps.
+The steps go on until no edge is left.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,46 +14,37 @@ from skyledger.operators.joins import look_up
 from skyledger.runtime import materialize
 
 
-def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, indexes = np.unique(edges[["left", "right"]].to_numpy(), return_inverse=True)
-    left, right = indexes.reshape(-1, 2).T
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        low, high = np.minimum(root[left], root[right]), np.maximum(root[left], root[right])
-        np.minimum.at(root, high, low)
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-
 def _representatives(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    ends = F.array("left", "right")
-    choices = edges.withColumn("node", F.explode(ends)).withColumn("choice", F.explode(ends))
-    least = F.min_by("choice", F.xxhash64("choice", F.lit(step)))
-    return choices.groupBy("node").agg(least.alias("parent"))
-
-
-def connected_components(edges: DataFrame, small: int = 1_000_000) -> DataFrame:
-    """Label each `node` that has an edge with a node of its `component`.
+    """For each node, the first among itself and its neighbours.
 
-    The columns of `edges` are two bigint nodes and their part, such as a day, that no edge leaves.
-    `small` is the number of edges that a task may hold at once.
+    An order serves for two steps, which is what a star needs to collapse. The first is that of the
+    ids, because callers often link nodes to the least of their group.
     """
+    left, right = F.col("left"), F.col("right")
+    ranks = [F.xxhash64(end, F.lit(step // 2)) if step > 1 else end for end in (left, right)]
+    choices = edges.select(
+        F.explode(F.array(left, right)).alias("node"),
+        F.when(ranks[0] < ranks[1], left).otherwise(right).alias("choice"),
+        F.least(*ranks).alias("rank"),
+    )
+    return choices.groupBy("node").agg(F.min_by("choice", "rank").alias("parent"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` of `edges`, two bigint columns, with a node of its `component`."""
     proper = F.col("left") != F.col("right")
-    edges = materialize(edges.toDF("left", "right", "part").where(proper))
+    edges = materialize(edges.toDF("left", "right").where(proper))
     steps: list[DataFrame] = []
-    while not edges.groupBy("part").count().where(F.col("count") > small).isEmpty():
+    while not edges.isEmpty():
         chosen = materialize(_representatives(edges, len(steps)))
         steps.append(chosen)
         for end in ("left", "right"):
             edges = look_up(edges, chosen.toDF(end, f"new_{end}"), [end])
         ends = ("new_left", "new_right")
         ordered = (F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
-        edges = materialize(edges.select(*ordered, "part").where(proper).distinct())
+        edges = materialize(edges.select(*ordered).where(proper).distinct())
 
-    parts = edges.groupBy("part")
-    labels = parts.applyInPandas(_label_small_graph, "node BIGINT, component BIGINT")
+    labels = (steps.pop() if steps else edges).toDF("node", "component")
     for chosen in reversed(steps):
         merged = look_up(chosen, labels.toDF("parent", "component"), ["parent"], "left")
         component = F.coalesce("component", "parent").alias("component")

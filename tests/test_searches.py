@@ -110,14 +110,13 @@ def test_clusters_follow_chains_and_keep_layers_apart(spark, positions):
     assert groups_of(found) == linked_groups(range(len(positions)), links)
 
 
-@pytest.mark.parametrize("small", [0, 40, 10**6])
-def test_components_are_the_same_however_far_the_graph_is_contracted(spark, small):
+def test_components_of_chains_stars_and_sparse_graphs(spark):
     chain = [(node, node + 1) for node in range(120)]
     star = [(500, node) for node in range(501, 560)]
     sparse = np.random.default_rng(6).choice(np.arange(1000, 1200), (110, 2)).tolist()
     edges = [(a, b) for a, b in chain + star + star + sparse if a != b]
     graph = table(spark, "a BIGINT, b BIGINT", [{"a": a, "b": b} for a, b in edges])
-    found = connected_components(graph.withColumn("part", F.col("a") < 1000), small).collect()
+    found = connected_components(graph).collect()
     assert groups_of(found) == linked_groups({node for edge in edges for node in edge}, edges)
 
 
