@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import string
+import struct
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,25 +23,40 @@ ID_TYPE = np.dtype("<u4")
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-class Encoder:
-    """Encodes as the `tokenizers` library does, but asks it only once about a frequent word.
+def _safe_cuts(spec: dict) -> np.ndarray:
+    """For every two bytes, whether the tokenizer always starts afresh between them.
 
-    A byte-level tokenizer always starts afresh at the last space before a word, so texts can be cut
-    there. Any other tokenizer is given whole texts.
+    A byte-level one does so at a space after other text, and at punctuation after a letter. No cut
+    is assumed for any other kind, which is therefore given whole texts.
     """
+    safe = np.zeros((256, 256), bool)
+    splitter, specials = spec["pre_tokenizer"] or {}, spec["added_tokens"]
+    if (
+        spec["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in specials)
+        and not any(" " in token["content"] for token in specials)
+    ):
+        letters, marks = string.ascii_letters.encode(), f"{string.punctuation}\n".encode()
+        safe[np.ix_(list(letters), list(marks))] = True
+        safe[0x21:0x7F, ord(" ")] = True
+        for token in specials:
+            for pair in pairwise(token["content"].encode()):
+                safe[pair] = False
+    return safe
+
+
+def _footprint(word: bytes, ids: bytes) -> int:
+    return len(word) + len(ids) + 128
+
+
+class Encoder:
+    """Encodes as the `tokenizers` library does, but asks it only once about a frequent word."""
 
-    def __init__(self, definition: str, memo_bytes: int = 96 * 1024**2) -> None:
-        spec = json.loads(definition)
-        splitter = spec["pre_tokenizer"] or {}
-        self._cuts_at_spaces = (
-            spec["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not any(
-                token["lstrip"] or token["rstrip"] or " " in token["content"]
-                for token in spec["added_tokens"]
-            )
-        )
+    def __init__(self, definition: str, memo_bytes: int = 160 * 1024**2) -> None:
+        self._safe_cuts = _safe_cuts(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -49,9 +67,11 @@ class Encoder:
         """The ids of each text, without added special tokens."""
         data, text_bounds = from_binary(texts, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+        if self._safe_cuts.any():
+            gaps = np.flatnonzero(data[1:-1] < ord("A")) + 1
+            is_cut[gaps] = self._safe_cuts[data[gaps - 1], data[gaps]]
+            # Whatever precedes it, a piece also begins at the last space before a word.
+            is_cut[gaps[(data[gaps] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[gaps + 1]]]] = True
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -62,13 +82,16 @@ class Encoder:
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         if self._memo_bytes > self._memo_limit:
-            self._memo, self._memo_bytes = {}, 0
-        return [self._memo.get(word) or self._learn(word) for word in words]
+            # Frequent words tend to come first, so the later half makes room.
+            while self._memo_bytes > self._memo_limit // 2:
+                self._memo_bytes -= _footprint(*self._memo.popitem())
+        known = zip(words, map(self._memo.get, words))
+        return [self._learn(word) if ids is None else ids for word, ids in known]
 
     def _learn(self, word: bytes) -> bytes:
         ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self._memo[word] = packed = np.array(ids, ID_TYPE).tobytes()
-        self._memo_bytes += len(word) + len(packed) + 128
+        self._memo[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        self._memo_bytes += _footprint(word, packed)
         return packed
 
 

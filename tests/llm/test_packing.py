@@ -22,6 +22,7 @@ from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 PATH = tokenizer_file("byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(PATH)
 FRAGMENTS = [" ", "  ", "\n", " ", " ", "\x85", "'s", "a", "é", "7", "!", "<|endoftext|>"]
+FRAGMENTS += ["'", "r", "e", "|", "_"]
 
 
 def packed(ids):
