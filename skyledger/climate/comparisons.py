@@ -31,7 +31,7 @@ def weather_twins(
 ) -> DataFrame:
     """For each city with all days, another whose profile is within `tolerance` of the nearest.
 
-    Among very many cities, about `miss_rate` of them get a somewhat less similar one.
+    About `miss_rate` of the cities get a somewhat less similar one.
     """
     complete = temperature_profiles(raw, period).where(F.col("days_with_data") == period.days)
     vectors = complete.select("id", F.col("profile").alias("vector"))

@@ -72,14 +72,14 @@ class CityNormals:
     def __init__(self, spark: SparkSession, path: str):
         self.table = SnapshotTable(spark, path)
 
-    def fit(self, days: DataFrame, min_days: int = 7) -> Self:
-        """Learn and store the normals of the cities with at least `min_days` of `weather_days`."""
+    def fit(self, days: DataFrame) -> Self:
+        """Learn and store the normals of every city in `weather_days`, however few its days."""
         cities = days.groupBy("id").agg(
             F.count("*").alias("days"),
             F.array(*map(F.avg, MEASURES)).alias("normal"),
             F.array(*(F.covar_pop(a, b) * F.count("*") for a, b in _CELLS)).alias("scatter"),
         )
-        cities = materialize(cities.where(F.col("days") >= min_days))
+        cities = materialize(cities)
         freedom, scatter = F.col("days") - 1, F.col("scatter")
         shared = (F.try_divide(F.sum(scatter[cell]), F.sum(freedom)) for cell in range(len(_CELLS)))
         pooled = cities.agg(*shared).first()

@@ -6,6 +6,7 @@ nothing but the stored model and the forecast it improves.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from typing import Self
 
@@ -21,18 +22,14 @@ from skyledger.forecasts.verification import (
     with_rain_outcome,
 )
 from skyledger.functions.times import DAY, midnight
-from skyledger.models.linear import (
-    MIN_EXAMPLES,
-    HeldOutError,
-    StoredModel,
-    fit_least_squares,
-    fit_weights,
-)
+from skyledger.models.linear import HeldOutError, StoredModel, fit_least_squares, fit_weights, ridge
 from skyledger.operators.joins import look_up
 from skyledger.operators.readings import FORECAST_KEY, any_rain, distinct_forecasts, having
 from skyledger.runtime import materialize, work_folder
 from skyledger.sources.snapshots import SnapshotTable
 
+log = logging.getLogger(__name__)
+
 _LONGEST_LEAD_DAYS = 7
 
 
@@ -116,11 +113,13 @@ class RainCalibration(StoredModel):
         examples = with_rain_outcome(self._forecasts(history), raw)
         cases = materialize(examples.groupBy("chance", "lead_days", "rainy", "outcome").count())
         outcomes = [total for _, total in cases.groupBy("outcome").sum("count").collect()]
-        weights = {"log_odds": 1.0}
-        if len(outcomes) == 2 and sum(outcomes) >= MIN_EXAMPLES:
-            estimator = LogisticRegression(labelCol="outcome", weightCol="count", regParam=1e-3)
-            weights = fit_weights(cases, self._features(), estimator)
-        self._store_weights(weights)
+        if len(outcomes) == 2:
+            penalty = ridge(sum(outcomes))
+            estimator = LogisticRegression(labelCol="outcome", weightCol="count", regParam=penalty)
+            self._store_weights(fit_weights(cases, self._features(), estimator))
+        else:
+            log.warning("rain and its absence were not both observed, so the stated chances stay")
+            self._store_weights({"log_odds": 1.0})
         return self
 
     def predict(self, history: DataFrame) -> DataFrame:

@@ -20,9 +20,6 @@ from skyledger.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
 
-# With fewer examples than this a model would learn noise, so it keeps to its baseline.
-MIN_EXAMPLES = 50
-
 _INTERCEPT = "intercept"
 
 
@@ -37,14 +34,18 @@ def fit_weights(
     return {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray()))}
 
 
-def fit_least_squares(examples: DataFrame, features: Mapping[str, Column]) -> dict[str, float]:
-    """Weights that predict `label`, or none from too few examples.
+def ridge(examples: int) -> float:
+    """A penalty that reins in a fit to few examples, and bears constant or identical features."""
+    return 1e-4 + 1 / examples
 
-    It is a one-pass fit, with just enough ridge to bear constant or identical features.
-    """
-    if examples.count() < MIN_EXAMPLES:
+
+def fit_least_squares(examples: DataFrame, features: Mapping[str, Column]) -> dict[str, float]:
+    """Weights that predict `label`, by a one-pass ridge regression; none without any example."""
+    count = examples.count()
+    if not count:
+        log.warning("there is no example to learn from, so the model keeps to its baseline")
         return {}
-    return fit_weights(examples, features, LinearRegression(solver="normal", regParam=1e-4))
+    return fit_weights(examples, features, LinearRegression(solver="normal", regParam=ridge(count)))
 
 
 @dataclass(frozen=True)

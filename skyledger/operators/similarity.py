@@ -5,9 +5,9 @@ first searches its own block. It then visits the groups whose border is so near
 something closer by more than the tolerance. Blocks are searched by matrix products, and only one
 match per vector and block is ever emitted.
 
-In many dimensions that bound is cautious: most groups it admits hold nothing better. So a large
-search that may miss a few matches first solves a sample in full, to measure how far visits really
-have to go. That leaves a handful of visits per vector, however many vectors there are.
+In many dimensions that bound is cautious: most groups it admits hold nothing better. So a search
+that may miss a few matches first solves a sample in full, to measure how far visits really have to
+go. That leaves a handful of visits per vector, however many vectors there are.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from skyledger.sources.tables import empty_table
 _MAX_PIVOTS = 32_768
 _CELLS_PER_PRODUCT = 2_000_000
 _CALIBRATION_SAMPLE = 1_000
-_CALIBRATE_ABOVE = 10 * _CALIBRATION_SAMPLE
 
 Batches = Iterator[pd.DataFrame]
 
@@ -148,7 +147,8 @@ def _remoteness_needed(trials: DataFrame, tolerance: float, miss_rate: float) ->
     best = F.min("distance").over(Window.partitionBy("id"))
     good = trials.withColumn("good", F.col("distance") <= tolerance * best).where("good")
     needed = good.groupBy("id").agg(F.min("remoteness").alias("needed"))
-    return needed.agg(F.percentile("needed", 1 - miss_rate)).first()[0]
+    # The margin keeps rounding from shutting out the very visit that set the limit.
+    return needed.agg(F.percentile_approx("needed", 1 - miss_rate)).first()[0] + 1e-9
 
 
 def _nearest_distinct(
@@ -163,7 +163,7 @@ def _nearest_distinct(
     seekers = points.join(at_home, "id", "left").select("id", "vector", target)
 
     limit = 1.0
-    if miss_rate and count > _CALIBRATE_ABOVE:
+    if miss_rate:
         trials = blocks.search_around(_sample(seekers, _CALIBRATION_SAMPLE, seed=2), limit)
         limit = _remoteness_needed(trials, tolerance, miss_rate)
     matches = at_home.union(blocks.search_around(seekers, limit))

@@ -12,6 +12,7 @@ from skyledger.forecasts.verification import read_history_and_raw
 from skyledger.functions.times import midnight
 from skyledger.models import anomalies, corrections, next_day, zones
 from skyledger.models.corrections import RainCalibration, TemperatureCorrection
+from skyledger.models.linear import fit_least_squares
 from skyledger.sql_checks import load_sql
 from tests.comparing import assert_rows, open_tables, rows_of
 from tests.samples import START, forecast, instant, reading, table
@@ -113,6 +114,20 @@ def test_models_without_examples_keep_to_the_service(spark, tmp_path):
         assert model.predict(history).first()[-1] == pytest.approx(value)
 
 
+def test_a_few_examples_are_fitted_too(spark, tmp_path):
+    line = spark.range(20).withColumn("label", 3.0 + 2 * F.col("id"))
+    assert fit_least_squares(line, {"x": F.col("id")})["x"] == pytest.approx(2, abs=0.05)
+    assert fit_least_squares(line.limit(1), {"x": F.col("id")}) == {"intercept": 3, "x": 0}
+
+    # It rains in the ten slots with a stated chance of 0.3, and in none of those with 0.1.
+    slots = [(START + n * 10_800, n % 2) for n in range(20)]
+    stated = [forecast("A", "2023-11-01", city_id=1, dt=dt, pop=0.1 + wet / 5) for dt, wet in slots]
+    seen = [reading(1, dt, main="Rain" if wet else "Clear") for dt, wet in slots]
+    history, raw = table(spark, "forecast_history", stated), table(spark, "raw_readings", seen)
+    model = RainCalibration(spark, str(tmp_path)).fit(history, raw, TRAINING_CUTOFF)
+    assert model.predict(history).where("pop > 0.2 AND rain_probability > 0.8").count() == 10
+
+
 def test_zones_are_tight_and_stable_and_take_new_cities(spark, data_dir, tmp_path):
     found = zones.climate_zones(spark, data_dir, str(tmp_path))
     with open_tables(data_dir) as tables:
@@ -156,8 +171,9 @@ def test_an_odd_mix_ranks_first_and_a_sensor_fault_does_not(spark, tmp_path):
 
     ranked = anomalies.CityNormals(spark, str(tmp_path)).fit(days).rank(days)
 
-    assert ranked.count() == 60
-    muggy, stormy = ranked.where("city_rank = 1").orderBy("id").collect()
+    assert ranked.count() == 61
+    muggy, stormy, only_day = ranked.where("city_rank = 1").orderBy("id").collect()
+    assert (only_day["id"], only_day["score"]) == (3, 0)
     assert muggy["date"] == stormy["date"] == date(2023, 11, 30)
     assert abs(muggy["departure"]) < 1.5 < 4 < muggy["score"]
     assert stormy["main_measure"] == "speed" and stormy["departure"] > 4
