@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import time_block
 from skyledger.operators import sequences
 from skyledger.operators.medians import medians
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.samples import table
 
 STEP = 600
@@ -98,6 +98,15 @@ def test_exponential_average_equals_the_recurrence_over_several_stretches(rows,
     assert_rows(found.select("id", "dt", "average"), expected)
 
 
+def test_one_huge_value_is_remembered_for_thousands_of_rows(spark):
+    value = F.when(F.col("id") == 5, 1e290).otherwise(F.col("id") % 7).alias("value")
+    rows = spark.range(1, 7000).select(F.lit(1).alias("key"), F.col("id").alias("position"), value)
+    values = [value for _, value in rows_of(rows, "position", "value")]
+    expected = accumulate(values, lambda mean, value: 0.9 * mean + 0.1 * value)
+    found = sequences.with_exponential_average(rows, "key", "value", 0.1)
+    assert_rows(found.select("position", "average"), enumerate(expected, start=1))
+
+
 def test_medians_are_exact_for_ties_gaps_and_extreme_values(spark):
     draw = Random(4)
     groups = [[5.0], [1.0, 2.0], [-0.0, 0.0, 0.01], [7.0] * 50, [-1e300, -3.0, 4.0, 1e300]]
