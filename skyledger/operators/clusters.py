@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geometry import (
     AXES,
-    as_box,
     box_around,
     chord,
     cube_of,
@@ -22,8 +21,44 @@ from skyledger.operators.joins import look_up
 from skyledger.runtime import materialize
 
 
+def _outline() -> tuple[Column, Column]:
+    """Aggregates: the `box` around a group's points, and one of them as a `sample`."""
+    point = F.col("point")
+    sample = F.struct(*(F.min_by(point[axis], F.xxhash64(point)).alias(axis) for axis in AXES))
+    return box_around(point).alias("box"), sample.alias("sample")
+
+
+def _judged(pairs: DataFrame, reach: float) -> DataFrame:
+    """The pairs of parts whose boxes are within `reach`, `proven` if their samples are too."""
+    proven = (squared_chord(F.col("sample"), F.col("other_sample")) <= reach**2).alias("proven")
+    close = pairs.where(squared_gap(F.col("box"), F.col("other_box")) <= reach**2)
+    return materialize(close.select("cell", "other", "part", "other_part", proven))
+
+
+def _settle(pairs: DataFrame, points: DataFrame, reach: float) -> DataFrame:
+    """Those of the `_judged` pairs of cells that hold two points within `reach`.
+
+    Undecided parts are cut into finer ones, most of whose pairs are too far apart. A part with a
+    single position is always decided, so two dense cells never compare all their points.
+    """
+    links, side = pairs.where("proven").select("cell", "other"), reach
+    while not (undecided := pairs.where("NOT proven")).isEmpty():
+        side /= 5
+        involved = undecided.select(F.explode(F.array("part", "other_part")).alias("part"))
+        finer = F.xxhash64("part", *(F.floor(F.col("point")[axis] / side) for axis in AXES))
+        points = look_up(points, involved.distinct(), ["part"], "left_semi")
+        points = materialize(points.withColumns({"whole": F.col("part"), "part": finer}))
+        parts = points.groupBy("whole", "part").agg(*_outline())
+        others = parts.toDF(*(f"other_{name}" for name in parts.columns))
+        wholes = undecided.drop("proven").toDF("cell", "other", "whole", "other_whole")
+        pairs = _judged(wholes.join(parts, "whole").join(others, "other_whole"), reach)
+        found = pairs.where("proven").select("cell", "other").distinct()
+        links, pairs = links.union(found), look_up(pairs, found, ["cell", "other"], "left_anti")
+    return links
+
+
 def _touching_cells(cells: DataFrame, points: DataFrame, reach: float) -> DataFrame:
-    """The pairs of cells, as `cell`, `other` and `layer`, that hold two points within `reach`."""
+    """The pairs of cells, as `cell` and `other`, that hold two points within `reach`."""
     side = 4 * reach
     # The other cell is filed under its low corner, which may be one cell's width farther away.
     own = into_cubes(cells, F.col("box"), reach * (1 + 1 / math.sqrt(3)), side)
@@ -35,32 +70,9 @@ def _touching_cells(cells: DataFrame, points: DataFrame, reach: float) -> DataFr
         F.col("sample").alias("other_sample"),
     )
     # A cube holds at most about a hundred cells of a layer, however many points lie in them.
-    close = materialize(
-        own.join(others, ["layer", "cube"])
-        .where(F.col("cell") < F.col("other"))
-        .where(squared_gap(F.col("box"), F.col("other_box")) <= reach**2)
-        .withColumn("proven", squared_chord(F.col("sample"), F.col("other_sample")) <= reach**2)
-        .select("cell", "other", "layer", "box", "other_box", "proven")
-    )
-
-    def facing(cell: str, opposite_box: str) -> DataFrame:
-        unproven = close.where(~F.col("proven")).join(points.withColumnRenamed("cell", cell), cell)
-        near = squared_gap(as_box(F.col("point")), F.col(opposite_box)) <= reach**2
-        return unproven.where(near).select("cell", "other", "layer", "point")
-
-    # Where the samples are too far apart, a semi join looks for one closer pair and stops at it.
-    left, right = facing("cell", "other_box").alias("a"), facing("other", "box").alias("b")
-    witnessed = left.join(
-        right,
-        [
-            F.col("a.cell") == F.col("b.cell"),
-            F.col("a.other") == F.col("b.other"),
-            squared_chord(F.col("a.point"), F.col("b.point")) <= reach**2,
-        ],
-        "left_semi",
-    )
-    proven = close.where("proven").select("cell", "other", "layer")
-    return proven.union(witnessed.drop("point").distinct())
+    pairs = own.join(others, ["layer", "cube"]).where(F.col("cell") < F.col("other"))
+    pairs = pairs.withColumns({"part": F.col("cell"), "other_part": F.col("other")})
+    return _settle(_judged(pairs, reach), points.withColumnRenamed("cell", "part"), reach)
 
 
 def with_clusters(rows: DataFrame, radius_km: float) -> DataFrame:
@@ -70,17 +82,15 @@ def with_clusters(rows: DataFrame, radius_km: float) -> DataFrame:
     connected, so a dense region never produces the pairs of its points.
     """
     reach = chord(radius_km)
-    point = F.col("point")
-    sample = F.struct(*(F.min_by(point[axis], F.xxhash64(point)).alias(axis) for axis in AXES))
-    placed = materialize(rows.withColumn("_spot", cube_of(point, reach / math.sqrt(3))))
+    placed = materialize(rows.withColumn("_spot", cube_of(F.col("point"), reach / math.sqrt(3))))
     cells = materialize(
         placed.groupBy("layer", "_spot")
-        .agg(box_around(point).alias("box"), sample.alias("sample"))
+        .agg(*_outline())
         .withColumn("cell", F.monotonically_increasing_id())
     )
     members = look_up(placed, cells.select("layer", "_spot", "cell"), ["layer", "_spot"])
-    links = _touching_cells(cells, members.select("cell", "point").distinct(), reach)
-    components = connected_components(links.drop("layer")).withColumnRenamed("node", "cell")
+    links = _touching_cells(cells, members.select("cell", "point"), reach)
+    components = connected_components(links).withColumnRenamed("node", "cell")
     labels = cells.join(components, "cell", "left").select(
         "layer", "_spot", F.coalesce("component", "cell").alias("cluster")
     )

@@ -1,14 +1,18 @@
 """Statistics of everything within a fixed distance on the same day, without listing the pairs.
 
-*Centres* ask and *members* answer. Centres are grouped into tiles of bounded size: a grid cube, or
-a share of a crowded one. Each member is sent to the tiles that it may reach. A task then holds one
-tile's centres at a time, and any number of members streams past them in matrix products.
+*Centres* ask and *members* answer. Centres are grouped into tiles: a grid cube, or a band across a
+crowded one. Each member is sent to the tiles that it may reach. A task then holds one tile's
+centres at a time, and any number of members streams past them.
+
+Members that are in range of a whole group of centres count as one sum, and only those near the
+border of the range are looked at singly. For n places in one crowded cube, both the rows shuffled
+and the arithmetic so grow as n times its square root.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import ClassVar
@@ -25,10 +29,36 @@ from skyledger.runtime import materialize, task_count
 # The Earth's surface passes through fewer than 80,000 cubes of this side.
 _MIN_CUBE_KM = 100
 
-_TILE = ["cube", "share", "day"]
+_TILE = ["cube", "band", "day"]
 _NUMBERS = [*AXES, "day", "weight", "value"]
 _POINT, _WEIGHT, _VALUE = slice(0, 3), 4, 5
 
+# A crowded cube is cut into at most so many bands, along a direction that no map grid follows.
+_QUANTILES = 256
+_ACROSS = {"x": 0.48, "y": 0.6, "z": 0.64}
+
+_CELLS_PER_PRODUCT = 50_000
+
+
+def _in_range(centres: np.ndarray, points: np.ndarray, reach: float) -> np.ndarray:
+    return centres @ points.T >= 1 - reach**2 / 2
+
+
+def range_sums(
+    centres: np.ndarray, points: np.ndarray, amounts: np.ndarray, reach: float
+) -> np.ndarray:
+    """For each centre, the sum of the `amounts` of the `points` within `reach`."""
+    if len(centres) * len(points) <= _CELLS_PER_PRODUCT or len(centres) == 1:
+        return _in_range(centres, points, reach) @ amounts
+    middle = centres.mean(axis=0)
+    radius = np.linalg.norm(centres - middle, axis=1).max() + 1e-9
+    excess = np.linalg.norm(points - middle, axis=1) - reach
+    border = np.abs(excess) <= radius
+    sums = np.empty((len(centres), *amounts.shape[1:]))
+    for half in np.array_split(centres[:, np.ptp(centres, axis=0).argmax()].argsort(), 2):
+        sums[half] = range_sums(centres[half], points[border], amounts[border], reach)
+    return sums + amounts[excess < -radius].sum(axis=0)
+
 
 class _Tile(ABC):
     """One tile's centres, as rows of `_NUMBERS`, and what they have seen of its members."""
@@ -36,13 +66,14 @@ class _Tile(ABC):
     passes: ClassVar[int]
     outputs: ClassVar[tuple[str, ...]]
 
-    def __init__(self, centres: np.ndarray):
+    def __init__(self, centres: np.ndarray, reach: float):
         self.centres = centres
+        self.reach = reach
         self.size = np.zeros(len(centres))
 
     @abstractmethod
-    def visit(self, turn: int, weights: np.ndarray, values: np.ndarray) -> None:
-        """Take in more members, by rising value; `weights` is 0 where one is out of range."""
+    def visit(self, turn: int, members: np.ndarray) -> None:
+        """Take in more members, as rows of `_NUMBERS` by rising value."""
 
     @abstractmethod
     def results(self) -> tuple[np.ndarray, ...]:
@@ -53,13 +84,16 @@ class _Means(_Tile):
     passes = 1
     outputs = ("value",)
 
-    def __init__(self, centres: np.ndarray):
-        super().__init__(centres)
+    def __init__(self, centres: np.ndarray, reach: float):
+        super().__init__(centres, reach)
         self.total = np.zeros(len(centres))
 
-    def visit(self, turn: int, weights: np.ndarray, values: np.ndarray) -> None:
-        self.size += weights.sum(axis=1)
-        self.total += weights @ values
+    def visit(self, turn: int, members: np.ndarray) -> None:
+        weights = members[:, _WEIGHT]
+        amounts = np.column_stack([weights, weights * members[:, _VALUE]])
+        sums = range_sums(self.centres[:, _POINT], members[:, _POINT], amounts, self.reach)
+        self.size += sums[:, 0]
+        self.total += sums[:, 1]
 
     def results(self) -> tuple[np.ndarray, ...]:
         return (self.total / np.where(self.size > 0, self.size, np.nan),)
@@ -71,33 +105,45 @@ class _Middles(_Tile):
     passes = 2
     outputs = ("size", "below", "middle", "above")
 
-    def __init__(self, centres: np.ndarray):
-        super().__init__(centres)
+    def __init__(self, centres: np.ndarray, reach: float):
+        super().__init__(centres, reach)
         self.seen = np.zeros(len(centres))
         self.picked = np.full((len(centres), 3), np.nan)
 
-    def visit(self, turn: int, weights: np.ndarray, values: np.ndarray) -> None:
-        arrived = weights.sum(axis=1)
+    def visit(self, turn: int, members: np.ndarray) -> None:
+        arrived = self._count(self.centres[:, _POINT], members)
         if turn == 1:
             self.size += arrived
             return
         ranks = (self.size // 2 - self.seen)[:, None] + (0, 1, 2)
-        centre, which = np.nonzero((ranks > 0) & (ranks <= arrived[:, None]))
-        if len(centre):
-            reached = weights.cumsum(axis=1)[centre] >= ranks[centre, which, None]
-            self.picked[centre, which] = values[reached.argmax(axis=1)]
+        due = np.nonzero((ranks > 0) & (ranks <= arrived[:, None]))
+        self.picked[due] = self._pick(self.centres[due[0], _POINT], ranks[due], members)
         self.seen += arrived
 
     def results(self) -> tuple[np.ndarray, ...]:
         return self.size, self.picked
 
+    def _count(self, points: np.ndarray, members: np.ndarray) -> np.ndarray:
+        return range_sums(points, members[:, _POINT], members[:, _WEIGHT], self.reach)
+
+    def _pick(self, points: np.ndarray, ranks: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """For each point, the value with its rank among the members in range, by bisection."""
+        if len(points) * len(members) <= _CELLS_PER_PRODUCT or len(members) == 1:
+            weights = _in_range(points, members[:, _POINT], self.reach) * members[:, _WEIGHT]
+            return members[(weights.cumsum(axis=1) >= ranks[:, None]).argmax(axis=1), _VALUE]
+        lower, upper = np.array_split(members, 2)
+        below = self._count(points, lower)
+        early, values = ranks <= below, np.empty(len(points))
+        values[early] = self._pick(points[early], ranks[early], lower)
+        values[~early] = self._pick(points[~early], (ranks - below)[~early], upper)
+        return values
+
 
 def _scan_tiles(
     kind: type[_Tile], reach: float, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
     """Work through rows sorted by tile and `turn`: 0 for centres, then one per pass of members."""
     columns = [*_NUMBERS[:_VALUE], *kind.outputs]
-    min_cosine = 1 - reach**2 / 2
 
     def report(tiles: list[_Tile]) -> pd.DataFrame:
         rows = [np.column_stack((tile.centres[:, :_VALUE], *tile.results())) for tile in tiles]
@@ -113,17 +159,20 @@ def _scan_tiles(
             if turn == 0:
                 if key == open_key:
                     rows = np.vstack([tiles.pop().centres, rows])
-                tiles.append(kind(rows))
+                tiles.append(kind(rows, reach))
                 open_key = key
             elif key == open_key:
-                in_range = tiles[-1].centres[:, _POINT] @ rows[:, _POINT].T >= min_cosine
-                tiles[-1].visit(turn, in_range * rows[:, _WEIGHT], rows[:, _VALUE])
+                tiles[-1].visit(turn, rows)
         # The last tile may go on in the next batch.
         yield report(tiles[:-1])
         del tiles[:-1]
     yield report(tiles)
 
 
+def _height(point: Column) -> Column:
+    return sum(point[axis] * share for axis, share in _ACROSS.items())
+
+
 def median_without(own: Column) -> Column:
     """The median of a row of `Neighbourhoods.middles` once the member value `own` is left out."""
     below, middle, above = F.col("below"), F.col("middle"), F.col("above")
@@ -137,17 +186,33 @@ class Neighbourhoods:
 
     Centres and members have a `point`, a `date` and a `weight`, and members a non-null `value`. A
     member counts `weight` times. Every centre gives one result row, with its own three columns.
+    A cube with n places is cut into as many bands as the square root of n / `tile_size`.
     """
 
-    def __init__(self, places: DataFrame, radius_km: float, tile_size: int = 256):
+    def __init__(self, places: DataFrame, radius_km: float, tile_size: int = 4096):
         self.reach = chord(radius_km)
         self.side = max(4 * self.reach, chord(_MIN_CUBE_KM))
         self.tasks = task_count(places.sparkSession, places.count())
         point = F.col("point")
         cubes = places.select(point).distinct().groupBy(cube_of(point, self.side).alias("cube"))
-        shares = F.ceil(F.count("*") / tile_size).alias("shares")
+        bands = F.least(F.ceil(F.sqrt(F.count("*") / tile_size)), F.lit(_QUANTILES)).alias("bands")
+        shares = F.lit(np.arange(_QUANTILES) / _QUANTILES)
+        heights = F.percentile_approx(_height(point), shares, 4 * _QUANTILES).alias("heights")
+        cubes = cubes.agg(bands, heights, box_around(point).alias("box"))
+        begins = F.filter("heights", lambda _, at: at * cubes.bands % _QUANTILES < cubes.bands)
         # The number of cubes is bounded by the size of the Earth, not by the number of places.
-        self.cubes = F.broadcast(materialize(cubes.agg(shares, box_around(point).alias("box"))))
+        self.cubes = F.broadcast(materialize(cubes.select("cube", "box", begins.alias("begins"))))
+
+    def beside(self, members: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A filter, without a shuffle, for the rows in cubes that `members` reach on their day."""
+        # There are no more of these than cubes on the Earth times days.
+        reached = F.broadcast(self._spread(members).select("cube", "date").distinct())
+
+        def keep(rows: DataFrame) -> DataFrame:
+            placed = rows.withColumn("cube", cube_of(F.col("point"), self.side))
+            return placed.join(reached, ["cube", "date"], "left_semi").select(rows.columns)
+
+        return keep
 
     def means(self, centres: DataFrame, members: DataFrame) -> DataFrame:
         """Each centre with the mean `value` of its members, null if it has none."""
@@ -161,20 +226,22 @@ class Neighbourhoods:
         """
         return self._scan(_Middles, centres, members).withColumn("size", F.col("size").cast("long"))
 
+    def _spread(self, members: DataFrame) -> DataFrame:
+        place = as_box(F.col("point"))
+        spread = into_cubes(members, place, self.reach, self.side).join(self.cubes, "cube")
+        return spread.where(squared_gap(place, F.col("box")) <= self.reach**2)
+
     def _scan(self, kind: type[_Tile], centres: DataFrame, members: DataFrame) -> DataFrame:
         point = F.col("point")
+        band = F.size(F.filter("begins", lambda begin: begin <= _height(point)))
         asking = (
             centres.withColumn("cube", cube_of(point, self.side))
             .join(self.cubes, "cube")
-            .withColumns({"share": F.pmod(F.hash(point), "shares"), "value": F.lit(None)})
-        )
-        answering = (
-            into_cubes(members, as_box(point), self.reach, self.side)
-            .join(self.cubes, "cube")
-            .where(squared_gap(as_box(point), F.col("box")) <= self.reach**2)
-            .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+            .withColumns({"band": F.greatest(band, F.lit(1)), "value": F.lit(None)})
         )
-        columns = ("cube", "share", F.unix_date("date").alias("day"), "point.*", "weight", "value")
+        bands = F.explode(F.sequence(F.lit(1), F.size("begins")))
+        answering = self._spread(members).withColumn("band", bands)
+        columns = ("cube", "band", F.unix_date("date").alias("day"), "point.*", "weight", "value")
         passes = F.sequence(F.lit(1), F.lit(kind.passes))
         turns = F.when(F.col("value").isNull(), F.lit([0])).otherwise(passes)
         schema = ", ".join(f"{name} DOUBLE" for name in (*_NUMBERS[:_VALUE], *kind.outputs))

@@ -53,12 +53,16 @@ def _spread_outwards(
     """The `value` and its `step` for each remaining site and day that the frontier can reach.
 
     A site that is still open has no neighbour that was settled before the last step, or it would be
-    settled too. So each step only has to send out the values that the one before it produced.
+    settled too. So each step only sends out the values that the one before it produced, and only
+    the open sites beside them are asked.
     """
-    steps = []
+    remaining, steps = materialize(remaining), []
     while True:
-        asked = materialize(around.means(remaining, frontier))
-        frontier, remaining = having(asked, "value"), asked.where(F.col("value").isNull())
+        beside = around.beside(frontier)
+        asked = beside(remaining)
+        if steps:
+            asked = asked.join(beside(reduce(DataFrame.union, steps)), _SITE_DAY, "left_anti")
+        frontier = materialize(having(around.means(asked, frontier), "value"))
         steps.append(frontier.withColumn("step", F.lit(len(steps) + 1)))
         if frontier.isEmpty():
             return reduce(DataFrame.union, steps)

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.functions.geometry import unit_vector
+from skyledger.climate.comparisons import similar_weather_cities
+from skyledger.functions.geometry import chord, unit_vector
+from skyledger.operators import neighbourhoods
 from skyledger.operators.clusters import with_clusters
 from skyledger.operators.components import connected_components
 from skyledger.operators.nearest import nearest_places
@@ -14,7 +16,7 @@ from skyledger.operators.neighbourhoods import Neighbourhoods, median_without
 from skyledger.operators.similarity import most_similar
 from skyledger.spatial.rain import rain_systems
 from tests.comparing import assert_rows, rows_of
-from tests.samples import START, reading, table
+from tests.samples import START, reading, table, write_tables
 
 
 def distances_km(positions):
@@ -102,6 +104,49 @@ def test_neighbourhoods_are_exact(spark, settings, positions, radius, tile_size,
     )
 
 
+def test_a_dense_region_is_exact(spark):
+    dense = np.random.default_rng(9).uniform([0, 0], [0.8, 0.8], (2500, 2))
+    values = np.arange(2500) * 7919 % 2503 / 1
+    places = as_places(spark, dense).withColumns(
+        {"date": F.current_date(), "weight": F.lit(1), "value": F.col("id") * 7919 % 2503 / 1}
+    )
+    around, sites = Neighbourhoods(places, 50, tile_size=500), places.drop("value")
+    means = around.means(sites, places).select("point", F.col("value").alias("mean"))
+    found = places.join(around.middles(sites, places), "point").join(means, "point")
+
+    within = distances_km(dense) <= 50
+    others = within & ~np.eye(2500, dtype=bool)
+    wanted = [(n, values[within[n]].mean(), np.median(values[others[n]])) for n in range(2500)]
+    assert_rows(found.select("id", "mean", median_without(F.col("value"))), wanted)
+
+
+def test_twice_the_density_costs_about_three_times_the_work(monkeypatch):
+    compared, in_range = [], neighbourhoods._in_range
+
+    def counting(centres, points, reach):
+        compared[-1] += len(centres) * len(points)
+        return in_range(centres, points, reach)
+
+    monkeypatch.setattr(neighbourhoods, "_in_range", counting)
+    for size in (10_000, 20_000):
+        points = np.random.default_rng(size).uniform([1, 0, 0], [1, 0.01, 0.01], (size, 3))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        compared.append(0)
+        neighbourhoods.range_sums(points, points, np.ones(size), chord(50))
+    assert compared[1] < 3 * compared[0] < 10_000**2
+
+
+def test_dense_cells_that_almost_touch_are_linked_only_by_a_close_pair(spark):
+    # Two slanting lines, just over 50 km apart. In one layer, a point leans towards the other line.
+    along = np.linspace(0, 0.1, 1500)
+    line = np.column_stack([along, -along])
+    both = np.vstack([line, line + 0.3185, [[0.051, -0.049]]])
+    assert distances_km(both)[:1500, 1500:3000].min() > 50 > distances_km(both)[-1, 1500:3000].min()
+    layered = as_places(spark, both).withColumn("layer", F.explode(F.lit([0, 1])))
+    found = with_clusters(layered.where("id < 3000 OR layer = 1"), 50)
+    assert rows_of(found.groupBy("layer").agg(F.count_distinct("cluster"))) == [(0, 2), (1, 1)]
+
+
 def test_clusters_follow_chains_and_keep_layers_apart(spark, positions):
     layered = as_places(spark, positions).withColumn("layer", F.col("id") % 5 == 0)
     near = np.argwhere(distances_km(positions) <= 50)
@@ -157,6 +202,20 @@ def test_a_large_search_misses_about_as_rarely_as_it_may(spark):
     assert misses <= 0.04 * 1500
 
 
+def test_cities_with_all_days_get_a_similar_city(spark, tmp_path):
+    draw = np.random.default_rng(10)
+    temps = draw.normal(15, 8, (200, 1)) + draw.normal(0, 2, (200, 30))
+    rows = [reading(n, START + (day - 1) * 86400, temp) for (n, day), temp in np.ndenumerate(temps)]
+    data_dir = write_tables(tmp_path, raw_readings=[*rows, reading(200, START)])
+    true = np.linalg.norm(temps[:, None] - temps, axis=2)
+    np.fill_diagonal(true, np.inf)
+
+    own, other, distance = zip(*rows_of(similar_weather_cities(spark, data_dir)))
+
+    assert own == tuple(range(200)) and distance == pytest.approx(true[own, other])
+    assert (distance <= 1.2 * true.min(axis=1)).mean() >= 0.98
+
+
 def test_one_vector_has_no_match_and_two_match_each_other(spark):
     assert most_similar(as_vectors(spark, [[1.0, 1.0]])).isEmpty()
     pair = as_vectors(spark, [[0.0, 0.0], [3.0, 4.0]])
