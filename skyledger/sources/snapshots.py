@@ -40,7 +40,8 @@ class Version:
 class SnapshotTable:
     """A replaceable table, split by the non-null date column `day_column` if one is named.
 
-    With a declared `schema` the table can be read, as empty, before its first write.
+    A bucket number can stand in for the day. With a declared `schema` the table can be read, as
+    empty, before its first write.
     """
 
     def __init__(
@@ -56,14 +57,21 @@ class SnapshotTable:
         self.schema = schema
         self.day_column = day_column
         self.file_format = file_format
+        self._latest: Version | None = None
 
     def version(self) -> Version:
-        """The latest published version."""
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        if not names:
-            return Version()
-        text = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
-        return Version(**json.loads(text))
+        """The latest published version. Only the first call lists them; later ones look ahead."""
+        if self._latest is None:
+            names = files.list_names(self.spark, f"{self.path}/versions")
+            self._latest, number = Version(), int(names[-1].partition(".")[0]) if names else 0
+        else:
+            number = self._latest.number
+            while files.is_file(self.spark, self._version_file(number + 1)):
+                number += 1
+        if number > self._latest.number:
+            text = files.read_text(self.spark, self._version_file(number))
+            self._latest = Version(**json.loads(text))
+        return self._latest
 
     def days(self) -> list[date]:
         """The days that a table split by day holds."""
@@ -141,6 +149,9 @@ class SnapshotTable:
         used = set(version.folders.values())
         return [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
     def _publish(
         self, base: Version, rows: DataFrame, kept: dict[str, str], notes: Mapping[str, Any] | None
     ) -> None:
@@ -151,7 +162,7 @@ class SnapshotTable:
             raise ValueError(f"rows lie outside the days being replaced: {', '.join(strays)}")
         schema = rows.schema.jsonValue()
         version = Version(base.number + 1, schema, kept | written, dict(notes or {}))
-        target = f"{self.path}/versions/{version.number:010d}.json"
+        target = self._version_file(version.number)
         files.create_text(self.spark, target, json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:

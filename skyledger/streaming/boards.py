@@ -48,27 +48,29 @@ class ReplyBoard(MergedTable):
 class CurrentBoard(ReplyBoard):
     """The newest reading of every city. A stale reading never wins by being fetched later.
 
-    Nearly every city changes in every collection, so the board is replaced whole.
+    The board is split into `buckets` by city, and a batch rewrites only those that it touches.
     """
 
     feed = CURRENT
-    day_column = None
+    day_column = "bucket"
+    buckets = 32
     schema = """
         id BIGINT, dt BIGINT, reply_id BIGINT, name STRING, temp DOUBLE, humidity INT,
-        main_weather STRING, fetched_at TIMESTAMP
+        main_weather STRING, fetched_at TIMESTAMP, bucket INT
     """
 
     def entries(self, documents: DataFrame) -> DataFrame:
         label = F.get("weather", 0)["main"].alias("main_weather")
-        return having(documents, "id", "dt").select(
+        readings = having(documents, "id", "dt").select(
             "id", "dt", "reply_id", "name", "main.temp", "main.humidity", label, "fetched_at"
         )
+        return readings.withColumn("bucket", F.pmod(F.hash("id"), F.lit(self.buckets)))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return greatest_row(rows, ["id"], ["dt", "fetched_at", "reply_id"])
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("fetched_at")
+        return self.table.read().drop("fetched_at", "bucket")
 
 
 class LatestForecast(ReplyBoard):

@@ -1,7 +1,8 @@
 """Live tables of stretches of any length: rain episodes and fetch outages.
 
-A stretch is filed under the day it ends. A new row can only change stretches that end near or after
-it, so a batch leaves the days before its earliest row unread, however long a stretch has lasted.
+A stretch is filed under the day it ends, and the table notes for each day how far back its
+stretches reach. So a batch opens only the days whose span touches one of its rows, however late
+that row is.
 
 Stretches count their rows, so each table also logs the rows it has seen, with the number of their
 batch. That tells a repeated row from one that a stopped attempt at the same batch has logged.
@@ -9,12 +10,14 @@ batch. That tells a repeated row from one that a stopped attempt at the same bat
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, MINUTE, time_block, utc_date, utc_date_of
+from skyledger.functions.times import DAY, HOUR, MINUTE, time_block, utc_date, utc_date_of
 from skyledger.functions.weather import RAIN
 from skyledger.operators.joins import look_up
 from skyledger.operators.readings import dated, having
@@ -27,22 +30,31 @@ from skyledger.sources.tables import DailyLog, distinct_days
 from skyledger.streaming.running import LiveTable, Stamp
 
 
-def _since(table: SnapshotTable | DailyLog, first: date) -> DataFrame:
-    return table.read(day for day in table.days() if str(day) >= str(first))
+def _touching(table: SnapshotTable, spans: Sequence[tuple[date, date]]) -> DataFrame:
+    """The days of `table` that may hold a stretch overlapping one of the (first, last) `spans`."""
+    begins = table.version().notes.get("begins", {})
+    return table.read(
+        day
+        for day in table.days()
+        if any(first <= day and begins[str(day)] <= str(last) for first, last in spans)
+    )
 
 
 def _log(seen: DailyLog, rows: DataFrame, stamp: Stamp) -> None:
     seen.append(rows.withColumn("batch", F.lit(stamp["batch"]).cast("long")))
 
 
-def _swap(table: SnapshotTable, old: DataFrame, new: DataFrame, stamp: Stamp) -> None:
-    """Put `new` in place of the rows that `old` holds the keys and `date` of."""
-    if not table.days():
-        table.replace(new, stamp)
-        return
+def _swap(
+    table: SnapshotTable, old: DataFrame, new: DataFrame, begin: Column, stamp: Stamp
+) -> None:
+    """Put `new` stretches, from the day `begin`, in place of those with the keys of `old`."""
+    begins = dict(table.version().notes.get("begins", {}))
     with cached(new):
-        days = distinct_days(old.select("date").union(new.select("date")), "date")
-        table.replace_rows(old, new, days, stamp)
+        written = dict(new.groupBy("date").agg(F.min(begin)).collect())
+        for day, first in written.items():
+            begins[str(day)] = min(str(first), begins.get(str(day), str(day)))
+        days = written.keys() | distinct_days(old, "date")
+        table.replace_rows(old, new, days, stamp | {"begins": begins})
 
 
 class RainEpisodes(LiveTable):
@@ -71,12 +83,14 @@ class RainEpisodes(LiveTable):
             _log(self.seen, arrived, stamp)
 
             with cached(self._pieces(arrived.join(counted, ["id", "dt"], "left_anti"))) as pieces:
-                stored = _since(self.table, days[0] - timedelta(days=1))
+                margin = timedelta(days=math.ceil(self.gap / DAY))
+                stored = _touching(self.table, [(day - margin, day + margin) for day in days])
                 earliest = pieces.groupBy("id").agg(F.min("first_dt").alias("earliest"))
                 in_reach = F.col("last_dt") + self.gap >= F.col("earliest")
                 reopened = stored.join(earliest, "id").where(in_reach)
                 episodes = self._join_up(pieces.unionByName(reopened, allowMissingColumns=True))
-                _swap(self.table, reopened.select("id", "first_dt", "date"), episodes, stamp)
+                outdated = reopened.select("id", "first_dt", "date")
+                _swap(self.table, outdated, episodes, utc_date(F.col("first_dt")), stamp)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -109,8 +123,10 @@ class RainEpisodes(LiveTable):
 class FetchOutages(LiveTable):
     """Runs of at least `min_failures` consecutive failed requests for one location.
 
-    Shorter runs are stored too, since they may grow. A late success can split a run, so each
-    location's runs are rebuilt from its `restart`: the time of its earliest reply in the batch.
+    Shorter runs are stored too, since they may grow. A late success can split a run, so a
+    location's runs are rebuilt from its `restart`, the time of its earliest new reply, up to its
+    `seal`: the first success after its new replies that was known before. Nothing beyond that can
+    change, so replies that arrive for days far apart are handled in separate `span`s of days.
     """
 
     schema = """
@@ -118,7 +134,7 @@ class FetchOutages(LiveTable):
         recovered_at TIMESTAMP, date DATE
     """
     min_failures = 3
-    _KEY = ("location_id",)
+    _KEY = ("location_id", "span")
     _STILL_OPEN = date(9999, 12, 31)
 
     def __init__(self, spark: SparkSession, path: str):
@@ -137,30 +153,64 @@ class FetchOutages(LiveTable):
         )
 
     def apply(self, batch: DataFrame, stamp: Stamp) -> None:
-        restart = F.col("restart")
-        restarts = batch.groupBy(*self._KEY).agg(F.min("fetched_at").alias("restart"))
-        with cached(restarts):
-            first_day = restarts.agg(utc_date_of(F.min(restart))).first()[0]
-            if first_day is None:
-                return
-            _log(self.seen, batch, stamp)
-
-            replies = (
-                look_up(_since(self.seen, first_day), restarts, self._KEY)
-                .where(F.col("fetched_at") >= restart)
-                .groupBy("location_id", "fetched_at", "reply_id", "failed")
-                .agg((F.min("batch") < stamp["batch"]).alias("counted"))
+        days = distinct_days(batch, "date")
+        if not days:
+            return
+        _log(self.seen, batch, stamp)
+        spans = self._sealed_spans(days, stamp)
+        logged, restart, seal = self._logged(spans, stamp), F.col("restart"), F.col("seal")
+        with cached(self._limits(logged)) as limits:
+            replies = look_up(logged, limits, self._KEY).where(
+                (F.col("fetched_at") >= restart)
+                & (seal.isNull() | (F.struct("fetched_at", "reply_id") <= seal))
             )
-            reopened = look_up(_since(self.table, first_day), restarts, self._KEY).where(
-                F.col("recovered_at").isNull() | (F.col("recovered_at") >= restart)
+            reopened = look_up(_touching(self.table, spans), limits, ["location_id"]).where(
+                (F.col("recovered_at").isNull() | (F.col("recovered_at") >= restart))
+                & (seal.isNull() | (F.struct("started_at", "first_reply_id") < seal))
             )
-            with cached(self._stretches(replies, reopened)) as stretches:
+            with cached(self._stretches(replies.select(logged.columns), reopened)) as stretches:
                 outdated = reopened.select("location_id", "first_reply_id", "date")
-                _swap(self.table, outdated, self._failing_runs(stretches), stamp)
+                begin = utc_date_of(F.col("started_at"))
+                _swap(self.table, outdated, self._failing_runs(stretches), begin, stamp)
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("failures") >= self.min_failures).drop("date")
 
+    def _sealed_spans(self, days: list[date], stamp: Stamp) -> list[tuple[date, date]]:
+        """Spans that begin on `days`, lengthened until each has its seals or ends the log."""
+        stored, reach = list(map(date.fromisoformat, self.seen.days())), 0
+        while True:
+            spans: list[tuple[date, date]] = []
+            for day in days:
+                at = stored.index(day)
+                first = spans.pop()[0] if spans and spans[-1][1] >= stored[at - 1] else day
+                spans.append((first, stored[min(at + reach, len(stored) - 1)]))
+            inner = [span for span in spans if span[1] < stored[-1]]
+            if not inner:
+                return spans
+            if self._limits(self._logged(inner, stamp)).where("seal IS NULL").isEmpty():
+                return spans
+            reach = 2 * reach + 1
+
+    def _logged(self, spans: list[tuple[date, date]], stamp: Stamp) -> DataFrame:
+        """The distinct replies of each `span`, and whether an earlier batch has `counted` them."""
+        days = (d for d in self.seen.days() if any(str(a) <= d <= str(b) for a, b in spans))
+        begun = F.filter(F.lit([first for first, _ in spans]), lambda day: day <= F.col("date"))
+        return (
+            self.seen.read(days)
+            .groupBy("location_id", F.size(begun).alias("span"), "fetched_at", "reply_id", "failed")
+            .agg((F.min("batch") < stamp["batch"]).alias("counted"))
+        )
+
+    def _limits(self, logged: DataFrame) -> DataFrame:
+        """The `restart` and the `seal`, if any, of each location with new replies in a span."""
+        new, when = logged.where("NOT counted").groupBy(*self._KEY), F.col("fetched_at")
+        arrivals = new.agg(F.min(when).alias("restart"), F.max(when).alias("end"))
+        successes = look_up(logged.where("counted AND NOT failed"), arrivals, self._KEY)
+        seal = F.min(F.struct("fetched_at", "reply_id")).alias("seal")
+        seals = successes.where(when > F.col("end")).groupBy(*self._KEY).agg(seal)
+        return arrivals.drop("end").join(seals, list(self._KEY), "left")
+
     @staticmethod
     def _block(instant: str) -> Column:
         return time_block(F.unix_seconds(instant), MINUTE)
@@ -176,8 +226,8 @@ class FetchOutages(LiveTable):
             F.sum("failures").alias("failures"),
         )
         recounted = replies.where(F.col("failed") & F.col("counted")).groupBy(*self._KEY).count()
-        earlier = stored.join(recounted, "location_id", "left").select(
-            "location_id",
+        earlier = stored.join(recounted, list(self._KEY), "left").select(
+            *self._KEY,
             F.col("first.started_at").alias("fetched_at"),
             F.col("first.first_reply_id").alias("reply_id"),
             F.lit(True).alias("failed"),

@@ -140,6 +140,55 @@ def test_a_lasting_outage_grows_without_its_old_replies_being_read(deliver, tmp_
     assert fail_on(2, 3) == [(4,)]
 
 
+def spoil(folder, *patterns):
+    """Make stored files unreadable on purpose, so that opening one fails."""
+    for pattern in patterns:
+        found = list(folder.glob(f"live/{pattern}/part-*"))
+        assert found
+        for file in found:
+            file.write_text("spoiled")
+
+
+def test_an_ancient_and_a_fresh_reading_open_no_day_between_them(spark, tmp_path, deliver):
+    def rain(*times):
+        rows = [reading(1, dt, main="Rain") for dt in times]
+        deliver(episodes.stream_rain_episodes, raw_readings=rows)
+
+    rain(HOUR, START, START + 240 * HOUR)
+    spoil(tmp_path, "data/*/date=2023-11-01", "seen/date=2023-11-01")
+    rain(0, START + 241 * HOUR)
+
+    stored = episodes.RainEpisodes(spark, f"{tmp_path}/live").table
+    assert rows_of(stored.read([date(1970, 1, 1), date(2023, 11, 11)]), "readings") == [(2,), (2,)]
+
+
+def test_a_late_and_a_fresh_failure_open_no_day_between_them(spark, tmp_path, deliver):
+    def send(statuses):
+        rows = [
+            reply(day, None, status=status, fetched_at=instant(START + day * 86400))
+            for day, status in statuses.items()
+        ]
+        deliver(episodes.stream_fetch_outages, current_replies=rows)
+
+    send({0: 503, 2: 503, 3: 200, 8: 200, 9: 503, 10: 200, 14: 503, 15: 503})
+    spoil(tmp_path, "data/*/date=2023-11-11", "seen/date=2023-11-1[01]")
+    send({1: 503, 16: 503})
+
+    stored = episodes.FetchOutages(spark, f"{tmp_path}/live").table
+    found = stored.read([date(2023, 11, 4), date.max])
+    assert rows_of(found, "first_reply_id", "failures") == [(0, 3), (14, 3)]
+
+
+def test_a_batch_for_one_city_rewrites_one_bucket_of_the_board(deliver):
+    everyone = [reply(city, document(city)) for city in range(40)]
+    before = set(deliver(boards.stream_current_board, current_replies=everyone).inputFiles())
+    newer = [reply(50, document(7, dt=START + 1))]
+    board = deliver(boards.stream_current_board, current_replies=newer)
+
+    assert len(before) > 10 and len(before - set(board.inputFiles())) == 1
+    assert rows_of(board, "id", "reply_id") == [(n, 50 if n == 7 else n) for n in range(40)]
+
+
 def test_the_board_ignores_stale_readings_and_logs_unusable_replies_once(spark, tmp_path, deliver):
     # The HTML body is made up for the test.
     unusable = reply(2, "<html>")
