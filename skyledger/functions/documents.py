@@ -3,10 +3,13 @@
 `from_json` alone is lenient: it takes single quotes and NaN, and ignores whatever follows the first
 value, so two replies run together would pass as one. Here the text is parsed as the first element
 of an array whose second is a marker. Only if the text is exactly one value is the marker found.
+The marker holds a random value, so that no text can bring a marker of its own.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 ANY_OBJECT = "anything STRING"
 
 _MARKER = "end_of_enclosed_text"
+_MARKER_VALUE = secrets.token_hex(8)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,12 +31,13 @@ def parse_strictly(text: Column, layout: str) -> Column:
     It is null unless the text is exactly one well-formed JSON object in which each declared number,
     struct and array is absent, null or of its type. Undeclared fields are ignored.
     """
-    wrapped = F.concat(F.lit('{"enclosed":['), text, F.lit(f',{{"{_MARKER}":"."}}]}}'))
+    closing = f',{{"{_MARKER}":"{_MARKER_VALUE}"}}]}}'
+    wrapped = F.concat(F.lit('{"enclosed":['), text, F.lit(closing))
     schema = f"enclosed ARRAY<STRUCT<{layout}, {_MARKER} STRING>>, unreadable STRING"
 
     def accept(parsed: Column) -> Column:
         document, marker = (F.get(parsed["enclosed"], index) for index in (0, 1))
-        whole = parsed["unreadable"].isNull() & marker[_MARKER].isNotNull()
+        whole = parsed["unreadable"].isNull() & (marker[_MARKER] == _MARKER_VALUE)
         return F.when(whole, document.dropFields(_MARKER))
 
     # The lambda names the parsed value, so the text is parsed once however often it is looked at.

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import chain
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import evaluated_once, is_json_object
+from skyledger.functions.shapes import path_and_kind, shape_of
 from skyledger.functions.weather import to_celsius, to_metres_per_second, unit_system
 from skyledger.operators.flatten import list_conditions
 from skyledger.operators.joins import look_up
@@ -24,36 +19,26 @@ _LOOSE_LAYOUT = """
     id STRING, dt STRING, visibility STRING,
     main STRUCT<temp VARIANT, temp_max VARIANT, temp_min VARIANT, humidity STRING, pressure STRING>
 """
+# Any value can be read as text, also one that no variant can hold.
+_TEXT_LAYOUT = _LOOSE_LAYOUT.replace("VARIANT", "STRING")
 _LOOSE_FIELDS = {
     "id": "bigint",
     "dt": "bigint",
     "visibility": "int",
-    "temp": "double",
-    "temp_max": "double",
-    "temp_min": "double",
-    "humidity": "int",
-    "pressure": "int",
-}
-
-# JSON's kinds of value, by the Python type that `_members` decodes them to.
-_KINDS = {
-    tuple: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    type(None): "null",
-    int: "integer",
-    float: "fraction",
+    "main.temp": "double",
+    "main.temp_max": "double",
+    "main.temp_min": "double",
+    "main.humidity": "int",
+    "main.pressure": "int",
 }
 
 
-def _conform(value: Column, sql_type: str) -> tuple[Column, Column]:
-    """The value in its declared type, and whether the document had one at all."""
+def _conform(value: Column, sql_type: str) -> Column:
     if sql_type != "double":
-        return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast(sql_type)), value.isNotNull()
+        return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast(sql_type))
     text = value.try_cast("string")
     numeric = (F.schema_of_variant(value) != "STRING") | text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z")
-    return F.when(numeric, text.try_cast("double")), text.isNotNull()
+    return F.when(numeric, text.try_cast("double"))
 
 
 def conform_types(replies: DataFrame) -> DataFrame:
@@ -64,46 +49,15 @@ def conform_types(replies: DataFrame) -> DataFrame:
     """
     objects = replies.where((F.col("status") == OK) & is_json_object(F.col("body")))
     loose = objects.select(
-        "reply_id", evaluated_once(F.from_json("body", _LOOSE_LAYOUT)).alias("loose")
+        "reply_id",
+        evaluated_once(F.from_json("body", _LOOSE_LAYOUT)).alias("loose"),
+        evaluated_once(F.from_json("body", _TEXT_LAYOUT)).alias("text"),
     )
-    fields = {name: _conform(F.col(name), sql_type) for name, sql_type in _LOOSE_FIELDS.items()}
-    lost = sum((present & value.isNull()).cast("int") for value, present in fields.values())
-    columns = (value.alias(name) for name, (value, _) in fields.items())
-    flat = loose.select("reply_id", "loose.*", "loose.main.*")
-    return flat.select("reply_id", *columns, lost.alias("lost_fields")).distinct()
-
-
-def _contents(values: list, kind: type) -> Iterator:
-    return chain.from_iterable(value for value in values if type(value) is kind)
-
-
-def _members(body: str) -> tuple:
-    """The pairs of a JSON object, so that a repeated key hides nothing; none for any other text."""
-    try:
-        # An integer's value is not needed, and `int` refuses the constants NaN and Infinity.
-        value = json.loads(body, object_pairs_hook=tuple, parse_int=len, parse_constant=int)
-    except (ValueError, RecursionError):
-        return ()
-    return value if type(value) is tuple else ()
-
-
-def _shape(body: str) -> str:
-    """The sorted paths and kinds of all values in a JSON object, itself as JSON text."""
-    # All values at one path, such as the 40 temperatures of a forecast, are looked at together.
-    pending = [(key, [value]) for key, value in _members(body)]
-    found = set()
-    while pending:
-        path, values = pending.pop()
-        for kind in set(map(type, values)):
-            found.add((path, _KINDS[kind]))
-            if kind is list:
-                pending.append((f"{path}[]", list(_contents(values, list))))
-            elif kind is tuple:
-                by_key = defaultdict(list)
-                for key, value in _contents(values, tuple):
-                    by_key[key].append(value)
-                pending += [(f"{path}.{key}", inner) for key, inner in by_key.items()]
-    return json.dumps(sorted(found))
+    fields = {path: _conform(F.col(f"loose.{path}"), kind) for path, kind in _LOOSE_FIELDS.items()}
+    losses = (F.col(f"text.{path}").isNotNull() & value.isNull() for path, value in fields.items())
+    lost = sum(loss.cast("int") for loss in losses).alias("lost_fields")
+    columns = (value.alias(path.removeprefix("main.")) for path, value in fields.items())
+    return loose.select("reply_id", *columns, lost).distinct()
 
 
 def observed_schema(replies: DataFrame) -> DataFrame:
@@ -112,14 +66,10 @@ def observed_schema(replies: DataFrame) -> DataFrame:
     Spark's own inference merges types and cannot say since when a field appears. Each document is
     reduced to its shape instead, so the bodies are never shuffled and each shape is unnested once.
     """
-
-    @F.pandas_udf("string")
-    def shapes(bodies: pd.Series) -> pd.Series:
-        return bodies.map(_shape)
-
     by_shape = (
-        replies.where((F.col("status") == OK) & F.col("body").isNotNull())
-        .select("feed", "reply_id", "fetched_at", shapes("body").alias("shape"))
+        replies.where((F.col("status") == OK) & is_json_object(F.col("body")))
+        .withColumn("shape", evaluated_once(shape_of(F.col("body"))))
+        .select("feed", "reply_id", "fetched_at", "shape")
         .distinct()
         .groupBy("feed", "shape")
         .agg(
@@ -128,9 +78,8 @@ def observed_schema(replies: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_seen"),
         )
     )
-    values = by_shape.withColumn("value", F.explode(F.from_json("shape", "ARRAY<ARRAY<STRING>>")))
-    path, kind = F.col("value")[0].alias("path"), F.col("value")[1].alias("kind")
-    return values.groupBy("feed", path, kind).agg(
+    entries = by_shape.withColumn("entry", F.explode("shape"))
+    return entries.groupBy("feed", *path_and_kind(F.col("entry"))).agg(
         F.sum("documents").alias("documents"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

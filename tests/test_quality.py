@@ -6,17 +6,17 @@ from datetime import timedelta
 import numpy as np
 from pyspark.sql import functions as F
 
-from skyledger.climate.sketches import cities_in_window, city_sketches
+from skyledger.climate.sketches import approx_rainy_cities, city_sketches
 from skyledger.functions.times import utc_date, week_start
 from skyledger.operators.replies import stack_feeds
 from skyledger.quality.cities import namesakes
-from skyledger.quality.documents import observed_schema
+from skyledger.quality.documents import conform_types, observed_schema
 from skyledger.quality.readings import validate
 from skyledger.quality.replies import quarantine_replies, read_feeds
 from skyledger.reports.dashboards import temperature_bands
 from skyledger.sources.datasets import read_dataset
-from tests.comparing import rows_of
-from tests.samples import START, forecast, instant, reading, reply, table
+from tests.comparing import plan_of, rows_of
+from tests.samples import START, forecast, instant, reading, reply, table, write_tables
 
 
 def test_passed_and_quarantined_rows_are_exactly_the_input(spark, awkward_dir, tmp_path):
@@ -75,6 +75,25 @@ def test_observed_kinds_go_by_spelling_at_any_depth(spark):
     assert seen[7:] == [("d" + "[]" * depth, "array") for depth in range(400)]
 
 
+def test_keys_and_strings_that_look_like_json_confuse_nothing(spark):
+    body = r'{"k7\"{": "x\": [1", "": {"-2.5": [true, -0, -1E-3, "", {}]}, "\\": "null"}'
+    replies = table(spark, "current_replies", [reply(1, body), reply(2, " {} ")])
+    observed = observed_schema(replies.withColumn("feed", F.lit("current")))
+    inner = [(".-2.5[]", kind) for kind in ("boolean", "fraction", "integer", "object", "string")]
+    outer = [("", "object"), (".-2.5", "array"), ("\\", "string"), ('k7"{', "string")]
+    assert rows_of(observed, "path", "kind") == sorted(outer + inner)
+    assert "Python" not in plan_of(observed)
+
+
+def test_crafted_bodies_neither_pass_as_one_object_nor_hide_a_lost_field(spark):
+    # These bodies are made up to mislead the parser.
+    bodies = ['{"id":1},{"end_of_enclosed_text":"x"}', '{"id":1},{"end_of_enclosed_text":"."}]}']
+    bodies += ['{"main":{"temp":{"a":1,"a":2},"humidity":5}}']
+    replies = table(spark, "current_replies", [reply(n, body) for n, body in enumerate(bodies)])
+    found = rows_of(conform_types(replies), "reply_id", "temp", "humidity", "lost_fields")
+    assert found == [(2, None, 5, 1)]
+
+
 def test_percentiles_are_values_of_nearly_the_right_rank(spark, data_root):
     history = read_dataset(spark, str(data_root / "sf0.01"), "forecast_history")
     temps = defaultdict(list)
@@ -95,7 +114,7 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, data_root):
             assert (values <= estimate).sum() >= (quantile - 0.002) * size - 1
 
 
-def test_sketches_estimate_the_cities_of_seven_days_in_bounded_space(spark):
+def test_sketches_estimate_the_cities_of_seven_days_in_bounded_space(spark, tmp_path):
     draw = np.random.default_rng(8)
     sightings = [
         ("XA", day, int(city), city % 3 == 0)
@@ -110,7 +129,7 @@ def test_sketches_estimate_the_cities_of_seven_days_in_bounded_space(spark):
     sketches = city_sketches(table(spark, "raw_readings", rows))
     assert sketches.agg(F.max(F.length("reporting"))).first()[0] < 17_000
 
-    windows = cities_in_window(sketches).collect()
+    windows = approx_rainy_cities(spark, write_tables(tmp_path, raw_readings=rows)).collect()
     assert len(windows) == 7
     for country, last_day, reporting, rainy in windows:
         last = (last_day - instant(START).date()) // timedelta(days=1)
