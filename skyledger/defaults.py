@@ -5,7 +5,6 @@ from datetime import date, datetime, timezone
 from skyledger.functions.times import Period
 
 REPORT_PERIOD = Period(date(2023, 10, 31), date(2023, 11, 30))
-HUMIDITY_PERIOD = Period(date(2023, 10, 31), date(2023, 11, 6))
 
 # "Now" for the timeline and for the load that refreshes the daily summary.
 REPORT_MOMENT = datetime(2023, 11, 30, tzinfo=timezone.utc)

@@ -17,7 +17,6 @@ from skyledger.reports.history import TITLES, SummarizedReport
 from skyledger.runtime import run_together, work_folder
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.snapshots import SnapshotTable
-from skyledger.sources.tables import publish
 
 QUESTIONS = (
     SummarizedReport.mean_temperature_extremes,
@@ -51,7 +50,7 @@ def refine(
 ) -> dict[str, DataFrame]:
     """Store the answer to each of `QUESTIONS` and their `headlines`, and return all by name.
 
-    Each is also readable in SQL as `<prefix>_<name>`. A rerun replaces this period's answers and
+    Each becomes the catalog table `<prefix>_<name>`. A rerun replaces this period's answers and
     leaves other periods alone; a stop leaves each answer either old or new.
     """
     spark = history.sparkSession
@@ -59,7 +58,7 @@ def refine(
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         table = answer_table(spark, refined_path, name, period).replace(rows)
-        return publish(table.read(), f"{prefix}_{name}")
+        return table.register(f"{prefix}_{name}")
 
     def answer(question: Callable[[SummarizedReport], DataFrame]) -> tuple[str, DataFrame]:
         return question.__name__, store(question.__name__, question(report))

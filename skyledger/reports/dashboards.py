@@ -45,7 +45,7 @@ def dominant_cities(history: DataFrame, one_in: int = 100) -> DataFrame:
     Each task counts its own rows first, so exact figures cost no more than a sketch would.
     """
     cities = having(history, "city_id").groupBy("city_id").agg(F.count("*").alias("estimated_rows"))
-    shares = cities.withColumn("total_rows", history.select(F.count("city_id")).scalar())
+    shares = cities.withColumn("total_rows", cities.select(F.sum("estimated_rows")).scalar())
     return shares.where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
 
 

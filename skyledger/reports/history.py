@@ -8,12 +8,12 @@ smaller name, and a question without candidates gives no row.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.defaults import HUMIDITY_PERIOD, REPORT_PERIOD
+from skyledger.defaults import REPORT_PERIOD
 from skyledger.functions import exact
 from skyledger.functions.documents import evaluated_once
 from skyledger.functions.times import Period, iso_date, midnight, utc_date
@@ -102,18 +102,19 @@ class HistoryReport:
 
     def daily_mean_temperature(self) -> DataFrame:
         """Each city's mean temperature on each day, to two places."""
-        return self._daily_means("temp")
+        return self._daily_means("temp", self.period.end)
 
     def daily_mean_humidity(self) -> DataFrame:
-        """Each city's mean humidity on each day, to two places."""
-        return self._daily_means("humidity")
+        """Each city's mean humidity on each day of the period's first week, to two places."""
+        last = min(self.period.end, self.period.start + timedelta(days=6))
+        return self._daily_means("humidity", last)
 
     def rain_frequency(self) -> DataFrame:
         """The cities that had rain, with their rain rows, rainy days and rank by those days."""
         rain = self._rain_by_day().groupBy("name")
-        cities = rain.agg(
-            F.sum("rain_rows").alias("rain_rows"), F.count("rain_rows").alias("rainy_days")
-        )
+        # Both uses of `cities` need the same columns, so they share one scan and one shuffle.
+        rainy_days = F.count_if(F.col("rain_rows") > 0).alias("rainy_days")
+        cities = rain.agg(F.sum("rain_rows").alias("rain_rows"), rainy_days)
         # Ranking the cities would sort them all in one task. Instead each counts against every
         # score that it beats. A period has no more scores than days, so the ranks are broadcast.
         beaten = F.when(F.col("rainy_days") > F.col("score"), F.col("count")).otherwise(0)
@@ -153,9 +154,9 @@ class HistoryReport:
             F.col(low)["value"].alias(f"low_{TITLES[low][1]}"),
         )
 
-    def _daily_means(self, measure: str) -> DataFrame:
+    def _daily_means(self, measure: str, last: date) -> DataFrame:
         # The day is parsed once per city and day here, not once per row.
-        days = self._totals_by_written_day(measure).select(
+        days = self._totals_by_written_day(measure, last).select(
             "name",
             evaluated_once(iso_date(F.col("written_day"))).alias("date"),
             exact.mean(F.col(measure), places=2).alias(f"daily_avg_{measure}"),
@@ -163,19 +164,23 @@ class HistoryReport:
         return having(days, "date")
 
     def _in_period(self) -> Column:
-        return self.period.covers(F.col("dt"))
+        """A collected history is split by `slot_day`, whose other folders this leaves unopened."""
+        covered, day = self.period.covers(F.col("dt")), F.col("slot_day")
+        if "slot_day" in self.history.columns:
+            covered &= (day >= self.period.start) & (day < self.period.end)
+        return covered
 
-    def _written_in_period(self) -> Column:
+    def _written_until(self, last: date) -> Column:
         """ISO dates sort as text, so this comparison can skip files without parsing anything."""
-        after = self.period.end + timedelta(days=1)
+        after = last + timedelta(days=1)
         return (F.col("dt_txt") >= str(self.period.start)) & (F.col("dt_txt") < str(after))
 
     def _totals_by_city(self, measures: Iterable[str]) -> DataFrame:
         cities = self.history.where(self._in_period()).groupBy("name")
         return cities.agg(*_totals(exact.total, measures))
 
-    def _totals_by_written_day(self, measure: str) -> DataFrame:
-        rows = self.history.where(self._written_in_period())
+    def _totals_by_written_day(self, measure: str, last: date) -> DataFrame:
+        rows = self.history.where(self._written_until(last))
         day = F.substring("dt_txt", 1, 10).alias("written_day")
         return rows.groupBy("name", day).agg(*_totals(exact.total, [measure]))
 
@@ -190,10 +195,11 @@ class SummarizedReport(HistoryReport):
     def __init__(self, history: DataFrame, period: Period = REPORT_PERIOD, city: str = "name"):
         super().__init__(history, period, city)
         day = F.when(self._in_period(), utc_date(F.col("dt")))
-        written_day = F.when(self._written_in_period(), F.substring("dt_txt", 1, 10))
+        written = self._written_until(period.end)
+        written_day = F.when(written, F.substring("dt_txt", 1, 10))
         rain_rows = F.count_if(is_rain(F.col("main"))).alias("rain_rows")
         self._summary = materialize(
-            self.history.where(self._in_period() | self._written_in_period())
+            self.history.where(self._in_period() | written)
             .groupBy("name", day.alias("day"), written_day.alias("written_day"))
             .agg(*_totals(exact.total, _MEASURES), rain_rows)
         )
@@ -205,9 +211,9 @@ class SummarizedReport(HistoryReport):
     def _totals_by_city(self, measures: Iterable[str]) -> DataFrame:
         return having(self._summary, "day").groupBy("name").agg(*_totals(exact.merge, measures))
 
-    def _totals_by_written_day(self, measure: str) -> DataFrame:
-        days = having(self._summary, "written_day").groupBy("name", "written_day")
-        return days.agg(*_totals(exact.merge, [measure]))
+    def _totals_by_written_day(self, measure: str, last: date) -> DataFrame:
+        days = self._summary.where(F.col("written_day") <= str(last))
+        return days.groupBy("name", "written_day").agg(*_totals(exact.merge, [measure]))
 
     def _rain_by_day(self) -> DataFrame:
         rainy = having(self._summary, "day").where(F.col("rain_rows") > 0)
@@ -290,9 +296,9 @@ def daily_mean_temperature(
 
 
 def daily_mean_humidity(
-    spark: SparkSession, data_dir: str, period: Period = HUMIDITY_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD
 ) -> DataFrame:
-    """Each city's mean humidity on each day of the period, its end day included, sorted."""
+    """Each city's mean humidity on each day of the period's first week, sorted."""
     answer = _report(spark, data_dir, period).daily_mean_humidity()
     return publish(answer, "daily_mean_humidity").orderBy("name", "date")
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from skyledger.catalog import QUERIES
 from skyledger.defaults import REPORT_PERIOD
 from skyledger.functions.times import Period
 from skyledger.plans.refined import QUESTIONS, answer_table, refine
@@ -83,8 +84,8 @@ def test_refined_tables_equal_the_single_answers(spark, awkward_dir, tmp_path):
     rows = read_dataset(spark, awkward_dir, "forecast_history")
     refine(rows, REPORT_PERIOD, str(tmp_path))
     for name in (question.__name__ for question in QUESTIONS):
-        single = getattr(HistoryReport(rows), name)()
-        assert rows_of(spark.sql(f"SELECT * FROM refined_{name}")) == rows_of(single)
+        stored = spark.newSession().sql(f"SELECT * FROM refined_{name}")
+        assert rows_of(stored) == rows_of(QUERIES[name](spark, awkward_dir))
 
 
 def test_a_rerun_replaces_only_its_period_and_a_stopped_one_nothing(spark, tmp_path):
