@@ -8,12 +8,13 @@ day's folder lacks them, so a rerun adds nothing and a restart completes a stopp
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import ANY_OBJECT
-from skyledger.functions.times import day_stamp, utc_text
+from skyledger.functions.times import day_stamp, utc_date, utc_text
 from skyledger.operators.flatten import flatten_current, flatten_forecast
 from skyledger.operators.joins import look_up
 from skyledger.operators.replies import (
@@ -55,8 +56,8 @@ def rejects_of(spark: SparkSession, path: str) -> RejectTable:
     return RejectTable(spark, f"{path.rstrip('/')}_rejects")
 
 
-def _with_ingest_day(rows: DataFrame, fetched_at: str = "fetched_at") -> DataFrame:
-    return rows.withColumn("ingest_day", day_stamp(F.col(fetched_at)))
+def _with_ingest_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ingest_day", day_stamp(F.col("fetched_at")))
 
 
 def land_replies(locations: DataFrame, replies: DataFrame, landing_path: str) -> LandingFolder:
@@ -81,12 +82,14 @@ def _append_history(
     feed: Feed,
     flatten: Callable[[DataFrame], DataFrame],
     row_key: Sequence[str],
+    file_format: str,
 ) -> DailyLog:
+    """The last column that `flatten` gives is the day by which the history is split."""
     spark = replies.sparkSession
     listed = of_listed_locations(replies, locations).distinct()
     with cached(sift_replies(listed, feed)) as sifted:
         rows = flatten(documents_of(sifted))
-        history = DailyLog(spark, path, rows.schema, "ingest_day")
+        history = DailyLog(spark, path, rows.schema, rows.columns[-1], file_format)
         run_together(
             spark,
             lambda: history.append_missing(rows, row_key),
@@ -95,7 +98,9 @@ def _append_history(
     return history
 
 
-def append_daily_history(locations: DataFrame, replies: DataFrame, path: str) -> DailyLog:
+def append_daily_history(
+    locations: DataFrame, replies: DataFrame, path: str, file_format: str = "parquet"
+) -> DailyLog:
     """Append one row per usable current-weather reply and condition to the daily history."""
     row_key = ("reply_id", "position")
 
@@ -103,18 +108,24 @@ def append_daily_history(locations: DataFrame, replies: DataFrame, path: str) ->
         rows = flatten_current(documents, DAILY_HISTORY_COLUMNS + row_key)
         return _with_ingest_day(rows.withColumn("dt", utc_text(F.col("dt"))))
 
-    return _append_history(locations, replies, path, CURRENT, flatten, row_key)
+    return _append_history(locations, replies, path, CURRENT, flatten, row_key, file_format)
+
 
+def append_forecast_history(
+    locations: DataFrame, replies: DataFrame, path: str, file_format: str = "parquet"
+) -> DailyLog:
+    """Append one row per usable forecast reply, slot and condition to the forecast history.
 
-def append_forecast_history(locations: DataFrame, replies: DataFrame, path: str) -> DailyLog:
-    """Append one row per usable forecast reply, slot and condition to the forecast history."""
+    It is split by `slot_day`, the UTC day of the slot, so that a report opens only its period.
+    Slots without a time are filed under the calendar's last day.
+    """
     row_key = ("reply_id", "slot_position", "position")
 
     def flatten(documents: DataFrame) -> DataFrame:
         rows = flatten_forecast(documents, FORECAST_HISTORY_COLUMNS + row_key)
-        return _with_ingest_day(rows, "issued_at")
+        return rows.withColumn("slot_day", F.coalesce(utc_date(F.col("dt")), F.lit(date.max)))
 
-    return _append_history(locations, replies, path, FORECAST, flatten, row_key)
+    return _append_history(locations, replies, path, FORECAST, flatten, row_key, file_format)
 
 
 def _recorded(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[DataFrame, DataFrame]:

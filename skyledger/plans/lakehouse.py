@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from skyledger.runtime import work_folder
 from skyledger.sources import files
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.landing import line_document, line_origin
+from skyledger.sources.layer_tables import RawTable
 from skyledger.streaming.running import finish
 from skyledger.streaming.summaries import DailyMeans
 
@@ -28,12 +30,22 @@ class Lakehouse:
     """Each layer reads only what the one before has stored, and keeps its own progress.
 
     So layers can run together, on separate schedules or as streams, and end alike.
-    `file_format` is that of the raw and trusted tables.
+    `file_format` is that of the raw and trusted tables, and `add_columns` are further fields for
+    both to keep. `validate` puts the quality gate before the trusted layer.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: str = "parquet",
+        add_columns: Sequence[str] = (),
+        validate: bool = False,
+    ):
         self.spark = spark
         self.file_format = file_format
+        self.add_columns = add_columns
+        self.validate = validate
         self.landing_path, self.raw_path, self.trusted_path, refined_path = (
             f"{root.rstrip('/')}/{layer}" for layer in LAYERS
         )
@@ -67,8 +79,8 @@ class Lakehouse:
         return [query for layer in LAYERS[1:] for query in self._start(layer, every)]
 
     def raw(self) -> DataFrame:
-        """The raw table."""
-        return layers.read_raw(self.spark, self.raw_path, self.file_format)
+        """The raw table, with the time at which each row was loaded."""
+        return RawTable(self.spark, self.raw_path, self.file_format).read()
 
     def trusted(self, period: Period | None = None) -> DataFrame:
         """The trusted table, or one period of it."""
@@ -93,10 +105,11 @@ class Lakehouse:
     def _start(self, layer: str, every: str | None = None) -> list[StreamingQuery]:
         spark, stored_as = self.spark, self.file_format
         if layer == "raw":
-            return layers.start_raw_load(spark, self.landing_path, self.raw_path, every, stored_as)
+            paths = self.landing_path, self.raw_path
+            return layers.start_raw_load(spark, *paths, every, stored_as, self.add_columns)
         if layer == "trusted":
-            source = self.raw_path
-            return layers.start_trusted_load(spark, source, self.trusted_path, every, stored_as)
+            paths = self.raw_path, self.trusted_path
+            return layers.start_trusted_load(spark, *paths, every, stored_as, self.validate)
         trusted = layers.stream_trusted(spark, self.trusted_path, stored_as)
         rows = trusted.withColumnsRenamed({"city": "name", "main_weather": "main"})
         return [self._daily_means.follow(rows, every)]

@@ -8,6 +8,9 @@ interval; the `load_*` functions catch up once and return, for use under a sched
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.documents import evaluated_once, is_json_object, parse_strictly
 from skyledger.functions.times import Period, utc_date
 from skyledger.operators.flatten import flatten_current, to_trusted
+from skyledger.quality.readings import failed_rules
 from skyledger.runtime import work_folder
-from skyledger.schemas import CURRENT_LAYOUT, RAW, TRUSTED
+from skyledger.schemas import CURRENT_LAYOUT, RAW, RAW_COLUMNS, TRUSTED
 from skyledger.sources.datasets import dataset_path, stream_table
 from skyledger.sources.landing import stream_lines
+from skyledger.sources.layer_tables import AddedColumns, RawTable
 from skyledger.streaming.running import finish, resumable
 
 # The trusted table is partitioned by the UTC day of the measurement.
@@ -26,8 +31,8 @@ _STORED_TRUSTED = f"{TRUSTED}, date DATE"
 _UNREADABLE = "file STRING, line STRING, reason STRING"
 
 
-def _unreadable_path(raw_path: str) -> str:
-    return f"{raw_path.rstrip('/')}_rejects"
+def _rejects_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}_rejects"
 
 
 def start_raw_load(
@@ -36,17 +41,26 @@ def start_raw_load(
     raw_path: str,
     every: str | None = None,
     file_format: str = "parquet",
+    add_columns: Sequence[str] = (),
 ) -> list[StreamingQuery]:
-    """Start flattening landed documents into the raw table, and setting unreadable ones aside."""
-    line = F.col("line")
+    """Start flattening landed documents into the raw table, and setting unreadable ones aside.
+
+    `add_columns` names further fields of the documents, such as `gust`. The table keeps them from
+    then on, and so does the trusted table.
+    """
+    line, table = F.col("line"), RawTable(spark, raw_path, file_format)
     document = evaluated_once(parse_strictly(line, CURRENT_LAYOUT))
     lines = stream_lines(spark, landing_path).withColumn("document", document)
-    rows = flatten_current(lines.select("document.*"))
+    columns = list(dict.fromkeys([*RAW_COLUMNS, *table.added.names(), *add_columns]))
+    rows = flatten_current(lines.select("document.*"), columns)
+    table.added.record(RAW, rows)
+    loads = resumable(rows.select("*", table.current_load()), raw_path, every).partitionBy("load")
+
     reason = F.when(is_json_object(line), "mistyped").otherwise("malformed").alias("reason")
     unreadable = lines.where(F.col("document").isNull()).select("file", line, reason)
-    aside = _unreadable_path(raw_path)
+    aside = _rejects_path(raw_path)
     return [
-        resumable(rows, raw_path, every).start(raw_path, file_format),
+        loads.start(raw_path, file_format),
         resumable(unreadable, aside, every).start(aside, "parquet"),
     ]
 
@@ -57,40 +71,57 @@ def start_trusted_load(
     trusted_path: str,
     every: str | None = None,
     file_format: str = "parquet",
+    validate: bool = False,
 ) -> list[StreamingQuery]:
-    """Start copying raw rows into the trusted table, under its names and with readable times."""
-    raw = stream_table(spark, raw_path, RAW, file_format)
+    """Start copying raw rows into the trusted table, under its names and with readable times.
+
+    With `validate`, rows that break a rule of the quality gate are quarantined instead.
+    """
+    table = RawTable(spark, raw_path, file_format)
+    raw = stream_table(spark, raw_path, table.layout(), file_format).drop("load")
+    sound = raw.where(failed_rules() == "") if validate else raw
+    rows = to_trusted(sound, *map(F.col, table.added.names()), utc_date(F.col("dt")).alias("date"))
+    AddedColumns(spark, trusted_path).record(_STORED_TRUSTED, rows)
     # Late rows reach many days. Without rebalancing, every task would write a sliver of each.
-    rows = to_trusted(raw, utc_date(F.col("dt")).alias("date")).hint("rebalance", "date")
-    writer = resumable(rows, trusted_path, every).partitionBy("date")
-    return [writer.start(trusted_path, file_format)]
+    writer = resumable(rows.hint("rebalance", "date"), trusted_path, every).partitionBy("date")
+    queries = [writer.start(trusted_path, file_format)]
+    if validate:
+        faulty = raw.withColumn("failed_rules", failed_rules()).where(F.col("failed_rules") != "")
+        aside = _rejects_path(trusted_path)
+        queries.append(resumable(faulty, aside, every).start(aside, "parquet"))
+    return queries
 
 
-def load_raw(spark: SparkSession, landing_path: str, raw_path: str) -> None:
-    """Load the documents that have landed since the last run."""
-    finish(*start_raw_load(spark, landing_path, raw_path))
+def load_raw(spark: SparkSession, landing_path: str, raw_path: str, **options: Any) -> None:
+    """Load the documents that have landed since the last run; see `start_raw_load`."""
+    finish(*start_raw_load(spark, landing_path, raw_path, **options))
 
 
-def load_trusted(spark: SparkSession, raw_path: str, trusted_path: str) -> None:
-    """Load the rows that the raw table has gained since the last run."""
-    finish(*start_trusted_load(spark, raw_path, trusted_path))
+def load_trusted(spark: SparkSession, raw_path: str, trusted_path: str, **options: Any) -> None:
+    """Load the rows that the raw table has gained since the last run; see `start_trusted_load`."""
+    finish(*start_trusted_load(spark, raw_path, trusted_path, **options))
 
 
 def read_raw(spark: SparkSession, raw_path: str, file_format: str = "parquet") -> DataFrame:
-    """Scan the raw table."""
-    return spark.read.load(raw_path, file_format, RAW)
+    """Scan the columns that the raw table stores; `RawTable.read` adds when each row was loaded."""
+    return RawTable(spark, raw_path, file_format).loads().drop("load")
+
+
+def read_quarantined(spark: SparkSession, trusted_path: str) -> DataFrame:
+    """The raw rows that a validating trusted load kept out, with their `failed_rules`."""
+    return spark.read.schema(f"{RAW}, failed_rules STRING").parquet(_rejects_path(trusted_path))
 
 
 def read_unreadable(spark: SparkSession, raw_path: str) -> DataFrame:
     """The landed lines that the raw load set aside, as `file`, `line` and `reason`."""
-    return spark.read.schema(_UNREADABLE).parquet(_unreadable_path(raw_path))
+    return spark.read.schema(_UNREADABLE).parquet(_rejects_path(raw_path))
 
 
 def read_trusted(
     spark: SparkSession, path: str, period: Period | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Scan the trusted table, or only the partitions of a period."""
-    rows = spark.read.load(path, file_format, _STORED_TRUSTED)
+    rows = spark.read.load(path, file_format, AddedColumns(spark, path).after(_STORED_TRUSTED))
     if period:
         rows = rows.where((F.col("date") >= period.start) & (F.col("date") < period.end))
     return rows.drop("date")

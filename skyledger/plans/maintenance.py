@@ -9,6 +9,7 @@ from skyledger.operators.flatten import flatten_current
 from skyledger.runtime import work_folder
 from skyledger.schemas import RAW, RAW_COLUMNS
 from skyledger.sources.datasets import read_dataset
+from skyledger.sources.layer_tables import RawTable
 from skyledger.sources.snapshots import SnapshotTable
 from skyledger.sources.tables import append_evolving, read_evolving
 
@@ -28,14 +29,18 @@ def without_copies(raw: DataFrame) -> DataFrame:
     Counts from an earlier compaction are carried on.
     """
     copies = F.coalesce("copies", F.lit(1)) if "copies" in raw.columns else F.lit(1)
-    return raw.groupBy(*RAW_COLUMNS).agg(
+    return raw.groupBy(raw.drop("loaded_at", "copies").columns).agg(
         F.min("loaded_at").alias("loaded_at"), F.sum(copies).alias("copies")
     )
 
 
-def compact(table: SnapshotTable) -> SnapshotTable:
+def compact(table: SnapshotTable | RawTable) -> SnapshotTable | RawTable:
     """Rewrite a stored raw table without copies; a stop leaves the old or the new one whole."""
-    return table.replace(without_copies(table.read()))
+    if isinstance(table, SnapshotTable):
+        return table.replace(without_copies(table.read()))
+    through = table.loads().agg(F.max("load")).first()[0]
+    table.compacted.replace(without_copies(table.read(through)), {"through": through})
+    return table
 
 
 def export_json(raw: DataFrame, path: str) -> SnapshotTable:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import DATASETS
 from skyledger.sources import files
+from skyledger.sources.layer_tables import RawTable
 
 FILE_STREAM_OPTIONS = {
     # A backlog is worked off in batches of this much input, so that a stop repeats only one.
@@ -21,8 +22,19 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table under its declared schema."""
-    return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
+    """Scan an input table under its declared schema.
+
+    `raw_readings` may be a table that the raw load fills. Any other must have all the columns,
+    since jobs would take a missing one, such as `loaded_at`, for nulls and give wrong answers.
+    """
+    path = dataset_path(data_dir, name)
+    declared = spark.read.schema(DATASETS[name]).parquet(path)
+    if name == "raw_readings":
+        if (raw := RawTable(spark, path)).has_loads():
+            return raw.read().select(declared.drop("load").columns)
+        if missing := set(declared.columns) - set(spark.read.parquet(path).columns):
+            raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return declared
 
 
 def stream_table(

@@ -25,6 +25,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or a folder is at `path`."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` in absolute form, with its scheme."""
     system, located = _locate(spark, path)

@@ -48,10 +48,9 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
 class LandingFolder(DailyLog):
     """Landed replies, with each one's JSON object as the text column `payload`."""
 
-    file_format = "text"
-
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{_ORIGIN}, ingest_day STRING, payload STRING", "ingest_day")
+        schema = f"{_ORIGIN}, ingest_day STRING, payload STRING"
+        super().__init__(spark, path, schema, "ingest_day", "text")
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         origin = F.struct("reply_id", "location_id", "city", "fetched_at")

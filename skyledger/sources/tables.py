@@ -42,6 +42,8 @@ def append(
 
     Partitioned writes are rebalanced: a small day becomes one file and a large one is split.
     """
+    if files.exists(rows.sparkSession, f"{path}/_spark_metadata"):
+        raise ValueError(f"a stream fills {path}, and its readers would not see appended files")
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     # Hadoop publishes all task output found under the job's attempt number. A number of its own
@@ -78,13 +80,19 @@ def append_evolving(rows: DataFrame, path: str, file_format: str = "parquet") ->
 class DailyLog:
     """An append-only table with one folder per day, of which jobs open only the days they need."""
 
-    file_format = "parquet"
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day_column: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        day_column: str,
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.day_column = day_column
+        self.file_format = file_format
 
     def days(self) -> list[str]:
         """The stored days, as their folders spell them."""

@@ -2,7 +2,7 @@
 
 import json
 import time
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.times import Period
 from skyledger.plans import collection, layers
 from skyledger.plans.lakehouse import LAYERS, Lakehouse
+from skyledger.plans.maintenance import compact
+from skyledger.plans.revisions import refresh_changed_days
+from skyledger.quality.loads import load_audit
+from skyledger.schemas import RAW
 from skyledger.sources import files
 from skyledger.sources.datasets import read_dataset
+from skyledger.sources.layer_tables import RawTable
 from skyledger.sources.rejects import RejectTable
+from skyledger.sources.tables import append_evolving
 from skyledger.sql_checks import load_sql
 from tests.comparing import assert_matches_sql, open_tables, rows_of
 from tests.samples import START, document, places, reply, table
@@ -154,3 +160,62 @@ def test_an_absurd_time_in_one_document_stops_no_layer(spark, tmp_path):
     lakehouse = Lakehouse(spark, str(tmp_path)).run(*inputs(spark, *replies))
     assert lakehouse.trusted().count() == 3
     assert rows_of(lakehouse.refined(), "date", "row_count") == [(date(2023, 11, 1), 1)]
+
+
+def test_all_24_columns_reach_the_raw_and_the_trusted_table(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    content = {
+        **{"name": "Alfa", "id": 1, "cod": 200, "dt": START, "timezone": -3600, "visibility": 900},
+        "coord": {"lon": 1.5, "lat": 2.5},
+        "main": dict(temp=3.5, temp_max=4.5, temp_min=0.5, feels_like=6, humidity=7, pressure=8),
+        "clouds": {"all": 9},
+        "wind": {"deg": 10, "speed": 11.5},
+        "sys": {"id": 12, "country": "XA", "sunrise": START + 60, "sunset": START + 120},
+        "weather": [{"id": 500, "main": "Rain", "description": "light rain", "icon": "10d"}],
+    }
+    (tmp_path / "landing" / "1.json").write_text(json.dumps(content))
+    layers.load_raw(spark, f"{tmp_path}/landing", f"{tmp_path}/raw")
+    layers.load_trusted(spark, f"{tmp_path}/raw", f"{tmp_path}/trusted")
+
+    same = dict(id=1, cod=200, timezone=-3600, visibility=900, lon=1.5, lat=2.5, temp=3.5)
+    same |= dict(temp_max=4.5, temp_min=0.5, main_feels_like=6, humidity=7, pressure=8, clouds=9)
+    same |= dict(deg=10, speed=11.5, country="XA", weather_id=500, description="light rain")
+    raw = dict(name="Alfa", main="Rain", dt=START, sunrise=START + 60, sunset=START + 120)
+    trusted = dict(city="Alfa", main_weather="Rain", date_hour="2023-11-01 00:00:00")
+    trusted |= dict(sunrise="2023-11-01 00:01:00", sunset="2023-11-01 00:02:00")
+    same["icon"] = "10d"
+    assert layers.read_raw(spark, f"{tmp_path}/raw").first().asDict() == same | raw
+    assert layers.read_trusted(spark, f"{tmp_path}/trusted").first().asDict() == same | trusted
+
+
+def test_the_lakehouses_own_raw_table_gains_columns_and_is_kept_up(spark, tmp_path):
+    def windy(reply_id, dt, temp):
+        return reply(reply_id, document(dt=dt, temp=temp) | {"wind": {"gust": reply_id}})
+
+    def load(*replies, **options):
+        return Lakehouse(spark, str(tmp_path), **options).run(*inputs(spark, *replies))
+
+    load(windy(1, START, 10), windy(2, START, 10), windy(3, START + 86400, 30))
+    between = datetime.now(UTC)
+    lakehouse = load(windy(4, START, 10), windy(5, START + 60, 20), add_columns=["gust"])
+    (tmp_path / "raw_readings.parquet").symlink_to(tmp_path / "raw")
+
+    audit = load_audit(lakehouse.raw()).orderBy("loaded_at")
+    counts = audit.select("row_count", "new_readings", "repeated_readings")
+    assert counts.collect() == [(3, 2, 0), (2, 1, 1)]
+    summary = refresh_changed_days(spark, str(tmp_path), between)
+    assert rows_of(summary, "readings", "mean_temp", "refreshed") == [(1, 30, False), (2, 15, True)]
+    with pytest.raises(ValueError, match="a stream fills"):
+        append_evolving(lakehouse.raw(), lakehouse.raw_path)
+
+    compact(RawTable(spark, lakehouse.raw_path))
+    load(windy(6, START + 120, 40))
+    kept = [(10, None, 2), (30, None, 1), (10, 4, 1), (20, 5, 1), (40, 6, 1)]
+    assert set(rows_of(lakehouse.raw(), "temp", "gust", "copies")) == set(kept)
+    assert rows_of(lakehouse.trusted(), "gust") == [(None,)] * 3 + [(4,), (5,), (6,)]
+
+
+def test_a_raw_table_without_load_times_is_refused(spark, tmp_path):
+    table(spark, RAW, [{"id": 1}]).write.parquet(f"{tmp_path}/raw_readings.parquet")
+    with pytest.raises(ValueError, match="lacks the columns loaded_at"):
+        refresh_changed_days(spark, str(tmp_path))

@@ -2,16 +2,20 @@
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.catalog import QUERIES
+from skyledger.functions.times import Period
 from skyledger.operators.joins import look_up
 from skyledger.operators.replies import CURRENT, usable_documents
+from skyledger.plans.collection import append_forecast_history
 from skyledger.plans.layers import load_trusted
 from skyledger.sources.datasets import read_dataset
 from tests.comparing import plan_of, rows_of
+from tests.samples import START, places, reply, table
 
 
 @pytest.fixture
@@ -45,6 +49,26 @@ def test_both_ends_of_a_ranking_come_from_one_scan_without_a_join(plan, name):
     assert text.count("FileScan") == 1 and "Join" not in text
 
 
+@pytest.mark.parametrize("name", ["rain_frequency", "approx_most_polled_cities"])
+def test_a_table_of_cities_that_is_used_twice_is_scanned_once(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
+def test_a_report_opens_only_its_days_of_a_collected_history(spark, tmp_path):
+    times = (START, START + 5 * 86400, None)
+    slots = [{"dt": dt, "main": {"temp": 20}, "weather": [{}]} for dt in times]
+    replies = table(spark, "forecast_replies", [reply(1, {"city": {"name": "A"}, "list": slots})])
+    folder = tmp_path / "forecast_history.parquet"
+    append_forecast_history(table(spark, "locations", places(1)), replies, str(folder))
+    next(folder.glob("slot_day=2023-11-06/part-*")).write_text("made unreadable on purpose")
+
+    period = Period(date(2023, 11, 1), date(2023, 11, 6))
+    report = QUERIES["hottest_and_coldest_city"](spark, str(tmp_path), period)
+    assert rows_of(report) == [("A", 20.0, "A", 20.0)]
+
+
 def test_leaders_are_cut_down_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan("daily_leaderboard"))
 
