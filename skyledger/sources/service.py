@@ -8,7 +8,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -44,10 +44,10 @@ def request_text(endpoint: Column) -> Column:
     return F.concat_ws("&", F.concat(endpoint, F.lit("?q="), place), *settings)
 
 
-def location_requests(locations: DataFrame) -> DataFrame:
-    """The current-weather and the forecast request of every location."""
-    both = locations.withColumn("endpoint", F.explode(F.lit(list(ENDPOINTS))))
-    return both.select("location_id", "endpoint", request_text(F.col("endpoint")).alias("request"))
+def location_requests(locations: DataFrame, endpoints: Sequence[str] = ENDPOINTS) -> DataFrame:
+    """Every location's request to each endpoint; by default, for current weather and forecast."""
+    each = locations.withColumn("endpoint", F.explode(F.lit(list(endpoints))))
+    return each.select("location_id", "endpoint", request_text(F.col("endpoint")).alias("request"))
 
 
 @dataclass(frozen=True)
@@ -142,38 +142,49 @@ def _call_service(requests: DataFrame, transport: Transport, policy: FetchPolicy
     return requests.repartition(policy.connections, "request").mapInPandas(fetch, _ANSWERS)
 
 
-def fetch_replies(
-    locations: DataFrame,
-    endpoint: str,
-    transport: Transport,
-    folder: str,
-    policy: FetchPolicy = FetchPolicy(),
-) -> DataFrame:
-    """Ask the service about every location and return one reply each, failures included.
+def _stored_answers(spark: SparkSession, folder: str) -> DataFrame:
+    if not files.list_names(spark, folder):
+        return empty_table(spark, _ANSWERS)
+    return spark.read.schema(_ANSWERS).parquet(folder, recursiveFileLookup=True)
+
+
+def stored_replies(requests: DataFrame, folder: str) -> DataFrame:
+    """The replies to `location_requests` in the collections in or below `folder`, by `endpoint`."""
+    replies = look_up(requests, _stored_answers(requests.sparkSession, folder), ["request"])
+    reply_id = F.xxhash64("location_id", "request", "fetched_at").alias("reply_id")
+    return replies.select("endpoint", reply_id, "location_id", "fetched_at", "status", "body")
 
-    A request costs quota, so locations that spell the same request share one, and the answers are
-    stored in `folder` before anything reads them. Give each collection its own folder: a call on a
-    used one resumes it, asking only what is still unanswered. All requests are sent, wave by wave,
-    so a stop or a lost executor repeats at most part of one wave.
-    """
-    spark = locations.sparkSession
 
-    def answers() -> DataFrame:
-        if not files.list_names(spark, folder):
-            return empty_table(spark, _ANSWERS)
-        return spark.read.schema(_ANSWERS).parquet(folder)
+def fetch_requests(
+    requests: DataFrame, transport: Transport, folder: str, policy: FetchPolicy = FetchPolicy()
+) -> DataFrame:
+    """Send `location_requests` and return one reply each, failures included.
 
-    asking = locations.select("location_id", request_text(F.lit(endpoint)).alias("request"))
-    pending = asking.select("request").distinct().join(answers(), "request", "left_anti")
-    pending = materialize(pending)
+    All endpoints go through the same connections, and so share the one quota. Locations that spell
+    the same request share one, and the answers are stored in `folder` before anything reads them.
+    Give each collection its own folder: a call on a used one resumes it, asking only what is still
+    unanswered. Requests are sent in waves, so a stop or a lost executor repeats at most part of
+    one.
+    """
+    answered = _stored_answers(requests.sparkSession, folder)
+    pending = materialize(requests.select("request").distinct().join(answered, "request", "anti"))
     waves = math.ceil(pending.count() / policy.requests_per_wave)
     for wave in range(waves):
         due = pending.where(F.pmod(F.xxhash64("request"), F.lit(waves)) == wave)
         append(_call_service(due, transport, policy), folder)
+    return stored_replies(requests, folder)
 
-    replies = look_up(asking, answers(), ["request"])
-    reply_id = F.xxhash64("location_id", "request", "fetched_at").alias("reply_id")
-    return replies.select(reply_id, "location_id", "fetched_at", "status", "body")
+
+def fetch_replies(
+    locations: DataFrame,
+    endpoint: str,
+    transport: Transport,
+    folder: str,
+    policy: FetchPolicy = FetchPolicy(),
+) -> DataFrame:
+    """Ask one endpoint about every location, through `fetch_requests`."""
+    requests = location_requests(locations, [endpoint])
+    return fetch_requests(requests, transport, folder, policy).drop("endpoint")
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:

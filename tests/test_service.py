@@ -92,6 +92,17 @@ def test_a_connection_keeps_to_its_share_of_the_quota_with_retries_included(monk
     assert moments == [2, 4, 6, 36, 38, 40]
 
 
+def test_both_endpoints_share_one_quota(spark, tmp_path):
+    requests = service.location_requests(locations(spark, [f"city{n}" for n in range(40)]))
+    policy = FetchPolicy(requests_per_minute=1800, connections=2)
+
+    replies = service.fetch_requests(requests, lambda *_: (200, "{}"), str(tmp_path), policy)
+
+    moments = [moment.timestamp() for (moment,) in rows_of(replies, "fetched_at")]
+    assert rows_of(replies.groupBy("endpoint").count()) == [("forecast", 40), ("weather", 40)]
+    assert max(sum(0 <= other - start < 1 for other in moments) for start in moments) <= 30 + 2
+
+
 def test_http_transport_adds_the_key_and_keeps_it_out_of_replies(monkeypatch):
     asked = []
 
