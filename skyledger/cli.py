@@ -7,29 +7,34 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalog import QUERIES, TOPICS
 from skyledger.functions.times import Period
+from skyledger.operators.replies import CURRENT, FORECAST, Feed
 from skyledger.plans import collection, layers
+from skyledger.plans.due import due_locations
 from skyledger.plans.lakehouse import LAYERS, Lakehouse
+from skyledger.plans.maintenance import compact
 from skyledger.plans.refined import refine
+from skyledger.reports.latest import conditions_now, forecast_ahead
 from skyledger.runtime import build_session
 from skyledger.schemas import LOCATIONS, REPLIES
 from skyledger.sources import service
+from skyledger.sources.layer_tables import RawTable
 from skyledger.sources.snapshots import SnapshotTable
 
 ACCESS_KEY_VARIABLE = "SKYLEDGER_ACCESS_KEY"
 
-# Each collection: the endpoint that it asks, and the job that stores the replies.
-_COLLECTIONS = {
-    "landing": (service.CURRENT_ENDPOINT, collection.land_replies),
-    "daily-history": (service.CURRENT_ENDPOINT, collection.append_daily_history),
-    "forecast-history": (service.FORECAST_ENDPOINT, collection.append_forecast_history),
+_ENDPOINTS = {CURRENT: service.CURRENT_ENDPOINT, FORECAST: service.FORECAST_ENDPOINT}
+
+# Each history: the feed that it collects, and the job that stores the replies.
+_HISTORIES = {
+    "daily-history": (CURRENT, collection.append_daily_history),
+    "forecast-history": (FORECAST, collection.append_forecast_history),
 }
-_LOADS = {"raw": layers.load_raw, "trusted": layers.load_trusted}
 _QUERY_OPTIONS = ("period", "as_of", "days", "cutoff", "path")
 
 
@@ -46,7 +51,7 @@ def _period(text: str) -> Period:
     return Period(date.fromisoformat(start), date.fromisoformat(end))
 
 
-def _locations_and_replies(args: argparse.Namespace, endpoint: str) -> tuple[DataFrame, DataFrame]:
+def _locations_and_replies(args: argparse.Namespace, feed: Feed) -> tuple[DataFrame, DataFrame]:
     if not (args.locations and args.replies):
         raise UsageError("collecting needs --locations and --replies")
     if args.service and ACCESS_KEY_VARIABLE not in os.environ:
@@ -57,36 +62,76 @@ def _locations_and_replies(args: argparse.Namespace, endpoint: str) -> tuple[Dat
         locations = reader.csv(args.locations, header=True, enforceSchema=False, mode="FAILFAST")
     else:
         locations = reader.parquet(args.locations)
+    endpoint, asked = _ENDPOINTS[feed], locations
+    requests = service.location_requests(locations, [endpoint])
+
+    def replies_in(folder: str) -> DataFrame:
+        if args.service:
+            return service.stored_replies(requests, folder).drop("endpoint")
+        return spark.read.schema(REPLIES).parquet(folder)
+
+    if args.due_after:
+        now = args.as_of or datetime.now(UTC)
+        asked = due_locations(locations, replies_in(args.due_after), feed, now)
     if not args.service:
-        return locations, spark.read.schema(REPLIES).parquet(args.replies)
+        return asked, replies_in(args.replies)
     transport = service.HttpTransport(args.service, os.environ[ACCESS_KEY_VARIABLE])
     policy = service.FetchPolicy(args.quota, args.connections)
-    return locations, service.fetch_replies(locations, endpoint, transport, args.replies, policy)
+    service.fetch_replies(asked, endpoint, transport, args.replies, policy)
+    # A resumed collection also has replies for locations that are no longer due because of them.
+    return locations, replies_in(args.replies)
 
 
 def _collect(args: argparse.Namespace) -> None:
     """Store the service's replies for a list of locations."""
-    endpoint, store = _COLLECTIONS[args.collection]
-    store(*_locations_and_replies(args, endpoint), args.target)
+    if args.collection == "landing":
+        collection.land_replies(*_locations_and_replies(args, CURRENT), args.target)
+    else:
+        feed, store = _HISTORIES[args.collection]
+        store(*_locations_and_replies(args, feed), args.target, args.format)
+
+
+def _report(args: argparse.Namespace) -> None:
+    """Store the locations' current conditions or upcoming forecast as a SQL table, and show it."""
+    if args.name == "current_conditions":
+        rows = conditions_now(*_locations_and_replies(args, CURRENT))
+    else:
+        inputs = _locations_and_replies(args, FORECAST)
+        rows = forecast_ahead(*inputs, args.as_of or datetime.now(UTC), args.days)
+    table = SnapshotTable(_session(), args.target, file_format=args.format)
+    table.replace(rows).register(args.name).show(truncate=40)
 
 
 def _load(args: argparse.Namespace) -> None:
     """Bring a raw or a trusted table up to date from the layer before it, wherever that lies."""
-    _LOADS[args.layer](_session(), args.source, args.target)
+    if args.validate if args.layer == "raw" else args.add_columns:
+        raise UsageError("--add-columns is for the raw load, and --validate for the trusted one")
+    places = _session(), args.source, args.target
+    if args.layer == "raw":
+        layers.load_raw(*places, file_format=args.format, add_columns=args.add_columns)
+    else:
+        layers.load_trusted(*places, file_format=args.format, validate=args.validate)
+
+
+def _lakehouse(args: argparse.Namespace) -> Lakehouse:
+    return Lakehouse(_session(), args.root, args.format, args.add_columns, args.validate)
 
 
 def _layers(args: argparse.Namespace) -> None:
     """Bring the landing, raw, trusted and refined layers under a root folder up to date."""
-    lands = args.layer in (None, "landing")
-    inputs = _locations_and_replies(args, service.CURRENT_ENDPOINT) if lands else ()
-    Lakehouse(_session(), args.root).run(*inputs, layer=args.layer)
+    inputs = _locations_and_replies(args, CURRENT) if args.layer in (None, "landing") else ()
+    _lakehouse(args).run(*inputs, layer=args.layer)
 
 
 def _follow(args: argparse.Namespace) -> None:
     """Keep streaming whatever lands into the raw, trusted and refined layers."""
-    spark = _session()
-    Lakehouse(spark, args.root).follow(args.every)
-    spark.streams.awaitAnyTermination()
+    _lakehouse(args).follow(args.every)
+    _session().streams.awaitAnyTermination()
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Store the rows that a raw table has gained once each, with their number of copies."""
+    compact(RawTable(_session(), args.table, args.format))
 
 
 def _refine(args: argparse.Namespace) -> None:
@@ -130,24 +175,40 @@ def _add_reply_source(command: argparse.ArgumentParser) -> None:
     add("--service", help=f"base URL of the live service; the key is in {ACCESS_KEY_VARIABLE}")
     add("--quota", type=float, default=policy.requests_per_minute, help="requests per minute")
     add("--connections", type=int, default=policy.connections, help="tasks that send requests")
+    add("--due-after", help="earlier replies or collections; take only the locations now due")
+    add("--as-of", type=datetime.fromisoformat, help="the moment taken as now; UTC if without zone")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for run in (_collect, _load, _layers, _follow, _refine, _query, _superseded, _list):
+    with_format = (_collect, _report, _load, _layers, _follow, _compact, _refine)
+    for run in (*with_format, _query, _superseded, _list):
         commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         commands[run].set_defaults(run=run)
+    for run in with_format:
+        add = commands[run].add_argument
+        add("--format", default="parquet", help="the tables' format, if the cluster has others")
+    for run in (_load, _layers, _follow):
+        add = commands[run].add_argument
+        add("--add-columns", nargs="+", default=(), help="more fields to keep, such as gust")
+        add("--validate", action="store_true", help="keep faulty rows out of the trusted table")
     period_help = "START..END in UTC days, such as 2023-10-31..2023-11-30"
 
     add = commands[_collect].add_argument
-    add("collection", choices=_COLLECTIONS)
+    add("collection", choices=["landing", *_HISTORIES])
     add("--target", required=True, help="landing folder or history table")
     _add_reply_source(commands[_collect])
 
+    add = commands[_report].add_argument
+    add("name", choices=["current_conditions", "upcoming_forecast"])
+    add("--target", required=True, help="folder of the table")
+    add("--days", type=int, default=7, help="how far the upcoming forecast reaches")
+    _add_reply_source(commands[_report])
+
     add = commands[_load].add_argument
-    add("layer", choices=_LOADS)
+    add("layer", choices=["raw", "trusted"])
     add("--source", required=True, help="landing folder or raw table")
     add("--target", required=True)
 
@@ -162,7 +223,6 @@ def _parser() -> argparse.ArgumentParser:
 
     add = commands[_refine].add_argument
     add("--history", required=True, help="forecast history table")
-    add("--format", default="parquet", help="its format, if the cluster reads others")
     add("--period", type=_period, required=True, help=period_help)
     add("--target", required=True, help="refined folder")
 
@@ -177,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", help="new folder for the whole result, as Parquet")
     add("--show", type=int, default=20, help="rows to print when there is no --output")
 
+    commands[_compact].add_argument("--table", required=True, help="raw table")
     commands[_superseded].add_argument("--table", required=True)
     return parser
 

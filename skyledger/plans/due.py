@@ -43,4 +43,4 @@ def locations_due(
         feed: due_locations(locations, read_dataset(spark, data_dir, feed.dataset), feed, as_of)
         for feed in REFRESH_AFTER
     }
-    return stack_feeds(due).select("feed", "location_id", "city", "last_served_at")
+    return stack_feeds(due).select("feed", *locations.columns, "last_served_at")

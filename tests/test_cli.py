@@ -1,12 +1,16 @@
 """The command line, run in this process against small tables."""
 
+import json
 from pathlib import Path
+from time import time
 
 import pytest
 
 from skyledger.catalog import QUERIES
 from skyledger.cli import ACCESS_KEY_VARIABLE, main
 from skyledger.plans.lakehouse import Lakehouse
+from skyledger.plans.layers import read_quarantined
+from skyledger.sources import service
 from skyledger.sources.snapshots import SnapshotTable
 from tests.comparing import rows_of
 from tests.samples import START, document, reply, write_tables
@@ -50,6 +54,54 @@ def test_a_collected_forecast_history_feeds_the_reports(spark, tmp_path, locatio
     assert rows_of(spark.read.parquet(f"{tmp_path}/outlook"), "city_id", "rain_mm") == [(1, 2.5)]
 
 
+def test_the_format_the_gate_and_added_columns_reach_the_tables(spark, tmp_path, locations):
+    gusty = document() | {"wind": {"gust": 9.5}}
+    write_tables(tmp_path, current_replies=[reply(1, gusty), reply(2, document(2, temp=-999))])
+    source = f"--locations {locations} --replies {tmp_path}/current_replies.parquet --format orc"
+    run(f"layers --root {tmp_path}/lake {source} --validate --add-columns gust")
+    run(f"collect daily-history {source} --target {tmp_path}/daily")
+    run(f"compact --table {tmp_path}/lake/raw --format orc")
+    run(f"load trusted --source {tmp_path}/lake/raw --target {tmp_path}/all --format orc")
+
+    assert rows_of(spark.read.orc(f"{tmp_path}/lake/trusted"), "id", "gust") == [(1, 9.5)]
+    quarantined = read_quarantined(spark, f"{tmp_path}/lake/trusted")
+    assert rows_of(quarantined, "id", "failed_rules") == [(2, "temp_range")]
+    assert [spark.read.orc(f"{tmp_path}/{name}").count() for name in ("daily", "all")] == [2, 2]
+    assert rows_of(Lakehouse(spark, f"{tmp_path}/lake", "orc").raw(), "copies") == [(1,), (1,)]
+
+
+@pytest.fixture
+def live(monkeypatch, locations):
+    """Options for a service whose address, key and answers are made up; nothing is sent."""
+    now = document()
+    bodies = {"weather": now, "forecast": {"city": now, "list": [now | {"dt": int(time()) + 9000}]}}
+
+    def answer(request, timeout):
+        return 200, json.dumps(bodies[request.partition("?")[0]])
+
+    monkeypatch.setenv(ACCESS_KEY_VARIABLE, "made-up")
+    monkeypatch.setattr(service, "HttpTransport", lambda *_: answer)
+    return f"--locations {locations} --service https://weather.invalid --connections 1"
+
+
+def test_the_two_live_reports_come_straight_from_the_service(spark, tmp_path, live):
+    for name in ("current_conditions", "upcoming_forecast"):
+        run(f"report {name} {live} --replies {tmp_path}/fetched --target {tmp_path}/{name}")
+        assert rows_of(spark.table(name), "name", "temp", "main") == [("City 1", 20.5, "Rain")]
+
+
+def test_only_due_locations_are_asked_for(spark, tmp_path, locations, live):
+    def collect(day):
+        folders = f"--replies {tmp_path}/fetched/{day} --due-after {tmp_path}/fetched"
+        run(f"collect daily-history {live} {folders} --target {tmp_path}/daily")
+        return rows_of(spark.read.parquet(f"{tmp_path}/fetched/{day}"), "request")
+
+    assert collect("first") == [("weather?q=alfa,XA&units=metric&lang=pt",)]
+    locations.write_text(locations.read_text() + "2,beta,SP,XB,metric,en\n")
+    assert collect("second") == [("weather?q=beta,SP,XB&units=metric&lang=en",)]
+    assert spark.read.parquet(f"{tmp_path}/daily").count() == 2
+
+
 def test_only_unused_folders_are_offered_for_removal(spark, tmp_path, capsys):
     with pytest.raises(FileNotFoundError):
         run(f"superseded --table {tmp_path}")
