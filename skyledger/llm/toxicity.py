@@ -20,7 +20,7 @@ from skyledger.llm.arrays import owners, text_function, text_slices, to_lists
 from skyledger.llm.clause_grammar import CLASSES, ClauseMatcher, abuse_grammar
 from skyledger.llm.corpus import label_sample
 from skyledger.llm.words import Words, split_words
-from skyledger.runtime import materialize
+from skyledger.llm.workspace import scratch_tables
 
 # The English words and the marks of each class of the grammar.
 SEED_LEXICON = {
@@ -160,15 +160,24 @@ def _covering_terms(
 
 
 def _fit_weights(
-    counts: np.ndarray, labels: np.ndarray, prior: np.ndarray, prior_clauses: float = 4.0
-) -> np.ndarray:
-    """Expectation-maximisation for a noisy OR, with the `prior` worth a few clauses a pattern."""
-    weights, seen, toxic = prior, counts.sum(axis=0), counts[labels == 1]
+    model: ToxicityModel, examples: DataFrame, max_examples: int, prior_clauses: float = 4.0
+) -> dict[str, float]:
+    """Expectation-maximisation for a noisy OR, with the grammar's weights worth a few clauses."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        counts = model.clause_counts(texts)
+        return to_lists(counts.ravel(), np.arange(len(texts) + 1) * counts.shape[1])
+
+    counted = examples.withColumn("counts", text_function(count, "ARRAY<BIGINT>")("text"))
+    matched = counted.drop("text").where(F.array_max("counts") > 0).limit(max_examples).toArrow()
+    weights = prior = model.matcher.weights
+    counts = pc.list_flatten(matched["counts"]).to_numpy().reshape(-1, len(prior))
+    seen, toxic = counts.sum(axis=0), counts[matched["label"].to_numpy() == 1]
     for _ in range(100):
         chance = 1 - (1 - _LEAK) * np.exp(toxic @ np.log1p(-weights))
         blamed = weights * (toxic / chance[:, None]).sum(axis=0)
         weights = (blamed + prior_clauses * prior) / (seen + prior_clauses)
-    return weights
+    return dict(zip(model.matcher.patterns, weights.round(9).tolist()))
 
 
 def fit_toxicity(
@@ -185,19 +194,11 @@ def fit_toxicity(
     """
     sample = F.broadcast(label_sample(labels, "toxic", max_examples))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id").dropna()
-    examples = materialize(labelled.select("text", "label").distinct())
-    candidates = _candidate_terms(examples, min_texts, max_terms)
-    model = ToxicityModel(_covering_terms(examples.where("label = 1"), candidates, min_texts))
-
-    def count(texts: pa.Array) -> pa.Array:
-        counts = model.clause_counts(texts)
-        return to_lists(counts.ravel(), np.arange(len(texts) + 1) * counts.shape[1])
-
-    counted = examples.withColumn("counts", text_function(count, "ARRAY<BIGINT>")("text"))
-    matched = counted.drop("text").where(F.array_max("counts") > 0).limit(max_examples).toArrow()
-    counts = pc.list_flatten(matched["counts"]).to_numpy().reshape(-1, len(model.matcher.patterns))
-    weights = _fit_weights(counts, matched["label"].to_numpy(), model.matcher.weights)
-    return replace(model, weights=dict(zip(model.matcher.patterns, weights.round(9).tolist())))
+    with scratch_tables(docs.sparkSession, "toxicity") as store:
+        examples = store(labelled.select("text", "label").distinct())
+        candidates = _candidate_terms(examples, min_texts, max_terms)
+        model = ToxicityModel(_covering_terms(examples.where("label = 1"), candidates, min_texts))
+        return replace(model, weights=_fit_weights(model, examples, max_examples))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
