@@ -218,6 +218,8 @@ def register(spark: SparkSession) -> None:
     """Make the `warc` format known to a session, and let Spark push filters to it."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks a Python source up in the calling thread's session, which a new thread lacks.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
 
 
 def read_warc(

@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import datasource as api
@@ -111,8 +112,9 @@ def test_pages_come_back_whole_with_large_copies_stored_once(spark, tmp_path):
     assert content.count(large.encode()) == 2 and b"\r\nX: y" not in content
 
 
-def test_no_pages(spark, tmp_path):
-    archive_pages(pages(spark, []), str(tmp_path / "none"))
+def test_no_pages_written_from_another_thread(spark, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(archive_pages, pages(spark, []), str(tmp_path / "none")).result()
     assert restore_pages(spark, str(tmp_path / "none")).collect() == []
 
 
