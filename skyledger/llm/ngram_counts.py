@@ -31,7 +31,10 @@ _BLOCK = (
     "role INT, tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths BINARY, words BINARY, codes BINARY"
 )
 _REQUEST = "block BIGINT, role INT, bucket BIGINT, grams BINARY, counts BINARY"
-_ANSWER = "block BIGINT, bucket BIGINT, deleted BOOLEAN, types BIGINT, counts BINARY"
+_ANSWER = "block BIGINT, bucket BIGINT, deleted BOOLEAN, types BIGINT, counts BINARY, large BINARY"
+
+# An answer spends one byte on a count. From this value on, the count follows in full in `large`.
+_LARGE = 255
 
 
 def _encode(role: int, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -102,13 +105,16 @@ def _answer(requests: pa.Table) -> pa.Table:
 
     def totals(counted: np.ndarray, deleted: bool) -> pa.Table:
         sums = np.bincount(numbers, counts * np.repeat(counted, np.diff(bounds))).astype(np.int64)
+        asked = sums[numbers]
+        large = np.flatnonzero(asked >= _LARGE)
         return pa.table(
             {
                 "block": requests["block"],
                 "bucket": requests["bucket"],
                 "deleted": np.full(len(roles), deleted),
                 "types": np.full(len(roles), np.count_nonzero(sums)),
-                "counts": to_binary(sums[numbers], bounds),
+                "counts": to_binary(np.minimum(asked, _LARGE).astype(np.uint8), bounds),
+                "large": to_binary(asked[large], np.searchsorted(large, bounds)),
             }
         )
 
@@ -131,4 +137,6 @@ def counts_by_token(block: pa.Table, answers: pa.Table, order: int) -> np.ndarra
     """The count of the n-gram that ends at each token of a block, from the block's answers."""
     own = answers.filter(pc.equal(answers["order"], order)).sort_by("bucket")
     _, numbers = np.unique(_grams(block, order), return_inverse=True)
-    return from_binary(own["counts"], np.int64)[0][numbers]
+    counts = from_binary(own["counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = from_binary(own["large"], np.int64)[0]
+    return counts[numbers]
