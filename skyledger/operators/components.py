@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import look_up
-from skyledger.runtime import materialize
+from skyledger.runtime import materialize, temporary_tables
 
 
 def _representatives(edges: DataFrame, step: int) -> DataFrame:
@@ -30,23 +30,27 @@ def _representatives(edges: DataFrame, step: int) -> DataFrame:
     return choices.groupBy("node").agg(F.min_by("choice", "rank").alias("parent"))
 
 
+def _contracted(edges: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The distinct edges between the representatives of the ends of `edges`."""
+    for end in ("left", "right"):
+        edges = look_up(edges, chosen.toDF(end, f"new_{end}"), [end])
+    ends = ("new_left", "new_right")
+    ordered = edges.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
+    return ordered.where(F.col("left") != F.col("right")).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of `edges`, two bigint columns, with a node of its `component`."""
-    proper = F.col("left") != F.col("right")
-    edges = materialize(edges.toDF("left", "right").where(proper))
-    steps: list[DataFrame] = []
-    while not edges.isEmpty():
-        chosen = materialize(_representatives(edges, len(steps)))
-        steps.append(chosen)
-        for end in ("left", "right"):
-            edges = look_up(edges, chosen.toDF(end, f"new_{end}"), [end])
-        ends = ("new_left", "new_right")
-        ordered = (F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
-        edges = materialize(edges.select(*ordered).where(proper).distinct())
-
-    labels = (steps.pop() if steps else edges).toDF("node", "component")
-    for chosen in reversed(steps):
-        merged = look_up(chosen, labels.toDF("parent", "component"), ["parent"], "left")
-        component = F.coalesce("component", "parent").alias("component")
-        labels = materialize(merged.select("node", component))
-    return labels
+    with temporary_tables(edges.sparkSession, "components") as store:
+        edges = store(edges.toDF("left", "right").where(F.col("left") != F.col("right")))
+        steps: list[DataFrame] = []
+        while not edges.isEmpty():
+            steps.append(store(_representatives(edges, len(steps))))
+            edges = store(_contracted(edges, steps[-1]))
+
+        labels = (steps.pop() if steps else edges).toDF("node", "component")
+        for chosen in reversed(steps):
+            merged = look_up(chosen, labels.toDF("parent", "component"), ["parent"], "left")
+            component = F.coalesce("component", "parent").alias("component")
+            labels = store(merged.select("node", component))
+        return materialize(labels)

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+Store = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results never depend on these settings; they only make the jobs faster or tidier.
@@ -71,6 +74,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a function that writes a frame to a new folder of the shared one and reads it back.
+
+    Such a table has its true size for the optimizer, whereas a checkpoint keeps the estimate of its
+    plan, which repeated self-joins blow up. The new folder is removed on leaving, so `materialize`
+    the result before.
+    """
+    folder, numbers = work_folder(spark, purpose), count()
+
+    def store(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        frame.write.parquet(path, compression="zstd")
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached while several writes read it; lost blocks are simply recomputed."""

@@ -165,6 +165,11 @@ def test_components_of_chains_stars_and_sparse_graphs(spark):
     assert groups_of(found) == linked_groups({node for edge in edges for node in edge}, edges)
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(50_000).select("id", F.col("id") + 1)
+    assert rows_of(connected_components(chain).groupBy("component").count(), "count") == [(50_001,)]
+
+
 def as_vectors(spark, vectors):
     rows = [{"id": at, "vector": list(vector)} for at, vector in enumerate(vectors)]
     return table(spark, "id BIGINT, vector ARRAY<DOUBLE>", rows)
