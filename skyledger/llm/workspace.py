@@ -4,45 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.runtime import work_folder
+from skyledger.runtime import Store, temporary_tables
 
 S = TypeVar("S")
 T = TypeVar("T")
 
-Store = Callable[[DataFrame], DataFrame]
-
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """Give a function that writes a frame to a new folder of the shared one and reads it back.
+    """`temporary_tables` that drop the shuffle files behind a table as soon as it is written.
 
-    Such a table outlives the loss of any executor, so the shuffle files behind it are dropped as
-    soon as it is written. The new folder is removed on leaving: materialize the result before.
+    The table outlives the loss of any executor, so those files would only fill the disks.
     """
-    folder, numbers = work_folder(spark, purpose), count()
-
-    def store(frame: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        before = spark.conf.get(_DROP_SHUFFLE_FILES)
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-        try:
-            frame.write.parquet(path, compression="zstd")
-        finally:
-            spark.conf.set(_DROP_SHUFFLE_FILES, before)
-        return spark.read.schema(frame.schema).parquet(path)
-
-    try:
+    with temporary_tables(spark, purpose) as write:
+
+        def store(frame: DataFrame) -> DataFrame:
+            if spark.conf.get(_DROP_SHUFFLE_FILES) == "true":
+                return write(frame)
+            spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+            try:
+                return write(frame)
+            finally:
+                spark.conf.set(_DROP_SHUFFLE_FILES, "false")
+
         yield store
-    finally:
-        own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
 def per_worker(spark: SparkSession, build: Callable[[S], T], source: S) -> Callable[[], T]:
