@@ -15,7 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounds_of, text_function
 from skyledger.llm.bpe_transducer import START, CountingTransducer, check_supported
