@@ -12,6 +12,12 @@ REPORT_MOMENT = datetime(2023, 11, 30, tzinfo=timezone.utc)
 # "Now" for the upcoming forecast.
 FORECAST_MOMENT = datetime(2023, 12, 7, tzinfo=timezone.utc)
 
+# "Now" for the answers that come straight from the recorded service.
+SERVICE_MOMENT = datetime(2023, 12, 5, tzinfo=timezone.utc)
+
+# The day whose loads are withdrawn.
+FAULTY_LOAD_DAY = date(2023, 11, 18)
+
 # "Now" for deciding which locations are due.
 COLLECTION_MOMENT = datetime(2023, 12, 9, tzinfo=timezone.utc)
 

@@ -11,12 +11,14 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from typing import NamedTuple, Protocol
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import look_up
+from skyledger.operators.replies import CURRENT, FORECAST, stack_feeds
 from skyledger.runtime import materialize
 from skyledger.sources import files
 from skyledger.sources.datasets import read_dataset
@@ -25,12 +27,15 @@ from skyledger.sources.tables import append, empty_table
 CURRENT_ENDPOINT = "weather"
 FORECAST_ENDPOINT = "forecast"
 ENDPOINTS = (CURRENT_ENDPOINT, FORECAST_ENDPOINT)
+FEED_ENDPOINTS = {CURRENT: CURRENT_ENDPOINT, FORECAST: FORECAST_ENDPOINT}
 
 # Takes a request and a timeout in seconds. Returns status and body, or raises OSError.
 Transport = Callable[[str, float], tuple[int, str]]
-Reply = tuple[datetime, int | None, str | None]
+# Gives a task the transport for some of its requests.
+Connect = Callable[[pd.DataFrame], Transport]
 
 _ANSWERS = "request STRING, fetched_at TIMESTAMP, status INT, body STRING"
+_ATTEMPTS = f"feed STRING, location_id BIGINT, {_ANSWERS}, attempt INT, is_last BOOLEAN"
 _REPLIES_PER_ARROW_BATCH = 256
 
 
@@ -81,6 +86,23 @@ class HttpTransport:
             return response.status, response.read()
 
 
+class Service(Protocol):
+    """Whatever answers requests: the live service, or a recording of it."""
+
+    def route(self, requests: DataFrame, attempts: int) -> tuple[DataFrame, Connect]:
+        """The requests with all that is needed to send each that often, and how a task connects."""
+
+
+@dataclass(frozen=True)
+class LiveService:
+    """The service behind a transport, such as `HttpTransport`."""
+
+    transport: Transport
+
+    def route(self, requests: DataFrame, attempts: int) -> tuple[DataFrame, Connect]:
+        return requests, lambda _: self.transport
+
+
 @dataclass(frozen=True)
 class FetchPolicy:
     """How hard the service may be asked. Each connection is a task with an equal share of quota."""
@@ -94,6 +116,14 @@ class FetchPolicy:
     requests_per_wave: int = 100_000
 
 
+class Reply(NamedTuple):
+    """What one attempt brought; status and body are null after a timeout."""
+
+    fetched_at: datetime
+    status: int | None
+    body: str | None
+
+
 class PacedClient:
     """One connection's view of the service: evenly spaced requests, retried if that may help."""
 
@@ -103,16 +133,16 @@ class PacedClient:
         self.interval = 60 * policy.connections / policy.requests_per_minute
         self.next_turn = time.monotonic() + self.interval
 
-    def fetch_all(self, requests: list[str]) -> list[Reply]:
-        """The last reply to each request; status and body are null after a timeout."""
-        replies = [self._attempt(request) for request in requests]
+    def fetch_all(self, requests: list[str]) -> list[list[Reply]]:
+        """For each request, the replies to its attempts in order."""
+        replies = [[self._attempt(request)] for request in requests]
         for _ in range(self.policy.retries):
-            again = [at for at, (_, status, _) in enumerate(replies) if self._may_pass(status)]
+            again = [at for at, tried in enumerate(replies) if self._may_pass(tried[-1].status)]
             if not again:
                 break
             time.sleep(self.policy.retry_delay_seconds)
             for at in again:
-                replies[at] = self._attempt(requests[at])
+                replies[at].append(self._attempt(requests[at]))
         return replies
 
     @staticmethod
@@ -126,26 +156,41 @@ class PacedClient:
             status, body = self.transport(request, self.policy.timeout_seconds)
         except OSError:
             status, body = None, None
-        return datetime.now(timezone.utc), status, body
+        return Reply(datetime.now(timezone.utc), status, body)
 
 
-def _call_service(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
+def _call_service(requests: DataFrame, connect: Connect, policy: FetchPolicy) -> DataFrame:
+    """Send the requests, each with its `feed` and `location_id`, and give one row per attempt."""
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = PacedClient(transport, policy)
+        names = ["feed", "location_id", "request"]
         for batch in batches:
             for start in range(0, len(batch), _REPLIES_PER_ARROW_BATCH):
-                asked = batch["request"].iloc[start : start + _REPLIES_PER_ARROW_BATCH].tolist()
-                columns = ["fetched_at", "status", "body"]
-                replies = pd.DataFrame(client.fetch_all(asked), columns=columns)
-                yield replies.astype({"status": "Int32"}).assign(request=asked)
-
-    return requests.repartition(policy.connections, "request").mapInPandas(fetch, _ANSWERS)
+                asked = batch.iloc[start : start + _REPLIES_PER_ARROW_BATCH]
+                replies = PacedClient(connect(asked), policy).fetch_all(asked["request"].tolist())
+                rows = (
+                    (*request, *reply, attempt, attempt == len(tried))
+                    for request, tried in zip(asked[names].itertuples(index=False), replies)
+                    for attempt, reply in enumerate(tried, 1)
+                )
+                columns = [*names, *Reply._fields, "attempt", "is_last"]
+                yield pd.DataFrame(rows, columns=columns).astype({"status": "Int32"})
+
+    spread = requests.repartition(policy.connections, "request", "location_id")
+    return spread.mapInPandas(fetch, _ATTEMPTS)
+
+
+def _in_waves(requests: DataFrame, policy: FetchPolicy) -> Iterator[DataFrame]:
+    pending = materialize(requests)
+    waves = math.ceil(pending.count() / policy.requests_per_wave)
+    for wave in range(waves):
+        yield pending.where(F.pmod(F.xxhash64("request", "location_id"), F.lit(waves)) == wave)
 
 
-def _stored_answers(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_answers(spark: SparkSession, folder: str, schema: str = _ANSWERS) -> DataFrame:
     if not files.list_names(spark, folder):
-        return empty_table(spark, _ANSWERS)
-    return spark.read.schema(_ANSWERS).parquet(folder, recursiveFileLookup=True)
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def stored_replies(requests: DataFrame, folder: str) -> DataFrame:
@@ -167,14 +212,31 @@ def fetch_requests(
     one.
     """
     answered = _stored_answers(requests.sparkSession, folder)
-    pending = materialize(requests.select("request").distinct().join(answered, "request", "anti"))
-    waves = math.ceil(pending.count() / policy.requests_per_wave)
-    for wave in range(waves):
-        due = pending.where(F.pmod(F.xxhash64("request"), F.lit(waves)) == wave)
-        append(_call_service(due, transport, policy), folder)
+    pending = requests.select("request").distinct().join(answered, "request", "anti")
+    shared = {"feed": F.lit(None).cast("string"), "location_id": F.lit(None).cast("bigint")}
+    for due in _in_waves(pending.withColumns(shared), policy):
+        last = _call_service(due, lambda _: transport, policy).where("is_last")
+        append(last.select(answered.columns), folder)
     return stored_replies(requests, folder)
 
 
+def fetch_attempts(
+    locations: DataFrame, service: Service, folder: str, policy: FetchPolicy = FetchPolicy()
+) -> DataFrame:
+    """Ask both feeds once per location, and return every `attempt`; the final one `is_last`.
+
+    Quota, waves and resuming are those of `fetch_requests`, but no two locations share a request.
+    """
+    spark, key = locations.sparkSession, ["feed", "location_id"]
+    requests = {feed: location_requests(locations, [at]) for feed, at in FEED_ENDPOINTS.items()}
+    pending = stack_feeds(requests).join(_stored_answers(spark, folder, _ATTEMPTS), key, "anti")
+    routed, connect = service.route(pending, policy.retries + 1)
+    for due in _in_waves(routed, policy):
+        append(_call_service(due, connect, policy), folder)
+    stored = _stored_answers(spark, folder, _ATTEMPTS).join(locations, "location_id", "semi")
+    return stored.withColumn("reply_id", F.xxhash64(*key, "attempt", "fetched_at"))
+
+
 def fetch_replies(
     locations: DataFrame,
     endpoint: str,

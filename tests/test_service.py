@@ -124,4 +124,5 @@ def test_a_reply_cut_off_in_transit_counts_as_no_reply(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", cut_off)
     client = PacedClient(HttpTransport("https://weather.invalid", "made-up"), QUICK)
-    assert client.fetch_all(["weather?q=a"])[0][1:] == (None, None)
+    (attempts,) = client.fetch_all(["weather?q=a"])
+    assert [(reply.status, reply.body) for reply in attempts] == [(None, None)] * 2
