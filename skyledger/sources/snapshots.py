@@ -123,18 +123,22 @@ class SnapshotTable:
         return self.replace_days(rows.unionByName(others), days, notes)
 
     def register(self, name: str) -> DataFrame:
-        """Point the external catalog table `name` at a whole table's current files and scan it."""
-        location = files.qualified(self.spark, self.location())
+        """Point the external catalog table `name` at the current files and scan it."""
         catalog = self.spark.catalog
         # With its database, the name cannot be taken for a temporary view.
         name = name if "." in name else f"{catalog.currentDatabase()}.{name}"
-        if not catalog.tableExists(name):
-            schema = StructType.fromJson(self.version().schema)
-            return catalog.createTable(name, location, self.file_format, schema)
-        if catalog.getTable(name).tableType != "EXTERNAL":
+        exists = catalog.tableExists(name)
+        if exists and catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
-        literal = location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{literal}'", {"name": name})
+        schema = StructType.fromJson(self.version().schema)
+        if self.day_column:
+            self._register_days(name, schema)
+        elif exists:
+            location = self._literal(self.location())
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {location}", {"name": name})
+        else:
+            location = files.qualified(self.spark, self.location())
+            return catalog.createTable(name, location, self.file_format, schema)
         catalog.refreshTable(name)
         return self.spark.table(name)
 
@@ -149,6 +153,28 @@ class SnapshotTable:
         used = set(version.folders.values())
         return [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
 
+    def _literal(self, path: str) -> str:
+        escaped = files.qualified(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+
+    def _register_days(self, name: str, schema: StructType) -> None:
+        """The entry is filled under another name first, so no query sees only some of the days."""
+        data, names = f"{self.path}/data", {"name": name, "draft": f"{name}_{uuid.uuid4().hex}"}
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(:draft) ({schema.toNullable().toDDL()}) "
+            f"USING {self.file_format} PARTITIONED BY ({self.day_column}) "
+            f"LOCATION {self._literal(data)}",
+            names,
+        )
+        partitions = " ".join(
+            f"PARTITION ({self.day_column} = '{day}') LOCATION {self._literal(f'{data}/{folder}')}"
+            for day, folder in self.version().folders.items()
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:draft) ADD {partitions}", names)
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", names)
+        self.spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:name)", names)
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
