@@ -33,6 +33,7 @@ _FORECAST_PATHS = {
     "issued_at": "fetched_at",
     "city_id": "city.id",
     **_under("city", "name country coord population timezone sunrise sunset"),
+    **_under("city.coord", "lon lat"),
     **_under("slot", "dt dt_txt pop rain visibility"),
     **_under("slot.main", "temp temp_max temp_min temp_kf feels_like"),
     **_under("slot.main", "humidity pressure sea_level grnd_level"),
@@ -57,6 +58,17 @@ def flatten_current(documents: DataFrame, columns: Sequence[str] = RAW_COLUMNS)
     return conditions.select(_lift(_CURRENT_PATHS, columns))
 
 
+def nest_current(raw: DataFrame, *extra: Column) -> DataFrame:
+    """Each raw row as a document with one condition, from which `flatten_current` restores it."""
+    members: dict[str, list[Column]] = {}
+    for name in RAW_COLUMNS:
+        parent, _, field = _CURRENT_PATHS.get(name, name).rpartition(".")
+        members.setdefault(parent, []).append(F.col(name).alias(field))
+    top_level, weather = members.pop(""), F.array(F.struct(members.pop("condition")))
+    structs = (F.struct(fields).alias(parent) for parent, fields in members.items())
+    return raw.select(*top_level, *structs, weather.alias("weather"), *extra)
+
+
 def list_conditions(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like `flatten_current`, but a document without conditions keeps a row with no `position`.
 

@@ -8,13 +8,12 @@ day's folder lacks them, so a rerun adds nothing and a restart completes a stopp
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import ANY_OBJECT
-from skyledger.functions.times import day_stamp, utc_date, utc_text
+from skyledger.functions.times import day_stamp, utc_text
 from skyledger.operators.flatten import flatten_current, flatten_forecast
 from skyledger.operators.joins import look_up
 from skyledger.operators.replies import (
@@ -25,10 +24,12 @@ from skyledger.operators.replies import (
     of_listed_locations,
     parse_replies,
     sift_replies,
+    usable_documents,
 )
 from skyledger.runtime import cached, run_together, work_folder
-from skyledger.schemas import FORECAST_HISTORY_COLUMNS
+from skyledger.schemas import COLLECTED_FORECAST_COLUMNS
 from skyledger.sources.datasets import read_dataset
+from skyledger.sources.history_table import ForecastHistory
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.rejects import RejectTable
 from skyledger.sources.tables import DailyLog
@@ -41,15 +42,6 @@ DAILY_HISTORY_COLUMNS = tuple(
     """.split()
 )
 
-# The columns of the forecast history, with `coord` and `rain` unnested.
-_FLAT_FORECAST_COLUMNS = tuple(
-    """
-    issued_at city_id name country lon lat population timezone sunrise sunset dt dt_txt temp
-    temp_max temp_min temp_kf feels_like humidity pressure sea_level grnd_level pop rain_3h sys_pod
-    visibility clouds deg gust speed weather_id main description icon
-    """.split()
-)
-
 
 def rejects_of(spark: SparkSession, path: str) -> RejectTable:
     """The failure log of the collection at `path`. It lies beside it, out of its readers' way."""
@@ -78,22 +70,19 @@ def land_replies(locations: DataFrame, replies: DataFrame, landing_path: str) ->
 def _append_history(
     locations: DataFrame,
     replies: DataFrame,
-    path: str,
+    history: DailyLog,
     feed: Feed,
     flatten: Callable[[DataFrame], DataFrame],
     row_key: Sequence[str],
-    file_format: str,
 ) -> DailyLog:
-    """The last column that `flatten` gives is the day by which the history is split."""
     spark = replies.sparkSession
     listed = of_listed_locations(replies, locations).distinct()
     with cached(sift_replies(listed, feed)) as sifted:
         rows = flatten(documents_of(sifted))
-        history = DailyLog(spark, path, rows.schema, rows.columns[-1], file_format)
         run_together(
             spark,
             lambda: history.append_missing(rows, row_key),
-            lambda: rejects_of(spark, path).record(sifted, feed.name),
+            lambda: rejects_of(spark, history.path).record(sifted, feed.name),
         )
     return history
 
@@ -108,24 +97,24 @@ def append_daily_history(
         rows = flatten_current(documents, DAILY_HISTORY_COLUMNS + row_key)
         return _with_ingest_day(rows.withColumn("dt", utc_text(F.col("dt"))))
 
-    return _append_history(locations, replies, path, CURRENT, flatten, row_key, file_format)
+    schema = flatten(usable_documents(replies, CURRENT)).schema
+    history = DailyLog(replies.sparkSession, path, schema, "ingest_day", file_format)
+    return _append_history(locations, replies, history, CURRENT, flatten, row_key)
 
 
 def append_forecast_history(
     locations: DataFrame, replies: DataFrame, path: str, file_format: str = "parquet"
 ) -> DailyLog:
-    """Append one row per usable forecast reply, slot and condition to the forecast history.
-
-    It is split by `slot_day`, the UTC day of the slot, so that a report opens only its period.
-    Slots without a time are filed under the calendar's last day.
-    """
-    row_key = ("reply_id", "slot_position", "position")
+    """Append one row per usable forecast reply, slot and condition to the forecast history."""
+    history = ForecastHistory(replies.sparkSession, path, file_format)
+    if history.holds_other_files():
+        raise ValueError(f"{path} is no collected history; migrate an old one to a new path first")
+    row_key = history.ROW_KEY
 
     def flatten(documents: DataFrame) -> DataFrame:
-        rows = flatten_forecast(documents, FORECAST_HISTORY_COLUMNS + row_key)
-        return rows.withColumn("slot_day", F.coalesce(utc_date(F.col("dt")), F.lit(date.max)))
+        return history.filed(flatten_forecast(documents, COLLECTED_FORECAST_COLUMNS + row_key))
 
-    return _append_history(locations, replies, path, FORECAST, flatten, row_key, file_format)
+    return _append_history(locations, replies, history, FORECAST, flatten, row_key)
 
 
 def _recorded(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[DataFrame, DataFrame]:
@@ -141,18 +130,19 @@ def collect_current_weather(
     return landed.select("reply_id", "location_id", "city", "ingest_day", "payload")
 
 
-def collect_daily_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def collect_daily_history(
+    spark: SparkSession, data_dir: str, path: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Flatten the current-weather replies into the daily history table and return that table."""
     path = path or work_folder(spark, "daily_history")
-    history = append_daily_history(*_recorded(spark, data_dir, CURRENT), path)
+    history = append_daily_history(*_recorded(spark, data_dir, CURRENT), path, file_format)
     return history.read().select(*DAILY_HISTORY_COLUMNS)
 
 
 def collect_forecast_history(
-    spark: SparkSession, data_dir: str, path: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Append the forecast replies to the forecast history and return it without nested columns."""
     path = path or work_folder(spark, "forecast_history")
-    history = append_forecast_history(*_recorded(spark, data_dir, FORECAST), path)
-    flat = history.read().select("*", "coord.*", F.col("rain.3h").alias("rain_3h"))
-    return flat.select(*_FLAT_FORECAST_COLUMNS)
+    history = append_forecast_history(*_recorded(spark, data_dir, FORECAST), path, file_format)
+    return history.read().select(*COLLECTED_FORECAST_COLUMNS)

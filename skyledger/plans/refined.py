@@ -78,10 +78,14 @@ def measured_history(raw: DataFrame) -> DataFrame:
 
 
 def build_refined_layer(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORT_PERIOD,
+    path: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish every history answer as a refined table and SQL view, and return the headlines."""
-    history = read_dataset(spark, data_dir, "forecast_history")
+    history = read_dataset(spark, data_dir, "forecast_history", file_format)
     return refine(history, period, path or work_folder(spark, "refined"))["headlines"]
 
 

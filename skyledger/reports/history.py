@@ -246,71 +246,75 @@ def temperature_ranges(spark: SparkSession, history_name: str, period: Period) -
     return spark.sql(_CITY_TEMPERATURE_RANGE, {"history": history_name, **bounds})
 
 
-def _report(spark: SparkSession, data_dir: str, period: Period) -> HistoryReport:
-    return HistoryReport(read_dataset(spark, data_dir, "forecast_history"), period)
+def _report(spark: SparkSession, data_dir: str, period: Period, file_format: str) -> HistoryReport:
+    return HistoryReport(read_dataset(spark, data_dir, "forecast_history", file_format), period)
 
 
 def mean_temperature_extremes(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, file_format: str = "parquet"
 ) -> DataFrame:
     """The city with the highest mean maximum beside the one with the lowest mean minimum."""
-    answer = _report(spark, data_dir, period).mean_temperature_extremes()
+    answer = _report(spark, data_dir, period, file_format).mean_temperature_extremes()
     return publish(answer, "mean_temperature_extremes")
 
 
 def hottest_and_coldest_city(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, file_format: str = "parquet"
 ) -> DataFrame:
     """The hottest and the coldest city by mean temperature, side by side."""
-    answer = _report(spark, data_dir, period).hottest_and_coldest_city()
+    answer = _report(spark, data_dir, period, file_format).hottest_and_coldest_city()
     return publish(answer, "hottest_and_coldest_city")
 
 
 def humidity_extremes(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, file_format: str = "parquet"
 ) -> DataFrame:
     """The most and the least humid city by mean humidity, side by side."""
-    return publish(_report(spark, data_dir, period).humidity_extremes(), "humidity_extremes")
+    return publish(_report(spark, data_dir, period, file_format).humidity_extremes(), "humidity_extremes")
 
 
 def temperature_variation_extremes(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, file_format: str = "parquet"
 ) -> DataFrame:
     """The cities with the largest and the smallest gap between mean maximum and mean minimum."""
-    answer = _report(spark, data_dir, period).temperature_variation_extremes()
+    answer = _report(spark, data_dir, period, file_format).temperature_variation_extremes()
     return publish(answer, "temperature_variation_extremes")
 
 
-def widest_temperature_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def widest_temperature_spread(
+    spark: SparkSession, data_dir: str, file_format: str = "parquet"
+) -> DataFrame:
     """The city and slot with the largest gap between maximum and minimum in the whole history."""
-    answer = _report(spark, data_dir, REPORT_PERIOD).widest_temperature_spread()
+    answer = _report(spark, data_dir, REPORT_PERIOD, file_format).widest_temperature_spread()
     return publish(answer, "widest_temperature_spread")
 
 
 def daily_mean_temperature(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, file_format: str = "parquet"
 ) -> DataFrame:
     """Each city's mean temperature on each day of the period, its end day included, sorted."""
-    answer = _report(spark, data_dir, period).daily_mean_temperature()
+    answer = _report(spark, data_dir, period, file_format).daily_mean_temperature()
     return publish(answer, "daily_mean_temperature").orderBy("name", "date")
 
 
 def daily_mean_humidity(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, file_format: str = "parquet"
 ) -> DataFrame:
     """Each city's mean humidity on each day of the period's first week, sorted."""
-    answer = _report(spark, data_dir, period).daily_mean_humidity()
+    answer = _report(spark, data_dir, period, file_format).daily_mean_humidity()
     return publish(answer, "daily_mean_humidity").orderBy("name", "date")
 
 
-def rain_frequency(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def rain_frequency(
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, file_format: str = "parquet"
+) -> DataFrame:
     """Cities ranked by their rainy days, with their number of rain rows."""
-    return publish(_report(spark, data_dir, period).rain_frequency(), "rain_frequency")
+    return publish(_report(spark, data_dir, period, file_format).rain_frequency(), "rain_frequency")
 
 
 def city_temperature_range(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, file_format: str = "parquet"
 ) -> DataFrame:
     """Every city's true maximum and minimum temperature, and when they occurred."""
-    publish(read_dataset(spark, data_dir, "forecast_history"), "forecast_history")
+    publish(read_dataset(spark, data_dir, "forecast_history", file_format), "forecast_history")
     return temperature_ranges(spark, "forecast_history", period)

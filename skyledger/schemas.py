@@ -85,6 +85,18 @@ FORECAST_HISTORY = """
 """
 FORECAST_HISTORY_COLUMNS = _column_names(FORECAST_HISTORY)
 
+# The same rows as the collection stores them, with `coord` and `rain` unnested.
+COLLECTED_FORECASTS = """
+    issued_at TIMESTAMP, city_id BIGINT, name STRING, country STRING, lon DOUBLE, lat DOUBLE,
+    population BIGINT, timezone INT, sunrise BIGINT, sunset BIGINT, dt BIGINT, dt_txt STRING,
+    temp DOUBLE, temp_max DOUBLE, temp_min DOUBLE, temp_kf DOUBLE, feels_like DOUBLE,
+    humidity INT, pressure INT, sea_level INT, grnd_level INT,
+    pop DOUBLE, rain_3h DOUBLE, sys_pod STRING, visibility INT, clouds INT,
+    deg INT, gust DOUBLE, speed DOUBLE,
+    weather_id INT, main STRING, description STRING, icon STRING
+"""
+COLLECTED_FORECAST_COLUMNS = _column_names(COLLECTED_FORECASTS)
+
 DATASETS = {
     "locations": LOCATIONS,
     "current_replies": REPLIES,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schemas import DATASETS
+from skyledger.schemas import DATASETS, RAW_READINGS
 from skyledger.sources import files
+from skyledger.sources.history_table import read_history
 from skyledger.sources.layer_tables import RawTable
 
 FILE_STREAM_OPTIONS = {
@@ -16,27 +17,37 @@ FILE_STREAM_OPTIONS = {
 }
 
 
-def dataset_path(data_dir: str, name: str) -> str:
-    """Path of an input table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def dataset_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    """Path of an input table; one of another format has that as its ending."""
+    return f"{data_dir.rstrip('/')}/{name}.{file_format}"
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table under its declared schema.
+def read_raw_readings(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Scan the raw columns and `loaded_at`, from a table that the raw load fills or a plain one.
 
-    `raw_readings` may be a table that the raw load fills. Any other must have all the columns,
-    since jobs would take a missing one, such as `loaded_at`, for nulls and give wrong answers.
+    A plain table must have them all, since jobs would take a missing one for nulls and so give
+    wrong answers.
     """
-    path = dataset_path(data_dir, name)
-    declared = spark.read.schema(DATASETS[name]).parquet(path)
-    if name == "raw_readings":
-        if (raw := RawTable(spark, path)).has_loads():
-            return raw.read().select(declared.drop("load").columns)
-        if missing := set(declared.columns) - set(spark.read.parquet(path).columns):
-            raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    declared = spark.read.load(path, file_format, RAW_READINGS)
+    if (raw := RawTable(spark, path, file_format)).has_loads():
+        return raw.read().select(declared.drop("load").columns)
+    if missing := set(declared.columns) - set(spark.read.load(path, file_format).columns):
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
     return declared
 
 
+def read_dataset(
+    spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Scan an input table under its declared schema. It may be one that the jobs have stored."""
+    path = dataset_path(data_dir, name, file_format)
+    if name == "forecast_history":
+        return read_history(spark, path, file_format)
+    if name == "raw_readings":
+        return read_raw_readings(spark, path, file_format)
+    return spark.read.load(path, file_format, DATASETS[name])
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:

@@ -115,7 +115,7 @@ class DailyLog:
         """Those of `rows` whose keys are not yet stored under their day; null equals null."""
         if not self.days():
             return rows
-        stored = self.read(distinct_days(rows, self.day_column))
+        stored = self._keyed_rows(distinct_days(rows, self.day_column))
         return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -125,6 +125,9 @@ class DailyLog:
         """
         self.append(self.missing(rows, keys))
 
+    def _keyed_rows(self, days: Iterable[Any]) -> DataFrame:
+        return self.read(days)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.format(self.file_format).load(folders)
