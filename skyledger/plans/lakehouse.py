@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from skyledger.plans.collection import land_replies, rejects_of
 from skyledger.runtime import work_folder
 from skyledger.sources import files
 from skyledger.sources.datasets import read_dataset
-from skyledger.sources.landing import line_document, line_origin
+from skyledger.sources.landing import land_raw_rows, line_document, line_origin
 from skyledger.sources.layer_tables import RawTable
 from skyledger.streaming.running import finish
 from skyledger.streaming.summaries import DailyMeans
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("landing", "raw", "trusted", "refined")
 
+# The trusted columns that the daily means know by other names.
+_REFINED_NAMES = {"city": "name", "main_weather": "main"}
+
 
 class Lakehouse:
     """Each layer reads only what the one before has stored, and keeps its own progress.
@@ -46,9 +50,11 @@ class Lakehouse:
         self.file_format = file_format
         self.add_columns = add_columns
         self.validate = validate
+        self.root = root.rstrip("/")
         self.landing_path, self.raw_path, self.trusted_path, refined_path = (
-            f"{root.rstrip('/')}/{layer}" for layer in LAYERS
+            f"{self.root}/{layer}" for layer in LAYERS
         )
+        self.raw_table = RawTable(spark, self.raw_path, file_format)
         self._daily_means = DailyMeans(spark, refined_path)
 
     def run(
@@ -73,6 +79,21 @@ class Lakehouse:
                 land_replies(locations, replies, self.landing_path)
         return self
 
+    def adopt(self, raw: DataFrame) -> Lakehouse:
+        """Start a new lakehouse from an older raw table, whose rows keep their `loaded_at`.
+
+        They pass through the landing folder and the regular loads, which then simply go on.
+        """
+        land_raw_rows(raw, self.landing_path)
+        for layer in LAYERS[1:]:
+            self.run(layer=layer)
+        return self
+
+    def restate(self, days: list[date]) -> None:
+        """Compute some days of an up-to-date refined table anew from the trusted table."""
+        trusted = layers.scan_trusted(self.spark, self.trusted_path, self.file_format)
+        self._daily_means.restate(trusted.withColumnsRenamed(_REFINED_NAMES), days)
+
     def follow(self, every: str) -> list[StreamingQuery]:
         """Keep carrying whatever lands into the later layers, checking at the given interval."""
         files.make_folder(self.spark, self.landing_path)
@@ -80,7 +101,7 @@ class Lakehouse:
 
     def raw(self) -> DataFrame:
         """The raw table, with the time at which each row was loaded."""
-        return RawTable(self.spark, self.raw_path, self.file_format).read()
+        return self.raw_table.read()
 
     def trusted(self, period: Period | None = None) -> DataFrame:
         """The trusted table, or one period of it."""
@@ -111,8 +132,7 @@ class Lakehouse:
             paths = self.raw_path, self.trusted_path
             return layers.start_trusted_load(spark, *paths, every, stored_as, self.validate)
         trusted = layers.stream_trusted(spark, self.trusted_path, stored_as)
-        rows = trusted.withColumnsRenamed({"city": "name", "main_weather": "main"})
-        return [self._daily_means.follow(rows, every)]
+        return [self._daily_means.follow(trusted.withColumnsRenamed(_REFINED_NAMES), every)]
 
 
 def run_all_layers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

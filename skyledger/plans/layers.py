@@ -22,12 +22,13 @@ from skyledger.quality.readings import failed_rules
 from skyledger.runtime import work_folder
 from skyledger.schemas import CURRENT_LAYOUT, RAW, RAW_COLUMNS, TRUSTED
 from skyledger.sources.datasets import dataset_path, stream_table
-from skyledger.sources.landing import stream_lines
-from skyledger.sources.layer_tables import AddedColumns, RawTable
+from skyledger.sources.landing import original_load, stream_lines
+from skyledger.sources.layer_tables import AddedColumns, RawTable, WithdrawnLoads
 from skyledger.streaming.running import finish, resumable
 
-# The trusted table is partitioned by the UTC day of the measurement.
-_STORED_TRUSTED = f"{TRUSTED}, date DATE"
+# The trusted table is partitioned by the UTC day of the measurement, and by the raw load that a row
+# came from. That is 0 if the raw table records no loads.
+_STORED_TRUSTED = f"{TRUSTED}, date DATE, load BIGINT"
 _UNREADABLE = "file STRING, line STRING, reason STRING"
 
 
@@ -52,9 +53,10 @@ def start_raw_load(
     document = evaluated_once(parse_strictly(line, CURRENT_LAYOUT))
     lines = stream_lines(spark, landing_path).withColumn("document", document)
     columns = list(dict.fromkeys([*RAW_COLUMNS, *table.added.names(), *add_columns]))
-    rows = flatten_current(lines.select("document.*"), columns)
-    table.added.record(RAW, rows)
-    loads = resumable(rows.select("*", table.current_load()), raw_path, every).partitionBy("load")
+    load = F.coalesce(original_load(F.col("file")), table.current_load()).alias("load")
+    rows = flatten_current(lines.select("document.*", load), [*columns, "load"])
+    table.added.record(RAW, rows.drop("load"))
+    loads = resumable(rows, raw_path, every).partitionBy("load")
 
     reason = F.when(is_json_object(line), "mistyped").otherwise("malformed").alias("reason")
     unreadable = lines.where(F.col("document").isNull()).select("file", line, reason)
@@ -78,13 +80,14 @@ def start_trusted_load(
     With `validate`, rows that break a rule of the quality gate are quarantined instead.
     """
     table = RawTable(spark, raw_path, file_format)
-    raw = stream_table(spark, raw_path, table.layout(), file_format).drop("load")
+    raw = table.withdrawn.leave_out(stream_table(spark, raw_path, table.layout(), file_format))
     sound = raw.where(failed_rules() == "") if validate else raw
-    rows = to_trusted(sound, *map(F.col, table.added.names()), utc_date(F.col("dt")).alias("date"))
+    day, load = utc_date(F.col("dt")).alias("date"), F.coalesce("load", F.lit(0)).alias("load")
+    rows = to_trusted(sound, *map(F.col, table.added.names()), day, load)
     AddedColumns(spark, trusted_path).record(_STORED_TRUSTED, rows)
     # Late rows reach many days. Without rebalancing, every task would write a sliver of each.
-    writer = resumable(rows.hint("rebalance", "date"), trusted_path, every).partitionBy("date")
-    queries = [writer.start(trusted_path, file_format)]
+    writer = resumable(rows.hint("rebalance", "date"), trusted_path, every)
+    queries = [writer.partitionBy("date", "load").start(trusted_path, file_format)]
     if validate:
         faulty = raw.withColumn("failed_rules", failed_rules()).where(F.col("failed_rules") != "")
         aside = _rejects_path(trusted_path)
@@ -109,7 +112,9 @@ def read_raw(spark: SparkSession, raw_path: str, file_format: str = "parquet") -
 
 def read_quarantined(spark: SparkSession, trusted_path: str) -> DataFrame:
     """The raw rows that a validating trusted load kept out, with their `failed_rules`."""
-    return spark.read.schema(f"{RAW}, failed_rules STRING").parquet(_rejects_path(trusted_path))
+    reader = spark.read.schema(f"{RAW}, failed_rules STRING, load BIGINT")
+    rows = reader.parquet(_rejects_path(trusted_path))
+    return WithdrawnLoads(spark, trusted_path).leave_out(rows).drop("load")
 
 
 def read_unreadable(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -117,11 +122,17 @@ def read_unreadable(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.schema(_UNREADABLE).parquet(_rejects_path(raw_path))
 
 
+def scan_trusted(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Scan the trusted table, with `date`, the UTC day of each row."""
+    rows = spark.read.load(path, file_format, AddedColumns(spark, path).after(_STORED_TRUSTED))
+    return WithdrawnLoads(spark, path).leave_out(rows).drop("load")
+
+
 def read_trusted(
     spark: SparkSession, path: str, period: Period | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Scan the trusted table, or only the partitions of a period."""
-    rows = spark.read.load(path, file_format, AddedColumns(spark, path).after(_STORED_TRUSTED))
+    rows = scan_trusted(spark, path, file_format)
     if period:
         rows = rows.where((F.col("date") >= period.start) & (F.col("date") < period.end))
     return rows.drop("date")
@@ -129,7 +140,8 @@ def read_trusted(
 
 def stream_trusted(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Stream the trusted table, with `date`, the UTC day of each row."""
-    return stream_table(spark, path, _STORED_TRUSTED, file_format)
+    rows = stream_table(spark, path, _STORED_TRUSTED, file_format)
+    return WithdrawnLoads(spark, path).leave_out(rows).drop("load")
 
 
 def load_trusted_layer(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

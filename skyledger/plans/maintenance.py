@@ -39,7 +39,8 @@ def compact(table: SnapshotTable | RawTable) -> SnapshotTable | RawTable:
     if isinstance(table, SnapshotTable):
         return table.replace(without_copies(table.read()))
     through = table.loads().agg(F.max("load")).first()[0]
-    table.compacted.replace(without_copies(table.read(through)), {"through": through})
+    notes = {"through": through, "without": table.withdrawn.loads()}
+    table.compacted.replace(without_copies(table.read(through)), notes)
     return table
 
 

@@ -56,14 +56,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its name; an existing file or folder of that name is an error."""
+    system, target = _locate(spark, path)
+    if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
+        raise FileExistsError(path)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all; an existing one is an error."""
-    system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    system, located = _locate(spark, draft)
+    stream = system.create(located, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(path)
+    put_in_place(spark, draft, path)

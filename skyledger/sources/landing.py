@@ -11,9 +11,13 @@ because millions of them would mean millions of tiny files a day.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.flatten import nest_current
+from skyledger.sources import files
 from skyledger.sources.datasets import FILE_STREAM_OPTIONS
 from skyledger.sources.tables import DailyLog
 
@@ -22,6 +26,7 @@ _ORIGIN_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.
 _OPENING = '{"_reply":'
 # White space to a JSON reader, and a character that JSON strings hold only in escaped form.
 _DIVIDER = "\t"
+_ADOPTED = "adopted"
 
 
 def line_origin(line: Column) -> Column:
@@ -45,6 +50,29 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.trim("line") != "")
 
 
+def land_raw_rows(raw: DataFrame, path: str) -> None:
+    """Land an older raw table as documents, filed by the millisecond of their `loaded_at`.
+
+    They appear all at once, and only in an empty landing folder; a second call does nothing.
+    """
+    spark = raw.sparkSession
+    landed = files.list_names(spark, path)
+    if _ADOPTED in landed:
+        return
+    if landed:
+        raise ValueError(f"older rows must land first, but {path} is in use")
+    draft = f"{path}_draft-{uuid.uuid4().hex}"
+    documents = nest_current(raw, F.unix_millis("loaded_at").alias("load"))
+    documents.hint("rebalance", "load").write.partitionBy("load").json(draft)
+    files.make_folder(spark, path)
+    files.put_in_place(spark, draft, f"{path}/{_ADOPTED}")
+
+
+def original_load(file: Column) -> Column:
+    """The load under which `land_raw_rows` has filed a file; null for any other."""
+    return F.regexp_extract(file, f"/{_ADOPTED}/load=(-?[0-9]+)/[^/]+$", 1).try_cast("bigint")
+
+
 class LandingFolder(DailyLog):
     """Landed replies, with each one's JSON object as the text column `payload`."""
 

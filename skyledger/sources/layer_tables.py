@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.times import DAY, midnight
 from skyledger.schemas import RAW
 from skyledger.sources import files
 from skyledger.sources.snapshots import SnapshotTable
@@ -41,6 +45,44 @@ class AddedColumns:
                 files.create_text(self.spark, f"{self.folder}/{field.name}", definition)
 
 
+class WithdrawnLoads:
+    """The loads that were taken out of a layer's table, as one small file each in its folder."""
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self.spark = spark
+        self.table_path = table_path.rstrip("/")
+        self.folder = f"{self.table_path}/_withdrawn"
+
+    def loads(self) -> list[int]:
+        """Their times in epoch milliseconds, sorted."""
+        return sorted(map(int, files.list_names(self.spark, self.folder)))
+
+    def record(self, loads: Collection[int]) -> None:
+        """Take `loads` out of the table, unless they are out already."""
+        for load in sorted(set(loads) - set(self.loads())):
+            files.create_text(self.spark, f"{self.folder}/{load}", "")
+
+    def leave_out(self, rows: DataFrame) -> DataFrame:
+        """A scan or stream of the table without them; their folders are pruned and never opened."""
+        loads = self.loads()
+        return rows.where(~F.col("load").isin(loads)) if loads else rows
+
+    def folders(self) -> list[str]:
+        """Their folders, which the table no longer uses, for a retention job."""
+        path, unused = self.table_path, {f"load={load}" for load in self.loads()}
+        days = [f"{path}/{name}" for name in files.list_names(self.spark, path) if "date=" in name]
+        return [
+            f"{parent}/{name}"
+            for parent in (path, *days)
+            for name in files.list_names(self.spark, parent)
+            if name in unused
+        ]
+
+
+def _with_load_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("loaded_at", F.timestamp_millis("load")).drop("load")
+
+
 class RawTable:
     """The raw table. Each load has a folder `load=<epoch milliseconds>`, which records its time.
 
@@ -53,6 +95,7 @@ class RawTable:
         self.path = path.rstrip("/")
         self.file_format = file_format
         self.added = AddedColumns(spark, path)
+        self.withdrawn = WithdrawnLoads(spark, path)
         self.compacted = SnapshotTable(spark, f"{self.path}_compacted", file_format=file_format)
 
     @staticmethod
@@ -62,23 +105,41 @@ class RawTable:
 
     def has_loads(self) -> bool:
         """Whether the raw load has written here."""
-        return any(name.startswith("load=") for name in files.list_names(self.spark, self.path))
+        return bool(self.load_times())
+
+    def load_times(self, day: date | None = None) -> list[int]:
+        """The `load` of every folder, withdrawn or not; or only those of one UTC day."""
+        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
+        loads = sorted(int(value) for column, _, value in names if column == "load")
+        return [load for load in loads if day is None or 0 <= load // 1000 - midnight(day) < DAY]
 
     def layout(self) -> str:
         """The stored columns and `load`, as DDL."""
         return f"{self.added.after(RAW)}, load BIGINT"
 
     def loads(self) -> DataFrame:
-        """Every row as it was loaded, with its `load`."""
-        return self.spark.read.load(self.path, self.file_format, self.layout())
+        """Every row as it was loaded, with its `load`, unless that was withdrawn."""
+        return self.withdrawn.leave_out(self._scan())
+
+    def rows_of(self, loads: Collection[int]) -> DataFrame:
+        """The rows of some loads, withdrawn or not, with `loaded_at`."""
+        return _with_load_time(self._scan().where(F.col("load").isin(list(loads))))
+
+    def compacted_through(self) -> int | None:
+        """The last load that the compaction covers; none if it holds a load withdrawn since."""
+        notes = self.compacted.version().notes
+        through = notes.get("through")
+        since = set(self.withdrawn.loads()) - set(notes.get("without", ()))
+        return None if through is None or any(load <= through for load in since) else through
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows with `loaded_at`, and `copies` once compacted; all, or up to one load."""
-        load, covered = F.col("load"), self.compacted.version().notes.get("through")
-        rows = self.loads().withColumn("loaded_at", F.timestamp_millis(load))
-        if through is not None:
-            rows = rows.where(load <= through)
+        load, covered = F.col("load"), self.compacted_through()
+        rows = self.loads() if through is None else self.loads().where(load <= through)
         if covered is None:
-            return rows.drop("load")
-        later = rows.where(load > covered).drop("load").withColumn("copies", F.lit(1))
+            return _with_load_time(rows)
+        later = _with_load_time(rows.where(load > covered)).withColumn("copies", F.lit(1))
         return later.unionByName(self.compacted.read(), allowMissingColumns=True)
+
+    def _scan(self) -> DataFrame:
+        return self.spark.read.load(self.path, self.file_format, self.layout())

@@ -103,7 +103,7 @@ def test_the_trusted_load_splits_a_large_day_and_gathers_a_small_one(spark, sett
 
     load_trusted(spark, f"{tmp_path}/raw", f"{tmp_path}/trusted")
 
-    files = Counter(file.parent.name for file in tmp_path.glob("trusted/*/part-*"))
+    files = Counter(file.parents[1].name for file in tmp_path.glob("trusted/*/load=0/part-*"))
     assert files["date=1970-01-01"] == 1 < files["date=1970-01-02"]
 
 
