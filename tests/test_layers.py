@@ -19,7 +19,7 @@ from skyledger.sources import files
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.layer_tables import RawTable
 from skyledger.sources.rejects import RejectTable
-from skyledger.sources.tables import append_evolving
+from skyledger.sources.tables import SchemaConflict, append_evolving
 from skyledger.sql_checks import load_sql
 from tests.comparing import assert_matches_sql, open_tables, rows_of
 from tests.samples import START, document, places, reply, table
@@ -215,6 +215,28 @@ def test_the_lakehouses_own_raw_table_gains_columns_and_is_kept_up(spark, tmp_pa
     assert rows_of(lakehouse.trusted(), "gust") == [(None,)] * 3 + [(4,), (5,), (6,)]
 
 
+def test_widened_layers_keep_their_files_and_their_types(spark, tmp_path, monkeypatch):
+    def load(number, *added):
+        replies = inputs(spark, reply(number, document(number) | {"wind": {"gust": 7}}))
+        return Lakehouse(spark, str(tmp_path), "orc", added).run(*replies)
+
+    load(1)
+    first = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.orc")}
+    with stopped_at(files, "create_text", after=True):
+        load(2, "gust", "sea_level")
+    load(2, "gust", "sea_level")
+
+    fresh = Lakehouse(spark.newSession(), str(tmp_path), "orc")
+    for layer in (fresh.raw(), fresh.trusted()):
+        assert rows_of(layer, "id", "gust", "sea_level") == [(1, None, None), (2, 7.0, None)]
+    assert first and all(file.stat().st_mtime_ns == written for file, written in first.items())
+
+    retyped = layers.CURRENT_LAYOUT.replace("gust DOUBLE", "gust STRING")
+    monkeypatch.setattr(layers, "CURRENT_LAYOUT", retyped)
+    with pytest.raises(SchemaConflict, match="gust is double in the table"):
+        load(3)
+
+
 def test_a_raw_table_without_load_times_is_refused(spark, tmp_path):
     table(spark, RAW, [{"id": 1}]).write.parquet(f"{tmp_path}/raw_readings.parquet")
     with pytest.raises(ValueError, match="lacks the columns loaded_at"):
