@@ -9,7 +9,19 @@ from pyspark.sql import DataFrame
 from skyledger.climate import comparisons, observed, series, sketches
 from skyledger.forecasts import issues, verification
 from skyledger.models import anomalies, corrections, next_day, zones
-from skyledger.plans import collection, due, lakehouse, layers, maintenance, refined, revisions
+from skyledger.plans import (
+    answers,
+    collection,
+    due,
+    lakehouse,
+    layers,
+    maintenance,
+    migration,
+    refined,
+    revisions,
+    warehouse,
+    withdrawal,
+)
 from skyledger.quality import cities, documents, loads, readings, replies
 from skyledger.reports import dashboards, history, latest
 from skyledger.sources import service
@@ -29,6 +41,8 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         refined.build_refined_layer,
         refined.observed_headlines,
         lakehouse.run_all_layers,
+        answers.answer_from_service,
+        warehouse.load_warehouse_tables,
     ),
     "Table upkeep": (
         maintenance.evolve_raw_schema,
@@ -36,6 +50,8 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         maintenance.export_readings_json,
         revisions.upsert_readings,
         revisions.refresh_changed_days,
+        migration.migrate_forecast_history,
+        withdrawal.withdraw_bad_load,
     ),
     "Reports": (
         latest.current_conditions,

@@ -12,30 +12,37 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalog import QUERIES, TOPICS
-from skyledger.functions.times import Period
+from skyledger.functions.times import Period, as_utc
 from skyledger.operators.replies import CURRENT, FORECAST, Feed
 from skyledger.plans import collection, layers
+from skyledger.plans.answers import ServiceAnswers
 from skyledger.plans.due import due_locations
 from skyledger.plans.lakehouse import LAYERS, Lakehouse
 from skyledger.plans.maintenance import compact
+from skyledger.plans.migration import migrate_history
 from skyledger.plans.refined import refine
+from skyledger.plans.warehouse import Warehouse
+from skyledger.plans.withdrawal import Withdrawal
 from skyledger.reports.latest import conditions_now, forecast_ahead
 from skyledger.runtime import build_session
 from skyledger.schemas import LOCATIONS, REPLIES
 from skyledger.sources import service
-from skyledger.sources.layer_tables import RawTable
+from skyledger.sources.datasets import read_raw_readings
+from skyledger.sources.history_table import read_history
+from skyledger.sources.layer_tables import RawTable, WithdrawnLoads
+from skyledger.sources.replay import RecordedService
 from skyledger.sources.snapshots import SnapshotTable
 
 ACCESS_KEY_VARIABLE = "SKYLEDGER_ACCESS_KEY"
 
-_ENDPOINTS = {CURRENT: service.CURRENT_ENDPOINT, FORECAST: service.FORECAST_ENDPOINT}
-
 # Each history: the feed that it collects, and the job that stores the replies.
 _HISTORIES = {
     "daily-history": (CURRENT, collection.append_daily_history),
     "forecast-history": (FORECAST, collection.append_forecast_history),
 }
-_QUERY_OPTIONS = ("period", "as_of", "days", "cutoff", "path")
+_QUERY_OPTIONS = ("period", "as_of", "days", "cutoff", "loaded_on", "path", "file_format")
+_LOCATIONS_HELP = "location list: a Parquet table, or a .csv file with a header"
+_SERVICE_HELP = f"base URL of the live service; the key is in {ACCESS_KEY_VARIABLE}"
 
 
 class UsageError(Exception):
@@ -51,18 +58,25 @@ def _period(text: str) -> Period:
     return Period(date.fromisoformat(start), date.fromisoformat(end))
 
 
+def _locations(path: str) -> DataFrame:
+    reader = _session().read.schema(LOCATIONS)
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(path)
+
+
+def _transport(base_url: str) -> service.Transport:
+    if ACCESS_KEY_VARIABLE not in os.environ:
+        raise UsageError(f"--service needs the access key in {ACCESS_KEY_VARIABLE}")
+    return service.HttpTransport(base_url, os.environ[ACCESS_KEY_VARIABLE])
+
+
 def _locations_and_replies(args: argparse.Namespace, feed: Feed) -> tuple[DataFrame, DataFrame]:
     if not (args.locations and args.replies):
         raise UsageError("collecting needs --locations and --replies")
-    if args.service and ACCESS_KEY_VARIABLE not in os.environ:
-        raise UsageError(f"--service needs the access key in {ACCESS_KEY_VARIABLE}")
-    spark = _session()
-    reader = spark.read.schema(LOCATIONS)
-    if args.locations.endswith(".csv"):
-        locations = reader.csv(args.locations, header=True, enforceSchema=False, mode="FAILFAST")
-    else:
-        locations = reader.parquet(args.locations)
-    endpoint, asked = _ENDPOINTS[feed], locations
+    transport = _transport(args.service) if args.service else None
+    spark, locations = _session(), _locations(args.locations)
+    endpoint, asked = service.FEED_ENDPOINTS[feed], locations
     requests = service.location_requests(locations, [endpoint])
 
     def replies_in(folder: str) -> DataFrame:
@@ -75,7 +89,6 @@ def _locations_and_replies(args: argparse.Namespace, feed: Feed) -> tuple[DataFr
         asked = due_locations(locations, replies_in(args.due_after), feed, now)
     if not args.service:
         return asked, replies_in(args.replies)
-    transport = service.HttpTransport(args.service, os.environ[ACCESS_KEY_VARIABLE])
     policy = service.FetchPolicy(args.quota, args.connections)
     service.fetch_replies(asked, endpoint, transport, args.replies, policy)
     # A resumed collection also has replies for locations that are no longer due because of them.
@@ -102,6 +115,17 @@ def _report(args: argparse.Namespace) -> None:
     table.replace(rows).register(args.name).show(truncate=40)
 
 
+def _answer(args: argparse.Namespace) -> None:
+    """Ask for the weather now and the forecast under one quota, and store both as SQL tables."""
+    if args.service:
+        asked = service.LiveService(_transport(args.service))
+    else:
+        asked = RecordedService.of_folder(_session(), args.recorded)
+    policy = service.FetchPolicy(args.quota, args.connections)
+    answers, as_of = ServiceAnswers(_session(), args.target), args.as_of or datetime.now(UTC)
+    answers.refresh(_locations(args.locations), asked, policy, as_of, args.days).show(truncate=40)
+
+
 def _load(args: argparse.Namespace) -> None:
     """Bring a raw or a trusted table up to date from the layer before it, wherever that lies."""
     if args.validate if args.layer == "raw" else args.add_columns:
@@ -134,9 +158,39 @@ def _compact(args: argparse.Namespace) -> None:
     compact(RawTable(_session(), args.table, args.format))
 
 
+def _adopt(args: argparse.Namespace) -> None:
+    """Start the layers under a new root folder from an older raw table in Parquet."""
+    _lakehouse(args).adopt(read_raw_readings(_session(), args.source))
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take faulty loads out of the raw, trusted and refined layers, and print the row counts."""
+    lakehouse = Lakehouse(_session(), args.root, args.format)
+    loads = args.loads or lakehouse.raw_table.load_times(args.loaded_on)
+    if not loads:
+        raise UsageError(f"nothing was loaded on {args.loaded_on}")
+    withdrawal = Withdrawal(lakehouse, loads)
+    for layer, (before, after) in withdrawal.run().items():
+        print(f"{layer}: {before} rows before, {after} after")
+    print(f"quarantine: {withdrawal.quarantine.location()}")
+
+
+def _migrate(args: argparse.Namespace) -> None:
+    """Copy an old forecast history into the collection's own table, and verify the copy."""
+    old = read_history(_session(), args.source, args.source_format)
+    migrate_history(old, args.target, args.format)
+
+
+def _warehouse(args: argparse.Namespace) -> None:
+    """Merge raw readings into the star schema, and name its tables for SQL."""
+    raw = read_raw_readings(_session(), args.source, args.format)
+    batch = raw.where(raw["loaded_at"] >= as_utc(args.since)) if args.since else raw
+    Warehouse(_session(), args.target).load(batch).register()
+
+
 def _refine(args: argparse.Namespace) -> None:
     """Answer the history questions for a period, store the answers and show the headlines."""
-    history = _session().read.format(args.format).load(args.history)
+    history = read_history(_session(), args.history, args.format)
     refine(history, args.period, args.target)["headlines"].show(truncate=60)
 
 
@@ -154,8 +208,10 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _superseded(args: argparse.Namespace) -> None:
-    """Print the folders that a replaced table no longer uses; run it while nothing writes there."""
-    for folder in SnapshotTable(_session(), args.table).superseded_folders():
+    """Print a table's folders of old versions or withdrawn loads; run it while nothing writes."""
+    place = _session(), args.table
+    withdrawn, replaced = WithdrawnLoads(*place), SnapshotTable(*place)
+    for folder in withdrawn.folders() if withdrawn.loads() else replaced.superseded_folders():
         print(folder)
 
 
@@ -168,14 +224,19 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _add_reply_source(command: argparse.ArgumentParser) -> None:
-    policy = service.FetchPolicy()
     add = command.add_argument
-    add("--locations", help="location list: a Parquet table, or a .csv file with a header")
+    add("--locations", help=_LOCATIONS_HELP)
     add("--replies", help="recorded replies; with --service, this collection's own folder for them")
-    add("--service", help=f"base URL of the live service; the key is in {ACCESS_KEY_VARIABLE}")
+    add("--service", help=_SERVICE_HELP)
+    add("--due-after", help="earlier replies or collections; take only the locations now due")
+    _add_pace(command)
+
+
+def _add_pace(command: argparse.ArgumentParser) -> None:
+    policy = service.FetchPolicy()
+    add = command.add_argument
     add("--quota", type=float, default=policy.requests_per_minute, help="requests per minute")
     add("--connections", type=int, default=policy.connections, help="tasks that send requests")
-    add("--due-after", help="earlier replies or collections; take only the locations now due")
     add("--as-of", type=datetime.fromisoformat, help="the moment taken as now; UTC if without zone")
 
 
@@ -183,14 +244,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    with_format = (_collect, _report, _load, _layers, _follow, _compact, _refine)
-    for run in (*with_format, _query, _superseded, _list):
+    loading = (_load, _layers, _follow, _adopt)
+    with_format = (_collect, _report, *loading, _compact, _withdraw, _migrate, _warehouse, _refine)
+    for run in (*with_format, _answer, _query, _superseded, _list):
         commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         commands[run].set_defaults(run=run)
     for run in with_format:
         add = commands[run].add_argument
         add("--format", default="parquet", help="the tables' format, if the cluster has others")
-    for run in (_load, _layers, _follow):
+    for run in loading:
         add = commands[run].add_argument
         add("--add-columns", nargs="+", default=(), help="more fields to keep, such as gust")
         add("--validate", action="store_true", help="keep faulty rows out of the trusted table")
@@ -207,6 +269,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--days", type=int, default=7, help="how far the upcoming forecast reaches")
     _add_reply_source(commands[_report])
 
+    add = commands[_answer].add_mutually_exclusive_group(required=True).add_argument
+    add("--service", help=_SERVICE_HELP)
+    add("--recorded", help="data folder whose recorded replies stand in for the service")
+    add = commands[_answer].add_argument
+    add("--locations", required=True, help=_LOCATIONS_HELP)
+    add("--target", required=True, help="folder for both tables, the replies and the rejects")
+    add("--days", type=int, default=7, help="how far the forecast reaches")
+    _add_pace(commands[_answer])
+
     add = commands[_load].add_argument
     add("layer", choices=["raw", "trusted"])
     add("--source", required=True, help="landing folder or raw table")
@@ -221,6 +292,25 @@ def _parser() -> argparse.ArgumentParser:
     add("--root", required=True)
     add("--every", default="1 minute", help="how often to look for new files")
 
+    add = commands[_adopt].add_argument
+    add("--root", required=True)
+    add("--source", required=True, help="raw rows with their loaded_at")
+
+    commands[_withdraw].add_argument("--root", required=True)
+    add = commands[_withdraw].add_mutually_exclusive_group(required=True).add_argument
+    add("--loads", type=int, nargs="+", help="as the raw table's folders name them")
+    add("--loaded-on", type=date.fromisoformat, help="all loads of this UTC day")
+
+    add = commands[_migrate].add_argument
+    add("--source", required=True, help="old forecast history; it is only read")
+    add("--source-format", default="parquet")
+    add("--target", required=True, help="the table in which the collection goes on")
+
+    add = commands[_warehouse].add_argument
+    add("--source", required=True, help="raw table, stored as --format")
+    add("--target", required=True, help="warehouse folder")
+    add("--since", type=datetime.fromisoformat, help="take only the rows loaded from then on")
+
     add = commands[_refine].add_argument
     add("--history", required=True, help="forecast history table")
     add("--period", type=_period, required=True, help=period_help)
@@ -233,6 +323,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--as-of", type=datetime.fromisoformat, help="the moment taken as now; UTC if without zone")
     add("--days", type=int, help="how far the upcoming forecast reaches")
     add("--cutoff", type=date.fromisoformat, help="first day that a model may not learn from")
+    add("--loaded-on", type=date.fromisoformat, help="the UTC day whose loads are withdrawn")
+    add("--format", dest="file_format", help="format of the history that is read or written")
     add("--path", help="where a query that stores a table or model keeps it")
     add("--output", help="new folder for the whole result, as Parquet")
     add("--show", type=int, default=20, help="rows to print when there is no --output")

@@ -13,7 +13,7 @@ from skyledger.plans.layers import read_quarantined
 from skyledger.sources import service
 from skyledger.sources.snapshots import SnapshotTable
 from tests.comparing import rows_of
-from tests.samples import START, document, reply, write_tables
+from tests.samples import START, document, forecast, instant, reading, reply, write_tables
 
 
 def run(command):
@@ -90,6 +90,37 @@ def test_the_two_live_reports_come_straight_from_the_service(spark, tmp_path, li
         assert rows_of(spark.table(name), "name", "temp", "main") == [("City 1", 20.5, "Rain")]
 
 
+def test_both_answers_come_from_one_command_without_the_access_key(spark, tmp_path, live):
+    run(f"answer {live} --target {tmp_path}/now")
+    for name in ("service_current", "service_forecast"):
+        assert rows_of(spark.table(name), "name", "temp", "main") == [("City 1", 20.5, "Rain")]
+    replies = spark.read.parquet(f"{tmp_path}/now/replies/*").collect()
+    assert len(replies) == 2 and "made-up" not in str(replies)
+
+
+def test_an_adopted_table_loses_a_load_and_feeds_the_warehouse(spark, tmp_path, capsys):
+    faulty = reading(1, START, 99.0, loaded_at=instant("2023-11-18"))
+    write_tables(tmp_path, raw_readings=[reading(1, START, 20.0), faulty])
+    run(f"adopt --root {tmp_path}/lake --source {tmp_path}/raw_readings.parquet")
+    run(f"withdraw --root {tmp_path}/lake --loaded-on 2023-11-18")
+    assert "trusted: 2 rows before, 1 after" in capsys.readouterr().out
+
+    run(f"superseded --table {tmp_path}/lake/trusted")
+    unused = f"{tmp_path}/lake/trusted/date=2023-11-01/load=1700265600000"
+    assert capsys.readouterr().out.split() == [unused]
+    run(f"warehouse --source {tmp_path}/lake/raw --target {tmp_path}/star --since 2023-11-02")
+    assert rows_of(spark.table("warehouse_readings"), "id", "temp") == [(1, 20.0)]
+
+
+def test_a_migrated_history_feeds_the_reports_in_its_format(spark, tmp_path, capsys):
+    write_tables(tmp_path, forecast_history=[forecast("Alfa", "2023-11-05 00:00:00", main="Rain")])
+    history = f"{tmp_path}/forecast_history"
+    run(f"migrate --source {history}.parquet --target {history}.orc --format orc")
+    run(f"query rain_frequency --data {tmp_path} --format orc")
+    assert "Alfa" in capsys.readouterr().out
+    assert all(file.endswith(".orc") for file in spark.table("rain_frequency").inputFiles())
+
+
 def test_only_due_locations_are_asked_for(spark, tmp_path, locations, live):
     def collect(day):
         folders = f"--replies {tmp_path}/fetched/{day} --due-after {tmp_path}/fetched"
