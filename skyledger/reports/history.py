@@ -270,7 +270,8 @@ def humidity_extremes(
     spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, file_format: str = "parquet"
 ) -> DataFrame:
     """The most and the least humid city by mean humidity, side by side."""
-    return publish(_report(spark, data_dir, period, file_format).humidity_extremes(), "humidity_extremes")
+    answer = _report(spark, data_dir, period, file_format).humidity_extremes()
+    return publish(answer, "humidity_extremes")
 
 
 def temperature_variation_extremes(
