@@ -23,6 +23,7 @@ Symbol = frozenset[str]
 
 _ABUSE = frozenset({"insult", "threat"})
 _CLAUSE_END = frozenset({"pause", "stop"})
+_HEDGES = frozenset({"negated", "reported"})
 
 
 class Transducer(NamedTuple):
@@ -102,7 +103,10 @@ def abuse_grammar() -> Transducer:
 
 
 class ClauseMatcher:
-    """The reachable part of a grammar as tables, with its `patterns` and their `weights`."""
+    """The reachable part of a grammar as tables, with its `patterns` and their `weights`.
+
+    A pattern is `meant` if it is neither negated nor reported.
+    """
 
     def __init__(self, grammar: Transducer) -> None:
         states, weights = [grammar.start], {}
@@ -114,6 +118,7 @@ class ClauseMatcher:
             emits.append([" ".join(sorted(output.difference(CLASSES))) for _, output, _ in arcs])
             weights |= {name: arc[2] for name, arc in zip(emits[-1], arcs) if name}
         self.patterns, self.weights = list(weights), np.array(list(weights.values()))
+        self.meant = np.array([_HEDGES.isdisjoint(name.split()) for name in self.patterns])
         numbers = {name: number for number, name in enumerate(self.patterns)}
         self._emits = np.array([[numbers.get(name, -1) for name in row] for row in emits])
 

@@ -2,7 +2,8 @@
 
 A lexicon gives each word its class, `clause_grammar` finds the abusive clauses, and a text is toxic
 unless every one of them is harmless: score = 1 - product of (1 - weight of the clause's pattern).
-Labels teach the model further insults, in any language, and adjust the patterns' weights.
+Labels teach the model further insults, in any language, and adjust the patterns' weights. They also
+tell how much it adds that a text goes on insulting, so that one stray match need not condemn it.
 """
 
 from __future__ import annotations
@@ -41,6 +42,12 @@ _LONGEST_ENDING, _SHORTEST_STEM = 3, 3
 # A term is a candidate if at least this share of the texts with it is toxic.
 _MIN_PRECISION = 0.8
 
+# A term is attested if it occurs in this many toxic texts that are no copies of each other.
+_MIN_WITNESSES = 5
+
+# The weight of this name applies to each insult after a text's first, unless negated or reported.
+REPETITION = "repetition"
+
 # The chance that a text without any matched clause is labelled toxic all the same.
 _LEAK = 0.002
 
@@ -82,8 +89,14 @@ class ToxicityModel:
         default_factory=lambda: ClauseMatcher(abuse_grammar()), repr=False, compare=False
     )
 
-    def clause_counts(self, texts: pa.Array) -> np.ndarray:
-        """How many clauses of each pattern each text has."""
+    def causes(self) -> dict[str, float]:
+        """The weight of each pattern, and last that of a `REPETITION`, which is 0 until learned."""
+        grammar = dict(zip(self.matcher.patterns, self.matcher.weights.tolist()))
+        unlearned = {**grammar, REPETITION: 0.0}
+        return {name: self.weights.get(name, weight) for name, weight in unlearned.items()}
+
+    def cause_counts(self, texts: pa.Array) -> np.ndarray:
+        """How often each text has each of the `causes`."""
         words = _read(texts)
         learned = _term_numbers(words.vocabulary, self.insults) < len(self.insults)
         classes = np.where(learned, CLASSES.index("insult"), CLASSES.index("word")).astype(np.uint8)
@@ -93,20 +106,25 @@ class ToxicityModel:
 
         stream = np.insert(classes[words.codes], words.bounds[1:], CLASSES.index("stop"))
         ends, patterns = self.matcher.match(stream)
-        last_stops = words.bounds[1:] + np.arange(len(texts))
-        counts = np.zeros((len(texts), len(self.matcher.patterns)), np.int64)
-        np.add.at(counts, (np.searchsorted(last_stops, ends), patterns), 1)
+        holders = np.searchsorted(words.bounds[1:] + np.arange(len(texts)), ends)
+        counts = np.zeros((len(texts), len(self.matcher.patterns) + 1), np.int64)
+        np.add.at(counts, (holders, patterns), 1)
+
+        # Every insult lies in a matched clause, the first that ends after it.
+        clauses = np.searchsorted(ends, np.flatnonzero(stream == CLASSES.index("insult")))
+        meant = clauses[self.matcher.meant[patterns[clauses]]]
+        counts[:, -1] = np.maximum(np.bincount(holders[meant], minlength=len(texts)) - 1, 0)
         return counts
 
     def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's score, number of matched clauses and the pattern of its worst one."""
-        counts, patterns = self.clause_counts(texts), self.matcher.patterns
-        weights = np.array(list(map(self.weights.get, patterns, self.matcher.weights)))
-        worst = pa.array(((counts > 0) * weights).argmax(axis=1), mask=~counts.any(axis=1))
+        counts, weights = self.cause_counts(texts), np.array(list(self.causes().values()))
+        clauses = counts[:, :-1]
+        worst = pa.array(((clauses > 0) * weights[:-1]).argmax(axis=1), mask=~clauses.any(axis=1))
         fields = {
             "score": 1 - np.exp((counts * np.log1p(-weights)).sum(axis=1)),
-            "n_clauses": counts.sum(axis=1),
-            "worst_clause": pa.array(patterns).take(worst),
+            "n_clauses": clauses.sum(axis=1),
+            "worst_clause": pa.array(self.matcher.patterns).take(worst),
         }
         return pa.record_batch(fields).to_struct_array()
 
@@ -125,38 +143,52 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": encoded.dictionary, **counts})
 
 
-def _candidate_terms(examples: DataFrame, min_texts: int, max_terms: int) -> tuple[str, ...]:
-    """The terms that are nearly confined to toxic texts, the most telling first."""
+def _candidate_terms(examples: DataFrame, min_texts: int, max_terms: int) -> dict[str, int]:
+    """The terms nearly confined to toxic texts, the most telling first, with their clean texts."""
     counted = examples.mapInArrow(_count_terms, "term STRING, texts BIGINT, toxic BIGINT")
     texts, toxic = F.col("texts"), F.col("toxic")
     totals = counted.groupBy("term").agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
     margin = toxic - _MIN_PRECISION * texts
     ranked = totals.where((toxic >= min_texts) & (margin >= 0))
     best = ranked.orderBy(margin.desc(), F.length("term").desc(), "term").limit(max_terms)
-    return tuple(row.term for row in best.collect())
+    return {row.term: row.texts - row.toxic for row in best.collect()}
 
 
-def _covering_terms(
-    toxic: DataFrame, candidates: tuple[str, ...], min_texts: int
+def _confirmed_terms(
+    toxic: DataFrame, candidates: dict[str, int], min_texts: int
 ) -> tuple[str, ...]:
-    """The candidates that are needed to explain the toxic texts.
+    """The candidates that are needed to explain the toxic texts, or attested by unrelated ones.
 
-    Each text is put down to its two most telling words. That leaves out the words that merely stand
-    beside insults, as all rare words of a much copied toxic text do.
+    Each text is put down to its two most telling words, and texts that agree in their two most
+    telling terms are one witness. That leaves out the words that merely stand beside insults, as
+    all rare words of a much copied toxic text do.
     """
+    terms = tuple(candidates)
 
-    def two_best(texts: pa.Array) -> pa.Array:
+    def held_terms(texts: pa.Array) -> pa.Array:
         words = _read(texts)
-        numbers = _term_numbers(words.vocabulary, candidates)[words.codes]
-        pairs = np.sort((owners(words.bounds) << 32 | numbers)[numbers < len(candidates)])
-        holders, terms = np.divmod(pairs, 1 << 32)
-        bounds = np.searchsorted(holders, np.arange(len(texts) + 1))
-        return pc.list_slice(to_lists(terms, bounds), 0, 2)
-
-    chosen = toxic.select(text_function(two_best, "ARRAY<BIGINT>")("text").alias("numbers"))
-    credits = chosen.select(F.explode("numbers").alias("number")).groupBy("number").count()
-    needed = credits.where(F.col("count") >= min_texts).collect()
-    return tuple(sorted(candidates[row.number] for row in needed))
+        numbers = _term_numbers(words.vocabulary, terms)[words.codes]
+        pairs = np.sort((owners(words.bounds) << 32 | numbers)[numbers < len(terms)])
+        holders, held = np.divmod(pairs, 1 << 32)
+        return to_lists(held, np.searchsorted(holders, np.arange(len(texts) + 1)))
+
+    def attested(term: str, witnesses: int) -> bool:
+        return witnesses >= max(_MIN_WITNESSES, _MIN_PRECISION * (witnesses + candidates[term]))
+
+    held = toxic.select(text_function(held_terms, "ARRAY<BIGINT>")("text").alias("numbers"))
+    mentions = held.select(
+        F.slice("numbers", 1, 2).alias("best"),
+        F.slice(F.array_distinct("numbers"), 1, 2).alias("witness"),
+        F.explode(F.array_distinct("numbers")).alias("number"),
+    )
+    credit = F.size(F.filter("best", lambda best: best == F.col("number")))
+    evidence = mentions.groupBy("number").agg(F.sum(credit), F.count_distinct("witness"))
+    confirmed = (
+        terms[number]
+        for number, explained, witnesses in evidence.collect()
+        if explained >= min_texts or attested(terms[number], witnesses)
+    )
+    return tuple(sorted(confirmed))
 
 
 def _fit_weights(
@@ -165,19 +197,24 @@ def _fit_weights(
     """Expectation-maximisation for a noisy OR, with the grammar's weights worth a few clauses."""
 
     def count(texts: pa.Array) -> pa.Array:
-        counts = model.clause_counts(texts)
+        counts = model.cause_counts(texts)
         return to_lists(counts.ravel(), np.arange(len(texts) + 1) * counts.shape[1])
 
     counted = examples.withColumn("counts", text_function(count, "ARRAY<BIGINT>")("text"))
-    matched = counted.drop("text").where(F.array_max("counts") > 0).limit(max_examples).toArrow()
-    weights = prior = model.matcher.weights
-    counts = pc.list_flatten(matched["counts"]).to_numpy().reshape(-1, len(prior))
-    seen, toxic = counts.sum(axis=0), counts[matched["label"].to_numpy() == 1]
-    for _ in range(100):
-        chance = 1 - (1 - _LEAK) * np.exp(toxic @ np.log1p(-weights))
-        blamed = weights * (toxic / chance[:, None]).sum(axis=0)
-        weights = (blamed + prior_clauses * prior) / (seen + prior_clauses)
-    return dict(zip(model.matcher.patterns, weights.round(9).tolist()))
+    kinds = counted.where(F.array_max("counts") > 0).groupBy("counts", "label").count()
+    matched = kinds.orderBy(F.desc("count"), "counts", "label").limit(max_examples).toArrow()
+    prior = np.array(list(model.causes().values()))
+    counts = pc.list_flatten(matched["counts"]).to_numpy().reshape(-1, len(prior)).astype(float)
+    texts, toxic = matched["count"].to_numpy(), matched["label"].to_numpy()
+    # A weight that began at 0 would never be blamed, and so would stay there.
+    weights, seen = np.where(prior > 0, prior, 0.5), texts @ counts
+    for _ in range(10_000):
+        chance = 1 - (1 - _LEAK) * np.exp(counts @ np.log1p(-weights))
+        blamed = weights * ((texts * toxic / chance) @ counts)
+        before, weights = weights, (blamed + prior_clauses * prior) / (seen + prior_clauses)
+        if np.abs(weights - before).max() < 1e-7:
+            break
+    return dict(zip(model.causes(), weights.round(9).tolist()))
 
 
 def fit_toxicity(
@@ -189,15 +226,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_examples` of `labels` (`doc_id`, `toxic`).
 
-    Copies of a text count once. An insult must explain `min_texts` toxic texts, and the lexicon
-    grows by at most `max_terms`. Without labels, the seed lexicon and the grammar's weights remain.
+    Copies of a text count once. An insult must explain `min_texts` toxic texts or occur in several
+    unrelated ones, and the lexicon grows by at most `max_terms`. Without labels, the seed lexicon
+    and the grammar's weights remain.
     """
     sample = F.broadcast(label_sample(labels, "toxic", max_examples))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id").dropna()
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         examples = store(labelled.select("text", "label").distinct())
         candidates = _candidate_terms(examples, min_texts, max_terms)
-        model = ToxicityModel(_covering_terms(examples.where("label = 1"), candidates, min_texts))
+        model = ToxicityModel(_confirmed_terms(examples.where("label = 1"), candidates, min_texts))
         return replace(model, weights=_fit_weights(model, examples, max_examples))
 
 
