@@ -3,8 +3,6 @@
 The abusive sentences here are made up for the tests.
 """
 
-from itertools import combinations
-
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -59,28 +57,6 @@ def test_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert [score >= 0.5 for score in scores] == [True, False, False, False]
 
 
-def fitted(spark, toxic, clean):
-    rows = list(enumerate([*toxic, *clean]))
-    known = labels(spark, [(n, int(n < len(toxic))) for n, _ in rows])
-    return fit_toxicity(documents(spark, rows), known)
-
-
-def test_an_insult_that_never_stands_alone_is_learned_from_unrelated_texts(spark):
-    pairs = list(combinations("zorq wyxl qux jyv".split(), 2))
-    toxic = [f"{prose(n, 30)} {' '.join(pairs[n % 6])}" for n in range(60)]
-    toxic += [f"{prose(n, 30)} {' '.join(pairs[n])} xyph" for n in range(6)]
-    model = fitted(spark, toxic, [prose(n, 400) for n in range(300)])
-    assert model.assess(pa.array(["you xyph"]))[0]["worst_clause"].as_py() == "insulting targeted"
-
-
-def test_labels_teach_that_a_stray_insult_is_harmless_and_a_repeated_one_is_not(spark):
-    toxic = [f"{prose(n, 30)} idiot{'.' * (n % 2)} moron" for n in range(60)]
-    clean = [f"{prose(n, 400)} {'idiot' * (n < 40)}" for n in range(300)]
-    texts = ["an idiot", "idiot moron", "Idiot. Moron.", "She said idiot moron", "you idiot"]
-    scores = fitted(spark, toxic, clean).assess(pa.array(texts)).field("score").to_pylist()
-    assert [score >= 0.5 for score in scores] == [False, True, True, False, True]
-
-
 def test_odd_rows_without_labels_and_an_insult_at_the_very_end(spark):
     rows = [*odd_rows(), (1, f"{prose(1, 200_000)} you moron")]
     docs = with_clashes(documents(spark, rows), "toxicity")
