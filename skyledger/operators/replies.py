@@ -15,6 +15,9 @@ from skyledger.schemas import CURRENT_LAYOUT, FORECAST_LAYOUT
 
 OK = 200
 
+# The most 64-bit words that the bitmap of repeated replies can have, however many there are.
+_BITMAP_WORDS = 1 << 21
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -41,6 +44,25 @@ def of_listed_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return look_up(rows, locations.select("location_id"), ["location_id"], "left_semi")
 
 
+def without_copies(replies: DataFrame, bitmap_words: int = _BITMAP_WORDS) -> DataFrame:
+    """The distinct rows of `replies`, without shuffling the bodies of those that come only once.
+
+    A scan of `reply_id` alone marks the repeated ids in a bitmap of bounded size. A reply that
+    merely shares a mark is shuffled too, which changes no result. `replies` is read more than once.
+    """
+    hashed = F.xxhash64("reply_id")
+    word = F.pmod(hashed, F.lit(bitmap_words)).alias("_word")
+    place = F.shiftrightunsigned(hashed, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    repeated = replies.groupBy("reply_id").count().where(F.col("count") > 1)
+    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+
+    rows = replies.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    marked = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    single, suspect = (rows.where(side).select(replies.columns) for side in (~marked, marked))
+    return single.union(suspect.distinct())
+
+
 def parse_replies(replies: DataFrame, layout: str) -> DataFrame:
     """Add the parsed `document`, and the `reason` for its absence where there is none.
 

@@ -25,6 +25,7 @@ from skyledger.operators.replies import (
     parse_replies,
     sift_replies,
     usable_documents,
+    without_copies,
 )
 from skyledger.runtime import cached, run_together, work_folder
 from skyledger.schemas import COLLECTED_FORECAST_COLUMNS
@@ -56,7 +57,8 @@ def land_replies(locations: DataFrame, replies: DataFrame, landing_path: str) ->
     """Land every status-200 reply that is a JSON object, whatever its fields; log all others."""
     spark = replies.sparkSession
     landing = LandingFolder(spark, landing_path)
-    listed = look_up(replies, locations.select("location_id", "city"), ["location_id"]).distinct()
+    cities = locations.select("location_id", "city").distinct()
+    listed = look_up(without_copies(replies), cities, ["location_id"])
     with cached(parse_replies(listed, ANY_OBJECT).drop("document")) as sifted:
         good = sifted.where(F.col("reason").isNull()).withColumnRenamed("body", "payload")
         run_together(
@@ -76,7 +78,7 @@ def _append_history(
     row_key: Sequence[str],
 ) -> DailyLog:
     spark = replies.sparkSession
-    listed = of_listed_locations(replies, locations).distinct()
+    listed = of_listed_locations(without_copies(replies), locations)
     with cached(sift_replies(listed, feed)) as sifted:
         rows = flatten(documents_of(sifted))
         run_together(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.catalog import QUERIES
 from skyledger.functions.times import Period
 from skyledger.operators.joins import look_up
-from skyledger.operators.replies import CURRENT, usable_documents
+from skyledger.operators.replies import CURRENT, usable_documents, without_copies
 from skyledger.plans.collection import append_forecast_history
 from skyledger.plans.layers import load_trusted
 from skyledger.sources.datasets import read_dataset
@@ -79,6 +79,16 @@ def test_a_body_is_parsed_once_however_it_is_filtered(spark, awkward_dir):
     assert text.count("from_json") == 1
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 1 << 21])
+def test_copies_are_found_by_id_and_a_shared_mark_loses_no_reply(spark, tmp_path, bitmap_words):
+    once = [reply(n, None if n % 7 == 0 else f"body {n}") for n in range(500)]
+    stored = table(spark, "current_replies", [*once, *once[::10], *[once[3]] * 300])
+    stored.write.parquet(f"{tmp_path}/replies")
+    kept = without_copies(spark.read.parquet(f"{tmp_path}/replies"), bitmap_words)
+    assert rows_of(kept) == rows_of(table(spark, "current_replies", once))
+    assert "ReadSchema: struct<reply_id:bigint>" in plan_of(kept)
+
+
 def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, settings):
     settings(
         {
