@@ -56,22 +56,29 @@ def outlook(history: DataFrame) -> DataFrame:
 
 
 def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the consecutive stretches of issues that share `keys` into one, counting the seams."""
+    """Merge the consecutive stretches of issues that share `keys` into one, counting the seams.
+
+    The totals run along the sorted rows, and the last row is kept. Most keys have only one row, so
+    grouping by them would hold nearly all of a task's rows in two hash tables beside the sort.
+    """
     in_order = Window.partitionBy(*keys).orderBy("issued_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seams = stretches.withColumns(
         {
             "change": F.abs(F.col("first_temp") - F.lag("last_temp").over(in_order)),
             "flipped": F.col("first_rainy") != F.lag("last_rainy").over(in_order),
+            "is_last": F.lead("issued_at").over(in_order).isNull(),
         }
     )
-    return seams.groupBy(*keys).agg(
-        F.min("issued_at").alias("issued_at"),
-        F.sum("issues").alias("issues"),
-        *(F.min_by(name, "issued_at").alias(name) for name in ("first_temp", "first_rainy")),
-        *(F.max_by(name, "issued_at").alias(name) for name in ("last_temp", "last_rainy")),
-        F.max(F.greatest("largest_change", "change")).alias("largest_change"),
-        (F.sum("rain_flips") + F.count_if("flipped")).alias("rain_flips"),
+    totals = seams.withColumns(
+        {
+            "issues": F.sum("issues").over(so_far),
+            **{name: F.first(name).over(so_far) for name in ("first_temp", "first_rainy")},
+            "largest_change": F.max(F.greatest("largest_change", "change")).over(so_far),
+            "rain_flips": F.sum("rain_flips").over(so_far) + F.count_if("flipped").over(so_far),
+        }
     )
+    return totals.where("is_last").select(stretches.columns)
 
 
 def slot_revisions(history: DataFrame) -> DataFrame:

@@ -73,6 +73,12 @@ def test_leaders_are_cut_down_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan("daily_leaderboard"))
 
 
+def test_a_task_of_the_revisions_holds_its_rows_only_once(plan):
+    stages = plan("forecast_revisions").split("Exchange")
+    holders = [re.findall(r"- (Sort|\w*HashAggregate)\b", stage) for stage in stages]
+    assert max(map(len, holders)) == 1
+
+
 def test_a_body_is_parsed_once_however_it_is_filtered(spark, awkward_dir):
     documents = usable_documents(read_dataset(spark, awkward_dir, CURRENT.dataset), CURRENT)
     text = plan_of(documents.where("id > 0 AND dt > 0").select("name", "main.temp"))
