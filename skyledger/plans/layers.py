Parse an adopted history once instead of twice

Symptom: withdraw_bad_load read and parsed every landed line twice while it built its layers.
Evidence: On 1,321,782 raw rows, the stream that sets unreadable lines aside parsed all 592 MB of JSON again and wrote nothing, for 15 of the job's 73 JVM CPU seconds.
Fix: A table's first raw load notes which adopted loads hold an unreadable line, and the second stream opens only those and the regularly landed files. Both streams keep their own progress, and after a stop all pending files are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1330 -> 963 s, shuffle 2.91 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 6.93 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5009 -> 3722 s, shuffle 17.25 -> 17.25 GB, spill 0.51 -> 0.51 GB, read 77.10 -> 41.50 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1091 -> 856 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 12.85 -> 6.95 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -30,12 +30,28 @@ from skyledger.streaming.running import finish, resumable
 # came from. That is 0 if the raw table records no loads.
 _STORED_TRUSTED = f"{TRUSTED}, date DATE, load BIGINT"
 _UNREADABLE = "file STRING, line STRING, reason STRING"
+# The metric in which the raw load names the adopted loads that hold an unreadable line.
+_FLAWED = "flawed"
 
 
 def _rejects_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}_rejects"
 
 
+def _without_sound_loads(lines: DataFrame, flattened: StreamingQuery) -> DataFrame:
+    """`lines` without the adopted loads that a finished raw load has found wholly readable.
+
+    Their files are pruned and never opened. Adopted rows land first and all at once, so a run that
+    parsed batch 0 itself has seen them all. A resumed run has not, and rules nothing out.
+    """
+    batches = [batch for batch in flattened.recentProgress if batch.numInputRows]
+    if not batches or batches[0].batchId != 0:
+        return lines
+    flawed = {load for batch in batches for load in batch.observedMetrics[_FLAWED]["loads"]}
+    adopted = original_load(F.col("file"))
+    return lines.where(adopted.isNull() | adopted.isin(sorted(flawed)))
+
+
 def start_raw_load(
     spark: SparkSession,
     landing_path: str,
@@ -48,23 +64,30 @@ def start_raw_load(
 
     `add_columns` names further fields of the documents, such as `gust`. The table keeps them from
     then on, and so does the trusted table.
+
+    Without `every`, a table's first load is awaited before lines are set aside, so that of an
+    adopted history only the loads with an unreadable line are parsed a second time.
     """
     line, table = F.col("line"), RawTable(spark, raw_path, file_format)
     document = evaluated_once(parse_strictly(line, CURRENT_LAYOUT))
     lines = stream_lines(spark, landing_path).withColumn("document", document)
     columns = list(dict.fromkeys([*RAW_COLUMNS, *table.added.names(), *add_columns]))
-    load = F.coalesce(original_load(F.col("file")), table.current_load()).alias("load")
-    rows = flatten_current(lines.select("document.*", load), [*columns, "load"])
+    adopted, failed = original_load(F.col("file")), F.col("document").isNull()
+    load = F.coalesce(adopted, table.current_load()).alias("load")
+    watched = lines.observe(_FLAWED, F.collect_set(F.when(failed, adopted)).alias("loads"))
+    rows = flatten_current(watched.select("document.*", load), [*columns, "load"])
     table.added.record(RAW, rows.drop("load"))
-    loads = resumable(rows, raw_path, every).partitionBy("load")
+
+    is_first_catch_up = not every and not table.has_loads()
+    flattening = resumable(rows, raw_path, every).partitionBy("load").start(raw_path, file_format)
+    if is_first_catch_up:
+        finish(flattening)
+        lines = _without_sound_loads(lines, flattening)
 
     reason = F.when(is_json_object(line), "mistyped").otherwise("malformed").alias("reason")
-    unreadable = lines.where(F.col("document").isNull()).select("file", line, reason)
+    unreadable = lines.where(failed).select("file", line, reason)
     aside = _rejects_path(raw_path)
-    return [
-        loads.start(raw_path, file_format),
-        resumable(unreadable, aside, every).start(aside, "parquet"),
-    ]
+    return [flattening, resumable(unreadable, aside, every).start(aside, "parquet")]
 
 
 def start_trusted_load(

@@ -4,13 +4,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans.lakehouse import Lakehouse
-from skyledger.plans.layers import load_trusted, read_trusted
+from skyledger.plans.layers import load_trusted, read_trusted, read_unreadable, start_raw_load
 from skyledger.plans.maintenance import compact
 from skyledger.plans.withdrawal import Withdrawal
 from skyledger.sources.datasets import read_dataset
+from skyledger.sources.landing import land_raw_rows
 from skyledger.sources.layer_tables import WithdrawnLoads
+from skyledger.streaming.running import finish
 from tests.comparing import rows_of
 from tests.samples import START, document, instant, places, reading, reply, table
 from tests.stopping import stopped_at
@@ -26,6 +29,49 @@ def test_an_adopted_table_keeps_every_value_and_load_time(spark, awkward_dir, tm
         Withdrawal(lakehouse, [12]).run()
 
 
+def landed_history(spark, root, last_temp):
+    """A lakehouse in which a load of three rows and a later one of two have only landed."""
+    later = {"loaded_at": instant("2023-11-18")}
+    rows = [reading(1, START), reading(1, START), reading(None, None, None)]
+    rows += [reading(2, START, **later), reading(3, START, last_temp, **later)]
+    lakehouse = Lakehouse(spark, str(root))
+    land_raw_rows(table(spark, "raw_readings", rows), lakehouse.landing_path)
+    return lakehouse
+
+
+@pytest.mark.parametrize(
+    ("last_temp", "read_again", "reasons"),
+    [(1.0, 1, ["malformed"]), (float("nan"), 3, ["malformed", "mistyped"])],
+)
+def test_sound_adopted_loads_are_parsed_once(spark, tmp_path, last_temp, read_again, reasons):
+    lakehouse = landed_history(spark, tmp_path, last_temp)
+    # This line is made up for the test, and broken on purpose.
+    (tmp_path / "landing" / "later.json").write_text("{")
+
+    for lines_read in ([6, read_again], [0, 0]):
+        queries = start_raw_load(spark, lakehouse.landing_path, lakehouse.raw_path)
+        finish(*queries)
+        progress = (query.recentProgress for query in queries)
+        assert [sum(batch.numInputRows for batch in batches) for batches in progress] == lines_read
+        aside = rows_of(read_unreadable(spark, lakehouse.raw_path), "reason")
+        assert [reason for (reason,) in aside] == reasons
+        assert lakehouse.raw().count() == 6 - len(reasons)
+
+
+@pytest.mark.parametrize("replayed", [False, True])
+def test_a_stopped_adoption_still_sets_its_unreadable_lines_aside(spark, tmp_path, replayed):
+    lakehouse = landed_history(spark, tmp_path, float("inf"))
+    with stopped_at(StreamingQuery, "awaitTermination", after=True):
+        lakehouse.run(layer="raw")
+    if replayed:
+        for mark in list(tmp_path.glob("raw/_progress/commits/*")):
+            mark.unlink()
+    lakehouse.run(layer="raw")
+
+    assert lakehouse.raw().count() == 4
+    assert rows_of(read_unreadable(spark, lakehouse.raw_path), "reason") == [("mistyped",)]
+
+
 def test_a_stopped_withdrawal_resumes_and_later_loads_go_on_without_its_rows(spark, tmp_path):
     def rows(loaded_on, *readings):
         named = {"name": "City 1", "loaded_at": instant(loaded_on)}
