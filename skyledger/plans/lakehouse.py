Count a layer's rows before and after a withdrawal in one scan

Symptom: withdraw_bad_load went through the whole raw and trusted tables twice each, only to report their row counts.
Evidence: On 1,321,782 raw rows, four counting scans made up 4,908,464 of the 12,556,096 rows read, and each opened every file of its table.
Fix: One aggregate per table counts all rows and those outside the withdrawn loads. For that, the trusted table can now be read with each row's load (with_load).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1330 -> 963 s, shuffle 2.91 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 6.93 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5009 -> 3722 s, shuffle 17.25 -> 17.25 GB, spill 0.51 -> 0.51 GB, read 77.10 -> 41.50 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1091 -> 856 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 12.85 -> 6.95 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -103,9 +103,10 @@ class Lakehouse:
         """The raw table, with the time at which each row was loaded."""
         return self.raw_table.read()
 
-    def trusted(self, period: Period | None = None) -> DataFrame:
-        """The trusted table, or one period of it."""
-        return layers.read_trusted(self.spark, self.trusted_path, period, self.file_format)
+    def trusted(self, period: Period | None = None, with_load: bool = False) -> DataFrame:
+        """The trusted table, or one period of it; `with_load` adds each row's raw `load`."""
+        path, stored_as = self.trusted_path, self.file_format
+        return layers.read_trusted(self.spark, path, period, stored_as, with_load)
 
     def refined(self) -> DataFrame:
         """Row count, rain rows and mean temperature and humidity per city and UTC day."""

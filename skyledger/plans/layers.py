@@ -145,17 +145,24 @@ def read_unreadable(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.schema(_UNREADABLE).parquet(_rejects_path(raw_path))
 
 
-def scan_trusted(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Scan the trusted table, with `date`, the UTC day of each row."""
-    rows = spark.read.load(path, file_format, AddedColumns(spark, path).after(_STORED_TRUSTED))
-    return WithdrawnLoads(spark, path).leave_out(rows).drop("load")
+def scan_trusted(
+    spark: SparkSession, path: str, file_format: str = "parquet", with_load: bool = False
+) -> DataFrame:
+    """Scan the trusted table, with `date`, the UTC day of each row, and if asked its raw `load`."""
+    stored = spark.read.load(path, file_format, AddedColumns(spark, path).after(_STORED_TRUSTED))
+    rows = WithdrawnLoads(spark, path).leave_out(stored)
+    return rows if with_load else rows.drop("load")
 
 
 def read_trusted(
-    spark: SparkSession, path: str, period: Period | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    period: Period | None = None,
+    file_format: str = "parquet",
+    with_load: bool = False,
 ) -> DataFrame:
     """Scan the trusted table, or only the partitions of a period."""
-    rows = scan_trusted(spark, path, file_format)
+    rows = scan_trusted(spark, path, file_format, with_load)
     if period:
         rows = rows.where((F.col("date") >= period.start) & (F.col("date") < period.end))
     return rows.drop("date")

@@ -56,8 +56,10 @@ class Withdrawal:
         lakehouse.run(layer="refined")
         if not self.quarantine.version().number:
             self.quarantine.replace(raw.rows_of(self.loads))
+        held, staying = self._row_counts()
         if not self._before.version().number:
-            self._before.replace(lakehouse.refined(), self._row_counts())
+            refined = lakehouse.refined()
+            self._before.replace(refined, held | {"refined": refined.count()})
 
         for path in (lakehouse.raw_path, lakehouse.trusted_path):
             WithdrawnLoads(lakehouse.spark, path).record(self.loads)
@@ -66,7 +68,8 @@ class Withdrawal:
             compact(raw)
 
         before = self._before.version().notes
-        counts = {layer: (before[layer], after) for layer, after in self._row_counts().items()}
+        after = staying | {"refined": lakehouse.refined().count()}
+        counts = {layer: (before[layer], after[layer]) for layer in after}
         for layer, both in counts.items():
             log.info("the %s layer had %d rows and now has %d", layer, *both)
         return counts
@@ -84,15 +87,14 @@ class Withdrawal:
             "new.daily_avg_temp",
         )
 
-    def _row_counts(self) -> dict[str, int]:
+    def _row_counts(self) -> tuple[dict[str, int], dict[str, int]]:
+        """How many rows the raw and trusted tables hold, and how many stay, from one scan each."""
         lakehouse = self.lakehouse
-        layers = {
-            "raw": lakehouse.raw_table.loads(),
-            "trusted": lakehouse.trusted(),
-            "refined": lakehouse.refined(),
-        }
-        counts = run_together(lakehouse.spark, *(rows.count for rows in layers.values()))
-        return dict(zip(layers, counts))
+        layers = {"raw": lakehouse.raw_table.loads(), "trusted": lakehouse.trusted(with_load=True)}
+        stays = ~F.col("load").isin(self.loads)
+        counts = (rows.agg(F.count("*"), F.count_if(stays)) for rows in layers.values())
+        held, staying = zip(*run_together(lakehouse.spark, *(both.first for both in counts)))
+        return dict(zip(layers, held)), dict(zip(layers, staying))
 
 
 def withdraw_bad_load(

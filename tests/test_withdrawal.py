@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql.streaming import StreamingQuery
@@ -72,6 +73,25 @@ def test_a_stopped_adoption_still_sets_its_unreadable_lines_aside(spark, tmp_pat
     assert rows_of(read_unreadable(spark, lakehouse.raw_path), "reason") == [("mistyped",)]
 
 
+def test_one_scan_of_a_layer_gives_its_row_count_before_and_after(spark, tmp_path):
+    rows = [reading(1, START)] * 2 + [reading(None, None, None)]
+    rows += [row | {"loaded_at": instant("2023-11-18")} for row in rows[1:]]
+    lakehouse = Lakehouse(spark, str(tmp_path)).adopt(table(spark, "raw_readings", rows))
+    raw = lakehouse.raw_table
+    first, second = raw.load_times()
+
+    steps = [([], (5, 5), (1, 1)), ([second], (5, 3), (1, 1)), ([first, second], (3, 0), (1, 0))]
+    for loads, stored, refined in steps:
+        with (
+            patch.object(raw, "loads", wraps=raw.loads) as raw_scan,
+            patch.object(lakehouse, "trusted", wraps=lakehouse.trusted) as trusted_scan,
+        ):
+            counts = Withdrawal(lakehouse, loads).run()
+        assert counts == {"raw": stored, "trusted": stored, "refined": refined}
+        assert lakehouse.raw().count() == lakehouse.trusted().count() == stored[1]
+        assert raw_scan.call_count == trusted_scan.call_count == 1
+
+
 def test_a_stopped_withdrawal_resumes_and_later_loads_go_on_without_its_rows(spark, tmp_path):
     def rows(loaded_on, *readings):
         named = {"name": "City 1", "loaded_at": instant(loaded_on)}
