Find a document's shape without going over its text again and again

Symptom: infer_payload_schema took 2,698 CPU seconds per input GB, nearly all in the stage that scans the replies.
Evidence: That stage used 93 of 94 JVM seconds on 172,236 replies. Each body went through three regular expressions, and the whole text of an object or array was searched anew for its path once per member.
Fix: One regular expression now makes the skeleton, brackets are counted without one, and each entry is split into text and path once.
Effect: at 1 GB of input CPU 1153 -> 627 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 58 -> 29 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5952 -> 3068 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 169 -> 75 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1226 -> 620 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 66 -> 27 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -1,9 +1,9 @@
 """The paths and kinds of all values in a JSON object, found inside the JVM.
 
-The text is first reduced to a skeleton, in which every string value is empty and every run of
-digits is 1, so that the 40 slots of a forecast become a few distinct ones. The skeleton is then
-opened level by level until nothing is left. Objects are read as maps of text, which keep repeated
-keys and the spelling of numbers.
+The text is first reduced to a skeleton, in which a string or number shows nothing but its kind, so
+that the 40 slots of a forecast become a few distinct ones. The skeleton is then opened level by
+level until nothing is left. Objects are read as maps of text, which keep repeated keys and the
+spelling of numbers.
 """
 
 from __future__ import annotations
@@ -14,68 +14,82 @@ from pyspark.sql import functions as F
 # An entry is a value's text or kind, this character, and its path. JSON text cannot hold it.
 _DIVIDER = "\x00"
 
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-_KEY_OR_STRING = rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")'
-_UP_TO_DIGITS = rf'\G((?:[^"\d-]++|"{_CHARACTERS}")*+)-?\d++'
+_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_KEY = rf'"{_CHARACTERS}"\s*+:'
+_STRING = rf'("){_CHARACTERS}"'
+_NUMBER = r"-?\d++([.eE]?)[-+\deE]*+"
+_OTHER = r'[^"\d-]*+'
+# Its groups are all that precedes the value, a string's quote, and a number's point or exponent.
+_NEXT_VALUE = rf"\G({_OTHER}(?:{_KEY}{_OTHER})*+)(?:{_STRING}|{_NUMBER})"
+# An integer becomes 11, a fraction 1.1 or 1e1, and a string " 11", told apart by its blank.
+_PLACEHOLDER = r"$1$2 1$3\1$2"
 
 
 def _entry(head: Column, *path: Column) -> Column:
     return F.concat(F.coalesce(head, F.lit("null")), F.lit(_DIVIDER), *path)
 
 
-def _path(entry: Column) -> Column:
-    return F.substr(entry, F.instr(entry, _DIVIDER) + 1)
+def _parts(entry: Column) -> Column:
+    return F.split(entry, _DIVIDER, 2)
 
 
-def _head(entry: Column) -> Column:
-    return F.substring_index(entry, _DIVIDER, 1)
+def _path(parts: Column) -> Column:
+    return parts[1]
 
 
-def _contents(entry: Column) -> Column:
+def _head(parts: Column) -> Column:
+    return parts[0]
+
+
+def _contents(parts: Column) -> Column:
+    text, path = _head(parts), _path(parts)
+
     def member(pair: Column) -> Column:
-        return _entry(pair["value"], _path(entry), F.lit("."), pair["key"])
+        return _entry(pair["value"], path, F.lit("."), pair["key"])
 
-    def element(text: Column) -> Column:
-        return _entry(text, _path(entry), F.lit("[]"))
+    def element(value: Column) -> Column:
+        return _entry(value, path, F.lit("[]"))
 
-    members = F.transform(F.map_entries(F.from_json(_head(entry), "MAP<STRING, STRING>")), member)
-    elements = F.transform(F.array_distinct(F.from_json(_head(entry), "ARRAY<STRING>")), element)
-    return F.when(entry.startswith("{"), members).when(entry.startswith("["), elements)
+    members = F.transform(F.map_entries(F.from_json(text, "MAP<STRING, STRING>")), member)
+    elements = F.transform(F.array_distinct(F.from_json(text, "ARRAY<STRING>")), element)
+    return F.when(text.startswith("{"), members).when(text.startswith("["), elements)
 
 
-def _with_kind(entry: Column) -> Column:
-    text = _head(entry)
+def _with_kind(parts: Column) -> Column:
+    text = _head(parts)
     kind = (
-        F.when(entry.startswith("{"), "object")
-        .when(entry.startswith("["), "array")
-        .when(text == "1", "integer")
-        .when(text == "", "string")
+        F.when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text == "11", "integer")
+        .when(text == " 11", "string")
         .when(text == "null", "null")
         .when(text.isin("true", "false"), "boolean")
         .otherwise("fraction")
     )
-    return _entry(kind, _path(entry))
+    return _entry(kind, _path(parts))
 
 
 def shape_of(text: Column) -> Column:
     """A sorted array with an entry for each distinct path and kind in a well-formed JSON object."""
-    skeleton = F.regexp_replace(F.substr(text, F.instr(text, "{")), _KEY_OR_STRING, "$1$2$3")
-    skeleton = F.regexp_replace(skeleton, _UP_TO_DIGITS, r"$1\1")
+    skeleton = F.regexp_replace(F.substr(text, F.instr(text, "{")), _NEXT_VALUE, _PLACEHOLDER)
 
+    # A level holds its entries in parts, so a long text is searched for the divider only once.
     def descend(state: Column, _: Column) -> Column:
         inner = F.array_distinct(F.flatten(F.array_compact(F.transform(state.level, _contents))))
         found = F.array_union(state.found, F.transform(state.level, _with_kind))
-        deeper = F.struct(inner.alias("level"), found.alias("found"))
+        deeper = F.struct(F.transform(inner, _parts).alias("level"), found.alias("found"))
         return F.when(F.size(state.level) > 0, deeper).otherwise(state)
 
-    start = F.struct(F.array(_entry(skeleton)), F.array())
-    start = start.cast("STRUCT<level ARRAY<STRING>, found ARRAY<STRING>>")
+    start = F.struct(F.array(F.array(skeleton, F.lit(""))), F.array())
+    start = start.cast("STRUCT<level ARRAY<ARRAY<STRING>>, found ARRAY<STRING>>")
     # No value lies deeper than the text has opening brackets.
-    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
+    unopened = F.replace(F.replace(text, F.lit("{")), F.lit("["))
+    levels = F.sequence(F.lit(0), F.octet_length(text) - F.octet_length(unopened))
     found = F.aggregate(levels, start, descend).found
     return F.sort_array(F.array_remove(found, f"object{_DIVIDER}"))
 
 
 def path_and_kind(entry: Column) -> tuple[Column, Column]:
     """The two parts of an entry of `shape_of`."""
-    return F.substr(_path(entry), F.lit(2)).alias("path"), _head(entry).alias("kind")
+    parts = _parts(entry)
+    return F.substr(_path(parts), F.lit(2)).alias("path"), _head(parts).alias("kind")

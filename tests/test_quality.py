@@ -85,6 +85,33 @@ def test_keys_and_strings_that_look_like_json_confuse_nothing(spark):
     assert "Python" not in plan_of(observed)
 
 
+def test_one_pattern_pass_tells_the_kinds_of_all_values(spark):
+    # These bodies are made up for the test; all but the first are unusable.
+    body = '\n{"s" : [" 11", "11", "1.1", "{"], "i": [11, -0], "f": [1E+5, 11.0], "\\u0000": null}'
+    bodies = [body, None, "", "[1]", '{"i": 01}']
+    replies = table(spark, "current_replies", [reply(n, text) for n, text in enumerate(bodies)])
+    observed = observed_schema(replies.localCheckpoint().withColumn("feed", F.lit("current")))
+
+    values = [("\0", "null"), ("f[]", "fraction"), ("i[]", "integer"), ("s[]", "string")]
+    assert rows_of(observed, "path", "kind") == sorted(values + [(key, "array") for key in "fis"])
+    assert plan_of(observed).count("regexp_") == 1
+
+
+def test_a_reply_counts_once_per_shape_however_its_rows_are_written(spark):
+    # These replies are made up for the test: some share an id but not a body, or lack a key.
+    bodies = ['{"a":1,"b":""}', '{"b": "", "a": 2}', {"a": 3, "b": "long " * 1000}, {"a": 4}]
+    rows = [reply(1, body) for body in bodies * 2] + [reply(2, bodies[2])]
+    rows += [reply(3, body) | {"reply_id": None, "fetched_at": None} for body in bodies[:2]]
+    replies = table(spark, "current_replies", rows).withColumn("feed", F.lit("current"))
+
+    seen = observed_schema(replies).select(
+        "path", "kind", "documents", F.unix_seconds("first_seen"), F.unix_seconds("last_seen")
+    )
+    times = START + 60, START + 120
+    assert rows_of(seen) == [("a", "integer", 4, *times), ("b", "string", 3, *times)]
+    assert observed_schema(replies.limit(0)).isEmpty()
+
+
 def test_crafted_bodies_neither_pass_as_one_object_nor_hide_a_lost_field(spark):
     # These bodies are made up to mislead the parser.
     bodies = ['{"id":1},{"end_of_enclosed_text":"x"}', '{"id":1},{"end_of_enclosed_text":"."}]}']
