@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.defaults import SERVICE_MOMENT
 from skyledger.functions.times import DAY, as_utc, utc_text
@@ -14,12 +15,12 @@ from skyledger.operators.replies import (
     CURRENT,
     FEEDS,
     FORECAST,
-    Feed,
     documents_of,
     sift_replies,
     stack_feeds,
 )
-from skyledger.runtime import cached, run_together, work_folder
+from skyledger.runtime import cached, materialize, run_together, work_folder
+from skyledger.schemas import REPLIES
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.rejects import RejectTable
 from skyledger.sources.replay import RecordedService
@@ -29,6 +30,31 @@ from skyledger.sources.snapshots import SnapshotTable
 # A recording can be asked much faster than the service, and needs no time to recover.
 REPLAY_POLICY = FetchPolicy(requests_per_minute=120_000, connections=4, retry_delay_seconds=0)
 
+# What is cached of a reply. Its body must fit the whole layout, but the answers need few fields.
+_SIFTED = f"""
+    feed STRING, {REPLIES}, attempt INT, is_last BOOLEAN, reason STRING,
+    {CURRENT.name} STRUCT<
+        name STRING, dt BIGINT, main STRUCT<temp DOUBLE, temp_max DOUBLE, temp_min DOUBLE>,
+        weather ARRAY<STRUCT<main STRING>>>,
+    {FORECAST.name} STRUCT<
+        city STRUCT<name STRING>,
+        list ARRAY<STRUCT<dt BIGINT, main STRUCT<temp DOUBLE>, weather ARRAY<STRUCT<main STRING>>>>>
+"""
+
+
+def _sift_feeds(replies: DataFrame) -> DataFrame:
+    """`sift_replies` for both feeds in one pass; a document is in the column named for its feed."""
+    rows = replies.withColumn("reason", F.lit(None).cast("string"))
+    aside = {"body": "earlier_body", "reason": "earlier_reason"}
+    for feed in FEEDS:
+        # A feed's parser sees only its own bodies; the other replies stay as they were.
+        own = F.col("feed") == feed.name
+        rows = rows.withColumnsRenamed(aside).withColumn("body", F.when(own, F.col(aside["body"])))
+        rows = sift_replies(rows, feed).withColumnRenamed("document", feed.name)
+        merged = {name: F.when(own, F.col(name)).otherwise(F.col(aside[name])) for name in aside}
+        rows = rows.withColumns(merged).drop(*aside.values())
+    return rows.to(StructType.fromDDL(_SIFTED))
+
 
 def _with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("dt", utc_text(F.col("dt"))).withColumnRenamed("dt", "date")
@@ -76,20 +102,21 @@ class ServiceAnswers:
         run = self.tables[FORECAST].version().number + 1
         replies = fetch_attempts(locations, service, f"{self.folder}/replies/{run:06d}", policy)
 
-        def sifted(feed: Feed) -> DataFrame:
-            return sift_replies(replies.where(F.col("feed") == feed.name), feed)
-
-        with cached(sifted(CURRENT)) as now, cached(sifted(FORECAST)) as ahead:
+        with cached(_sift_feeds(replies)) as sifted:
+            # This fills the cache, which two writes that start together would both compute.
+            columns = "location_id", "feed", F.col("attempt").alias("attempts"), "status"
+            outcomes = materialize(sifted.where("is_last").select(*columns))
+            now, ahead = (
+                documents_of(sifted.withColumnRenamed(feed.name, "document"))
+                for feed in (CURRENT, FORECAST)
+            )
             run_together(
                 self.spark,
-                lambda: self.rejects.record(now.drop("document").union(ahead.drop("document"))),
-                lambda: self.tables[CURRENT].replace(_conditions(documents_of(now))),
+                lambda: self.rejects.record(sifted),
+                lambda: self.tables[CURRENT].replace(_conditions(now)),
             )
-            self.tables[FORECAST].replace(_slots_ahead(documents_of(ahead), as_of, days))
+            self.tables[FORECAST].replace(_slots_ahead(ahead, as_of, days))
         self.register()
-
-        attempts = F.col("attempt").alias("attempts")
-        outcomes = replies.where("is_last").select("location_id", "feed", attempts, "status")
         return outcomes.join(self.read(), ["location_id", "feed"], "left")
 
     def register(self) -> None:

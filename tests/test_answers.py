@@ -1,5 +1,7 @@
 """Both answers straight from the service. Every reply here is made up for the test."""
 
+from pyspark.sql import functions as F
+
 from skyledger.operators.replies import CURRENT, FORECAST
 from skyledger.plans.answers import REPLAY_POLICY, ServiceAnswers
 from skyledger.sources.replay import RecordedService
@@ -57,6 +59,35 @@ def test_failures_are_retried_once_and_logged_and_a_new_run_replaces_the_tables(
     assert spark.newSession().table("asked_forecast").isEmpty()
 
 
+def test_stored_replies_are_read_once_and_each_by_its_own_layout(spark, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        "skyledger.plans.answers.fetch_attempts", lambda *args: fetch_attempts(*args).where(tally())
+    )
+    # The first body fits only the current layout, and the second only the forecast's.
+    slots = [document(temp=2), None, {"dt": START}]
+    bodies = [document(temp=1) | {"city": {"id": "x"}}, {"list": slots, "wind": "x"}, None, ""]
+    replies = [reply(number, body, location=number) for number, body in enumerate(bodies)] * 2
+    locations = table(spark, "locations", places(0, 1, 2, 3))
+    service = recorded(spark, replies, replies)
+    answers = ServiceAnswers(spark, str(tmp_path), "once")
+
+    result = answers.refresh(locations, service, REPLAY_POLICY, instant(START))
+
+    temps = [temp for _, _, temp in rows_of(result, "feed", "location_id", "temp")]
+    assert temps == [1, None, None, None, None, 2, None, None]
+    assert rows_of(answers.rejects.read(), "location_id", "feed", "reason", "body") == [
+        (0, "forecast", "mistyped", replies[0]["body"]),
+        (1, "current", "mistyped", replies[1]["body"]),
+        (2, "current", "empty_body", None),
+        (2, "forecast", "empty_body", None),
+        (3, "current", "empty_body", ""),
+        (3, "forecast", "empty_body", ""),
+    ]
+    assert rows_read.value == 8
+
+
 def test_both_feeds_and_their_retries_keep_within_one_quota(spark, tmp_path):
     policy = FetchPolicy(requests_per_minute=1800, connections=2, retry_delay_seconds=0)
     locations = table(spark, "locations", places(*range(20)))
