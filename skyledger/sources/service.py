Go through the list of requests once before asking the service

Symptom: answer_from_service read the location list three times, and read all stored requests back only to count them.
Evidence: The 12,000 locations were scanned once per feed and again for a join with the replies, which shuffles their bodies once the list is too large to broadcast. The count took two stages of its own.
Fix: Both feeds' requests come from one scan and are counted while they are stored. Replies are joined to the list only in a resumed run, since only then can one belong to an unlisted location.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 457 -> 419 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 1.95 GB, longest task 55 -> 55 s, peak JVM execution memory of a task 408 -> 408 MB; at 6 GB of input CPU 1542 -> 1544 s, shuffle 7.11 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 24.27 -> 11.72 GB, longest task 64 -> 64 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 468 -> 455 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 1.95 GB, longest task 54 -> 54 s, peak JVM execution memory of a task 408 -> 408 MB.

@@ -14,11 +14,11 @@ from datetime import datetime, timezone
 from typing import NamedTuple, Protocol
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import look_up
-from skyledger.operators.replies import CURRENT, FORECAST, stack_feeds
+from skyledger.operators.replies import CURRENT, FORECAST
 from skyledger.runtime import materialize
 from skyledger.sources import files
 from skyledger.sources.datasets import read_dataset
@@ -181,8 +181,9 @@ def _call_service(requests: DataFrame, connect: Connect, policy: FetchPolicy) ->
 
 
 def _in_waves(requests: DataFrame, policy: FetchPolicy) -> Iterator[DataFrame]:
-    pending = materialize(requests)
-    waves = math.ceil(pending.count() / policy.requests_per_wave)
+    stored = Observation()
+    pending = materialize(requests.observe(stored, F.count("*").alias("requests")))
+    waves = math.ceil(stored.get["requests"] / policy.requests_per_wave)
     for wave in range(waves):
         yield pending.where(F.pmod(F.xxhash64("request", "location_id"), F.lit(waves)) == wave)
 
@@ -228,12 +229,17 @@ def fetch_attempts(
     Quota, waves and resuming are those of `fetch_requests`, but no two locations share a request.
     """
     spark, key = locations.sparkSession, ["feed", "location_id"]
-    requests = {feed: location_requests(locations, [at]) for feed, at in FEED_ENDPOINTS.items()}
-    pending = stack_feeds(requests).join(_stored_answers(spark, folder, _ATTEMPTS), key, "anti")
+    resumed = bool(files.list_names(spark, folder))
+    feed = F.when(F.col("endpoint") == CURRENT_ENDPOINT, CURRENT.name).otherwise(FORECAST.name)
+    requests = location_requests(locations).withColumn("feed", feed)
+    pending = requests.join(_stored_answers(spark, folder, _ATTEMPTS), key, "anti")
     routed, connect = service.route(pending, policy.retries + 1)
     for due in _in_waves(routed, policy):
         append(_call_service(due, connect, policy), folder)
-    stored = _stored_answers(spark, folder, _ATTEMPTS).join(locations, "location_id", "semi")
+    stored = _stored_answers(spark, folder, _ATTEMPTS).where(F.col("location_id").isNotNull())
+    if resumed:
+        # Only an earlier call can have asked about a location that is not listed now.
+        stored = stored.join(locations, "location_id", "semi")
     return stored.withColumn("reply_id", F.xxhash64(*key, "attempt", "fetched_at"))
 
 

@@ -1,5 +1,7 @@
 """Both answers straight from the service. Every reply here is made up for the test."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from skyledger.operators.replies import CURRENT, FORECAST
@@ -18,6 +20,12 @@ def recorded(spark, current=(), forecast=()):
     return RecordedService({feed: table(spark, feed.dataset, replies[feed]) for feed in replies})
 
 
+def row_counter(spark):
+    """An accumulator, and a filter that passes every row and counts it there."""
+    rows = spark.sparkContext.accumulator(0)
+    return rows, F.udf(lambda: rows.add(1) or True, "boolean").asNondeterministic()()
+
+
 def test_failures_are_retried_once_and_logged_and_a_new_run_replaces_the_tables(spark, tmp_path):
     current = [
         *[reply(1, None, location=1, status=429)] * 2,
@@ -60,10 +68,9 @@ def test_failures_are_retried_once_and_logged_and_a_new_run_replaces_the_tables(
 
 
 def test_stored_replies_are_read_once_and_each_by_its_own_layout(spark, tmp_path, monkeypatch):
-    rows_read = spark.sparkContext.accumulator(0)
-    tally = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    rows_read, counted = row_counter(spark)
     monkeypatch.setattr(
-        "skyledger.plans.answers.fetch_attempts", lambda *args: fetch_attempts(*args).where(tally())
+        "skyledger.plans.answers.fetch_attempts", lambda *args: fetch_attempts(*args).where(counted)
     )
     # The first body fits only the current layout, and the second only the forecast's.
     slots = [document(temp=2), None, {"dt": START}]
@@ -88,6 +95,25 @@ def test_stored_replies_are_read_once_and_each_by_its_own_layout(spark, tmp_path
     assert rows_read.value == 8
 
 
+def test_a_new_run_reads_the_list_once_and_a_resumed_one_follows_its_changes(spark, tmp_path):
+    def ask(locations):
+        service = LiveService(lambda request, _: (200, request.partition("?")[0]))
+        policy = replace(REPLAY_POLICY, requests_per_wave=3)
+        attempts = fetch_attempts(locations, service, str(tmp_path), policy)
+        return rows_of(attempts, "location_id", "feed", "body")
+
+    def answered(*ids):
+        feeds = [("current", "weather"), ("forecast", "forecast")]
+        return sorted((location, *feed) for location in ids for feed in feeds)
+
+    rows_read, counted = row_counter(spark)
+    assert ask(table(spark, "locations", [])) == []
+    assert ask(table(spark, "locations", places(1, 2, 2, None)).where(counted)) == answered(1, 2, 2)
+    assert rows_read.value == 4
+    for _ in range(2):
+        assert ask(table(spark, "locations", places(1, 3))) == answered(1, 3)
+
+
 def test_both_feeds_and_their_retries_keep_within_one_quota(spark, tmp_path):
     policy = FetchPolicy(requests_per_minute=1800, connections=2, retry_delay_seconds=0)
     locations = table(spark, "locations", places(*range(20)))
